@@ -7,10 +7,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorline.functions.numbers import column
+from tremorline.functions.numbers import clamp
 
 EARTH_RADIUS_KM = 6371.0
 
+AXES = ("x", "y", "z")
+
 CELLS_PER_DEGREE = 4
 
 # Web Mercator maps end at this latitude.
@@ -42,10 +44,6 @@ def map_tile(zoom: int) -> list[Column]:
     ]
 
 
-def clamp(value: Column | str, least: float, greatest: float) -> Column:
-    return F.least(F.greatest(column(value), F.lit(least)), F.lit(greatest))
-
-
 def space_position() -> dict[str, Column]:
     """`x`, `y` and `z` in km from the Earth's centre, where no meridian or pole is special."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")

@@ -1,4 +1,4 @@
-"""What a magnitude means on the map and in physical terms."""
+"""What magnitudes and depths mean, on the map and in physical terms."""
 
 from __future__ import annotations
 
@@ -11,6 +11,18 @@ from tremorline.functions.numbers import column, finite
 ORANGE_FROM = 2.0
 RED_FROM = 4.0
 
+# What can be real. Depths run from above the highest summit to below the deepest known shocks.
+MAGNITUDE_RANGE = (-5.0, 10.0)
+DEPTH_RANGE = (-10.0, 800.0)
+
+
+def is_plausible_magnitude(magnitude: Column | str) -> Column:
+    return column(magnitude).between(*MAGNITUDE_RANGE)
+
+
+def is_plausible_depth(depth: Column | str) -> Column:
+    return column(depth).between(*DEPTH_RANGE)
+
 
 def marker_color(magnitude: Column | str) -> Column:
     """'green', 'orange' or 'red'; an unknown magnitude is red, so that it gets noticed."""

@@ -1,9 +1,13 @@
-"""Cleaning and displaying measurements."""
+"""Cleaning, binning and displaying numbers."""
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Sequence
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,30 @@ def with_finite(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in names})
 
 
+def floor_divide(number: Column | str, divisor: int) -> Column:
+    """Exact integer division that rounds down, also below zero."""
+    quotient = F.call_function("div", column(number), F.lit(divisor))
+    return quotient - (column(number) % divisor < 0).cast("long")
+
+
+def clamp(value: Column | str, least: float, greatest: float) -> Column:
+    """A non-null value, limited to a range."""
+    return F.least(F.greatest(column(value), F.lit(least)), F.lit(greatest))
+
+
+def band(value: Column | str, edges: Sequence[float]) -> Column:
+    """How many of the rising `edges` a value has reached; null unless it is finite."""
+    return sum((finite(value) >= edge).cast("int") for edge in edges)
+
+
+def constant_array(numbers: ArrayLike) -> Column:
+    """Numbers of any nesting as one constant. Unlike single literals, it does not become part
+    of the generated code, so passes that differ only in these numbers share that code."""
+    values = np.asarray(numbers, dtype=float)
+    kind = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
+
+
 def plain_decimal(value: Column | str) -> Column:
     """A finite number as text with no exponent and at least one decimal: 2.0, 0.0001."""
     number = finite(value)

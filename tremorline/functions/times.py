@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorline.functions.numbers import column
+from tremorline.functions.numbers import column, floor_divide
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
@@ -56,12 +56,6 @@ def to_epoch_micros(timestamp: Column | str) -> Column:
     return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
-def floor_divide(number: Column | str, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    quotient = F.call_function("div", column(number), F.lit(divisor))
-    return quotient - (column(number) % divisor < 0).cast("long")
-
-
 def to_epoch_millis(timestamp: Column | str) -> Column:
     return floor_divide(to_epoch_micros(timestamp), 1000)
 
@@ -76,8 +70,13 @@ def date_of_millis(millis: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(millis).cast("int"))
 
 
+def from_instant(instant: Column | str) -> Column:
+    """One of Spark's zoned timestamps, as the UTC clock shows it."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def utc_now() -> Column:
-    return from_epoch_micros(F.unix_micros(F.current_timestamp()))
+    return from_instant(F.current_timestamp())
 
 
 def timestamp_text(timestamp: Column | str) -> Column:

@@ -70,6 +70,9 @@ SNAPSHOT = layout(
 
 RAW = StructType([StructField("id", LONG), *SNAPSHOT])
 
+# The raw table keeps no event id: rows that are equal in these columns report one event.
+RAW_EVENT = ("time", "latitude", "longitude", "depth")
+
 STAGE = layout(
     id=LONG,
     dt=TIMESTAMP,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,8 +53,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """Make a new folder in the shared one; it lasts until the application ends."""
-    folder = shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    folder = shared_folder(spark).new_work_folder(label)
+    folder.remove_on_exit()
     return folder
 
 

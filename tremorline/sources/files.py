@@ -1,8 +1,9 @@
-"""Small bookkeeping files, on whichever file system Spark is set up to reach."""
+"""Folders and small bookkeeping files, on whichever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,7 +21,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _hadoop(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -34,17 +35,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def create_folder(self) -> None:
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How much this folder holds at any depth."""
         file_system, path = self._hadoop()
-        file_system.mkdirs(path)
+        if not file_system.exists(path):
+            return 0, 0
+        content = file_system.getContentSummary(path)
+        return content.getFileCount(), content.getLength()
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        file_system, path = self._hadoop()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
+    def new_work_folder(self, label: str) -> WorkFolder:
+        """Make a folder inside this one, under a name that nothing else has."""
+        folder = WorkFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+        file_system, path = folder._hadoop()
         file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        return folder
 
     def read_json(self) -> Any:
         """The stored value; None if the file is absent or its writer was stopped midway."""
@@ -66,3 +70,15 @@ class Location:
             stream.write(json.dumps(value, default=str).encode())
         finally:
             stream.close()
+
+
+class WorkFolder(Location):
+    """A folder that this application made for itself: the only kind that can be removed."""
+
+    def remove(self) -> None:
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        file_system, path = self._hadoop()
+        file_system.deleteOnExit(path)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,3 +43,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few rows from Python, such as a job's counts, without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def row_numbers(scan: DataFrame) -> Column:
+    """A unique number for each row read straight from files, the same on every reading.
+
+    Spark's own row ids lie 2^33 apart from task to task; interleaved, they stay small.
+    """
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    return row_in_task * scan.rdd.getNumPartitions() + F.spark_partition_id()

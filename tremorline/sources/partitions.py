@@ -32,6 +32,7 @@ def write_partitions(
     replacing: Iterable[str] | None,
     file_format: str = "parquet",
     options: Mapping[str, Any] | None = None,
+    regroup: bool = True,
     sort_by: Sequence[str] = (),
     metrics: Sequence[Column] = (),
 ) -> dict[str, Any]:
@@ -41,14 +42,14 @@ def write_partitions(
     partitions held, and the partitions in `replacing` that get no rows are left empty.
     Old files stay in place until every task has succeeded.
 
-    Rebalancing gives each partition few files of even size, yet spreads a huge partition
+    To `regroup` gives each partition few files of even size, yet spreads a huge partition
     over many tasks. The figures are observed after that shuffle, where a retried task
     cannot count twice.
     """
     observation = Observation()
     written = F.collect_set(partition_name(column)).alias("partitions")
     (
-        rows.hint("rebalance", column)
+        (rows.hint("rebalance", column) if regroup else rows)
         .observe(observation, F.count("*").alias("rows"), written, *metrics)
         .sortWithinPartitions(column, *sort_by)
         .write.format(file_format)
@@ -58,7 +59,7 @@ def write_partitions(
         .save(folder.path)
     )
     figures = observation.get
-    nothing = rows.drop(column).limit(0).write.format(file_format).options(**(options or {}))
     for name in sorted(set(replacing or ()) - set(figures["partitions"])):
+        nothing = rows.drop(column).limit(0).write.format(file_format).options(**(options or {}))
         nothing.mode("overwrite").save((folder / f"{column}={name}").path)
     return figures

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorline.operators.latest import latest_per_key
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import small_table
 from tremorline.sources.partitions import stored_partitions, write_partitions
@@ -18,27 +17,28 @@ from tremorline.sources.partitions import stored_partitions, write_partitions
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The derived column by which a table's rows are filed."""
+    """The derived column by which a table's rows are filed, and whether it varies by row."""
 
     name: str
-    sql_type: str
     value: Callable[[], Column]
+    varies: bool = True
 
 
-UNDIVIDED = Partitioning("part", "int", lambda: F.lit(0))
+def single_partition(name: str) -> Partitioning:
+    return Partitioning("part", lambda: F.lit(name), varies=False)
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. Any Parquet reader can query its folder.
 
-    The subfolder `_meta`, which such readers skip, records the stored layout and holds
-    the new rows of a `rewrite` until they are in place.
+    The subfolder `_meta`, which such readers skip, records the stored layout and the last
+    id in use, and holds the new rows of a `rewrite` until they are in place.
     """
 
     folder: Location
     schema: StructType
-    partitioning: Partitioning = UNDIVIDED
+    partitioning: Partitioning = single_partition("all")
     sort_by: Sequence[str] = ()
 
     def prepare(self) -> list[str]:
@@ -48,11 +48,13 @@ class Table:
         stored without a column read it as null.
         """
         stored = self.stored_schema()
-        added = [field.name for field in self.schema if stored and field.name not in stored.names]
+        if stored and (unknown := [field.name for field in stored if field not in self.schema]):
+            raise ValueError(f"{self.folder.path} has columns outside this layout: {unknown}")
+        added = [field.name for field in self.schema if stored and field not in stored]
         if stored is None or added:
             (self._meta / "layout.json").write_json(self.schema.jsonValue())
         if pending := (self._meta / "pending.json").read_json():
-            self._publish(pending["partitions"])
+            self._publish(**pending)
         return added
 
     def stored_schema(self) -> StructType | None:
@@ -62,21 +64,23 @@ class Table:
     def partitions(self) -> list[str]:
         return stored_partitions(self.folder, self.partitioning.name)
 
+    def partition_folder(self, name: str) -> Location:
+        return self.folder / f"{self.partitioning.name}={name}"
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows in the stored layout, or those of some partitions; others aren't listed."""
         spark, schema = self.folder.spark, self.stored_schema() or self.schema
         if partitions is None:
             paths = [self.folder.path] if self.folder.exists() else []
         else:
-            present = sorted(set(partitions).intersection(self.partitions()))
-            paths = [(self.folder / f"{self.partitioning.name}={name}").path for name in present]
+            paths = [self.partition_folder(name).path for name in self._present(partitions)]
         if not paths:
             return small_table(spark, [], schema)
-        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> int:
-        return self._write(rows, replacing=None)["rows"]
+    def append(self, rows: DataFrame, *metrics: Column) -> dict[str, Any]:
+        """Add `rows`. Like all writes, this returns their count as 'rows', and the `metrics`."""
+        return self._write(rows, None, metrics)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, *metrics: Column
@@ -84,11 +88,9 @@ class Table:
         """Make `rows` the content of the given partitions, or of the whole table.
 
         For rows that come from other tables: if a stop hits the moment in which Spark swaps
-        the folders, running the job again restores them. Returns the count of `rows` and
-        the further `metrics`.
+        the folders, running the job again restores them.
         """
-        stored = set(self.partitions())
-        replacing = stored if partitions is None else stored.intersection(partitions)
+        replacing = self.partitions() if partitions is None else self._present(partitions)
         return self._write(rows, replacing, metrics)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> dict[str, Any]:
@@ -97,18 +99,47 @@ class Table:
         They are first written aside in full. From then on a stop loses nothing, because
         the next `prepare` puts them in place.
         """
-        partitions = None if partitions is None else sorted(partitions)
-        self._in_layout(rows).write.mode("overwrite").parquet((self._meta / "rows").path)
-        (self._meta / "pending.json").write_json({"partitions": partitions})
-        return self._publish(partitions)
+        aside = self._meta.new_work_folder("rewrite")
+        self._in_layout(rows).write.mode("append").parquet(aside.path)
+        pending = {
+            "aside": aside.path.rpartition("/")[2],
+            "partitions": None if partitions is None else sorted(partitions),
+        }
+        (self._meta / "pending.json").write_json(pending)
+        figures = self._publish(**pending)
+        aside.remove()
+        return figures
+
+    def adopt(self, rows: DataFrame) -> int:
+        """Add rows that bring their own `id`, and keep later ids above theirs."""
+        last_id = self.last_id()
+        (self._meta / "ids.json").write_json(None)
+        figures = self.append(rows, F.max("id").alias("last_id"))
+        (self._meta / "ids.json").write_json({"last": max(last_id, figures["last_id"] or 0)})
+        return figures["rows"]
+
+    def last_id(self) -> int:
+        """A number that no stored `id` exceeds. It is looked up only if none is on record."""
+        if recorded := (self._meta / "ids.json").read_json():
+            return recorded["last"]
+        return (self.read().agg(F.max("id")).first()[0] or 0) if self.partitions() else 0
+
+    def reserve_ids(self, count: int) -> int:
+        """Take `count` unused ids off the table's sequence: those after the returned number."""
+        last_id = self.last_id()
+        (self._meta / "ids.json").write_json({"last": last_id + count})
+        return last_id
 
     @property
     def _meta(self) -> Location:
         return self.folder / "_meta"
 
-    def _publish(self, partitions: list[str] | None) -> dict[str, Any]:
-        aside = self.folder.spark.read.schema(self.schema).parquet((self._meta / "rows").path)
-        figures = self.replace(aside, partitions)
+    def _present(self, partitions: Iterable[str]) -> list[str]:
+        return [name for name in sorted(set(partitions)) if self.partition_folder(name).exists()]
+
+    def _publish(self, aside: str, partitions: list[str] | None) -> dict[str, Any]:
+        rows = self.folder.spark.read.schema(self.schema).parquet((self._meta / aside).path)
+        figures = self.replace(rows, partitions)
         (self._meta / "pending.json").write_json(None)
         return figures
 
@@ -116,43 +147,17 @@ class Table:
         stored = self.stored_schema()
         if stored is None or set(stored.names) != set(self.schema.names):
             raise ValueError(f"{self.folder.path} is absent or has another layout; prepare it")
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.select(*self.schema.names).to(self.schema)
 
     def _write(
-        self, rows: DataFrame, replacing: Iterable[str] | None, metrics: Sequence[Column] = ()
+        self, rows: DataFrame, replacing: Iterable[str] | None, metrics: Sequence[Column]
     ) -> dict[str, Any]:
         return write_partitions(
             self._in_layout(rows).withColumn(self.partitioning.name, self.partitioning.value()),
             self.folder,
             self.partitioning.name,
             replacing=replacing,
+            regroup=self.partitioning.varies,
             sort_by=self.sort_by,
             metrics=metrics,
         )
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key: the one that is greatest in `version`.
-
-    An upsert only adds files, so it costs as much as the change and not as the table.
-    Repeated, half-finished and out-of-order upserts are harmless, since a row that is
-    stored twice or is older than another never shows.
-    """
-
-    table: Table
-    key: Sequence[str]
-    version: Sequence[str]
-
-    def prepare(self) -> None:
-        self.table.prepare()
-
-    def upsert(self, rows: DataFrame) -> None:
-        self.table.append(rows)
-
-    def read(self) -> DataFrame:
-        return latest_per_key(self.table.read(), self.key, self.version)
-
-    def compact(self) -> None:
-        """Drop superseded rows and merge the small files of many upserts."""
-        self.table.rewrite(self.read())
