@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import Awkward
+from tests.support import write_tables
 from tremorline.session import CHECKPOINT_SETTING, build_session
 from tremorline.sources.files import Location
 from tremorline.sources.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +33,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_tables(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "stored"))
