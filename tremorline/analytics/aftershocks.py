@@ -1,7 +1,7 @@
 """Strong shocks and the weaker events around them.
 
-Neighbours are found through buckets of space and time, of which the crowded ones are split.
-Matches go straight into an aggregation, so no list of pairs is ever stored or shuffled.
+A swarm can put a large part of all events within reach of all its shocks. Such events are
+taken box by box and not pair by pair; `operators.reach` explains how.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from tremorline.analytics.events import read_events
 from tremorline.functions.magnitudes import aftershock_duration_days, aftershock_reach_km
 from tremorline.functions.times import DAY_US, from_epoch_micros, to_epoch_micros
 from tremorline.operators.graphs import climb, tree_roots
-from tremorline.operators.neighbours import Grid, join_reached
+from tremorline.operators.neighbours import Grid
+from tremorline.operators.reach import Search
 from tremorline.operators.totals import with_group_totals
 from tremorline.session import materialize
 
@@ -35,28 +36,46 @@ OMORI_OFFSET = 0.05
 DECAY_POWERS = (0.2, 3.0)
 MIN_AFTERSHOCKS_FOR_DECAY = 10
 
-_NEIGHBOUR_GRID = Grid(cube_km=100.0, slot_length=NEIGHBOUR_US // 2)
-_DECLUSTER_GRID = Grid(cube_km=100.0, slot_length=180 * DAY_US)
+# A box may stand for its delays if they differ by at most this share.
+_DELAY_SPREAD = 1 / 16
 
+NEIGHBOUR_SEARCH = Search(Grid(cube_km=100.0, slot_length=NEIGHBOUR_US), ("strength", "time"))
+WINDOW_SEARCH = Search(Grid(cube_km=100.0, slot_length=180 * DAY_US), ("strength", "time"))
 
-def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events, stored for repeated reading, with `time` in epoch microseconds."""
-    time = to_epoch_micros("dt").alias("time")
-    events = read_events(spark, data_dir)
-    return materialize(events.select("id", time, "magnitude", "latitude", "longitude"))
 
+def timed_events(spark: SparkSession, data_dir: str, weakest_source: float) -> DataFrame:
+    """The events, stored for repeated reading, with `time` in epoch microseconds.
 
-def aftershock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each main shock, the weaker events nearby in the week before and the week after."""
-    events = timed_events(spark, data_dir)
-    shocks = events.where(F.col("magnitude") >= SHOCK_MAGNITUDE)
-    later = F.col("time") > F.col("source_time")
+    `strength` is the magnitude, except that it is the same for all events below
+    `weakest_source`: no source tells those apart, so no box is split between them.
+    """
+    time = to_epoch_micros("dt").alias("time")
+    events = read_events(spark, data_dir).select("id", time, "magnitude", "latitude", "longitude")
+    is_source = F.col("magnitude") >= weakest_source
+    strength = F.when(is_source, F.col("magnitude")).otherwise(weakest_source - 0.5)
+    return materialize(events).withColumns({"strength": strength, "is_source": is_source})
+
+
+def aftershock_counts(
+    spark: SparkSession, data_dir: str, search: Search = NEIGHBOUR_SEARCH
+) -> DataFrame:
+    """For each main shock, the weaker events within 50 km in the week before and the week after."""
+    events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
+    shocks = _sources(events, from_us=-NEIGHBOUR_US)
+    reach = search.run(
+        events,
+        shocks,
+        F.max("time").alias("time"),
+        F.max("magnitude").alias("magnitude"),
+        too_long=F.col("source_time").between(F.col("least_time"), F.col("greatest_time")),
+    )
+    earlier, later = F.col("time") < F.col("source_time"), F.col("time") > F.col("source_time")
     counts = (
-        _weaker_neighbours(events, shocks, from_us=-NEIGHBOUR_US)
+        reach.by_source()
         .groupBy(F.col("source_id").alias("id"))
         .agg(
-            F.count_if(F.col("time") < F.col("source_time")).alias("foreshocks"),
-            F.count_if(later).alias("aftershocks"),
+            F.sum(F.when(earlier, F.col("count"))).alias("foreshocks"),
+            F.sum(F.when(later, F.col("count"))).alias("aftershocks"),
             F.max(F.when(later, F.col("magnitude"))).alias("strongest_aftershock"),
         )
     )
@@ -64,37 +83,38 @@ def aftershock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.join(counts, "id", "left").fillna(0, ["foreshocks", "aftershocks"])
 
 
-def declustered_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def declustered_catalog(
+    spark: SparkSession, data_dir: str, search: Search = WINDOW_SEARCH
+) -> DataFrame:
     """The events outside every stronger main shock's window (Gardner and Knopoff, 1974)."""
-    events = timed_events(spark, data_dir)
-    windows = events.where(
-        F.col("magnitude").between(SHOCK_MAGNITUDE, GREATEST_MAGNITUDE)
-    ).withColumns(
-        {
-            "reach_km": aftershock_reach_km("magnitude"),
-            "since": F.col("time") + 1,
-            "until": F.col("time") + F.floor(aftershock_duration_days("magnitude") * DAY_US),
-        }
+    events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
+    windows = _sources(
+        events.where(F.col("magnitude") <= GREATEST_MAGNITUDE),
+        reach_km=aftershock_reach_km("magnitude"),
+        through_us=F.floor(aftershock_duration_days("magnitude") * DAY_US),
     )
-    dependent = join_reached(events, windows, _DECLUSTER_GRID, _is_weaker(), how="left_semi")
-    return events.join(dependent.select("id"), "id", "left_anti").select(
+    dependent = search.run(events, windows).points()
+    return events.join(dependent, "id", "anti").select(
         "id", from_epoch_micros("time").alias("dt"), "magnitude", "latitude", "longitude"
     )
 
 
-def aftershock_family_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def aftershock_family_trees(
+    spark: SparkSession, data_dir: str, search: Search = NEIGHBOUR_SEARCH
+) -> DataFrame:
     """Each event's parent, the latest stronger shock nearby, and the first shock of its line.
 
     Only the few events that can be parents are traced up the trees; the rest take one step.
     """
-    events = timed_events(spark, data_dir)
-    can_be_parent = F.col("magnitude") >= PARENT_MAGNITUDE
-    parents = (
-        _weaker_neighbours(events, events.where(can_be_parent), from_us=1)
-        .groupBy("id")
-        .agg(F.max_by("source_id", F.struct("source_time", "source_id")).alias("parent_id"))
+    events = timed_events(spark, data_dir, PARENT_MAGNITUDE)
+    in_order = _sources(events).orderBy("time", "id")
+    candidates = materialize(in_order.withColumn("recency", F.monotonically_increasing_id()))
+    parents = search.run(events, candidates).best_sources("recency")
+    links = materialize(
+        events.join(parents, "id", "left").select(
+            "id", "is_source", F.col("source_id").alias("parent_id")
+        )
     )
-    links = materialize(events.select("id", "magnitude").join(parents, "id", "left"))
     has_parent = F.col("parent_id").isNotNull()
     first_step = links.select(
         "id",
@@ -102,27 +122,38 @@ def aftershock_family_trees(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("parent_id", "id").alias("root_id"),
         has_parent.cast("int").alias("generation"),
     )
-    lineages = tree_roots(links.where(can_be_parent & has_parent))
+    lineages = tree_roots(links.where(F.col("is_source") & has_parent))
     traced = materialize(climb(first_step, lineages).drop("moved"))
     sized = with_group_totals(traced, ["root_id"], ["id"], family_size=F.lit(1))
     return sized.select(*traced.columns, "family_size")
 
 
-def aftershock_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def aftershock_decay_fit(
+    spark: SparkSession, data_dir: str, search: Search = NEIGHBOUR_SEARCH
+) -> DataFrame:
     """How fast each main shock's aftershocks die away: the most likely Omori-Utsu power.
 
     The likelihood depends on the delays only through the mean of their logarithms, so one
     aggregation is enough, and the search for the power runs on one row per shock.
     """
-    events = timed_events(spark, data_dir)
-    shocks = events.where(F.col("magnitude") >= SHOCK_MAGNITUDE)
-    delay_days = (F.col("time") - F.col("source_time")) / DAY_US
+    events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
+    day = F.col("time") / DAY_US
+    variance = F.var_pop(day)
+    reach = search.run(
+        events,
+        _sources(events),
+        F.avg(day).alias("mean_day"),
+        variance.alias("moment_2"),
+        (F.skewness(day) * variance**1.5).alias("moment_3"),
+        ((F.kurtosis(day) + 3) * variance**2).alias("moment_4"),
+        too_long=_offset_delay("greatest_time") > (1 + _DELAY_SPREAD) * _offset_delay("least_time"),
+    )
     return (
-        _weaker_neighbours(events, shocks, from_us=1)
+        reach.by_source()
         .groupBy(F.col("source_id").alias("id"), F.col("source_magnitude").alias("magnitude"))
         .agg(
-            F.count("*").alias("aftershocks"),
-            F.avg(F.ln(delay_days + OMORI_OFFSET)).alias("mean_log_delay"),
+            F.sum("count").alias("aftershocks"),
+            (F.sum(F.col("count") * _mean_log_delay()) / F.sum("count")).alias("mean_log_delay"),
         )
         .where(F.col("aftershocks") >= MIN_AFTERSHOCKS_FOR_DECAY)
         .withColumn("decay_power", likeliest_power(F.col("mean_log_delay")))
@@ -148,17 +179,34 @@ def likeliest_power(mean_log_delay: Column) -> Column:
     return F.round(F.aggregate(F.lit(steps), F.lit((least + greatest) / 2), bisect), 11)
 
 
-def _weaker_neighbours(events: DataFrame, shocks: DataFrame, from_us: int) -> DataFrame:
-    """The weaker events near each shock, from `from_us` after it until a week after it."""
-    sources = shocks.withColumns(
+def _sources(
+    events: DataFrame,
+    reach_km: Column | float = NEIGHBOUR_KM,
+    from_us: int = 1,
+    through_us: Column | int = NEIGHBOUR_US,
+) -> DataFrame:
+    """The strong events, each reaching the weaker ones within a distance and a range of delays."""
+    return events.where("is_source").withColumns(
         {
-            "reach_km": F.lit(NEIGHBOUR_KM),
-            "since": F.col("time") + from_us,
-            "until": F.col("time") + NEIGHBOUR_US,
+            "reach_km": F.lit(reach_km),
+            "time_from": F.col("time") + from_us,
+            "time_to": F.col("time") + through_us + 1,
+            "strength_from": F.lit(-math.inf),
+            "strength_to": F.col("magnitude"),
         }
     )
-    return join_reached(events, sources, _NEIGHBOUR_GRID, _is_weaker())
 
 
-def _is_weaker() -> Column:
-    return F.col("magnitude") < F.col("source_magnitude")
+def _offset_delay(time: str) -> Column:
+    return (F.col(time) - F.col("source_time")) / DAY_US + OMORI_OFFSET
+
+
+def _mean_log_delay() -> Column:
+    """The log delay of a single event, or its mean over a box.
+
+    That mean follows from the box's central moments by Taylor's series, to within 1e-8.
+    """
+    centre = F.col("mean_day") - F.col("source_time") / DAY_US + OMORI_OFFSET
+    terms = [F.coalesce(f"moment_{n}", F.lit(0.0)) / (n * (-centre) ** n) for n in (2, 3, 4)]
+    of_box = F.ln(centre) - sum(terms)
+    return F.when(F.col("mean_day").isNull(), F.ln(_offset_delay("time"))).otherwise(of_box)

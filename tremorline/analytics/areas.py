@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tremorline.analytics.charts import moving_average
-from tremorline.analytics.events import read_events
+from tremorline.analytics.events import read_area_events
 from tremorline.functions.magnitudes import energy_joules, marker_color
 from tremorline.functions.regression import line_fit
 from tremorline.functions.times import RELOAD_DAYS, from_epoch_micros, to_epoch_micros
@@ -41,7 +41,7 @@ def area_calendar() -> WindowSpec:
 def area_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by area and month, split by marker colour, with totals per area and overall."""
     days = (
-        read_events(spark, data_dir)
+        read_area_events(spark, data_dir)
         .groupBy("area", "event_date")
         .agg(
             F.count("*").alias("events"),
@@ -73,7 +73,7 @@ def strongest_per_area(spark: SparkSession, data_dir: str, per_area: int = 5) ->
     """The strongest events of each area."""
     strongest_first = Window.partitionBy("area").orderBy(F.desc("magnitude"), "dt", "id")
     return (
-        read_events(spark, data_dir)
+        read_area_events(spark, data_dir)
         .withColumn("rank_no", F.row_number().over(strongest_first))
         .where(F.col("rank_no") <= per_area)
         .select("area", "rank_no", "id", "dt", "magnitude", "latitude", "longitude")
@@ -82,9 +82,8 @@ def strongest_per_area(spark: SparkSession, data_dir: str, per_area: int = 5) ->
 
 def area_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's daily counts without gaps, with moving average, 15-day total and peak day."""
-    counts = (
-        read_events(spark, data_dir).groupBy("area", "event_date").agg(F.count("*").alias("events"))
-    )
+    events = read_area_events(spark, data_dir)
+    counts = events.groupBy("area", "event_date").agg(F.count("*").alias("events"))
     busiest_first = Window.partitionBy("area").orderBy(F.desc("events"), "event_date")
     return fill_dates(counts, ["area"], "event_date").withColumns(
         {
@@ -98,7 +97,7 @@ def area_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_depth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of magnitude on depth in each area, with the exact medians of both."""
     events = materialize(
-        read_events(spark, data_dir)
+        read_area_events(spark, data_dir)
         .where(F.col("depth").isNotNull())
         .select("area", "depth", "magnitude")
     )
@@ -119,7 +118,7 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events, magnitude = F.col("events"), F.col("binned")
     bins = (
-        read_events(spark, data_dir)
+        read_area_events(spark, data_dir)
         .groupBy("area", (F.floor(10 * F.col("magnitude") + 0.5) / 10).alias("binned"))
         .agg(F.count("*").alias("events"))
     )
@@ -147,7 +146,7 @@ def activity_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's first fifteen days have no such past to be compared with.
     """
     days = materialize(
-        read_events(spark, data_dir)
+        read_area_events(spark, data_dir)
         .groupBy("area", "event_date")
         .agg(F.count("*").alias("events"), F.max("magnitude").alias("max_magnitude"))
     )
@@ -167,7 +166,7 @@ def activity_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the longest time between consecutive events in each area."""
     times = materialize(
-        read_events(spark, data_dir).select("area", to_epoch_micros("dt").alias("micros"))
+        read_area_events(spark, data_dir).select("area", to_epoch_micros("dt").alias("micros"))
     )
     lengths = materialize(
         time_gaps(times, ["area"], "micros")
@@ -190,7 +189,7 @@ def energy_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seismic energy released in each area, per day and accumulated."""
     energy = energy_joules("magnitude")
     days = (
-        read_events(spark, data_dir)
+        read_area_events(spark, data_dir)
         .groupBy("area", "event_date")
         .agg(F.sum(energy).alias("joules"), F.max(energy).alias("strongest"))
     )

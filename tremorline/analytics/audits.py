@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.geo import on_globe
 from tremorline.functions.magnitudes import is_plausible_depth
-from tremorline.functions.numbers import finite, with_finite
+from tremorline.functions.numbers import finite, floor_divide, with_finite
 from tremorline.functions.snapshot_names import snapshot_date
 from tremorline.functions.times import (
     FIRST_PLAUSIBLE_DAY,
     LAST_PLAUSIBLE_DAY,
+    MINUTE_MS,
     date_of_millis,
     is_plausible_time,
+    to_epoch_millis,
 )
 from tremorline.operators.calendar import fill_dates
 from tremorline.schemas import MEASUREMENTS, SNAPSHOT
@@ -103,6 +105,27 @@ def raw_stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stage_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage rows by how many minutes their time is ahead of the source time kept beside it.
+
+    Whole hours point to rows that were converted in a local time zone. The dates of writing
+    say which runs did so, and `on_wrong_date` how many rows distort the daily counts.
+    """
+    stage = read_table(spark, data_dir, "stage_quakes")
+    ahead = to_epoch_millis("dt") - F.col("raw_time")
+    minutes = floor_divide(ahead + MINUTE_MS // 2, MINUTE_MS)
+    return (
+        stage.where(F.col("dt").isNotNull() & is_plausible_time("raw_time"))
+        .groupBy(minutes.alias("offset_minutes"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.to_date("dt") != date_of_millis("raw_time")).alias("on_wrong_date"),
+            F.min("created_at").alias("first_written"),
+            F.max("created_at").alias("last_written"),
+        )
+    )
+
+
 def _fails(check: Column) -> Column:
     """A check fails if it is false, or cannot be made for lack of a value."""
     return ~check.eqNullSafe(True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.geo import on_globe
@@ -11,25 +11,29 @@ from tremorline.functions.places import UNKNOWN, named_area
 from tremorline.operators.latest import latest_per_key
 from tremorline.sources.inputs import read_table
 
+ORIGIN = ("dt", "latitude", "longitude")
 
-def distinct_events(stage: DataFrame) -> DataFrame:
+
+def distinct_events(stage: DataFrame, *further: Column) -> DataFrame:
     """The latest report of each time and position, among those that also have a magnitude.
 
-    `named_area` is the area that the place text names, if any; `area` is 'Unknown' otherwise.
+    It keeps its `id`, `magnitude` and finite `depth`, and any `further` columns.
     """
     usable = stage.where(F.col("dt").isNotNull() & is_finite("magnitude") & on_globe())
-    origin = ["dt", "latitude", "longitude"]
-    reports = usable.select(
-        *origin,
-        "id",
-        "magnitude",
-        finite("depth").alias("depth"),
-        named_area("place").alias("named_area"),
-    )
-    return latest_per_key(reports, origin, ["id"]).withColumns(
-        {"area": F.coalesce("named_area", F.lit(UNKNOWN)), "event_date": F.to_date("dt")}
-    )
+    reports = usable.select(*ORIGIN, "id", "magnitude", finite("depth").alias("depth"), *further)
+    return latest_per_key(reports, ORIGIN, ["id"])
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_events(read_table(spark, data_dir, "stage_quakes"))
+
+
+def read_area_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events with their `event_date` and the `named_area` of their place text, if any.
+
+    `area` is the same with 'Unknown' in place of null.
+    """
+    stage = read_table(spark, data_dir, "stage_quakes")
+    return distinct_events(stage, named_area("place").alias("named_area")).withColumns(
+        {"area": F.coalesce("named_area", F.lit(UNKNOWN)), "event_date": F.to_date("dt")}
+    )

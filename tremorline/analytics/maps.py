@@ -71,6 +71,11 @@ def markers(stage: DataFrame) -> DataFrame:
     )
 
 
+def map_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage row's position weighted by its magnitude, for a renderer that bins by itself."""
+    return heat_points(read_table(spark, data_dir, "stage_quakes"))
+
+
 def map_heat_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat points summed per quarter-degree cell, with the hottest cell as intensity 1."""
     cells = materialize(
@@ -152,13 +157,13 @@ def events_within_radius(
     first by a band of latitudes that Parquet can check, then by distance.
     """
     band = math.degrees(radius_km / EARTH_RADIUS_KM) + 1e-9
-    near, distances = [], []
+    in_band, near, distances = [], [], []
     for site, (latitude, longitude) in sites.items():
         distance = distance_km_to(F.lit(latitude), F.lit(longitude))
-        in_band = F.col("latitude").between(latitude - band, latitude + band)
-        near.append(in_band & (distance <= radius_km))
+        in_band.append(F.col("latitude").between(latitude - band, latitude + band))
+        near.append(distance <= radius_km)
         distances.append(F.struct(F.lit(site).alias("site"), distance.alias("distance_km")))
-    stage = read_table(spark, data_dir, "stage_quakes")
+    stage = read_table(spark, data_dir, "stage_quakes").where(reduce(operator.or_, in_band))
     return (
         distinct_events(stage.where(reduce(operator.or_, near)))
         .select("id", "dt", "magnitude", F.inline(F.array(*distances)))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tremorline.functions.geo import AXES, chord_km, on_globe, space_position
 from tremorline.functions.numbers import floor_divide
 from tremorline.operators.graphs import connected_components
-from tremorline.operators.neighbours import Grid, join_reached, squared_chord_to_source
+from tremorline.operators.neighbours import (
+    BUCKET,
+    Grid,
+    extent,
+    squared_chord_to_source,
+    squared_length,
+)
+from tremorline.operators.reach import Search
 from tremorline.operators.totals import with_group_totals
 from tremorline.session import materialize, materialize_counting
 from tremorline.sources.inputs import read_table
@@ -24,12 +31,14 @@ from tremorline.sources.inputs import read_table
 LINK_MS = 2500
 LINK_KM = 15.0
 
-# A cube of this side is slightly less than LINK_KM across.
+# A cell lasts one tick of LINK_MS, and is a cube slightly less than LINK_KM across.
 _CELL_KM = 0.999 * LINK_KM / math.sqrt(3)
+_CELL = ["tick", *(f"cell_{axis}" for axis in AXES)]
 
-_CELL = ["cell_time", *(f"cell_{axis}" for axis in AXES)]
-_EXTENT = ["time", *AXES]
-_GRID = Grid(cube_km=250.0, slot_length=30_000)
+# Such a bucket has room for a few thousand cells, however many origins they hold.
+_CELL_GRID = Grid(cube_km=200.0, slot_length=8)
+
+_ORIGIN_SEARCH = Search(Grid(cube_km=1000.0, slot_length=100 * LINK_MS), on=("a", "b"))
 
 
 def link_relocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +46,19 @@ def link_relocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = materialize(_origins(read_table(spark, data_dir, "raw_quakes")))
     cells = materialize(_cells(origins))
     components = connected_components(_cell_links(cells, origins))
-    grouped = cells.join(components, F.col("id") == F.col("node"), "left").select(
-        *_CELL, "origins", F.coalesce("component", "id").alias("group_id")
+    in_groups = materialize(
+        cells.join(components, F.col("id") == F.col("node"), "left")
+        .where(F.col("component").isNotNull() | (F.col("origins") > 1))
+        .select(*_CELL, "origins", F.coalesce("component", "id").alias("group_id"))
     )
-    sized = with_group_totals(grouped, ["group_id"], _CELL, group_size=F.col("origins"))
-    return origins.join(materialize(sized), _CELL).select(
-        F.col("id").alias("origin_id"), "time", "latitude", "longitude", "group_id", "group_size"
+    sized = with_group_totals(in_groups, ["group_id"], _CELL, group_size=F.col("origins"))
+    return origins.join(materialize(sized), _CELL, "left").select(
+        F.col("id").alias("origin_id"),
+        "time",
+        "latitude",
+        "longitude",
+        F.coalesce("group_id", "id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -53,21 +69,29 @@ def _origins(raw: DataFrame) -> DataFrame:
         raw.where(F.col("time").isNotNull() & on_globe())
         .groupBy("time", "latitude", "longitude")
         .agg(F.min("id").alias("id"))
-        .withColumns({"cell_time": floor_divide("time", LINK_MS), **cubes})
+        .withColumns({"tick": floor_divide("time", LINK_MS), **cubes})
     )
 
 
 def _cells(origins: DataFrame) -> DataFrame:
-    """Each cell with the box around its origins, and the one with the lowest id as its sample."""
+    """Each cell's lowest `id`, the box around its origins, and where its first and last lie.
+
+    Times are counted from the cell's tick, since the raw ones can be any 64-bit number.
+    """
+    # Each coordinate is picked by the same comparisons, so both come from one origin.
+    ends = [
+        pick(name, "millis").alias(f"{end}_{name}")
+        for end, pick in (("first", F.min_by), ("last", F.max_by))
+        for name in ("latitude", "longitude")
+    ]
     return (
-        origins.withColumns(space_position())
+        origins.withColumns({**space_position(), "millis": F.pmod("time", LINK_MS)})
         .groupBy(*_CELL)
         .agg(
             F.min("id").alias("id"),
-            *(F.min_by(name, "id").alias(name) for name in ("time", "latitude", "longitude")),
             F.count("*").alias("origins"),
-            *(F.min(name).alias(f"least_{name}") for name in _EXTENT),
-            *(F.max(name).alias(f"greatest_{name}") for name in _EXTENT),
+            *extent(["millis", *AXES]),
+            *ends,
         )
     )
 
@@ -75,53 +99,65 @@ def _cells(origins: DataFrame) -> DataFrame:
 def _cell_links(cells: DataFrame, origins: DataFrame) -> DataFrame:
     """The ids `a` and `b` of cells that hold linked origins.
 
-    Cells are apart if their boxes are, and linked if their samples are. That settles nearly
-    all of them; only for the rest are the origins themselves compared.
+    Two cells are apart if their boxes are, and linked if the earlier one's last origin is
+    linked to the later one's first. That settles nearly all of them; only for the rest are
+    all their origins searched.
     """
-    surroundings = _reaching(cells, 3 * LINK_KM, 2 * LINK_MS)
-    near = join_reached(cells, surroundings, _GRID, F.col("id") < F.col("source_id"), _boxes_near())
-    samples_linked = _is_link(F.abs(F.col("time") - F.col("source_time")), squared_chord_to_source())
-    candidates, unsettled = materialize_counting(
-        near.select(
-            F.col("id").alias("a"),
-            F.col("source_id").alias("b"),
-            F.struct(*_CELL).alias("a_cell"),
-            F.struct(*(F.col(f"source_{name}").alias(name) for name in _CELL)).alias("b_cell"),
-            samples_linked.alias("settled"),
-        ),
-        ~F.col("settled"),
-    )
+    candidates, unsettled = materialize_counting(_near_cells(cells), ~F.col("settled"))
     links = candidates.where("settled").select("a", "b")
     if not unsettled:
         return links
 
-    sides = F.explode(F.create_map(F.lit("a"), "a_cell", F.lit("b"), "b_cell")).alias("side", "cell")
-    open_pairs = candidates.where(~F.col("settled")).select("a", "b", sides)
-    members = materialize(origins.join(open_pairs.select("a", "b", "side", "cell.*"), _CELL))
+    sides = F.create_map(F.lit("a"), "a_cell", F.lit("b"), "b_cell")
+    open_pairs = candidates.where(~F.col("settled")).select(
+        "a", "b", F.col("b_cell.tick").alias("first_tick"), F.explode(sides).alias("side", "cell")
+    )
+    time = (F.col("tick") - F.col("first_tick") + 1) * LINK_MS + F.pmod("time", LINK_MS)
+    sided = origins.join(materialize(open_pairs.select("*", "cell.*").drop("cell")), _CELL)
+    members = materialize(sided.withColumn("time", time))
     in_a, in_b = (members.where(F.col("side") == side) for side in "ab")
-    in_b = _reaching(in_b, LINK_KM, LINK_MS)
-    confirmed = join_reached(in_a, in_b, _GRID, on=["a", "b"], how="left_semi")
-    return links.union(confirmed.select("a", "b").distinct())
+    in_b = _reaching(in_b, F.lit(LINK_KM), -LINK_MS, LINK_MS)
+    return links.union(_ORIGIN_SEARCH.run(in_a, in_b).points().select("a", "b").distinct())
 
 
-def _reaching(origins: DataFrame, km: float, millis: int) -> DataFrame:
-    """Origins as sources. Their times can be any 64-bit number, so the sums are limited."""
-    since = F.coalesce(F.try_subtract("time", F.lit(millis)), F.lit(-(2**63)))
-    until = F.coalesce(F.try_add("time", F.lit(millis)), F.lit(2**63 - 1))
-    return origins.withColumns({"reach_km": F.lit(km), "since": since, "until": until})
+def _near_cells(cells: DataFrame) -> DataFrame:
+    """Each cell `a` with the cells `b` of its own tick or the one before whose boxes are near."""
 
+    def placed_at(end: str) -> DataFrame:
+        position = {name: F.col(f"{end}_{name}") for name in ("latitude", "longitude")}
+        return cells.withColumns({**position, "time": F.col("tick")})
 
-def _boxes_near() -> Column:
-    def gap(name: str) -> Column:
+    def gap(axis: str) -> Column:
         return F.greatest(
-            F.col(f"least_{name}") - F.col(f"source_greatest_{name}"),
-            F.col(f"source_least_{name}") - F.col(f"greatest_{name}"),
-            F.lit(0),
+            F.col(f"least_{axis}") - F.col(f"source_greatest_{axis}"),
+            F.col(f"source_least_{axis}") - F.col(f"greatest_{axis}"),
+            F.lit(0.0),
         )
 
-    return _is_link(gap("time"), sum(gap(axis) * gap(axis) for axis in AXES))
+    # From one cell's last origin to the other's first: across the one, the link, the other.
+    reach_km = F.when(F.col("origins") > 1, 3 * LINK_KM).otherwise(2 * LINK_KM)
+    earlier = _CELL_GRID.place_sources(_reaching(placed_at("last"), reach_km, 0, 1))
+    later = _CELL_GRID.place_points(placed_at("first"))
+    ticks = F.col("tick") - F.col("source_tick")
+    same_tick = (ticks == 0) & (F.col("id") > F.col("source_id"))
+    soon_after = (ticks == 1) & (F.col("least_millis") <= F.col("source_greatest_millis"))
+    squared_link = chord_km(F.lit(LINK_KM)) ** 2
+    return (
+        later.join(earlier.hint("shuffle_hash"), list(BUCKET))
+        .where((same_tick | soon_after) & (squared_length(map(gap, AXES)) <= squared_link))
+        .select(
+            F.col("id").alias("a"),
+            F.col("source_id").alias("b"),
+            F.struct(*_CELL).alias("a_cell"),
+            F.struct(*(F.col(f"source_{name}").alias(name) for name in _CELL)).alias("b_cell"),
+            (squared_chord_to_source() <= squared_link).alias("settled"),
+        )
+    )
 
 
-def _is_link(millis: Column, squared_chord: Column) -> Column:
-    chord = chord_km(F.lit(LINK_KM))
-    return (millis <= LINK_MS) & (squared_chord <= chord * chord)
+def _reaching(rows: DataFrame, km: Column, earliest: int, latest: int) -> DataFrame:
+    """Rows as sources that reach from `earliest` through `latest` after their own `time`."""
+    time = F.col("time")
+    return rows.withColumns(
+        {"reach_km": km, "time_from": time + earliest, "time_to": time + latest + 1}
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tremorline.functions.numbers import with_finite
 from tremorline.functions.snapshot_names import snapshot_date
 from tremorline.functions.times import LAST_PLAUSIBLE_DAY, RELOAD_DAYS, epoch_day
-from tremorline.operators.latest import latest_per_key
 from tremorline.operators.scalars import with_figures
 from tremorline.schemas import MEASUREMENTS, RAW_EVENT
 from tremorline.session import materialize
@@ -32,9 +31,10 @@ def dated_reports(raw: DataFrame) -> DataFrame:
 
 def sightings(raw: DataFrame) -> DataFrame:
     """One row per event and snapshot date: its last `magnitude` there, and its `first_id`."""
-    reports = dated_reports(raw).select(*RAW_EVENT, "snapshot_date", "id", "magnitude")
-    return latest_per_key(
-        reports, [*RAW_EVENT, "snapshot_date"], ["id"], F.min("id").alias("first_id")
+    return (
+        dated_reports(raw)
+        .groupBy(*RAW_EVENT, "snapshot_date")
+        .agg(F.max_by("magnitude", "id").alias("magnitude"), F.min("id").alias("first_id"))
     )
 
 
@@ -132,9 +132,10 @@ def late_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("first_seen", epoch_day("time").alias("event_day"))
         .count()
     )
+    last_day = F.unix_date(F.lit(LAST_PLAUSIBLE_DAY))
     lags = (
         with_figures(tally, tally.agg(F.min("first_seen").alias("earliest")))
-        .where(F.col("event_day").between(F.col("earliest"), F.unix_date(F.lit(LAST_PLAUSIBLE_DAY))))
+        .where(F.col("event_day").between(F.col("earliest"), last_day))
         .groupBy((F.col("first_seen") - F.col("event_day")).cast("int").alias("lag_days"))
         .agg(F.sum("count").alias("events"))
     )

@@ -83,8 +83,8 @@ def summary_lines(figures: DataFrame) -> DataFrame:
         "Regions with Most Activity": F.col("top_regions"),
     }
     numbered = [
-        F.struct(F.lit(number).alias("line_no"), F.lit(label).alias("metric"), text.alias("display"))
-        for number, (label, text) in enumerate(lines.items(), start=1)
+        F.struct(F.lit(line).alias("line_no"), F.lit(label).alias("metric"), text.alias("display"))
+        for line, (label, text) in enumerate(lines.items(), start=1)
     ]
     return figures.select(F.inline(F.array(*numbered)))
 

@@ -28,6 +28,11 @@ class CellGrid:
         x, y = (F.floor(F.col(name) * self.per_degree) for name in ("longitude", "latitude"))
         return self._number(x, y)
 
+    def corner(self) -> Column:
+        """The cell corner nearest to the row's position, numbered as the cell north-east of it."""
+        x, y = (F.floor(F.col(name) * self.per_degree + 0.5) for name in ("longitude", "latitude"))
+        return self._number(x, y)
+
     def x(self, cell: Column | str) -> Column:
         """The cell's western edge, in cells from the prime meridian."""
         return (F.pmod(column(cell), self.columns) - self.columns // 2).cast("int")
@@ -38,9 +43,15 @@ class CellGrid:
 
     def around(self, cell: Column | str) -> Column:
         """An array of the cell and the eight that touch it."""
-        steps = [(east, north) for north in (-1, 0, 1) for east in (-1, 0, 1)]
+        return self._block(cell, steps=(-1, 0, 1))
+
+    def at_corner(self, corner: Column | str) -> Column:
+        """An array of the four cells that meet in a corner."""
+        return self._block(corner, steps=(-1, 0))
+
+    def _block(self, cell: Column | str, steps: tuple[int, ...]) -> Column:
         x, y = self.x(cell), self.y(cell)
-        return F.array(*(self._number(x + east, y + north) for east, north in steps))
+        return F.array(*(self._number(x + east, y + north) for north in steps for east in steps))
 
     def _number(self, x: Column, y: Column) -> Column:
         return y.cast("long") * self.columns + F.pmod(x + self.columns // 2, self.columns)

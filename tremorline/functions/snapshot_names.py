@@ -20,7 +20,7 @@ def snapshot_name_for(day: date) -> str:
 
 def snapshot_name(day: Column | str) -> Column:
     """The name for a date or timestamp column."""
-    stamp = F.translate(column(day).cast("date").cast("string"), "-", "_")
+    stamp = F.replace(column(day).cast("date").cast("string"), F.lit("-"), F.lit("_"))
     return F.concat(F.lit(PREFIX), stamp, F.lit(SUFFIX))
 
 
@@ -33,7 +33,7 @@ def snapshot_date(name: Column | str) -> Column:
     """The date in a name of exactly the usual form; null for other names or unreal dates."""
     usual = column(name).rlike(rf"\A{PREFIX}[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}\{SUFFIX}\z")
     stamp = F.substring(name, len(PREFIX) + 1, len("YYYY_MM_DD"))
-    return F.when(usual, F.translate(stamp, "_", "-").try_cast("date"))
+    return F.when(usual, F.replace(stamp, F.lit("_"), F.lit("-")).try_cast("date"))
 
 
 def snapshot_key(name: Column | str) -> Column:

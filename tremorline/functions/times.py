@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.numbers import column, floor_divide
 
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
+HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 DAY_US = 1000 * DAY_MS
 

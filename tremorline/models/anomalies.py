@@ -16,7 +16,7 @@ from tremorline.functions.numbers import with_finite
 from tremorline.functions.places import UNKNOWN, named_area
 from tremorline.operators.latest import latest_per_key
 from tremorline.schemas import MEASUREMENTS, RAW_EVENT
-from tremorline.session import materialize
+from tremorline.session import materialize, side_by_side
 from tremorline.sources.inputs import read_table
 
 # A report's surroundings are its one-degree cell and the eight around it.
@@ -38,44 +38,54 @@ def score_reports(raw: DataFrame) -> DataFrame:
     it, which exposes swapped or mistyped coordinates. Depth and magnitude are judged by the
     histograms of all events in the surroundings.
     """
-    reports = _binned(with_finite(raw, *MEASUREMENTS))
-    located = reports.where(F.col("cell").isNotNull())
-    events = latest_per_key(located.select(*RAW_EVENT, "id", "cell", "area", *_BINS), RAW_EVENT, ["id"])
-    tally = materialize(events.groupBy("cell", "area", *_BINS).count())
+    reports = with_finite(raw, *MEASUREMENTS)
+    events = latest_per_key(reports.where(_has_position()), RAW_EVENT, ["id"])
+    tally = materialize(_binned(events).groupBy("cell", "area", *_BINS).count())
     # Stored, so that Spark can broadcast them if they are few, or else split the hot cells.
-    scored = reports.join(materialize(_position_surprises(tally)), ["cell", "area"], "left").join(
-        materialize(_histograms(tally)), "cell", "left"
+    positions, histograms = side_by_side(
+        raw.sparkSession,
+        lambda: materialize(_position_surprises(tally)),
+        lambda: materialize(_histograms(tally)),
     )
     surprises = {
-        "position": F.when(F.col("cell").isNull(), IMPOSSIBLE).otherwise(F.col("position_surprise")),
+        "position": F.when(_has_position(), F.col("position_surprise")).otherwise(IMPOSSIBLE),
         "depth": _value_surprise("depth"),
         "magnitude": _value_surprise("magnitude"),
     }
-    parts = {cause: F.col(f"{cause}_score") for cause in surprises}
-    score = sum(parts.values())
-    worst = F.greatest(*(F.struct(part.alias("score"), F.lit(cause).alias("cause")) for cause, part in parts.items()))
-    return scored.select(
-        *raw.columns,
-        *(F.coalesce(value, F.lit(0.0)).alias(f"{cause}_score") for cause, value in surprises.items()),
-    ).withColumns(
-        {
-            "score": score,
-            "main_cause": F.when(score > 0, worst["cause"]),
-            "needs_review": score >= REVIEW_FROM,
-        }
+    parts = {f"{cause}_score": F.coalesce(value, F.lit(0.0)) for cause, value in surprises.items()}
+    score = sum(map(F.col, parts))
+    causes = [
+        F.struct(F.col(f"{cause}_score").alias("score"), F.lit(cause).alias("cause"))
+        for cause in surprises
+    ]
+    return (
+        _binned(reports)
+        .join(positions, ["cell", "area"], "left")
+        .join(histograms, "cell", "left")
+        .withColumns(parts)
+        .select(
+            *raw.columns,
+            *parts,
+            score.alias("score"),
+            F.when(score > 0, F.greatest(*causes)["cause"]).alias("main_cause"),
+            (score >= REVIEW_FROM).alias("needs_review"),
+        )
     )
 
 
+def _has_position() -> Column:
+    """The extract job writes 0, 0 where the feed gave no position."""
+    return on_globe() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+
+
 def _binned(reports: DataFrame) -> DataFrame:
     """Add `cell`, `area` and the bins. What is missing or cannot be real gets null."""
-    # The extract job writes 0, 0 where the feed gave no position.
-    has_position = on_globe() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
     # Depth bins are 2 km thick at the surface, and grow with depth.
     depth_bin = F.floor(1.5 * F.asinh(F.col("depth") / 3))
     magnitude_bin = F.floor(2 * F.col("magnitude"))
     return reports.withColumns(
         {
-            "cell": F.when(has_position, GRID.cell()),
+            "cell": F.when(_has_position(), GRID.cell()),
             "area": F.coalesce(F.lower(named_area("place")), F.lit(UNKNOWN)),
             "depth_bin": F.when(is_plausible_depth("depth"), depth_bin),
             "magnitude_bin": F.when(is_plausible_magnitude("magnitude"), magnitude_bin),

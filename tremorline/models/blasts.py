@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tremorline.functions.numbers import band, constant_array, floor_divide
 from tremorline.functions.times import HOUR_MS, midnight_millis
 from tremorline.operators.latest import latest_per_key
-from tremorline.plans.catalog import VERSION, is_deleted
+from tremorline.plans.catalog import VERSION
 from tremorline.session import materialize, materialize_counting
-from tremorline.sources.geojson import position_columns
+from tremorline.sources.geojson import is_deleted, position_columns
 from tremorline.sources.inputs import read_table
 
 BLAST_TYPES = ("quarry blast", "explosion")
@@ -104,7 +104,8 @@ def blast_classifier(
         is_deleted(F.col("properties.status")).alias("is_deleted"),
         F.col("properties.type").isin(*BLAST_TYPES).alias("is_blast"),
     )
-    events = materialize(latest_per_key(versions, ["event_id"], VERSION).where(~F.col("is_deleted")))
+    newest = latest_per_key(versions, ["event_id"], VERSION)
+    events = materialize(newest.where(~F.col("is_deleted")))
     is_earlier = F.col("time") < midnight_millis(learning_ends)
     model = learn_blasts(events.where(is_earlier & F.col("is_blast").isNotNull()))
     return model.score(events.where(~is_earlier)).select("event_id", "is_blast", "score")

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.analytics.events import read_events
+from tremorline.analytics.events import read_area_events
 from tremorline.functions.geo import on_globe
 from tremorline.functions.magnitudes import MAGNITUDE_RANGE
 from tremorline.functions.numbers import band, clamp, finite
@@ -43,7 +43,7 @@ def area_from_position(
 ) -> DataFrame:
     """Each later event's area as predicted by the vote of earlier events around it."""
     is_earlier = (F.col("dt") < midnight(learning_ends)).alias("is_earlier")
-    events = _with_cell(read_events(spark, data_dir))
+    events = _with_cell(read_area_events(spark, data_dir))
     events = materialize(events.select("id", F.col("named_area").alias("area"), *_CELL, is_earlier))
     votes = events.where(F.col("is_earlier") & F.col("area").isNotNull())
     winners = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tremorline.analytics.areas import area_calendar
 from tremorline.analytics.charts import MOVING_AVERAGE_DAYS
-from tremorline.analytics.events import read_events
+from tremorline.analytics.events import read_area_events
 from tremorline.models.by_position import LEARNING_ENDS
 from tremorline.operators.calendar import fill_dates
 from tremorline.operators.scalars import with_figures
@@ -89,7 +89,8 @@ def next_day_count_forecast(
     spark: SparkSession, data_dir: str, learning_ends: date = LEARNING_ENDS
 ) -> DataFrame:
     """For each area and later date: the true count, the moving average and the forecast."""
-    series = daily_series(read_events(spark, data_dir)).where(F.col("first_date") < learning_ends)
+    events = read_area_events(spark, data_dir)
+    series = daily_series(events).where(F.col("first_date") < learning_ends)
     weights = learn_weights(series.where(F.col("event_date") < learning_ends))
     forecast = F.greatest(sum(F.col(name) * weight for name, weight in weights.items()), F.lit(0.0))
     return series.where(F.col("event_date") >= learning_ends).select(

@@ -1,42 +1,44 @@
 """A space-time model in which events trigger further events.
 
-The rate of events in a map cell is the cell's own background rate, plus a share for every
-earlier event in that cell or next to it. The share is a product of three learned factors: for
-the earlier event's magnitude class, for its distance (same cell or not) and for the delay.
-No shape is assumed for any of them. They are fitted by expectation maximisation, following
-Marsan and Lengline (2008).
-
-Events are never paired. All that the model needs to know of the past is how many events of
-each kind preceded a cell's minute, and those are differences of running counts.
+The rate of events in a half-degree cell is the cell's own background rate, plus a share for
+each event of the last ten days in that cell or near its edge. The share is a product of three
+learned factors. One is for the event's size: a part that all events have alike, plus a part
+that grows tenfold per magnitude. The others are for its distance and its band of delay, so no
+law of decay is assumed. All are fitted by expectation maximisation, following Marsan and
+Lengline (2008).
+
+Events are never paired. All that the model needs to know of the past is how much activity of
+each kind preceded a cell's minute, and that is a difference of running sums.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorline.analytics.events import read_events
 from tremorline.functions.cells import CellGrid
-from tremorline.functions.numbers import band, constant_array, floor_divide
+from tremorline.functions.magnitudes import MAGNITUDE_RANGE
+from tremorline.functions.numbers import clamp, floor_divide
 from tremorline.functions.times import to_epoch_micros
-from tremorline.schemas import DOUBLE, LONG, layout
-from tremorline.session import cached, materialize
-from tremorline.sources.inputs import small_table
+from tremorline.session import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
-# Half-degree cells: the globe has 259,920, which bounds the table of background rates.
+# The globe has 259,920 such cells, which bounds the table of background rates.
 GRID = CellGrid(per_degree=2)
 
 HOUR, DAY, WEEK = 60, 24 * 60, 7 * 24 * 60
 
-# Where the magnitude classes meet, and the bands of delay in minutes.
-MAGNITUDE_EDGES = (3.0, 4.0, 5.0, 6.0)
+# Where the bands of delay meet, in minutes.
 DELAY_EDGES = (1, HOUR, 6 * HOUR, DAY, 3 * DAY, 10 * DAY)
 
 MAX_PASSES = 50
@@ -44,215 +46,224 @@ MAX_PASSES = 50
 # Fitting stops when a pass raises the log-likelihood by less than this per event.
 SETTLED = 1e-3
 
-# A cell is taken to die down by itself, even if the fitted factors say otherwise.
+_STRETCH_GROWTH = 1.4
+
+# A cell is taken to die down by itself, even if the fitted shares say otherwise.
 _MOST_OFFSPRING = 0.9
 
-_DELAYS = list(itertools.pairwise(DELAY_EDGES))
-_CELLS_AT_DISTANCE = np.array([1, 8])
+_MINUTE = ["cell", "corner", "minute"]
+
+
+@dataclass(frozen=True)
+class Trigger:
+    """A kind of earlier activity: an `amount`, in the cell itself or not, at a range of delays."""
+
+    amount: str
+    same_cell: bool
+    start: int
+    end: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.amount}_{'here' if self.same_cell else 'near'}_{self.start}"
+
+    @property
+    def cells(self) -> int:
+        """An event acts on its own cell, and on the three others at the corner nearest to it."""
+        return 1 if self.same_cell else 3
+
+    def exposure(self, start: Column | int, end: Column | int) -> Column:
+        """A row's amount, times the minutes of this band among the delays from `start` to `end`."""
+        shared = F.least(F.lit(end), F.lit(self.end)) - F.greatest(F.lit(start), F.lit(self.start))
+        return F.col(self.amount) * F.greatest(shared, F.lit(0.0))
+
 
-# A kind of trigger is a magnitude class, a distance and a delay band, numbered in this order.
-_KINDS = (len(MAGNITUDE_EDGES) + 1, len(_CELLS_AT_DISTANCE), len(_DELAYS))
+TRIGGERS = [
+    Trigger(amount, same_cell, *delays)
+    for amount in ("events", "strength")
+    for same_cell in (True, False)
+    for delays in itertools.pairwise(DELAY_EDGES)
+]
+
+# The triggers as a block of amounts, distances and delays.
+_FACTORS = (2, 2, len(DELAY_EDGES) - 1)
 
 
 @dataclass(frozen=True)
 class TriggeringModel:
-    """Rates are events per minute and cell. `kernel` is indexed by the kind of trigger."""
+    """Events per minute: each cell's `background`, and what a unit of each trigger adds."""
 
-    minutes: DataFrame
-    background: DataFrame
-    kernel: np.ndarray
-    last_minute: int
-    log_likelihoods: list[float]
+    background: pd.Series
+    kernel: dict[Trigger, float]
 
-    def background_chances(self) -> DataFrame:
-        """For each `cell` and `minute` with events, their chance of not having been triggered."""
-        chance = F.col("background") / F.col("rate")
-        rated = _with_rate(self.minutes, self.background, self.kernel)
-        return rated.select("cell", "minute", chance.alias("background_probability"))
+    def with_rates(self, minutes: DataFrame) -> DataFrame:
+        """Add the `background` and the whole `rate` to the rows of `minute_histories`."""
+        triggered = sum(F.col(trigger.name) * share for trigger, share in self.kernel.items())
+        return self._with_background(minutes).withColumn("rate", F.col("background") + triggered)
 
-    def next_week(self) -> DataFrame:
+    def next_week(self, minutes: DataFrame) -> DataFrame:
         """For each `cell`, the events expected in the week after the data ends.
 
         They are the background, the offspring of past events, and the offspring of both in
-        turn. For the last, new events are taken to have the cell's usual mix of magnitudes.
+        turn. For the last, the cell and its surroundings are taken to keep their usual mix.
         """
-        age = self.last_minute - F.col("minute")
-        kernel = constant_array(self.kernel)[F.col("class")][F.col("distance")]
-        offspring = sum(
-            kernel[index] * _overlap(delay, age + 1, age + 1 + WEEK)
-            for index, delay in enumerate(_DELAYS)
-        )
-        # On average, half of the week is left when one of its own events occurs.
-        left = [max(0, min(end, WEEK // 2) - start) for start, end in _DELAYS]
-        fertility = constant_array(self.kernel @ left @ _CELLS_AT_DISTANCE)[F.col("class")]
-        own = F.when(F.col("distance") == 0, F.col("count"))
-        by_class = self.minutes.select("cell", "minute", F.posexplode("counts").alias("class", "count"))
+        age = minutes.agg(F.max("minute")).first()[0] - F.col("minute")
+        offspring, fertility = F.lit(0.0), F.lit(0.0)
+        for trigger, share in self.kernel.items():
+            applies = (F.col("same_cell") == trigger.same_cell).cast("int")
+            offspring += applies * share * trigger.exposure(age + 1, age + 1 + WEEK)
+            # On average, half of the week is left when one of its own events occurs.
+            fertility += applies * share * trigger.exposure(0, WEEK // 2)
+        own_events = F.sum(F.when(F.col("same_cell"), F.col("events")))
         cells = (
-            _felt_around(by_class.where(F.col("count") > 0))
+            _felt_around(minutes)
             .groupBy("cell")
-            .agg(
-                F.sum(F.col("count") * offspring).alias("offspring"),
-                (F.sum(own * fertility) / F.sum(own)).alias("fertility"),
-            )
+            .agg(F.sum(offspring).alias("offspring"), (F.sum(fertility) / own_events).alias("each"))
         )
         weekly = F.col("background") * WEEK
-        expected = (weekly + F.col("offspring")) / (1 - F.least("fertility", F.lit(_MOST_OFFSPRING)))
-        return cells.join(self.background, "cell").select(
+        expected = (weekly + F.col("offspring")) / (1 - F.least("each", F.lit(_MOST_OFFSPRING)))
+        return self._with_background(cells).select(
             "cell", weekly.alias("background_per_week"), expected.alias("expected_next_week")
         )
 
+    def _with_background(self, rows: DataFrame) -> DataFrame:
+        rates = pa.table({"cell": self.background.index, "background": self.background})
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(rates)), "cell")
 
-def binned(events: DataFrame) -> DataFrame:
-    """Add each event's `cell`, `minute` and magnitude `class`."""
-    return events.withColumns(
-        {
-            "cell": GRID.cell(),
-            "minute": floor_divide(to_epoch_micros("dt"), 60_000_000),
-            "class": band("magnitude", MAGNITUDE_EDGES),
-        }
-    )
-
-
-def fit_triggering(events: DataFrame) -> TriggeringModel:
-    """Fit the model to `binned` events. Each pass shares out every event among its possible
-    causes in proportion to their rates, and sets the rates to what they were given."""
-    spark = events.sparkSession
-    counts = events.groupBy("cell", "minute", "class").count()
-    minutes = materialize(_minutes_with_history(counts))
-    first, last, total = counts.agg(F.min("minute"), F.max("minute"), F.sum("count")).first()
-    first, last = first or 0, last or 0
-    exposure = _exposure(counts, last)
-
-    def per_minute(events_by_cell: dict[int, float]) -> DataFrame:
-        rates = [(cell, count / (last - first + 1)) for cell, count in events_by_cell.items()]
-        return F.broadcast(small_table(spark, rates, layout(cell=LONG, background=DOUBLE)))
-
-    # At first, half of all events are background, and the rest fall evenly on the delay bands.
-    untriggered = dict(counts.groupBy("cell").agg(F.sum("count") / 2).collect())
-    widths = np.diff(DELAY_EDGES) * _CELLS_AT_DISTANCE[:, None]
-    kernel = np.broadcast_to(0.5 / widths.size / widths, _KINDS).copy()
-    likelihoods: list[float] = []
-    with cached(minutes.select("cell", "events", "history")) as histories:
-        for _ in range(MAX_PASSES if total else 0):
-            expected = sum(untriggered.values()) + (kernel * exposure).sum()
-            rated = _with_rate(histories, per_minute(untriggered), kernel)
-            untriggered, triggered, log_rates = _share_out(rated, kernel)
-            kernel = _refit(kernel, triggered, exposure)
-            likelihoods.append(log_rates - expected)
-            if len(likelihoods) > 1 and likelihoods[-1] - likelihoods[-2] < SETTLED * total:
-                break
-    log.info("fitted the triggering model in %d passes", len(likelihoods))
-    return TriggeringModel(minutes, per_minute(untriggered), kernel, last, likelihoods)
-
-
-def _felt_around(counts: DataFrame) -> DataFrame:
-    """Each count in its own `cell` at `distance` 0, and in the eight around it at distance 1."""
-    spread = counts.withColumn("felt_in", F.explode(GRID.around("cell")))
-    distance = (F.col("felt_in") != F.col("cell")).cast("int")
-    return spread.withColumns({"distance": distance, "cell": F.col("felt_in")})
 
+def binned(events: DataFrame) -> DataFrame:
+    """Add each event's `cell`, the `corner` of it that is nearest, and its `minute`."""
+    minute = floor_divide(to_epoch_micros("dt"), 60_000_000)
+    return events.withColumns({"cell": GRID.cell(), "corner": GRID.corner(), "minute": minute})
 
-def _minutes_with_history(counts: DataFrame) -> DataFrame:
-    """Each cell's minutes with `events`: their `counts` by class, and as `history` the number
-    of earlier events of each kind. A cell's window holds one row per minute at most."""
-    origins = list(itertools.product(range(_KINDS[0]), range(_KINDS[1])))
 
-    def felt(size: int, distance: int) -> Column:
-        matches = (F.col("class") == size) & (F.col("distance") == distance)
-        return F.sum(F.when(matches, F.col("count")).otherwise(0)).alias(f"felt_{size}_{distance}")
+def minute_histories(events: DataFrame) -> DataFrame:
+    """The `binned` events counted per minute, with a column for each trigger that preceded them.
 
-    def older(size: int, distance: int, delay: int) -> Column:
-        past = Window.partitionBy("cell").orderBy("minute")
-        frame = past.rangeBetween(Window.unboundedPreceding, -delay)
-        return F.coalesce(F.sum(f"felt_{size}_{distance}").over(frame), F.lit(0))
-
-    history = []
-    for origin in origins:
-        running = [older(*origin, delay) for delay in DELAY_EDGES]
-        history += [since - before for since, before in itertools.pairwise(running)]
-    own = [F.col(f"felt_{size}_0") for size in range(_KINDS[0])]
-    numbered = F.transform("history", lambda count, kind: F.struct(kind.alias("kind"), count.alias("count")))
-    return (
-        _felt_around(counts)
-        .groupBy("cell", "minute")
-        .agg(*(felt(*origin) for origin in origins))
-        .select(
-            "cell",
-            "minute",
-            sum(own).alias("events"),
-            F.array(*own).alias("counts"),
-            F.array(*history).alias("history"),
-        )
-        .where(F.col("events") > 0)
-        .withColumn("history", F.filter(numbered, lambda earlier: earlier["count"] > 0))
+    A cell's window holds 16 rows per minute at most, however many events there are.
+    """
+    # As whole numbers, the running sums stay exact.
+    strength = F.round(F.pow(10.0, clamp("magnitude", *MAGNITUDE_RANGE) - 2)).cast("long")
+    counts = events.groupBy(*_MINUTE).agg(
+        F.count("*").alias("events"), F.sum(strength).alias("strength")
     )
 
-
-def _overlap(delay: tuple[int, int], start: Column, end: Column) -> Column:
-    """How many minutes of a delay band lie from `start` to before `end`."""
-    shared = F.least(end, F.lit(delay[1])) - F.greatest(start, F.lit(delay[0]))
-    return F.greatest(shared, F.lit(0))
-
-
-def _exposure(counts: DataFrame, last_minute: int) -> np.ndarray:
-    """For each kind of trigger, the cell-minutes in which its offspring could be observed."""
-    observed = last_minute + 1 - F.col("minute")
-    by_class = counts.groupBy("class").agg(
-        *(F.sum(F.col("count") * 1.0 * _overlap(delay, F.lit(0), observed)) for delay in _DELAYS)
-    )
-    exposure = np.zeros(_KINDS)
-    for size, *minutes in by_class.collect():
-        exposure[size] = np.outer(_CELLS_AT_DISTANCE, minutes)
-    return exposure
+    def older(trigger: Trigger, delay: int) -> Column:
+        past = Window.partitionBy("cell").orderBy("minute")
+        amount = F.sum(F.when(F.col("same_cell") == trigger.same_cell, F.col(trigger.amount)))
+        total = amount.over(past.rangeBetween(Window.unboundedPreceding, -delay))
+        return F.coalesce(total, F.lit(0))
+
+    history = {each.name: older(each, each.start) - older(each, each.end) for each in TRIGGERS}
+    return _felt_around(counts).withColumns(history).where("same_cell")
+
+
+def fit_triggering(minutes: DataFrame) -> tuple[TriggeringModel, list[float]]:
+    """The model for stored `minute_histories`, and the rising log-likelihoods on the way to it.
+
+    A pass shares out every event among its possible causes in proportion to their rates, and
+    then scales the rates to what their causes were given. Arrays over all causes list the
+    cells' backgrounds first, and then the triggers.
+    """
+    span = F.min("minute"), F.max("minute")
+    by_cell = _per_cell(minutes, F.sum("events"), F.sum("strength"), *span)
+    events, strength, firsts, lasts = (column for _, column in by_cell.items())
+    if by_cell.empty:
+        return TriggeringModel(events.astype(float), {}), []
+    last, duration, total = int(lasts.max()), lasts.max() - firsts.min() + 1, events.sum()
+    exposed = [F.sum(t.cells * t.exposure(0, last + 1 - F.col("minute"))) for t in TRIGGERS]
+    exposure = np.array(minutes.agg(*exposed).first())
+    weight = F.col("events") / F.col("rate")
+    claims = [F.sum(weight * F.col(trigger.name)) for trigger in TRIGGERS]
+
+    def model_of(rates: np.ndarray) -> TriggeringModel:
+        """The rates as a model, scaled so that it expects as many events as there are."""
+        background, shares = np.split(rates, [len(events)])
+        scale = total / (background.sum() * duration + shares @ exposure)
+        kernel = dict(zip(TRIGGERS, (scale * shares).tolist()))
+        return TriggeringModel(pd.Series(scale * background, events.index), kernel)
+
+    def share_out(rates: np.ndarray) -> tuple[float, np.ndarray]:
+        model = model_of(rates)
+        rated, shares = model.with_rates(minutes), np.array(list(model.kernel.values()))
+        sums = _per_cell(rated, F.sum(F.col("events") * F.ln("rate")), F.sum(weight), *claims)
+        log_rates, own_claims, *trigger_claims = sums.to_numpy().T
+        growth = _growth_by_factors(shares * np.sum(trigger_claims, axis=1), shares * exposure)
+        return log_rates.sum() - total, np.append(own_claims / duration, growth)
+
+    # At first, half of all events are background, and the rest fall evenly on the triggers.
+    amounts = {"events": float(total), "strength": float(strength.sum())}
+    reach = np.array([amounts[t.amount] * t.cells * (t.end - t.start) for t in TRIGGERS])
+    start = np.append(events / duration, _ratio(total / len(TRIGGERS), reach))
+    rates, likelihoods = _climb(share_out, start, least_gain=SETTLED * total)
+    log.info("fitted the triggering model in %d steps", len(likelihoods))
+    return model_of(rates), likelihoods
+
+
+def _climb(
+    step: Callable[[np.ndarray], tuple[float, np.ndarray]], rates: np.ndarray, least_gain: float
+) -> tuple[np.ndarray, list[float]]:
+    """Follow `step`, which gives the likelihood of some rates and a safe factor for each.
+
+    Such steps creep, so they are stretched ever further for as long as that pays
+    (Salakhutdinov and Roweis, 2003).
+    """
+    trial, stretch, likelihoods = rates, 1.0, []
+    for _ in range(MAX_PASSES):
+        likelihood, growth = step(trial)
+        gain = likelihood - likelihoods[-1] if likelihoods else np.inf
+        if gain < 0 and trial is not rates:
+            trial, stretch = rates, 1.0
+            continue
+        likelihoods.append(likelihood)
+        rates, trial = trial * growth, trial * growth**stretch
+        stretch *= _STRETCH_GROWTH
+        if gain < least_gain:
+            break
+    return rates, likelihoods
+
+
+def _growth_by_factors(given: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Scale the triggers factor by factor, so that they expect the events they were given."""
+    given, expected, growth = given.reshape(_FACTORS), expected.reshape(_FACTORS), 1.0
+    for others in ((1, 2), (0, 2), (0, 1)):
+        so_far = (expected * growth).sum(others, keepdims=True)
+        growth = growth * _ratio(given.sum(others, keepdims=True), so_far)
+    return growth.ravel()
+
+
+def _ratio(part: np.ndarray | float, whole: np.ndarray) -> np.ndarray:
+    return np.divide(part, whole, out=np.zeros(whole.shape), where=whole > 0)
 
 
-def _with_rate(minutes: DataFrame, background: DataFrame, kernel: np.ndarray) -> DataFrame:
-    rates = constant_array(kernel.ravel())
-    rate = F.aggregate(
-        "history", "background", lambda rate, past: rate + rates[past["kind"]] * past["count"]
-    )
-    return minutes.join(background, "cell").withColumn("rate", rate)
-
-
-def _share_out(rated: DataFrame, kernel: np.ndarray) -> tuple[dict[int, float], np.ndarray, float]:
-    """The events put down to each cell's background and each kind, and the sum of log rates."""
-    is_background = F.col("kind").isNull()
-    as_background = F.struct(F.lit(None).cast("int").alias("kind"), F.lit(1).cast("long").alias("count"))
-    causes = rated.select("*", F.inline(F.array_append("history", as_background)))
-    strength = F.when(is_background, F.col("background")).otherwise(F.col("count"))
-    shares = causes.groupBy("kind", F.when(is_background, F.col("cell"))).agg(
-        F.sum(F.col("events") * strength / F.col("rate")),
-        F.sum(F.when(is_background, F.col("events") * F.ln("rate"))),
-    )
-    untriggered, triggered, log_rates = {}, np.zeros(kernel.size), 0.0
-    for kind, cell, share, log_rate in shares.collect():
-        if kind is None:
-            untriggered[cell] = share
-            log_rates += log_rate
-        else:
-            triggered[kind] = share
-    return untriggered, triggered.reshape(_KINDS) * kernel, log_rates
+def _felt_around(counts: DataFrame) -> DataFrame:
+    """Each row in all four cells at its corner, saying which is the `same_cell` it lies in."""
+    spread = counts.withColumn("felt_in", F.explode(GRID.at_corner("corner")))
+    return spread.withColumns(
+        {"same_cell": F.col("felt_in") == F.col("cell"), "cell": F.col("felt_in")}
+    ).drop("felt_in")
 
 
-def _refit(kernel: np.ndarray, triggered: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-    """Scale the kernel factor by factor, until it expects as many events as it was given."""
-    for others in [(1, 2), (0, 2), (0, 1)] * 3:
-        expected = (kernel * exposure).sum(others, keepdims=True)
-        given = triggered.sum(others, keepdims=True)
-        kernel = kernel * np.divide(given, expected, out=np.zeros_like(given), where=expected > 0)
-    return kernel
+def _per_cell(minutes: DataFrame, *aggregates: Column) -> pd.DataFrame:
+    by_cell = minutes.groupBy("cell").agg(*aggregates)
+    return by_cell.toArrow().to_pandas().set_index("cell").sort_index()
 
 
 def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its chance of being background, and its half-degree cell's outlook."""
-    events = materialize(
-        binned(read_events(spark, data_dir)).select("id", "dt", "magnitude", "cell", "minute", "class")
-    )
-    model = fit_triggering(events)
+    events = binned(read_events(spark, data_dir))
+    events = materialize(events.select("id", "dt", "magnitude", *_MINUTE))
+    minutes = materialize(minute_histories(events))
+    model, _ = fit_triggering(minutes)
+    chance = (F.col("background") / F.col("rate")).alias("background_probability")
     # Stored, so that Spark can broadcast them if they are few, or else split the hot cells.
-    chances, outlook = materialize(model.background_chances()), materialize(model.next_week())
+    chances, outlook = side_by_side(
+        spark,
+        lambda: materialize(model.with_rates(minutes).select(*_MINUTE, chance)),
+        lambda: materialize(model.next_week(minutes)),
+    )
     return (
-        events.join(chances, ["cell", "minute"])
+        events.join(chances, _MINUTE)
         .join(outlook, "cell")
         .select(
             "id",

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.session import materialize, materialize_counting
@@ -69,7 +69,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             left, right = root[left[apart]], root[right[apart]]
         yield pa.record_batch({"node": nodes, "leader": nodes[root]})
 
-    def draw(name: str):
+    def draw(name: str) -> Column:
         # For a given seed, xxhash64 maps 64-bit numbers one to one.
         return F.xxhash64(F.lit(seed), F.col(name).cast("long"))
 
@@ -91,11 +91,10 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def tree_roots(links: DataFrame) -> DataFrame:
     """For each `id` with a `parent_id`: its `root_id`, and the steps up to it as `generation`.
 
-    The links must be free of cycles. Each pass doubles how far up every row has looked.
+    The links must be free of cycles, and should be stored. Each pass doubles how far up
+    every row has looked.
     """
-    reached = materialize(
-        links.select("id", F.col("parent_id").alias("root_id"), F.lit(1).alias("generation"))
-    )
+    reached = links.select("id", F.col("parent_id").alias("root_id"), F.lit(1).alias("generation"))
     while True:
         reached, moved = materialize_counting(climb(reached, reached), F.col("moved"))
         reached = reached.drop("moved")

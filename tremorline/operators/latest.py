@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], version: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Each key's row with the greatest `version`, plus `aggregates` over all of its rows.
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest `version`.
 
     The `version` columns are compared in turn with null lowest; the last is never null.
-    This is an aggregation and not a window, so every task reduces its copies of a key to
-    one before the shuffle, and columns that nobody asks for are never read.
+
+    Every task cuts its copies of a key down to one before the shuffle, so a key may hold any
+    share of the rows. Plain numbers go through a hash aggregation. Spark cannot aggregate text
+    that way, and for such rows its per-task limit on a window's rank is the faster means.
     """
-    order = F.struct(*version) if len(version) > 1 else F.col(version[0])
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values, *aggregates)
+    values = [field for field in rows.schema if field.name not in key]
+    if len(version) == 1 and all(isinstance(field.dataType, NumericType) for field in values):
+        latest = [F.max_by(field.name, version[0]).alias(field.name) for field in values]
+        return rows.groupBy(*key).agg(*latest).select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, version)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

@@ -1,13 +1,13 @@
-"""Joining points to the sources that reach them in space and time.
+"""Bringing points together with the sources that may reach them in space and time.
 
 Both sides have an `id`, a `latitude` and a `longitude`. A point has a whole number `time`.
 A source reaches the points at most `reach_km` away along the surface whose time lies from
-`since` through `until`.
+`time_from` up to, but not including, `time_to`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.geo import AXES, chord_km, space_position
 from tremorline.functions.numbers import floor_divide
-from tremorline.session import materialize_counting
+
+BUCKET = ("_x", "_y", "_z", "_slot")
 
 # Rounding must not hide a cube that a source only just touches.
 _MARGIN_KM = 1e-6
@@ -23,98 +24,49 @@ _MARGIN_KM = 1e-6
 
 @dataclass(frozen=True)
 class Grid:
-    """Buckets of space and time. Space is cut into cubes, so poles and the antimeridian
-    need no care. The sizes only affect speed, which is best near a source's extent.
+    """Buckets of space and time, on which the two sides are joined.
 
-    A bucket with more than `block_rows` points or sources is split over several tasks.
+    Space is cut into cubes, so poles and the antimeridian need no care. The sizes only affect
+    speed, which is best near a source's extent.
     """
 
     cube_km: float
     slot_length: int
-    block_rows: int = 4096
-
-
-def join_reached(
-    points: DataFrame,
-    sources: DataFrame,
-    grid: Grid,
-    *conditions: Column,
-    on: Sequence[str] = (),
-    how: str = "inner",
-) -> DataFrame:
-    """Join each point to the sources that reach it, agree in `on` and meet the `conditions`.
-
-    The sources' columns get the prefix `source_`. `how` is 'inner' or 'left_semi'; the
-    latter may return a point once for each block it is in. Aggregate the result at once:
-    the matches then stream by and are never stored or shuffled. Both inputs are read twice,
-    so they should be stored.
-    """
-    points, sources = _place_points(points, grid), _place_sources(sources, grid)
-    keys = [*on, "_x", "_y", "_z", "_slot"]
-    crowded, crowded_count = materialize_counting(_crowded(points, sources, keys, grid))
-    if crowded_count:
-        points = _spread(points, crowded, keys, own="_point_part", other="_source_part")
-        sources = _spread(sources, crowded, keys, own="_source_part", other="_point_part")
-        keys = [*keys, "_point_part", "_source_part"]
-
-    sources = sources.toDF(*(f"source_{name}" for name in sources.columns))
-    matches = [
-        *(F.col(key) == F.col(f"source_{key}") for key in keys),
-        F.col("time").between(F.col("source_since"), F.col("source_until")),
-        *conditions,
-        squared_chord_to_source() <= F.col("source_squared_reach"),
-    ]
-    return points.join(sources.hint("shuffle_hash"), matches, how)
 
-
-def squared_chord_to_source() -> Column:
-    """Squared km through the globe; it rises with the distance along the surface."""
-    offsets = [F.col(axis) - F.col(f"source_{axis}") for axis in AXES]
+    def place_points(self, points: DataFrame) -> DataFrame:
+        """Each point with its `x`, `y` and `z`, in the one bucket that holds it."""
+        cubes = {f"_{axis}": F.floor(F.col(axis) / self.cube_km) for axis in AXES}
+        slot = floor_divide("time", self.slot_length)
+        return points.withColumns(space_position()).withColumns({**cubes, "_slot": slot})
+
+    def place_sources(self, sources: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+        """Each source in all the buckets that it may reach into.
+
+        Its columns, but for the `shared` ones, get the prefix `source_`.
+        """
+        chord = chord_km(F.col("reach_km"))
+        placed = sources.withColumns({**space_position(), "squared_reach": chord * chord})
+        renamed = {name: f"source_{name}" for name in placed.columns if name not in shared}
+        for axis in AXES:
+            first = F.floor((F.col(axis) - F.col("reach_km") - _MARGIN_KM) / self.cube_km)
+            last = F.floor((F.col(axis) + F.col("reach_km") + _MARGIN_KM) / self.cube_km)
+            placed = placed.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+        first = floor_divide("time_from", self.slot_length)
+        last = floor_divide(F.col("time_to") - 1, self.slot_length)
+        placed = placed.withColumn("_slot", F.explode(F.sequence(first, last)))
+        return placed.withColumnsRenamed(renamed)
+
+
+def extent(names: Iterable[str]) -> list[Column]:
+    """Aggregates for the box around some points: `least_<name>` and `greatest_<name>`."""
+    ends = {"least": F.min, "greatest": F.max}
+    return [of(name).alias(f"{end}_{name}") for name in names for end, of in ends.items()]
+
+
+def squared_length(offsets: Iterable[Column]) -> Column:
     return sum(offset * offset for offset in offsets)
 
 
-def _place_points(points: DataFrame, grid: Grid) -> DataFrame:
-    """Each point in the one bucket that holds it."""
-    cubes = {f"_{axis}": F.floor(F.col(axis) / grid.cube_km) for axis in AXES}
-    slot = floor_divide("time", grid.slot_length)
-    return points.withColumns(space_position()).withColumns({**cubes, "_slot": slot})
-
-
-def _place_sources(sources: DataFrame, grid: Grid) -> DataFrame:
-    """Each source in all the buckets that it may reach into."""
-    chord = chord_km(F.col("reach_km"))
-    placed = sources.withColumns({**space_position(), "squared_reach": chord * chord})
-    for axis in AXES:
-        first = F.floor((F.col(axis) - F.col("reach_km") - _MARGIN_KM) / grid.cube_km)
-        last = F.floor((F.col(axis) + F.col("reach_km") + _MARGIN_KM) / grid.cube_km)
-        placed = placed.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
-    first, last = (floor_divide(end, grid.slot_length) for end in ("since", "until"))
-    return placed.withColumn("_slot", F.explode(F.sequence(first, last)))
-
-
-def _crowded(points: DataFrame, sources: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
-    """The buckets that are too full for one task, with the number of parts for each side."""
-    is_point = F.col("is_point")
-    both = points.select(*keys, F.lit(True).alias("is_point")).union(
-        sources.select(*keys, F.lit(False))
-    )
-    return (
-        both.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if(is_point) / grid.block_rows).alias("_point_parts"),
-            F.ceil(F.count_if(~is_point) / grid.block_rows).alias("_source_parts"),
-        )
-        .where(F.greatest("_point_parts", "_source_parts") > 1)
-    )
-
-
-def _spread(
-    side: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str
-) -> DataFrame:
-    """Put each row into one part of its own side, and copy it to every part of the other."""
-    own_parts, other_parts = (F.greatest(f"{part}s", F.lit(1)) for part in (own, other))
-    return side.join(crowded, keys, "left").select(
-        *side.columns,
-        F.pmod(F.xxhash64("id"), own_parts).alias(own),
-        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
-    )
+def squared_chord_to_source() -> Column:
+    """Squared km through the globe; it rises with the distance along the surface."""
+    return squared_length(F.col(axis) - F.col(f"source_{axis}") for axis in AXES)

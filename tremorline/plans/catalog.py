@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.times import midnight
@@ -12,7 +12,7 @@ from tremorline.operators.latest import latest_per_key
 from tremorline.schemas import DOUBLE, LONG, TEXT, layout
 from tremorline.session import materialize, scratch_folder
 from tremorline.sources.files import Location
-from tremorline.sources.geojson import report_columns
+from tremorline.sources.geojson import is_deleted, report_columns
 from tremorline.sources.inputs import read_table
 from tremorline.sources.keyed import KeyedTable
 
@@ -33,10 +33,6 @@ CATALOG = layout(
 VERSION = ["updated", "delivery_id"]
 
 
-def is_deleted(status: Column) -> Column:
-    return status.eqNullSafe("deleted")
-
-
 def catalog_table(folder: Location) -> KeyedTable:
     """Deleted events keep their row, so that an older version cannot revive them."""
     return KeyedTable(folder, CATALOG, ["event_id"], VERSION)
@@ -64,26 +60,27 @@ def merge_deliveries(catalog: KeyedTable, deliveries: DataFrame) -> DataFrame:
     The `action` is 'insert', 'update', 'delete' or 'keep'. Only changed events are written.
     """
     catalog.prepare()
-    stored = catalog.read().withColumns(
-        {"stored_delivery": F.col("delivery_id"), "was_listed": ~is_deleted(F.col("status"))}
-    )
-    versions = stored.unionByName(event_versions(deliveries), allowMissingColumns=True)
-    listed_before = F.coalesce(F.bool_or("was_listed"), F.lit(False)).alias("listed_before")
-    newest = latest_per_key(
-        versions, ["event_id"], VERSION, listed_before, F.max("stored_delivery").alias("before")
+    # Structs compare field by field, and these start with the version.
+    entry = F.struct(*CATALOG.names[1:])
+    stored = catalog.read().select("event_id", entry.alias("stored"))
+    offered = newest_versions(deliveries).select("event_id", entry.alias("offered"))
+    was_listed = F.col("stored").isNotNull() & ~is_deleted(F.col("stored.status"))
+    is_changed = ~F.col("newest.delivery_id").eqNullSafe(F.col("stored.delivery_id"))
+    merged = materialize(
+        stored.join(offered, "event_id", "full")
+        .withColumn("newest", F.greatest("stored", "offered"))
+        .select("event_id", "newest.*", was_listed.alias("was_listed"), is_changed.alias("changed"))
     )
-    merged = materialize(newest.drop("stored_delivery", "was_listed"))
-    changed = ~F.col("delivery_id").eqNullSafe(F.col("before"))
-    catalog.upsert(merged.where(changed))
+    catalog.upsert(merged.where("changed"))
 
-    listed = ~is_deleted(F.col("status"))
+    is_listed = ~is_deleted(F.col("status"))
     action = (
-        F.when(~F.col("listed_before"), "insert")
-        .when(~listed, "delete")
-        .when(changed, "update")
+        F.when(~F.col("was_listed"), "insert")
+        .when(~is_listed, "delete")
+        .when(F.col("changed"), "update")
         .otherwise("keep")
     )
-    return merged.where(listed | F.col("listed_before")).select(
+    return merged.where(is_listed | F.col("was_listed")).select(
         "event_id", action.alias("action"), "delivery_id", "time", "place", "magnitude"
     )
 

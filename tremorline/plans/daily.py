@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -44,14 +44,19 @@ class Retry:
 
 
 NO_RETRY = Retry(times=0)
+SCHEDULED_RETRY = Retry()
 
 
 def run_steps(
-    warehouse: Warehouse, responses: DataFrame, window: ReloadWindow, retry: Retry = NO_RETRY
-) -> Iterator[tuple[str, Any]]:
-    """Do one day's steps, yielding the name and report of each. A failure stops the rest.
-
-    The run is on record as finished only once its last step is through.
+    warehouse: Warehouse,
+    responses: DataFrame,
+    window: ReloadWindow,
+    retry: Retry = NO_RETRY,
+    last_step: str = "transform",
+) -> dict[str, Any]:
+    """Do one day's steps, and return their reports by name. A failure stops the rest.
+
+    The run is on record as finished only once its transform is through.
     """
     day = window.run_date
     steps = {
@@ -63,10 +68,12 @@ def run_steps(
     record, reports = warehouse.runs / f"{day}.json", {}
     record.write_json({"finished": False})
     for name, step in steps.items():
-        report = retry.run(name, step)
-        reports[name] = asdict(report)
-        record.write_json({"finished": len(reports) == len(steps), **reports})
-        yield name, report
+        reports[name] = retry.run(name, step)
+        so_far = {done: asdict(report) for done, report in reports.items()}
+        record.write_json({"finished": len(reports) == len(steps), **so_far})
+        if name == last_step:
+            break
+    return reports
 
 
 def is_finished(warehouse: Warehouse, day: date) -> bool:
@@ -78,7 +85,7 @@ def run_day(
     warehouse: Warehouse, responses: DataFrame, window: ReloadWindow, retry: Retry = NO_RETRY
 ) -> DataFrame:
     """Do one day's run. Returns its counts, with the stage table's statistics if it added rows."""
-    reports = dict(run_steps(warehouse, responses, window, retry))
+    reports = run_steps(warehouse, responses, window, retry)
     staged = reports["transform"]
     counts = {
         "extracted": reports["extract"].features,
@@ -104,23 +111,36 @@ def refresh_dashboard(
 
 
 def run_scheduled(
-    warehouse: Warehouse, responses: DataFrame, window: ReloadWindow, retry: Retry = Retry()
+    warehouse: Warehouse, responses: DataFrame, window: ReloadWindow, retry: Retry = SCHEDULED_RETRY
 ) -> dict[str, DataFrame]:
     """The unattended daily chain: the day's run, then the dashboard, each step with a retry."""
-    run_day(warehouse, responses, window, retry)
+    run_steps(warehouse, responses, window, retry)
     return retry.run("dashboard", lambda: refresh_dashboard(warehouse))
 
 
 def catch_up(
-    warehouse: Warehouse, responses: DataFrame, days: int = RELOAD_DAYS, retry: Retry = NO_RETRY
-) -> Iterator[tuple[date, str]]:
-    """Work off the runs that have not finished, oldest first, yielding after every step."""
+    warehouse: Warehouse,
+    responses: DataFrame,
+    days: int = RELOAD_DAYS,
+    retry: Retry = NO_RETRY,
+    stop_after_loading: date | None = None,
+) -> list[date]:
+    """Work off the runs that have not finished, oldest first, and return their dates.
+
+    For a restart drill, the work can be broken off in the middle of a given day's run.
+    """
+    done = []
     for day in run_dates(responses):
+        window = ReloadWindow(day, days)
         if is_finished(warehouse, day):
             log.info("the run of %s has finished before", day)
-            continue
-        for name, _ in run_steps(warehouse, responses, ReloadWindow(day, days), retry):
-            yield day, name
+        elif day == stop_after_loading:
+            run_steps(warehouse, responses, window, retry, last_step="load")
+            break
+        else:
+            run_steps(warehouse, responses, window, retry)
+            done.append(day)
+    return done
 
 
 def daily_etl_run(
@@ -149,12 +169,9 @@ def daily_runs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = working_copy(spark, data_dir, "raw_quakes", "stage_quakes")
     responses = read_table(spark, data_dir, "feed_responses")
-    days = run_dates(responses)
-    for day, step in catch_up(warehouse, responses):
-        if (day, step) == (days[len(days) // 2], "load"):
-            break
-    for day, step in catch_up(warehouse, responses):
-        log.info("after the restart: %s of %s is done", step, day)
+    if days := run_dates(responses):
+        catch_up(warehouse, responses, stop_after_loading=days[len(days) // 2])
+        catch_up(warehouse, responses)
     return (
         warehouse.stage.read()
         .where(F.col("dt").isNotNull())

@@ -21,7 +21,7 @@ from tremorline.session import side_by_side
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import read_table
 from tremorline.sources.table import Table
-from tremorline.sources.warehouse import working_copy
+from tremorline.sources.warehouse import scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -60,11 +60,9 @@ def newest_days(stage: Table, rows: int | None) -> DataFrame:
     usual = [name for name in partitions if name[0].isdigit()]
     others = sorted(set(partitions) - set(usual))
     days = 4
-    while True:
-        newest = stage.read(usual[-days:] + others)
-        if days >= len(usual) or stage.read(usual[-days:]).count() >= rows:
-            return newest
+    while days < len(usual) and stage.read(usual[-days:]).count() < rows:
         days *= 4
+    return stage.read(usual[-days:] + others)
 
 
 def panels(shown: DataFrame, is_few: bool) -> dict[str, DataFrame]:
@@ -131,5 +129,10 @@ def _write(target: Location, dataset: DataFrame) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard for the 500 newest stage rows, and return its headline figures."""
     stage = read_table(spark, data_dir, "stage_quakes")
-    folder = working_copy(spark, data_dir).dashboard
-    return publish(stage, folder, summary.newest_first())["headline"]
+    return publish(stage, scratch_warehouse(spark).dashboard, summary.newest_first())["headline"]
+
+
+def dashboard_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard for the whole stage table, and return its headline figures."""
+    stage = read_table(spark, data_dir, "stage_quakes")
+    return publish(stage, scratch_warehouse(spark).dashboard, order=[], rows=None)["headline"]

@@ -15,11 +15,11 @@ from tremorline.functions.snapshot_names import snapshot_name, snapshot_name_for
 from tremorline.functions.times import DAY_MS, RELOAD_DAYS
 from tremorline.operators.latest import latest_per_key
 from tremorline.schemas import FEATURE, GEOMETRY, TEXT, layout
-from tremorline.session import cached
+from tremorline.session import cached, side_by_side
 from tremorline.sources.geojson import report_columns, with_features
-from tremorline.sources.inputs import read_table
+from tremorline.sources.inputs import on_all_cores, read_table
 from tremorline.sources.snapshots import read_snapshots, write_snapshots
-from tremorline.sources.warehouse import Warehouse, working_copy
+from tremorline.sources.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,21 +55,23 @@ def refused_responses(parsed: DataFrame) -> DataFrame:
 
 def page_rows(pages: DataFrame) -> DataFrame:
     """One snapshot row for each feature of each page, with the `response_id` it came in."""
-    return pages.select("response_id", "run_date", F.explode("features").alias("feature")).select(
+    named = pages.withColumn("file_name", snapshot_name("run_date"))
+    return named.select("response_id", "file_name", F.explode("features").alias("feature")).select(
         "response_id",
         *report_columns(F.col("feature.properties"), F.col("feature.geometry")),
-        snapshot_name("run_date").alias("file_name"),
+        "file_name",
     )
 
 
 def extract(warehouse: Warehouse, responses: DataFrame, days: Sequence[date]) -> ExtractReport:
     """Write the snapshot of each run day anew, and set that day's bad responses aside."""
-    with cached(parse(responses.where(F.col("run_date").isin(list(days))))) as parsed:
-        refused = warehouse.set_aside(
-            refused_responses(parsed), "responses", "run_date", [str(day) for day in days]
-        )
-        features = write_snapshots(
-            page_rows(current_pages(parsed)), warehouse.snapshots, map(snapshot_name_for, days)
+    landed = on_all_cores(responses.where(F.col("run_date").isin(list(days))))
+    dates, names = [str(day) for day in days], [snapshot_name_for(day) for day in days]
+    with cached(parse(landed)) as parsed:
+        features, refused = side_by_side(
+            responses.sparkSession,
+            lambda: write_snapshots(page_rows(current_pages(parsed)), warehouse.snapshots, names),
+            lambda: warehouse.set_aside(refused_responses(parsed), "responses", "run_date", dates),
         )
     log.info("extracted %d features; set %d responses aside", features, refused)
     return ExtractReport(features, refused)
@@ -100,13 +102,21 @@ def validate_responses(responses: DataFrame, days: int = RELOAD_DAYS) -> DataFra
         .otherwise("incomplete")
     )
     return parsed.select(
-        "response_id",
+        *responses.columns,
         verdict.alias("verdict"),
         F.array_size("features").cast("long").alias("feature_count"),
         F.array_size(F.filter("features", is_outside)).cast("long").alias("outside_window"),
     )
 
 
+def record_verdicts(warehouse: Warehouse, responses: DataFrame, days: int = RELOAD_DAYS) -> None:
+    """Store the verdict on each of the `responses`, and keep the refused ones for inspection."""
+    refused_body = F.when(F.col("verdict") != "ok", F.col("body"))
+    judged = validate_responses(on_all_cores(responses), days).withColumn("body", refused_body)
+    warehouse.verdicts.prepare()
+    log.info("checked %d responses", warehouse.verdicts.replace(judged))
+
+
 def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
     """Singly delivered features as raw rows, filed under the day they were received."""
     return deliveries.select(
@@ -119,14 +129,17 @@ def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
 def extract_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV snapshot for every run day, and return the rows read back from them."""
     responses = read_table(spark, data_dir, "feed_responses")
-    warehouse = working_copy(spark, data_dir)
+    warehouse = scratch_warehouse(spark)
     extract(warehouse, responses, run_dates(responses))
     return read_snapshots(warehouse.snapshots)
 
 
 def feed_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every landed response."""
-    return validate_responses(read_table(spark, data_dir, "feed_responses"))
+    """Check every landed response strictly, and return why it would be refused, or 'ok'."""
+    warehouse = scratch_warehouse(spark)
+    record_verdicts(warehouse, read_table(spark, data_dir, "feed_responses"))
+    verdicts = warehouse.verdicts.read()
+    return verdicts.select("response_id", "verdict", "feature_count", "outside_window")
 
 
 def feature_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

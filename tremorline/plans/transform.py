@@ -19,10 +19,10 @@ from tremorline.functions.times import (
     utc_now,
 )
 from tremorline.operators.latest import latest_per_key
-from tremorline.schemas import MAX_TEXT_LENGTH, MEASUREMENTS, RAW, RAW_EVENT
-from tremorline.session import cached, side_by_side
+from tremorline.schemas import MAX_TEXT_LENGTH, MEASUREMENTS, RAW, RAW_EVENT, STAGE
+from tremorline.session import materialize, side_by_side
 from tremorline.sources.inputs import read_table
-from tremorline.sources.warehouse import Warehouse, working_copy
+from tremorline.sources.warehouse import Warehouse, scratch_warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -79,24 +79,23 @@ def restate_window(
     warehouse.prepare()
     spark, stage = warehouse.root.spark, warehouse.stage
     fetched = (warehouse.raw.read() if raw is None else raw).where(window.holds_millis("time"))
-    partitions = [str(day) for day in window.dates]
-    stored = stage.read(partitions)
-    inside = window.holds("dt")
-    (deleted, staying), (first_id, last_id), quarantined = side_by_side(
+    dates, inside = [str(day) for day in window.dates], window.holds("dt")
+    (deleted, staying), (first_id,), quarantined = side_by_side(
         spark,
-        stored.agg(F.count_if(inside), F.count_if(~inside)).first,
-        fetched.agg(F.min("id"), F.max("id")).first,
+        lambda: stage.read(dates).agg(F.count_if(inside), F.count_if(~inside)).first(),
+        lambda: fetched.agg(F.min("id")).first(),
         lambda: _set_aside(warehouse, unfit_rows(fetched), str(window.run_date)),
     )
 
     # New ids keep the order of the raw ones, so later reports still have higher ids.
-    shift = 0 if first_id is None else stage.reserve_ids(last_id - first_id + 1) + 1 - first_id
-    rows = to_stage(fetched).withColumn("id", F.col("id") + shift).select(*stored.columns)
+    new_id = F.col("id") - (first_id or 0) + stage.last_id() + 1
+    rows = to_stage(fetched).withColumn("id", new_id).select(*STAGE.names)
     if staying:
-        written = stage.rewrite(rows.union(stored.where(~inside)), partitions)
+        # The window ends inside its last date, whose other rows exist nowhere else.
+        with stage.fallback(stage.read(dates[-1:]), dates[-1:]) as last_date:
+            inserted = stage.replace(rows.union(last_date.where(~inside)), dates) - staying
     else:
-        written = stage.replace(rows, partitions)
-    inserted = written["rows"] - staying
+        inserted = stage.replace(rows, dates)
     report = TransformReport(deleted, inserted + quarantined, inserted, quarantined)
     log.info("%s to %s: %s", window.first_date, window.run_date, report)
     return report
@@ -107,12 +106,14 @@ def backfill(warehouse: Warehouse, raw: DataFrame | None = None) -> BackfillRepo
     warehouse.prepare()
     raw = with_finite(warehouse.raw.read() if raw is None else raw, *MEASUREMENTS)
     timed = F.coalesce(is_plausible_time("time"), F.lit(False))
-    raw_rows, last_id = raw.agg(F.count("*"), F.max("id")).first()
-    warehouse.stage.reserve_ids(max(0, (last_id or 0) - warehouse.stage.last_id()))
-    with cached(latest_per_key(raw.where(timed), RAW_EVENT, ["id"])) as events:
-        unfit = unfit_rows(events.unionByName(raw.where(~timed)))
-        quarantined = _set_aside(warehouse, unfit, "backfill")
-        kept = warehouse.stage.replace(to_stage(events))["rows"]
+    events = materialize(latest_per_key(raw.where(timed), RAW_EVENT, ["id"]))
+    unfit = unfit_rows(events.unionByName(raw.where(~timed)))
+    kept, quarantined, raw_rows = side_by_side(
+        raw.sparkSession,
+        lambda: warehouse.stage.replace(to_stage(events)),
+        lambda: _set_aside(warehouse, unfit, "backfill"),
+        raw.count,
+    )
     report = BackfillReport(kept, raw_rows - kept - quarantined, quarantined)
     log.info("%s", report)
     return report
@@ -134,6 +135,6 @@ def transform_stage_window(
 
 def stage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stage table from the whole raw history, each event once, and return it."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = scratch_warehouse(spark)
     backfill(warehouse, read_table(spark, data_dir, "raw_quakes"))
     return warehouse.stage.read().withColumnRenamed("id", "source_id").drop("created_at")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tremorline.functions.numbers import finite
 from tremorline.operators.latest import latest_per_key
 from tremorline.schemas import STAGE_V1
-from tremorline.session import scratch_folder
 from tremorline.sources.inputs import read_table
-from tremorline.sources.warehouse import Warehouse, working_copy
+from tremorline.sources.warehouse import Warehouse, scratch_warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ def compact(warehouse: Warehouse) -> int:
     warehouse.prepare()
     stored = warehouse.stage.read()
     before = stored.count()
-    removed = before - warehouse.stage.rewrite(latest_reports(stored))["rows"]
+    removed = before - warehouse.stage.rewrite(latest_reports(stored))
     log.info("removed %d of %d stage rows", removed, before)
     return removed
 
@@ -45,11 +44,11 @@ def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upgrade a stage table of the first layout, append the current rows, and return it."""
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    warehouse = scratch_warehouse(spark)
     first_layout = replace(warehouse.stage, schema=STAGE_V1)
     first_layout.prepare()
-    first_layout.adopt(read_table(spark, data_dir, "stage_quakes_v1"))
+    first_layout.append(read_table(spark, data_dir, "stage_quakes_v1"))
 
     warehouse.prepare()
-    warehouse.stage.adopt(read_table(spark, data_dir, "stage_quakes"))
+    warehouse.stage.append(read_table(spark, data_dir, "stage_quakes"))
     return warehouse.stage.read().drop("id")

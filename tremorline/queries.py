@@ -1,10 +1,11 @@
-"""The queries that the command line offers. Each is a function of `(spark, data_dir)`."""
+"""What the command line offers by name: functions of `(spark, data_dir)`, and streaming jobs."""
 
 from tremorline.analytics import (
     aftershocks,
     areas,
     audits,
     charts,
+    feed,
     maps,
     places,
     relocations,
@@ -38,6 +39,7 @@ _QUERIES = (
     upkeep.stage_schema_upgrade,
     catalog.catalog_upsert,
     dashboard.dashboard_refresh,
+    dashboard.dashboard_all_rows,
     daily.daily_etl_run,
     daily.daily_run_with_dashboard,
     daily.daily_runs_restart,
@@ -51,6 +53,7 @@ _QUERIES = (
     charts.depth_magnitude_scatter,
     charts.depth_magnitude_regression,
     charts.depth_magnitude_density,
+    maps.map_heat_points,
     maps.map_heat_layer,
     maps.map_markers,
     maps.map_marker_sample,
@@ -62,6 +65,9 @@ _QUERIES = (
     audits.snapshot_coverage,
     audits.raw_quality_profile,
     audits.raw_stage_reconciliation,
+    audits.stage_clock_offsets,
+    feed.feed_run_completeness,
+    feed.network_magnitude_shifts,
     revisions.raw_distinct_events,
     revisions.snapshot_changes,
     revisions.magnitude_revision_history,
@@ -103,3 +109,16 @@ _QUERIES = (
 )
 
 QUERIES = {query.__name__: query for query in _QUERIES}
+
+STREAMS = {
+    "feed_to_raw": ingest.FeedToRaw,
+    "snapshot_load": ingest.SnapshotLoad,
+    "raw_to_stage": ingest.RawToStage,
+    "current_catalog": ingest.CurrentCatalog,
+    "daily_counts": monitors.DailyCounts,
+    "sliding_activity": monitors.SlidingActivity,
+    "strong_event_alerts": monitors.StrongEventAlerts,
+    "region_statistics": monitors.RegionStatistics,
+    "live_map": monitors.LiveMap,
+    "swarm_sessions": swarms.SwarmSessions,
+}

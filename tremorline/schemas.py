@@ -6,6 +6,8 @@ milliseconds, positions are degrees and depths are kilometres.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
+    DataType,
     DateType,
     DoubleType,
     IntegerType,
@@ -16,10 +18,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-LONG, DOUBLE, TEXT, TIMESTAMP = LongType(), DoubleType(), StringType(), TimestampNTZType()
+INT, LONG, DOUBLE, BOOLEAN = IntegerType(), LongType(), DoubleType(), BooleanType()
+TEXT, DATE, TIMESTAMP = StringType(), DateType(), TimestampNTZType()
 
 
-def layout(**columns) -> StructType:
+def layout(**columns: DataType) -> StructType:
     """A struct of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
@@ -36,13 +39,18 @@ FEATURE = layout(properties=layout(time=LONG, place=TEXT, mag=DOUBLE), geometry=
 
 FEED_RESPONSES = layout(
     response_id=LONG,
-    run_date=DateType(),
+    run_date=DATE,
     page_id=LONG,
     fetched_at=TIMESTAMP,
-    http_status=IntegerType(),
+    http_status=INT,
     body=TEXT,
 )
 
+# Checked responses. Only the refused ones keep their body.
+VERDICTS = StructType(
+    [*FEED_RESPONSES, *layout(verdict=TEXT, feature_count=LONG, outside_window=LONG)]
+)
+
 FEED_FEATURES = layout(
     delivery_id=LONG,
     received_at=TIMESTAMP,
@@ -57,6 +65,8 @@ SNAPSHOT_FILES = layout(file_name=TEXT, modified_at=TIMESTAMP)
 
 SNAPSHOT_LINES = layout(line_id=LONG, file_name=TEXT, line=TEXT)
 
+REJECTED_LINES = StructType([*SNAPSHOT_LINES, StructField("reason", TEXT)])
+
 # The columns of a CSV snapshot, in file order.
 SNAPSHOT = layout(
     time=LONG,

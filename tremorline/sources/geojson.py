@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tremorline.functions.times import from_instant
-from tremorline.schemas import FEATURE, TEXT, layout
+from tremorline.schemas import BOOLEAN, FEATURE, TEXT, layout
 
 HTTP_OK = 200
 
@@ -29,7 +29,7 @@ def with_features(responses: DataFrame, feature: StructType = FEATURE) -> DataFr
     Spark's parser ignores whatever follows a document's first value. So the body is parsed
     as the first of two list elements, and counts only if the second is reached intact.
     """
-    document = layout(features=ArrayType(feature), end_of_body=BooleanType())
+    document = layout(features=ArrayType(feature), end_of_body=BOOLEAN)
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     wrapped = F.concat(F.lit('{"parts":['), F.col("body"), F.lit(',{"end_of_body":true}]}'))
     parsed = F.from_json(
@@ -65,6 +65,15 @@ def position_columns(geometry: Column, absent: float | None) -> list[Column]:
     ]
 
 
+def is_deleted(status: Column) -> Column:
+    return status.eqNullSafe("deleted")
+
+
+def network(properties: Column) -> Column:
+    """The network that reported a feature."""
+    return F.coalesce(properties["net"], F.lit("unknown"))
+
+
 def read_documents(spark: SparkSession, path: str, run_date: date) -> DataFrame:
     """Downloaded GeoJSON files as feed responses of one run, each file being one page."""
     page = F.xxhash64("path")

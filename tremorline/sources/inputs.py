@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tremorline.schemas import TABLES
+from tremorline.sources.files import Location
 
-# A stream takes in at most this much Parquet per micro-batch (and at least one file).
-BYTES_PER_BATCH = 8 * 2**30
+# A stream takes in at most this much Parquet per micro-batch and core (and at least one file).
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,17 +35,32 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     # The file source wants a folder or a pattern; as a pattern, a single file serves too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def read_folders(spark: SparkSession, schema: StructType, *folders: Location) -> DataFrame:
+    """The Parquet rows at any depth below those of the `folders` that exist."""
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows from Python, such as a job's counts, without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of few splits before costly parsing. A large scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def row_numbers(scan: DataFrame) -> Column:
     """A unique number for each row read straight from files, the same on every reading.
 

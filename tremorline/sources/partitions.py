@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,12 +14,8 @@ from tremorline.sources.files import Location
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_name(column: str) -> Column:
-    """A row's partition as it is spelled in the folder name."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
-
-
 def stored_partitions(folder: Location, column: str) -> list[str]:
+    """The partitions in a folder, as their values are spelled in the subfolders' names."""
     prefix = f"{column}="
     return [name.removeprefix(prefix) for name in folder.children() if name.startswith(prefix)]
 
@@ -29,14 +25,14 @@ def write_partitions(
     folder: Location,
     column: str,
     *,
-    replacing: Iterable[str] | None,
+    replacing: Collection[str] | None,
     file_format: str = "parquet",
     options: Mapping[str, Any] | None = None,
     regroup: bool = True,
     sort_by: Sequence[str] = (),
     metrics: Sequence[Column] = (),
 ) -> dict[str, Any]:
-    """Write `rows` by `column`, and return the count of `rows` with the further `metrics`.
+    """Write `rows` by `column`, and return their count as 'rows' with the further `metrics`.
 
     With `replacing=None` the rows are added. Otherwise they take the place of what their
     partitions held, and the partitions in `replacing` that get no rows are left empty.
@@ -46,20 +42,27 @@ def write_partitions(
     over many tasks. The figures are observed after that shuffle, where a retried task
     cannot count twice.
     """
-    observation = Observation()
-    written = F.collect_set(partition_name(column)).alias("partitions")
+    options, observation = options or {}, Observation()
+    filled = [_partition_names(column).alias("filled")] if replacing else []
     (
         (rows.hint("rebalance", column) if regroup else rows)
-        .observe(observation, F.count("*").alias("rows"), written, *metrics)
+        .observe(observation, F.count("*").alias("rows"), *filled, *metrics)
         .sortWithinPartitions(column, *sort_by)
         .write.format(file_format)
-        .options(**(options or {}), partitionOverwriteMode="dynamic")
+        .options(**options, partitionOverwriteMode="dynamic")
         .mode("append" if replacing is None else "overwrite")
         .partitionBy(column)
         .save(folder.path)
     )
     figures = observation.get
-    for name in sorted(set(replacing or ()) - set(figures["partitions"])):
-        nothing = rows.drop(column).limit(0).write.format(file_format).options(**(options or {}))
+    for name in sorted(set(replacing or ()) - set(figures.get("filled", ()))):
+        nothing = rows.drop(column).limit(0).write.format(file_format).options(**options)
         nothing.mode("overwrite").save((folder / f"{column}={name}").path)
     return figures
+
+
+def _partition_names(column: str) -> Column:
+    """An aggregate: the rows' partitions, as they are spelled in the subfolders' names."""
+    named = F.collect_set(column).cast("array<string>")
+    has_nulls = F.count(column) < F.count("*")
+    return F.when(has_nulls, F.array_append(named, NULL_PARTITION)).otherwise(named)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.sources.files import Location
-from tremorline.sources.inputs import small_table
+from tremorline.sources.inputs import read_folders
 from tremorline.sources.partitions import stored_partitions, write_partitions
 
 
@@ -28,21 +28,26 @@ def single_partition(name: str) -> Partitioning:
     return Partitioning("part", lambda: F.lit(name), varies=False)
 
 
+UNPARTITIONED = single_partition("all")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. Any Parquet reader can query its folder.
 
-    The subfolder `_meta`, which such readers skip, records the stored layout and the last
-    id in use, and holds the new rows of a `rewrite` until they are in place.
+    The subfolder `_meta`, which such readers skip, records the stored layout and, for a
+    `numbered` table, the last `id` in use. It also holds the spare copy of a `fallback`.
+    Every write returns the number of rows written.
     """
 
     folder: Location
     schema: StructType
-    partitioning: Partitioning = single_partition("all")
+    partitioning: Partitioning = UNPARTITIONED
     sort_by: Sequence[str] = ()
+    numbered: bool = False
 
     def prepare(self) -> list[str]:
-        """Create the table if absent, add missing columns, finish an interrupted rewrite.
+        """Create the table if absent, add missing columns, and mend an interrupted write.
 
         Returns the names of the added columns. No data file is rewritten for them: rows
         stored without a column read it as null.
@@ -54,7 +59,8 @@ class Table:
         if stored is None or added:
             (self._meta / "layout.json").write_json(self.schema.jsonValue())
         if pending := (self._meta / "pending.json").read_json():
-            self._publish(**pending)
+            self.replace(self._spare_rows(pending["spare"]), pending["partitions"])
+            (self._meta / "pending.json").write_json(None)
         return added
 
     def stored_schema(self) -> StructType | None:
@@ -67,56 +73,10 @@ class Table:
     def partition_folder(self, name: str) -> Location:
         return self.folder / f"{self.partitioning.name}={name}"
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows in the stored layout, or those of some partitions; others aren't listed."""
-        spark, schema = self.folder.spark, self.stored_schema() or self.schema
-        if partitions is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            paths = [self.partition_folder(name).path for name in self._present(partitions)]
-        if not paths:
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def append(self, rows: DataFrame, *metrics: Column) -> dict[str, Any]:
-        """Add `rows`. Like all writes, this returns their count as 'rows', and the `metrics`."""
-        return self._write(rows, None, metrics)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, *metrics: Column
-    ) -> dict[str, Any]:
-        """Make `rows` the content of the given partitions, or of the whole table.
-
-        For rows that come from other tables: if a stop hits the moment in which Spark swaps
-        the folders, running the job again restores them.
-        """
-        replacing = self.partitions() if partitions is None else self._present(partitions)
-        return self._write(rows, replacing, metrics)
-
-    def rewrite(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> dict[str, Any]:
-        """`replace` for rows that derive from this very table, and so have no other copy.
-
-        They are first written aside in full. From then on a stop loses nothing, because
-        the next `prepare` puts them in place.
-        """
-        aside = self._meta.new_work_folder("rewrite")
-        self._in_layout(rows).write.mode("append").parquet(aside.path)
-        pending = {
-            "aside": aside.path.rpartition("/")[2],
-            "partitions": None if partitions is None else sorted(partitions),
-        }
-        (self._meta / "pending.json").write_json(pending)
-        figures = self._publish(**pending)
-        aside.remove()
-        return figures
-
-    def adopt(self, rows: DataFrame) -> int:
-        """Add rows that bring their own `id`, and keep later ids above theirs."""
-        last_id = self.last_id()
-        (self._meta / "ids.json").write_json(None)
-        figures = self.append(rows, F.max("id").alias("last_id"))
-        (self._meta / "ids.json").write_json({"last": max(last_id, figures["last_id"] or 0)})
-        return figures["rows"]
+        folders = [self.folder] if partitions is None else map(self.partition_folder, partitions)
+        return read_folders(self.folder.spark, self.stored_schema() or self.schema, *folders)
 
     def last_id(self) -> int:
         """A number that no stored `id` exceeds. It is looked up only if none is on record."""
@@ -124,24 +84,47 @@ class Table:
             return recorded["last"]
         return (self.read().agg(F.max("id")).first()[0] or 0) if self.partitions() else 0
 
-    def reserve_ids(self, count: int) -> int:
-        """Take `count` unused ids off the table's sequence: those after the returned number."""
-        last_id = self.last_id()
-        (self._meta / "ids.json").write_json({"last": last_id + count})
-        return last_id
+    def append(self, rows: DataFrame) -> int:
+        return self._write(rows, replacing=None, regroup=self.partitioning.varies)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
+        """Make `rows` the content of the given partitions, or of the whole table.
+
+        For rows that come from other tables: if a stop hits the moment in which Spark swaps
+        the folders, running the job again restores them.
+        """
+        if partitions is None:
+            return self._write(rows, self.partitions(), regroup=self.partitioning.varies)
+        present = [name for name in partitions if self.partition_folder(name).exists()]
+        return self._write(rows, present, regroup=len(partitions) > 1)
+
+    def rewrite(self, rows: DataFrame) -> int:
+        """Replace the table by rows that derive from it, and so have no other copy."""
+        with self.fallback(rows) as spare:
+            return self.replace(spare)
+
+    @contextmanager
+    def fallback(
+        self, rows: DataFrame, partitions: Sequence[str] | None = None
+    ) -> Iterator[DataFrame]:
+        """Keep a spare copy of `rows`, which the block may read while it overwrites the table.
+
+        If the block does not get through, the next `prepare` makes the copy the content of
+        the given partitions, or of the whole table. So a stop at any moment loses nothing.
+        """
+        spare = self._meta.new_work_folder("spare")
+        self._in_layout(rows).write.mode("append").parquet(spare.path)
+        (self._meta / "pending.json").write_json({"spare": spare.name, "partitions": partitions})
+        yield self._spare_rows(spare.name)
+        (self._meta / "pending.json").write_json(None)
+        spare.remove()
 
     @property
     def _meta(self) -> Location:
         return self.folder / "_meta"
 
-    def _present(self, partitions: Iterable[str]) -> list[str]:
-        return [name for name in sorted(set(partitions)) if self.partition_folder(name).exists()]
-
-    def _publish(self, aside: str, partitions: list[str] | None) -> dict[str, Any]:
-        rows = self.folder.spark.read.schema(self.schema).parquet((self._meta / aside).path)
-        figures = self.replace(rows, partitions)
-        (self._meta / "pending.json").write_json(None)
-        return figures
+    def _spare_rows(self, name: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet((self._meta / name).path)
 
     def _in_layout(self, rows: DataFrame) -> DataFrame:
         stored = self.stored_schema()
@@ -149,15 +132,22 @@ class Table:
             raise ValueError(f"{self.folder.path} is absent or has another layout; prepare it")
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _write(
-        self, rows: DataFrame, replacing: Iterable[str] | None, metrics: Sequence[Column]
-    ) -> dict[str, Any]:
-        return write_partitions(
-            self._in_layout(rows).withColumn(self.partitioning.name, self.partitioning.value()),
+    def _write(self, rows: DataFrame, replacing: Collection[str] | None, regroup: bool) -> int:
+        filed = self._in_layout(rows).withColumn(self.partitioning.name, self.partitioning.value())
+        metrics = []
+        if self.numbered:
+            metrics.append(F.greatest(F.max("id"), F.lit(self.last_id())).alias("last_id"))
+            # A stop during the write must not leave an outdated number on record.
+            (self._meta / "ids.json").write_json(None)
+        figures = write_partitions(
+            filed,
             self.folder,
             self.partitioning.name,
             replacing=replacing,
-            regroup=self.partitioning.varies,
+            regroup=regroup,
             sort_by=self.sort_by,
             metrics=metrics,
         )
+        if self.numbered:
+            (self._meta / "ids.json").write_json({"last": figures["last_id"]})
+        return figures["rows"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.snapshot_names import snapshot_key
-from tremorline.schemas import RAW, STAGE
+from tremorline.schemas import RAW, STAGE, VERDICTS
 from tremorline.session import scratch_folder, side_by_side
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import read_table
@@ -19,6 +20,8 @@ from tremorline.sources.table import Partitioning, Table
 BY_SNAPSHOT = Partitioning("snapshot", lambda: snapshot_key("file_name"))
 BY_EVENT_DATE = Partitioning("event_date", lambda: F.to_date("dt"))
 
+IMPORTABLE = ("raw_quakes", "stage_quakes", "stage_quakes_v1")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,12 +32,17 @@ class Warehouse:
 
     @property
     def raw(self) -> Table:
-        """Sorted by time, so that a window's filter skips old files by their statistics."""
-        return Table(self.root / "raw_quakes.parquet", RAW, BY_SNAPSHOT, sort_by=["time"])
+        """Sorted by time, so that a window's filter skips old data by its statistics."""
+        folder = self.root / "raw_quakes.parquet"
+        return Table(folder, RAW, BY_SNAPSHOT, sort_by=["time"], numbered=True)
 
     @property
     def stage(self) -> Table:
-        return Table(self.root / "stage_quakes.parquet", STAGE, BY_EVENT_DATE, sort_by=["dt"])
+        return Table(self.root / "stage_quakes.parquet", STAGE, BY_EVENT_DATE, numbered=True)
+
+    @property
+    def verdicts(self) -> Table:
+        return Table(self.root / "response_verdicts.parquet", VERDICTS)
 
     @property
     def snapshots(self) -> Location:
@@ -57,7 +65,7 @@ class Warehouse:
         self.raw.prepare()
         self.stage.prepare()
 
-    def set_aside(self, rows: DataFrame, kind: str, by: str, replacing: list[str]) -> int:
+    def set_aside(self, rows: DataFrame, kind: str, by: str, replacing: Sequence[str]) -> int:
         """Keep refused rows for inspection, filed by a column, and return their number.
 
         What an earlier attempt set aside for the values in `replacing` is overwritten.
@@ -68,22 +76,27 @@ class Warehouse:
 
 
 def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
-    """Add the rows of 'raw_quakes', 'stage_quakes' or 'stage_quakes_v1' in a data folder."""
+    """Add the rows of some of a data folder's `IMPORTABLE` tables, under their own ids."""
     spark = warehouse.root.spark
 
     def add_to(table: Table, prefix: str) -> None:
         for name in names:
             if name.startswith(prefix):
-                table.adopt(read_table(spark, data_dir, name).to(table.schema))
+                table.prepare()
+                table.append(read_table(spark, data_dir, name).to(table.schema))
 
-    warehouse.prepare()
     side_by_side(
         spark, partial(add_to, warehouse.raw, "raw"), partial(add_to, warehouse.stage, "stage")
     )
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder, which lasts until the application ends."""
+    return Warehouse(scratch_folder(spark, "warehouse"))
+
+
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A warehouse in the shared folder, to try a job on without changing the data folder."""
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    """A scratch warehouse with the named tables, to run a job without changing the data folder."""
+    warehouse = scratch_warehouse(spark)
     import_tables(warehouse, data_dir, *names)
     return warehouse

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType, DateType, StructType
+from pyspark.sql.types import ArrayType
 
 from tremorline.functions.numbers import with_finite
 from tremorline.functions.snapshot_names import is_snapshot_name
 from tremorline.plans.catalog import catalog_table, current_events, newest_versions
 from tremorline.plans.extract import PAGE, current_pages, page_rows, parse, refused_responses
-from tremorline.plans.transform import stage_fault, to_stage, unfit_rows
-from tremorline.schemas import FEATURE, LONG, MEASUREMENTS, RAW, STAGE, layout
+from tremorline.plans.transform import to_stage, unfit_rows
+from tremorline.schemas import DATE, FEATURE, LONG, MEASUREMENTS, RAW, STAGE, layout
 from tremorline.session import cached
 from tremorline.sources.files import Location
+from tremorline.sources.inputs import read_folders
 from tremorline.sources.keyed import KeyedTable
 from tremorline.sources.snapshots import parse_lines
-from tremorline.sources.table import Partitioning
 from tremorline.sources.warehouse import BY_EVENT_DATE, BY_SNAPSHOT
 from tremorline.streaming.job import StreamJob
+from tremorline.streaming.sightings import sightings
 
-# So many tasks share the rows that one micro-batch adds to one day of the stage table.
-WRITERS_PER_DAY = 4
+# The rows that one micro-batch adds to one day of the stage table get a writer per so many cores.
+CORES_PER_WRITER = 4
 
 
 class FeedToRaw(StreamJob):
@@ -33,9 +36,7 @@ class FeedToRaw(StreamJob):
 
     @property
     def pages(self) -> KeyedTable:
-        page = layout(
-            run_date=DateType(), page_id=LONG, response_id=LONG, features=ArrayType(FEATURE)
-        )
+        page = layout(run_date=DATE, page_id=LONG, response_id=LONG, features=ArrayType(FEATURE))
         return KeyedTable(self.folder / "table", page, PAGE, ["response_id"])
 
     def store(self, responses: DataFrame, batch: int) -> None:
@@ -61,13 +62,15 @@ class SnapshotLoad(StreamJob):
         records = parse_lines(rows.where(is_snapshot_name("file_name")))
         good = records.where(F.col("reason").isNull()).withColumnRenamed("line_id", "id")
         malformed = records.where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
+        filed = good.select(*RAW.names, BY_SNAPSHOT.value().alias("snapshot"))
         return {
-            "table": _appending(good.select(*RAW.names), self.folder / "table", BY_SNAPSHOT),
+            "table": _appending(filed, self.folder / "table").partitionBy("snapshot"),
             "quarantine": _appending(malformed, self.folder / "quarantine"),
         }
 
     def result(self) -> DataFrame:
-        return _appended(self.folder / "table", RAW).withColumnRenamed("id", "line_id")
+        raw = self.folder.spark.read.schema(RAW).parquet((self.folder / "table").path)
+        return raw.select(*RAW.names).withColumnRenamed("id", "line_id")
 
 
 class RawToStage(StreamJob):
@@ -75,22 +78,34 @@ class RawToStage(StreamJob):
 
     source = "raw_quakes"
 
+    def store(self, touched: DataFrame, batch: int) -> None:
+        """Each micro-batch has its own folder in a day's partition, which a replay overwrites."""
+        staged = to_stage(touched.where("is_new")).select(
+            *STAGE.names, BY_EVENT_DATE.value().alias("event_date"), F.lit(batch).alias("batch")
+        )
+        writers = math.ceil(self.folder.spark.sparkContext.defaultParallelism / CORES_PER_WRITER)
+        (
+            staged.repartition("event_date", F.pmod(F.xxhash64("id"), writers))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", "batch")
+            .parquet((self.folder / "table").path)
+        )
+
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         # Adding zero turns -0.0 into 0.0, which the stored state would tell apart.
-        reports = with_finite(rows.where(stage_fault().isNull()), *MEASUREMENTS).withColumns(
+        reports = with_finite(rows, *MEASUREMENTS).withColumns(
             {name: F.col(name) + 0.0 for name in MEASUREMENTS}
         )
-        staged = to_stage(reports.dropDuplicates(["time", "place", *MEASUREMENTS]))
-        in_few_files = staged.select(*STAGE.names).repartition(
-            BY_EVENT_DATE.value(), F.pmod("id", WRITERS_PER_DAY)
-        )
+        seen = sightings(reports, ["time", "place", *MEASUREMENTS], F.max("id").alias("id"))
         return {
-            "table": _appending(in_few_files, self.folder / "table", BY_EVENT_DATE),
+            "table": seen.writeStream.outputMode("update").foreachBatch(self.store),
             "quarantine": _appending(unfit_rows(rows), self.folder / "quarantine"),
         }
 
     def result(self) -> DataFrame:
-        return _appended(self.folder / "table", STAGE).drop("id", "created_at")
+        stage = read_folders(self.folder.spark, STAGE, self.folder / "table")
+        return stage.drop("id", "created_at")
 
 
 class CurrentCatalog(StreamJob):
@@ -113,15 +128,9 @@ class CurrentCatalog(StreamJob):
         return current_events(self.catalog)
 
 
-def _appending(rows: DataFrame, folder: Location, by: Partitioning | None = None) -> DataStreamWriter:
+def _appending(rows: DataFrame, folder: Location) -> DataStreamWriter:
     """Spark's file sink, whose log shows the files of each micro-batch exactly once."""
-    if by is None:
-        return rows.writeStream.format("parquet").option("path", folder.path)
-    return _appending(rows.withColumn(by.name, by.value()), folder).partitionBy(by.name)
-
-
-def _appended(folder: Location, schema: StructType) -> DataFrame:
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    return rows.writeStream.format("parquet").option("path", folder.path)
 
 
 def stream_feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

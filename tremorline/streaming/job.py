@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -74,15 +74,16 @@ class AggregateJob(StreamJob):
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        """One row in `schema` per `key`."""
+        """The streaming aggregation, whose changed rows are passed to `store`."""
 
     @property
     def table(self) -> KeyedTable:
         versioned = StructType([*self.schema, StructField("batch", LONG)])
         return KeyedTable(self.folder / "table", versioned, self.key, ["batch"])
 
-    def store(self, changed: DataFrame, batch: int) -> None:
-        self.table.upsert(changed.withColumn("batch", F.lit(batch)))
+    def store(self, touched: DataFrame, batch: int) -> None:
+        """Upsert a micro-batch's rows, which are in `schema` with one per `key`."""
+        self.table.upsert(touched.withColumn("batch", F.lit(batch)))
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         self.table.prepare()
@@ -93,6 +94,35 @@ class AggregateJob(StreamJob):
         return self.table.read().select(*self.schema.names)
 
 
+class TallyJob(AggregateJob):
+    """Keeps exact counts of distinct things, which streams cannot aggregate directly.
+
+    The stream's state holds the things themselves as `sightings`, spread over the whole cluster.
+    The new ones of each micro-batch are added to the stored totals.
+    """
+
+    @abstractmethod
+    def increments(self, touched: DataFrame) -> DataFrame:
+        """What the sightings of a micro-batch add to the table, as rows in `schema`."""
+
+    @abstractmethod
+    def totals(self) -> dict[str, Column]:
+        """For each column outside the key, the aggregate that combines stored and added rows."""
+
+    def store(self, touched: DataFrame, batch: int) -> None:
+        added = self.increments(touched).withColumn("is_added", F.lit(True))
+        # A key that an earlier attempt at this micro-batch has stored must not count it again.
+        is_due = F.bool_or("is_added") & ~F.max("batch").eqNullSafe(batch)
+        totals = [total.alias(name) for name, total in self.totals().items()]
+        merged = (
+            self.table.read()
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(*totals, is_due.alias("is_due"))
+        )
+        super().store(merged.where("is_due"), batch)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a while. A stream copies them when it starts."""

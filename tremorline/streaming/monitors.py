@@ -1,17 +1,12 @@
-"""Counts, statistics, alerts and map markers that follow the data as it arrives.
-
-Streams cannot count distinct values directly. They can drop what they have seen before and
-count the rest, which is exact and spreads even a single day's state over the whole cluster.
-"""
+"""Counts, statistics, alerts and map markers that follow the data as it arrives."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, DateType
 
 from tremorline.analytics.summary import DASHBOARD_ROWS, magnitudes_and_span, newest_first
 from tremorline.functions.geo import on_globe
@@ -25,13 +20,17 @@ from tremorline.functions.times import (
     to_epoch_micros,
     to_epoch_millis,
 )
-from tremorline.plans.catalog import is_deleted
-from tremorline.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, layout
+from tremorline.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, layout
+from tremorline.sources.geojson import is_deleted, network
 from tremorline.sources.table import Table
-from tremorline.streaming.job import AggregateJob, StreamJob
+from tremorline.streaming.job import AggregateJob, StreamJob, TallyJob
+from tremorline.streaming.sightings import sightings
 
 ALERT_MAGNITUDE = RED_FROM
 
+# Activity is watched in windows of this many hours, of which one starts every so many.
+WINDOW_HOURS, SLIDE_HOURS = 24, 6
+
 
 def timed_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries with a plausible event time, given as `dt`, and a finite `magnitude`."""
@@ -44,48 +43,36 @@ def timed_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def first_sightings(rows: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:
-    """A row for each non-null value that is new to its group, with the value's name in `new`."""
-    named = [part for name, value in values.items() for part in (F.lit(name), value.cast("string"))]
-    return (
-        rows.select("*", F.explode(F.create_map(*named)).alias("new", "value"))
-        .where(F.col("value").isNotNull())
-        .dropDuplicates([*group, "new", "value"])
-    )
-
-
-class DailyCounts(AggregateJob):
-    """Events per day. Those first delivered after the reload window had passed are counted
+class DailyCounts(TallyJob):
+    """Events per day. Those only delivered after the reload window had passed are counted
     apart, since the daily runs never see them."""
 
     source = "feed_features"
-    schema = layout(event_date=DateType(), events=LONG, late_events=LONG, max_magnitude=DOUBLE)
+    schema = layout(event_date=DATE, events=LONG, late_events=LONG, max_magnitude=DOUBLE)
     key = ("event_date",)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
+        """Each event of a day once as 'seen', and once more as 'timely' if it ever was."""
         timely = to_epoch_micros("received_at") - to_epoch_micros("dt") <= RELOAD_DAYS * DAY_US
+        kinds = F.when(timely, F.lit(["seen", "timely"])).otherwise(F.lit(["seen"]))
         dated = timed_deliveries(rows).select(
             F.to_date("dt").alias("event_date"),
             "event_id",
-            F.when(timely, F.col("event_id")).alias("timely_id"),
             F.when(timely, F.col("magnitude")).alias("magnitude"),
+            F.explode(kinds).alias("kind"),
         )
-        news = first_sightings(
-            dated,
-            self.key,
-            event=F.col("event_id"),
-            timely=F.col("timely_id"),
-            magnitude=F.col("magnitude"),
-        )
-        timely_events = F.count_if(F.col("new") == "timely")
-        return news.groupBy(*self.key).agg(
-            timely_events.alias("events"),
-            (F.count_if(F.col("new") == "event") - timely_events).alias("late_events"),
-            F.max("magnitude").alias("max_magnitude"),
-        )
+        strongest = F.max("magnitude").alias("max_magnitude")
+        return sightings(dated, ["event_date", "event_id", "kind"], strongest)
+
+    def increments(self, touched: DataFrame) -> DataFrame:
+        events, late_events = _one_if_new("timely"), _one_if_new("seen") - _one_if_new("timely")
+        return touched.withColumns({"events": events, "late_events": late_events})
 
+    def totals(self) -> dict[str, Column]:
+        return _counts_and_strongest("events", "late_events")
 
-class SlidingActivity(AggregateJob):
+
+class SlidingActivity(TallyJob):
     """Each reporting network's activity in 24-hour windows of event time, every 6 hours."""
 
     source = "feed_features"
@@ -95,20 +82,41 @@ class SlidingActivity(AggregateJob):
     key = ("net", "window_start")
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        windowed = timed_deliveries(rows).select(
-            F.coalesce("properties.net", F.lit("unknown")).alias("net"),
-            F.window("dt", "24 hours", "6 hours")["start"].alias("window_start"),
-            "delivery_id",
-            "event_id",
-            "magnitude",
-        )
-        news = first_sightings(
-            windowed, self.key, deliveries=F.col("delivery_id"), events=F.col("event_id")
-        )
-        return news.groupBy(*self.key).agg(
-            *(F.count_if(F.col("new") == name).alias(name) for name in ("deliveries", "events")),
-            F.max("magnitude").alias("max_magnitude"),
+        """Each event in all its windows, since its versions may differ in time.
+
+        A delivery has one time, so it is remembered only in the last of its windows.
+        """
+        window = F.window("dt", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+        is_last = F.col("dt") < F.col("window_start") + timedelta(hours=SLIDE_HOURS)
+        delivery = F.when(is_last, F.col("delivery_id").cast("string"))
+        things = F.create_map(F.lit("event"), "event_id", F.lit("delivery"), delivery)
+        windowed = (
+            timed_deliveries(rows)
+            .withColumn("net", network(F.col("properties")))
+            .withColumn("window_start", window["start"])
+            .select(*self.key, "magnitude", F.explode(things).alias("kind", "name"))
+            .where(F.col("name").isNotNull())
         )
+        strongest = F.max("magnitude").alias("max_magnitude")
+        return sightings(windowed, [*self.key, "kind", "name"], strongest)
+
+    def increments(self, touched: DataFrame) -> DataFrame:
+        start = F.col("window_start")
+        starts = [start - timedelta(hours=back) for back in range(0, WINDOW_HOURS, SLIDE_HOURS)]
+        windows = F.when(F.col("kind") == "delivery", F.array(*starts)).otherwise(F.array(start))
+        counts = {"deliveries": _one_if_new("delivery"), "events": _one_if_new("event")}
+        return touched.withColumns(counts).withColumn("window_start", F.explode(windows))
+
+    def totals(self) -> dict[str, Column]:
+        return _counts_and_strongest("deliveries", "events")
+
+
+def _one_if_new(kind: str) -> Column:
+    return (F.col("is_new") & (F.col("kind") == kind)).cast("long")
+
+
+def _counts_and_strongest(*counts: str) -> dict[str, Column]:
+    return {**{name: F.sum(name) for name in counts}, "max_magnitude": F.max("max_magnitude")}
 
 
 class StrongEventAlerts(AggregateJob):
@@ -122,7 +130,7 @@ class StrongEventAlerts(AggregateJob):
         magnitude=DOUBLE,
         place=TEXT,
         delay_ms=LONG,
-        retracted=BooleanType(),
+        retracted=BOOLEAN,
     )
     key = ("event_id",)
 

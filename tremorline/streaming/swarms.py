@@ -8,19 +8,20 @@ the map and the calendar limit, and a late delivery that unites two runs is noth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType, IntegerType
 
 from tremorline.functions.geo import map_cell, on_globe
 from tremorline.functions.numbers import floor_divide
 from tremorline.functions.times import HOUR_MS, from_epoch_millis
-from tremorline.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, layout
+from tremorline.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, layout
+from tremorline.session import cached
 from tremorline.sources.geojson import position_columns
 from tremorline.sources.table import Table
-from tremorline.streaming.job import AggregateJob
+from tremorline.streaming.job import TallyJob
 from tremorline.streaming.monitors import timed_deliveries
+from tremorline.streaming.sightings import sightings
 
 LONGEST_PAUSE_MS = 6 * HOUR_MS
 MIN_SWARM_EVENTS = 5
@@ -28,30 +29,24 @@ MIN_SWARM_EVENTS = 5
 _CELL = ["cell_x", "cell_y"]
 
 _SWARM = layout(
-    cell_x=IntegerType(),
-    cell_y=IntegerType(),
-    started=TIMESTAMP,
-    ended=TIMESTAMP,
-    events=LONG,
-    max_magnitude=DOUBLE,
+    cell_x=INT, cell_y=INT, started=TIMESTAMP, ended=TIMESTAMP, events=LONG, max_magnitude=DOUBLE
 )
 
 
-class SwarmSessions(AggregateJob):
-    """The tally has a row per cell and `slot`. It also has a row, without a slot, for each
-    `event_id` whose revised times fall in several `slots` of a cell, so that it counts once."""
+class SwarmSessions(TallyJob):
+    """The tally has a row per cell and `slot`. An event whose revised times fall in several
+    slots of a cell also gets a row with its `event_id` in each, so that a run counts it once."""
 
     source = "feed_features"
     schema = layout(
-        cell_x=IntegerType(),
-        cell_y=IntegerType(),
+        cell_x=INT,
+        cell_y=INT,
         slot=LONG,
         event_id=TEXT,
         events=LONG,
         first=LONG,
         last=LONG,
         max_magnitude=DOUBLE,
-        slots=ArrayType(LONG),
     )
     key = (*_CELL, "slot", "event_id")
 
@@ -60,29 +55,48 @@ class SwarmSessions(AggregateJob):
         return Table(self.folder / "swarms", _SWARM)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        sightings = (
+        """Each event in its cell's `slot`, and once more without one, to gather its `slots`."""
+        slot = floor_divide("time", LONGEST_PAUSE_MS)
+        located = (
             timed_deliveries(rows)
             .select("*", "properties.time", *position_columns(F.col("geometry"), absent=None))
             .where(on_globe())
             .select(*map_cell(), "event_id", "time", "magnitude")
-            .withColumn("slot", floor_divide("time", LONGEST_PAUSE_MS))
+            .withColumn("slot", F.explode(F.array(slot, F.lit(None))))
         )
-        arrivals = sightings.dropDuplicates(list(self.key)).withColumn("is_new", F.lit(True))
-        entries = arrivals.drop("event_id")
-        for other_key in ("event_id", "slot"):
-            entries = entries.unionByName(sightings.drop(other_key), allowMissingColumns=True)
-        tally = entries.groupBy(*self.key).agg(
-            F.count("is_new").alias("events"),
+        return sightings(
+            located,
+            self.key,
             F.min("time").alias("first"),
             F.max("time").alias("last"),
             F.max("magnitude").alias("max_magnitude"),
-            F.collect_set(floor_divide("time", LONGEST_PAUSE_MS)).alias("slots"),
+            F.collect_set(slot).alias("slots"),
         )
-        return tally.where(F.col("slot").isNotNull() | (F.size("slots") > 1))
 
-    def store(self, changed: DataFrame, batch: int) -> None:
-        super().store(changed, batch)
-        self.swarms.replace(chain_slots(self.table.read()))
+    def increments(self, touched: DataFrame) -> DataFrame:
+        in_slot = F.col("slot").isNotNull()
+        return touched.where(in_slot | (F.size("slots") > 1)).select(
+            *_CELL,
+            F.when(~in_slot, F.col("event_id")).alias("event_id"),
+            (in_slot & F.col("is_new")).cast("long").alias("events"),
+            "first",
+            "last",
+            "max_magnitude",
+            F.explode("slots").alias("slot"),
+        )
+
+    def totals(self) -> dict[str, Column]:
+        return {
+            "events": F.sum("events"),
+            "first": F.min("first"),
+            "last": F.max("last"),
+            "max_magnitude": F.max("max_magnitude"),
+        }
+
+    def store(self, touched: DataFrame, batch: int) -> None:
+        super().store(touched, batch)
+        with cached(self.table.read()) as tally:
+            self.swarms.replace(chain_slots(tally))
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         self.swarms.prepare()
@@ -97,13 +111,13 @@ def chain_slots(tally: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_CELL).orderBy("slot")
     goes_on = F.col("first") - F.lag("last").over(in_order) <= LONGEST_PAUSE_MS
     slots = (
-        tally.where(F.col("slot").isNotNull())
+        tally.where(F.col("event_id").isNull())
         .withColumn("opens", F.when(~goes_on.eqNullSafe(True), F.col("first")))
         .withColumn("started", F.max("opens").over(in_order))
     )
     counted_again = (
-        tally.where(F.col("slot").isNull())
-        .select(*_CELL, "event_id", F.explode("slots").alias("slot"))
+        tally.where(F.col("event_id").isNotNull())
+        .select(*_CELL, "slot", "event_id")
         .join(slots.select(*_CELL, "slot", "started"), [*_CELL, "slot"])
         .groupBy(*_CELL, "started")
         .agg((F.count("*") - F.count_distinct("event_id")).alias("surplus"))
