@@ -50,6 +50,8 @@ NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 MAGNITUDES = [-0.85, 0.0, 0.25, 1.0, 1.05, 1.99, 2.0, 3.3, 3.99, 4.0, 4.4, 5.0, 5.5, 6.5]
 
+DEPTHS = [-10.0, -0.5, 0.0, 7.25, 10.0, 800.0]
+
 # Dense spots, among them both poles and both sides of the antimeridian.
 SPOTS = [(31.6, -47.4), (31.6, -47.4), (-19.0, 180.0), (-19.0, -180.0), (90.0, 0.0), (-89.9, 60.0)]
 
@@ -148,7 +150,7 @@ class Awkward:
             "magnitude": self.mostly(choice(MAGNITUDES), NOT_NUMBERS),
             "longitude": self.mostly(longitude, NOT_NUMBERS, 0.02),
             "latitude": self.mostly(latitude, NOT_NUMBERS, 0.02),
-            "depth": self.mostly(choice([-10.0, -0.5, 0.0, 7.25, 10.0, 800.0]), NOT_NUMBERS + [-999]),
+            "depth": self.mostly(choice(DEPTHS), [*NOT_NUMBERS, -999]),
         }
 
     def report(self) -> dict:
@@ -183,7 +185,8 @@ class Awkward:
     def feature(self) -> dict:
         report = self.report()
         position = [report["longitude"], report["latitude"], report["depth"]]
-        coordinates = self.mostly(position, [None, [], position[:1], position[:2], [*position, 1.0]])
+        misshapen = [None, [], position[:1], position[:2], [*position, 1.0]]
+        coordinates = self.mostly(position, misshapen)
         properties = {"time": report["time"], "place": report["place"], "mag": report["magnitude"]}
         return {
             "properties": self.mostly(properties, [None, {}, {"time": 5, "Mag": 1.0}], 0.05),

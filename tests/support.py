@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from tremorline.sql import load_sql
 def millis(moment: str | datetime) -> int:
     """Epoch milliseconds of a UTC time."""
     parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
-    return (parsed.replace(tzinfo=UTC) - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
+    return (parsed - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -55,6 +58,35 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def records(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def sql_records(data_dir: str, statement: str) -> pd.DataFrame:
+    return run_sql(data_dir, statement).to_pandas()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def great_circle_km(latitude, longitude, other_latitude, other_longitude) -> np.ndarray:
+    north, east = np.radians(latitude - other_latitude), np.radians(longitude - other_longitude)
+    narrowing = np.cos(np.radians(latitude)) * np.cos(np.radians(other_latitude))
+    haversine = np.sin(north / 2) ** 2 + narrowing * np.sin(east / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(np.clip(haversine, 0, 1)))
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stop(*arguments, **options) -> None:
+    raise Stop
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows as often, in any order. Numbers may differ by rounding; NaN is not null."""
     wanted = tuples(expected) if isinstance(expected, DataFrame | pa.Table) else list(expected)
