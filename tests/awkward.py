@@ -37,6 +37,7 @@ PLACES = [
     "a,",
     ",",
     "#hash",
+    '"null\0 and \uffff", Area',
     "NA",
     "NaN",
     "",

@@ -88,7 +88,19 @@ def test_robust_line_shrugs_off_a_wild_magnitude_and_needs_two_depths(spark):
     assert tuples(huber_line(one_depth)) == [(2, None, None, None)]
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
+@pytest.fixture(scope="module")
+def regional_tables(tmp_path_factory) -> str:
+    """Eighteen tight clumps of events, all within twenty kilometres."""
+    random = np.random.default_rng(1)
+    spots = np.repeat(random.uniform(40.0, 40.15, (18, 2)), 40, axis=0)
+    rows = [
+        {"dt": LATER, "magnitude": 1.0, "latitude": latitude, "longitude": longitude}
+        for latitude, longitude in random.normal(spots, 0.002)
+    ]
+    return write_tables(tmp_path_factory.mktemp("regional"), stage_quakes=rows)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "regional_tables"])
 def test_every_epicentre_goes_to_the_nearest_of_few_close_centres(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     events = sql_records(data_dir, load_sql("distinct_events"))

@@ -48,6 +48,11 @@ def magnitudes_and_span() -> list[Column]:
     ]
 
 
+def medians(stage: DataFrame) -> DataFrame:
+    """One row with the exact `MEDIANS`."""
+    return exact_medians(stage, [], **{name: finite(of) for name, of in MEDIANS.items()})
+
+
 def region_counts(stage: DataFrame) -> DataFrame:
     named = stage.where(F.col("region").isNotNull())
     return named.groupBy("region").agg(F.count("*").alias("row_count"))
@@ -104,8 +109,8 @@ def newest_events(spark: SparkSession, data_dir: str, rows: int = DASHBOARD_ROWS
 def chart_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean and median magnitude, and the map's median centre."""
     stage = read_table(spark, data_dir, "stage_quakes")
-    medians = exact_medians(stage, [], **{name: finite(of) for name, of in MEDIANS.items()})
-    return with_figures(stage.agg(F.avg(finite("magnitude")).alias("mean_magnitude")), medians)
+    mean = stage.agg(F.avg(finite("magnitude")).alias("mean_magnitude"))
+    return with_figures(mean, medians(stage))
 
 
 def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,7 @@ def band(value: Column | str, edges: Sequence[float]) -> Column:
 
 
 def constant_array(numbers: ArrayLike) -> Column:
-    """Numbers of any nesting as one constant. Unlike single literals, it does not become part
-    of the generated code, so passes that differ only in these numbers share that code."""
+    """Numbers of any nesting, such as a model's weights, as one constant array."""
     values = np.asarray(numbers, dtype=float)
     kind = "array<" * values.ndim + "double" + ">" * values.ndim
     return F.from_json(F.lit(json.dumps(values.tolist())), kind)

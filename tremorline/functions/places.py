@@ -20,7 +20,7 @@ UNKNOWN = "Unknown"
 # The sixteen compass points, clockwise from north.
 COMPASS_POINTS = "N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW".split()
 
-_OFFSET = rf"(?i)\A([0-9]{{1,5}}) ?km ({'|'.join(COMPASS_POINTS)}){OF}"
+_OFFSET = rf"(?i)\A[0-9]{{1,5}} ?km (?:{'|'.join(COMPASS_POINTS)}){OF}"
 
 
 def strip_space(text: Column | str) -> Column:
@@ -71,12 +71,13 @@ def named_area(place: Column | str) -> Column:
 def place_parts(place: Column | str) -> list[Column]:
     """`distance_km`, `bearing_degrees`, `locality` and `area`, each null where absent."""
     text = strip_space(place)
-    point = F.upper(F.regexp_extract(text, _OFFSET, 2))
+    offset = F.upper(F.regexp_extract(text, _OFFSET, 0))
+    point = F.split_part(offset, F.lit(" "), F.lit(-3))
     point_number = F.array_position(F.lit(COMPASS_POINTS), point)
-    remainder = F.regexp_replace(text, _OFFSET, "")
-    locality = F.regexp_replace(remainder, r",[^,]*\z", "")
+    remainder = F.substr(text, F.length(offset) + 1)
+    locality = F.regexp_replace(remainder, r",[^,]*+\z", "")
     return [
-        F.nullif(F.regexp_extract(text, _OFFSET, 1), F.lit("")).cast("int").alias("distance_km"),
+        F.substring_index(offset, "KM", 1).try_cast("int").alias("distance_km"),
         F.when(point_number > 0, (point_number - 1) * 22.5).alias("bearing_degrees"),
         F.nullif(strip_space(locality), F.lit("")).alias("locality"),
         F.nullif(named_area(remainder), F.lit("")).alias("area"),

@@ -40,7 +40,7 @@ _BANDS = {
 def with_traits(reports: DataFrame) -> DataFrame:
     """Add the bands of a report's `time`, `longitude`, `depth` and `magnitude`."""
     has_longitude = F.col("longitude").between(-360.0, 360.0)
-    zone = F.when(has_longitude, F.round(F.col("longitude") / 15).cast("long"))
+    zone = F.when(has_longitude, F.rint(F.col("longitude") / 15).cast("long"))
     solar_hours = floor_divide("time", HOUR_MS) + F.coalesce(zone, F.lit(0))
     return reports.withColumns(
         {

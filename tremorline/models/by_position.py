@@ -80,7 +80,7 @@ def magnitude_estimates(
         own_or_any = F.array_distinct(F.array("band", F.lit(_ANY_DEPTH)))
         return _at_all_levels(cells).withColumn("depths", F.explode(own_or_any))
 
-    stepped = (F.round(clamp("magnitude", *MAGNITUDE_RANGE) * 20) / 20).alias("magnitude")
+    stepped = (F.rint(clamp("magnitude", *MAGNITUDE_RANGE) * 20) / 20).alias("magnitude")
     known = rows.where((F.col("dt") < midnight(learning_ends)) & F.col("magnitude").isNotNull())
     medians = (
         widened(known.groupBy(*inputs, stepped).count())

@@ -7,20 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.analytics.events import read_events
-from tremorline.functions.geo import AXES, space_position
-from tremorline.functions.numbers import constant_array
+from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, space_position
+from tremorline.functions.numbers import constant_array, floor_divide
 from tremorline.session import materialize
 
 CLUSTERS = 20
 MAX_PASSES = 30
 
-# Learning stops when no centre moves by more than this part of the Earth's radius.
-SETTLED = 1e-4
-
-# Epicentres are counted in cubes of these sides in km: fine ones to learn from, and coarse
-# ones to draw first centres from. Fewer than 20,000 coarse cubes touch the Earth's surface.
-_FINE_KM = 4
-_COARSE_KM = 256
+# Epicentres are counted in cubes: fine ones to learn from, and coarse ones to draw first centres
+# from. So many of each span the events' extent, whether that is a valley or the globe. Fewer
+# than 20,000 coarse cubes can then touch the Earth's surface.
+_FINE_CUBES = 3200
+_COARSE_CUBES = 50
+_FINEST_KM = 0.01
 
 _SEEDINGS = 20
 _DRAWS_PER_CENTRE = 8
@@ -31,29 +30,30 @@ def learn_centres(events: DataFrame, clusters: int = CLUSTERS) -> np.ndarray:
 
     Only whole numbers are summed across tasks, so every run gives the very same centres.
     """
-    cubes = [F.round(F.col(axis) / _FINE_KM).cast("long").alias(axis) for axis in AXES]
+    widest = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES), F.lit(0.0))
+    fine_km = max(events.agg(widest).first()[0] / _FINE_CUBES, _FINEST_KM)
+    cubes = [F.rint(F.col(axis) / fine_km).cast("long").alias(axis) for axis in AXES]
     counts = materialize(events.groupBy(*cubes).count())
-    coarse = [F.floor(F.col(axis) * _FINE_KM / _COARSE_KM) for axis in AXES]
+    coarse = [floor_divide(axis, _FINE_CUBES // _COARSE_CUBES) for axis in AXES]
     centres = _first_centres(*_centroids(counts, *coarse), clusters)
     for _ in range(MAX_PASSES if len(centres) else 0):
         previous, (centres, _) = centres, _centroids(counts, nearest_centre(centres))
-        if centres.shape == previous.shape and np.abs(centres - previous).max() < SETTLED:
+        if len(centres) == len(previous) and _farthest_move_km(previous, centres) < fine_km:
             break
     return centres
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The index of the centre that is closest to the row's `x`, `y` and `z`."""
-    numbers = constant_array(centres.ravel())
-    closeness = F.array(
-        *(
-            sum(F.col(axis) * numbers[3 * index + offset] for offset, axis in enumerate(AXES))
-            for index in range(len(centres))
-        )
-    )
+    products = [f"x * {x!r}D + y * {y!r}D + z * {z!r}D" for x, y, z in centres.tolist()]
+    closeness = F.array(*map(F.expr, products))
     return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
 
 
+def _farthest_move_km(before: np.ndarray, after: np.ndarray) -> float:
+    return EARTH_RADIUS_KM * np.linalg.norm(after - before, axis=1).max()
+
+
 def _centroids(counts: DataFrame, *group: Column) -> tuple[np.ndarray, np.ndarray]:
     """Each group's mean direction and its number of events, in the order of the groups."""
     sums = counts.groupBy(*group).agg(

@@ -143,7 +143,7 @@ def minute_histories(events: DataFrame) -> DataFrame:
     A cell's window holds 16 rows per minute at most, however many events there are.
     """
     # As whole numbers, the running sums stay exact.
-    strength = F.round(F.pow(10.0, clamp("magnitude", *MAGNITUDE_RANGE) - 2)).cast("long")
+    strength = F.rint(F.pow(10.0, clamp("magnitude", *MAGNITUDE_RANGE) - 2)).cast("long")
     counts = events.groupBy(*_MINUTE).agg(
         F.count("*").alias("events"), F.sum(strength).alias("strength")
     )

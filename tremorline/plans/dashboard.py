@@ -15,9 +15,8 @@ from tremorline.analytics import charts, maps, summary
 from tremorline.functions.magnitudes import marker_color
 from tremorline.functions.numbers import with_finite
 from tremorline.operators.scalars import with_figures
-from tremorline.operators.totals import exact_medians
 from tremorline.schemas import MEASUREMENTS
-from tremorline.session import side_by_side
+from tremorline.session import materialize, side_by_side
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import read_table
 from tremorline.sources.table import Table
@@ -25,6 +24,9 @@ from tremorline.sources.warehouse import scratch_warehouse
 
 log = logging.getLogger(__name__)
 
+# Up to this many rows are aggregated in a single partition, which needs no shuffle.
+_FEW_ROWS = 100_000
+
 _HEADLINE = (
     "total",
     "avg_magnitude",
@@ -65,12 +67,13 @@ def newest_days(stage: Table, rows: int | None) -> DataFrame:
     return stage.read(usual[-days:] + others)
 
 
-def panels(shown: DataFrame, is_few: bool) -> dict[str, DataFrame]:
-    """The dashboard's datasets by name. Only few rows may have their medians taken in memory."""
-    if is_few:
+def panels(shown: DataFrame, rows: int | None) -> dict[str, DataFrame]:
+    """The dashboard's datasets by name, for stored rows that number at most `rows` if given."""
+    if rows is not None and rows <= _FEW_ROWS:
+        shown = shown.coalesce(1)
         medians = shown.agg(*(F.median(of).alias(name) for name, of in summary.MEDIANS.items()))
     else:
-        medians = exact_medians(shown, [], **{n: F.col(of) for n, of in summary.MEDIANS.items()})
+        medians = materialize(summary.medians(shown))
     figures = summary.summary_figures(shown)
     daily_counts, line = charts.daily_trend(shown), charts.fitted_line(shown)
     peak = daily_counts.where("is_peak").select(
@@ -108,8 +111,7 @@ def publish(
         if rows is not None:
             chosen = chosen.orderBy(*order).limit(rows)
         shown = _write(folder / "events", chosen.withColumn("color", marker_color("magnitude")))
-        # In a single partition, a few rows are aggregated without any shuffle.
-        datasets = panels(shown, False) if rows is None else panels(shown.coalesce(1), True)
+        datasets = panels(shown, rows)
         writes = [partial(_write, folder / name, data) for name, data in datasets.items()]
         written = dict(zip(datasets, side_by_side(folder.spark, *writes)), events=shown)
     except Exception:
