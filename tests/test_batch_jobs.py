@@ -31,6 +31,7 @@ from tremorline.plans.upkeep import compact
 from tremorline.sources.inputs import read_table
 from tremorline.sources.snapshots import HEADER, read_snapshots, write_snapshots
 from tremorline.sources.table import Table
+from tremorline.sources.warehouse import import_tables
 
 DAY = date(2024, 3, 13)
 WINDOW = ReloadWindow(DAY, days=2)
@@ -184,6 +185,12 @@ def test_a_stop_in_the_compaction_loses_no_event(spark, staged, monkeypatch):
     assert sorted(tuples(staged.stage.read().select("id"))) == [(1,), (3,), (4,), (8,), (9,)]
 
 
+def test_imported_tables_never_share_an_id(warehouse, awkward_tables):
+    import_tables(warehouse, awkward_tables, "stage_quakes_v1", "stage_quakes")
+    rows, ids = warehouse.stage.read().agg(F.count("*"), F.count_distinct("id")).first()
+    assert rows == ids > 0
+
+
 def test_merging_deliveries_again_keeps_the_catalog(spark, folder, awkward_tables):
     deliveries, catalog = read_table(spark, awkward_tables, "feed_features"), catalog_table(folder)
     merge_deliveries(catalog, deliveries)

@@ -80,16 +80,13 @@ def restate_window(
     spark, stage = warehouse.root.spark, warehouse.stage
     fetched = (warehouse.raw.read() if raw is None else raw).where(window.holds_millis("time"))
     dates, inside = [str(day) for day in window.dates], window.holds("dt")
-    (deleted, staying), (first_id,), quarantined = side_by_side(
+    (deleted, staying), renumbered, quarantined = side_by_side(
         spark,
         lambda: stage.read(dates).agg(F.count_if(inside), F.count_if(~inside)).first(),
-        lambda: fetched.agg(F.min("id")).first(),
+        lambda: stage.with_fresh_ids(fetched),
         lambda: _set_aside(warehouse, unfit_rows(fetched), str(window.run_date)),
     )
-
-    # New ids keep the order of the raw ones, so later reports still have higher ids.
-    new_id = F.col("id") - (first_id or 0) + stage.last_id() + 1
-    rows = to_stage(fetched).withColumn("id", new_id).select(*STAGE.names)
+    rows = to_stage(renumbered).select(*STAGE.names)
     if staying:
         # The window ends inside its last date, whose other rows exist nowhere else.
         with stage.fallback(stage.read(dates[-1:]), dates[-1:]) as last_date:

@@ -12,7 +12,7 @@ from tremorline.functions.numbers import finite
 from tremorline.operators.latest import latest_per_key
 from tremorline.schemas import STAGE_V1
 from tremorline.sources.inputs import read_table
-from tremorline.sources.warehouse import Warehouse, scratch_warehouse, working_copy
+from tremorline.sources.warehouse import Warehouse, import_tables, scratch_warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -50,5 +50,5 @@ def stage_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     first_layout.append(read_table(spark, data_dir, "stage_quakes_v1"))
 
     warehouse.prepare()
-    warehouse.stage.append(read_table(spark, data_dir, "stage_quakes"))
+    import_tables(warehouse, data_dir, "stage_quakes")
     return warehouse.stage.read().drop("id")

@@ -84,6 +84,11 @@ class Table:
             return recorded["last"]
         return (self.read().agg(F.max("id")).first()[0] or 0) if self.partitions() else 0
 
+    def with_fresh_ids(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their ids moved above all stored ones. Later reports keep higher ids."""
+        first_id = rows.agg(F.min("id")).first()[0] or 0
+        return rows.withColumn("id", F.col("id") - first_id + self.last_id() + 1)
+
     def append(self, rows: DataFrame) -> int:
         return self._write(rows, replacing=None, regroup=self.partitioning.varies)
 

@@ -76,14 +76,18 @@ class Warehouse:
 
 
 def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
-    """Add the rows of some of a data folder's `IMPORTABLE` tables, under their own ids."""
+    """Add the rows of some of a data folder's `IMPORTABLE` tables.
+
+    They keep their own ids if they are the first rows of the stored table.
+    """
     spark = warehouse.root.spark
 
     def add_to(table: Table, prefix: str) -> None:
         for name in names:
             if name.startswith(prefix):
                 table.prepare()
-                table.append(read_table(spark, data_dir, name).to(table.schema))
+                rows = read_table(spark, data_dir, name).to(table.schema)
+                table.append(table.with_fresh_ids(rows) if table.partitions() else rows)
 
     side_by_side(
         spark, partial(add_to, warehouse.raw, "raw"), partial(add_to, warehouse.stage, "stage")
