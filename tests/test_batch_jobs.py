@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, frame, millis, stop, tuples
+from tests.support import Stop, assert_same_rows, frame, millis, records, stop, tuples
 from tremorline.analytics.summary import newest_first
 from tremorline.functions.snapshot_names import snapshot_name_for
 from tremorline.functions.times import ReloadWindow
@@ -236,9 +236,9 @@ def test_catching_up_skips_finished_runs_and_redoes_the_broken_one(spark, wareho
 
 def test_all_panels_describe_the_same_rows_and_replace_the_earlier(spark, folder, sample_tables):
     stage = read_table(spark, sample_tables, "stage_quakes")
-    dashboard.publish(stage, folder, newest_first(), rows=700)
-    names = dashboard.publish(stage, folder, newest_first(), rows=200)
-    panel = {name: spark.read.parquet((folder / name).path).toArrow().to_pandas() for name in names}
+    for rows in (700, 400, 200):
+        dashboard.publish(stage, folder, newest_first(), rows)
+    panel = {name: records(rows) for name, rows in dashboard.published(folder).items()}
     events = panel["events"]
     located = events[(events.latitude.abs() <= 90) & (events.longitude.abs() <= 180)]
     assert len(events) == panel["headline"].total[0] == 200
@@ -251,14 +251,16 @@ def test_all_panels_describe_the_same_rows_and_replace_the_earlier(spark, folder
     assert panel["map_center"].center_latitude[0] == pytest.approx(events.latitude.median())
     assert sorted(panel["markers"].id) == sorted(located.id)
     assert panel["heat_points"].weight.sum() == pytest.approx(located.magnitude.sum())
-    assert (folder / "status.json").read_json()["state"] == "ready"
 
 
-def test_a_failed_dashboard_leaves_an_error_report(spark, folder):
-    with pytest.raises(Exception, match="magnitude"):
-        dashboard.publish(frame(spark, "stage_quakes", []).drop("magnitude"), folder, [])
-    status = (folder / "status.json").read_json()
-    assert status["state"] == "failed" and "magnitude" in status["error"]
+def test_a_failed_dashboard_leaves_the_last_one_and_an_error_report(spark, folder, monkeypatch):
+    dashboard.publish(frame(spark, "stage_quakes", [{}]), folder, newest_first())
+    monkeypatch.setattr(dashboard, "panels", stop)
+    with pytest.raises(Stop):
+        dashboard.publish(frame(spark, "stage_quakes", [{}, {}]), folder, newest_first())
+    assert "Stop" in (folder / "error.json").read_json()["error"]
+    on_show = dashboard.published(folder)
+    assert on_show["events"].count() == on_show["headline"].first().total == 1
 
 
 def test_the_dashboard_reads_only_the_last_days_and_the_undated_rows(spark, warehouse):

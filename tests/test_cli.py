@@ -49,7 +49,7 @@ def test_csv_files_are_loaded_by_modification_time_or_all_together(run, warehous
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     write("earthquake_data_2024_03_01.csv", '1.0,"Town, ""Old""",1,2,3,4,/a/path.csv', 3000)
-    write("earthquake_data_2024_03_02.csv", "2,NA,,2,3,4,f", 2000)
+    write("earthquake_data_2024_03_02 + fixes.csv", "2,NA,,2,3,4,f", 2000)
     write("earthquake_data_2024_03_03.csv", "3,cut off", 1000)
     write("notes.csv", "no snapshot", 4000)
     run("load", warehouse.root.path, "--latest-in", inbox)

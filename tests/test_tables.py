@@ -63,6 +63,12 @@ def test_upgrading_adds_columns_once_and_rewrites_no_file(table):
         table.prepare()
 
 
+def test_a_folder_of_unpartitioned_files_is_not_taken_over(spark, folder):
+    small_table(spark, ROWS, LAYOUT).write.parquet(folder.path)
+    with pytest.raises(ValueError, match="import it"):
+        Table(folder, LAYOUT).prepare()
+
+
 def test_keyed_table_shows_the_newest_version_before_and_after_compaction(spark, folder):
     keyed = KeyedTable(folder, LAYOUT, key=["name"], version=["id"])
     keyed.prepare()

@@ -59,7 +59,11 @@ def timed_events(spark: SparkSession, data_dir: str, weakest_source: float) -> D
 def aftershock_counts(
     spark: SparkSession, data_dir: str, search: Search = NEIGHBOUR_SEARCH
 ) -> DataFrame:
-    """For each main shock, the weaker events within 50 km in the week before and the week after."""
+    """For each main shock, the weaker events within 50 km in the week before and the week after.
+
+    Main shocks have magnitude 5 or more. An event may count for several of them, and one at the
+    very same instant counts for neither week.
+    """
     events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
     shocks = _sources(events, from_us=-NEIGHBOUR_US)
     reach = search.run(
@@ -86,7 +90,12 @@ def aftershock_counts(
 def declustered_catalog(
     spark: SparkSession, data_dir: str, search: Search = WINDOW_SEARCH
 ) -> DataFrame:
-    """The events outside every stronger main shock's window (Gardner and Knopoff, 1974)."""
+    """The events outside every stronger main shock's window (Gardner and Knopoff, 1974).
+
+    Rates of independent events need a catalog without aftershocks. Each shock of magnitude 5 to
+    10 removes the later, weaker events within a distance and a time that grow with its
+    magnitude, even if it is removed itself.
+    """
     events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
     windows = _sources(
         events.where(F.col("magnitude") <= GREATEST_MAGNITUDE),

@@ -39,7 +39,10 @@ def area_calendar() -> WindowSpec:
 
 
 def area_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events by area and month, split by marker colour, with totals per area and overall."""
+    """Events by area and month, split by marker colour, with totals per area and overall.
+
+    `level` is 'area_month', 'area' or 'all', and '*' stands for whatever is summed over.
+    """
     days = (
         read_area_events(spark, data_dir)
         .groupBy("area", "event_date")
@@ -70,7 +73,10 @@ def area_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strongest_per_area(spark: SparkSession, data_dir: str, per_area: int = 5) -> DataFrame:
-    """The strongest events of each area."""
+    """The strongest events of each area.
+
+    Of equally strong ones, the earlier ranks first.
+    """
     strongest_first = Window.partitionBy("area").orderBy(F.desc("magnitude"), "dt", "id")
     return (
         read_area_events(spark, data_dir)
@@ -81,7 +87,11 @@ def strongest_per_area(spark: SparkSession, data_dir: str, per_area: int = 5) ->
 
 
 def area_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's daily counts without gaps, with moving average, 15-day total and peak day."""
+    """Each area's daily counts without gaps, with moving average, 15-day total and peak day.
+
+    The series runs from the area's first event to its last. Quiet days count as 0, so that they
+    lower the averages.
+    """
     events = read_area_events(spark, data_dir)
     counts = events.groupBy("area", "event_date").agg(F.count("*").alias("events"))
     busiest_first = Window.partitionBy("area").orderBy(F.desc("events"), "event_date")
@@ -95,7 +105,11 @@ def area_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_depth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line of magnitude on depth in each area, with the exact medians of both."""
+    """The line of magnitude on depth in each area, with the exact medians of both.
+
+    One line for the whole table mostly shows that areas differ. Areas with fewer than ten
+    events of known depth are left out.
+    """
     events = materialize(
         read_area_events(spark, data_dir)
         .where(F.col("depth").isNotNull())
@@ -164,7 +178,10 @@ def activity_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the longest time between consecutive events in each area."""
+    """The median and the longest time between consecutive events in each area.
+
+    A pause far beyond the usual one may be real quiet, or an outage of the area's network.
+    """
     times = materialize(
         read_area_events(spark, data_dir).select("area", to_epoch_micros("dt").alias("micros"))
     )
@@ -186,7 +203,11 @@ def quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seismic energy released in each area, per day and accumulated."""
+    """The seismic energy released in each area, per day and accumulated.
+
+    One magnitude more is 32 times the energy, so `strongest_share` tells a day with one main
+    shock from a swarm.
+    """
     energy = energy_joules("magnitude")
     days = (
         read_area_events(spark, data_dir)

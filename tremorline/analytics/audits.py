@@ -23,7 +23,11 @@ from tremorline.sources.inputs import read_table
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each calendar day, whether its snapshot is on disk and in the raw table."""
+    """For each calendar day, whether its snapshot is on disk and in the raw table.
+
+    The `state` is 'loaded', 'not_loaded' (on disk only), 'file_gone' (in the table only) or
+    'missed'. `days_since_load` shows whether a gap has outgrown the reload window.
+    """
     loaded = read_table(spark, data_dir, "raw_quakes").groupBy("file_name").count()
     named_days = (
         loaded.unionByName(read_table(spark, data_dir, "snapshot_files"), allowMissingColumns=True)
@@ -46,7 +50,11 @@ def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each loaded snapshot have missing, implausible or repeated values."""
+    """How many rows of each loaded snapshot have missing, implausible or repeated values.
+
+    A row can have several faults. `zero_position` is what extraction writes for absent
+    coordinates, and `repeats` are rows beyond the first that are equal in all values.
+    """
     raw = with_finite(read_table(spark, data_dir, "raw_quakes"), *MEASUREMENTS)
     faults = {
         "missing_time": F.col("time").isNull(),
@@ -72,7 +80,11 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw and stage tables side by side per day; days that differ need a new transform."""
+    """The raw and stage tables side by side per day; days that differ need a new transform.
+
+    A day's `state` is 'agree' if both tables have as many rows and the same greatest magnitude,
+    else 'differ', 'raw_only' or 'stage_only'.
+    """
     raw = read_table(spark, data_dir, "raw_quakes").where(is_plausible_time("time"))
     stage = read_table(spark, data_dir, "stage_quakes").where(
         F.to_date("dt").between(FIRST_PLAUSIBLE_DAY, LAST_PLAUSIBLE_DAY)

@@ -92,27 +92,46 @@ def _depth_range() -> list[Column]:
 
 
 def magnitude_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stage magnitudes, counted in 19 equal bins."""
+    """All stage magnitudes, counted in 19 equal bins.
+
+    Empty bins are listed too. Without any finite magnitude, there are no bins.
+    """
     return histogram(read_table(spark, data_dir, "stage_quakes"))
 
 
 def daily_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage rows per day, with the three-day moving average and the peak day."""
+    """Stage rows per day, with the three-day moving average and the peak day.
+
+    Days without rows are absent, and the average runs over the last three that are present. Of
+    equally busy days, the earliest is the peak.
+    """
     return daily_trend(read_table(spark, data_dir, "stage_quakes"))
 
 
 def depth_magnitude_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stage row as a point of the depth-magnitude chart."""
+    """Every stage row as a point of the depth-magnitude chart.
+
+    `marker_size` grows with magnitude. `color_position` runs from 0 at the least depth to 1 at
+    the greatest.
+    """
     return scatter_points(read_table(spark, data_dir, "stage_quakes"))
 
 
 def depth_magnitude_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The straight line of magnitude on depth through the whole stage table."""
+    """The straight line of magnitude on depth through the whole stage table.
+
+    It is fitted by least squares to the rows that have both values, outliers included.
+    `line_start` and `line_end` are its ends over the least and greatest depth, for drawing.
+    """
     return fitted_line(read_table(spark, data_dir, "stage_quakes"))
 
 
 def depth_magnitude_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depth-magnitude chart as counts per 10 km and half magnitude, for large tables."""
+    """The depth-magnitude chart as counts per 10 km and half magnitude, for large tables.
+
+    Impossible depths and magnitudes are left out. `share_of_depth` shows how magnitudes are
+    distributed at each depth, however rare that depth is.
+    """
     cells = (
         read_table(spark, data_dir, "stage_quakes")
         .where(is_plausible_depth("depth") & is_plausible_magnitude("magnitude"))

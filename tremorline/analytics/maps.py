@@ -77,7 +77,11 @@ def map_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_heat_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat points summed per quarter-degree cell, with the hottest cell as intensity 1."""
+    """The heat points summed per quarter-degree cell, with the hottest cell as intensity 1.
+
+    A cell's `weight` is the sum of its magnitudes. The layer has a million cells at most, so a
+    map can draw it however large the table is.
+    """
     cells = materialize(
         heat_points(read_table(spark, data_dir, "stage_quakes"))
         .groupBy(*map_cell())
@@ -93,7 +97,10 @@ def map_heat_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A marker with colour and popup text for every stage row that has a position."""
+    """A marker with colour and popup text for every stage row that has a position.
+
+    Markers are green below magnitude 2, orange below 4, and red otherwise.
+    """
     return markers(read_table(spark, data_dir, "stage_quakes"))
 
 

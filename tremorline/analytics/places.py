@@ -15,7 +15,11 @@ def place_counts(raw: DataFrame) -> DataFrame:
 
 
 def place_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every place text splits into the stage table's region and place, and by which rule."""
+    """How every place text splits into the stage table's region and place, and by which rule.
+
+    '9 km SW of Isle of Orr, QZ' gives the region '9 km SW' and the place 'Isle', so this shows
+    where the transform loses text, and how many rows that concerns.
+    """
     return place_counts(read_table(spark, data_dir, "raw_quakes")).select(
         "raw_place",
         split_rule("raw_place").alias("split_rule"),
@@ -26,6 +30,10 @@ def place_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance, bearing, locality and true area in every place text."""
+    """The distance, bearing, locality and true area in every place text.
+
+    '12 km NNE of Town, Area' gives 12, 22.5, 'Town' and 'Area'. The stage table's region holds
+    the offset for some texts and the area for others; this takes them apart.
+    """
     places = place_counts(read_table(spark, data_dir, "raw_quakes"))
     return places.select("raw_place", *place_parts("raw_place"), "row_count")

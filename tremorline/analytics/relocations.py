@@ -42,7 +42,12 @@ _ORIGIN_SEARCH = Search(Grid(cube_km=1000.0, slot_length=100 * LINK_MS), on=("a"
 
 
 def link_relocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct origin in the raw table, with the group of origins it is chained to."""
+    """Every distinct origin in the raw table, with the group of origins it is chained to.
+
+    The raw table keeps no event id, so a relocated event looks like a new one. Origins at most
+    2.5 seconds and 15 km apart are linked, and any chain of links makes a group, which is named
+    by its lowest `origin_id`.
+    """
     origins = materialize(_origins(read_table(spark, data_dir, "raw_quakes")))
     cells = materialize(_cells(origins))
     components = connected_components(_cell_links(cells, origins))

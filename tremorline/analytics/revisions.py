@@ -39,7 +39,12 @@ def sightings(raw: DataFrame) -> DataFrame:
 
 
 def raw_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event in the raw table, with its latest values and where it was seen."""
+    """One row per event in the raw table, with its latest values and where it was seen.
+
+    Rows equal in time, position and depth are one event, and the highest id is its latest
+    report. `reports` counts its rows, and `snapshots` the files from `first_file` to
+    `last_file` that hold any.
+    """
     reports = timed_reports(read_table(spark, data_dir, "raw_quakes"))
     events = reports.groupBy(*RAW_EVENT).agg(
         F.max("id").alias("last_id"),
@@ -100,7 +105,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def magnitude_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every magnitude an event has had, with the snapshot dates between which it held."""
+    """Every magnitude an event has had, with the snapshot dates between which it held.
+
+    A new `version` starts whenever a snapshot shows another magnitude than the event's previous
+    sighting. `valid_to` is null for the current one.
+    """
     event = Window.partitionBy(*RAW_EVENT)
     by_date = event.orderBy("snapshot_date")
     is_first = F.row_number().over(by_date) == 1

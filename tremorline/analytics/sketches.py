@@ -28,7 +28,11 @@ FREQUENT_SHARE = 0.0015
 
 
 def approx_stage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the four measurements in the stage table."""
+    """Estimated quantiles of the four measurements in the stage table.
+
+    `n` is the exact number of finite values. An estimate's rank is off by less than 0.1 percent
+    of it.
+    """
 
     def sketch(measure: str) -> Column:
         fractions = [percent / 100 for percent in PERCENTS]
@@ -77,7 +81,11 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most often reported places in the raw table, with estimated counts."""
+    """The most often reported places in the raw table, with estimated counts.
+
+    Every place with 0.2 percent of the `total` rows is listed, and none with less than 0.1
+    percent.
+    """
     most_that_can_qualify = int(2 / FREQUENT_SHARE)
     leaders = F.call_function(
         "approx_top_k", F.col("place"), F.lit(most_that_can_qualify), F.lit(TRACKED_PLACES)

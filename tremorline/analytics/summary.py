@@ -95,7 +95,10 @@ def summary_lines(figures: DataFrame) -> DataFrame:
 
 
 def stage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, magnitudes, time span and number of regions of the stage table."""
+    """The size, magnitudes, time span and number of regions of the stage table.
+
+    Repeated reports count each time. NaN magnitudes are skipped like missing ones.
+    """
     return statistics(read_table(spark, data_dir, "stage_quakes"))
 
 
@@ -107,14 +110,21 @@ def newest_events(spark: SparkSession, data_dir: str, rows: int = DASHBOARD_ROWS
 
 
 def chart_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact mean and median magnitude, and the map's median centre."""
+    """The exact mean and median magnitude, and the map's median centre.
+
+    Each figure uses all finite values of its own column, in range or not.
+    """
     stage = read_table(spark, data_dir, "stage_quakes")
     mean = stage.agg(F.avg(finite("magnitude")).alias("mean_magnitude"))
     return with_figures(mean, medians(stage))
 
 
 def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's seven-line summary, for the whole stage table."""
+    """The dashboard's seven-line summary, for the whole stage table.
+
+    The lines are ready to show: count, magnitudes and depth to two decimals, range of dates and
+    the three busiest regions. A line without any input is null.
+    """
     return summary_lines(summary_figures(read_table(spark, data_dir, "stage_quakes")))
 
 

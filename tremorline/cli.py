@@ -18,7 +18,7 @@ from tremorline.session import build_session
 from tremorline.sources.files import Location
 from tremorline.sources.geojson import read_documents
 from tremorline.sources.inputs import read_table, stream_table
-from tremorline.sources.snapshots import read_snapshot_folder
+from tremorline.sources.snapshots import list_files, read_lines
 from tremorline.sources.warehouse import IMPORTABLE, Warehouse, import_tables
 
 Options = argparse.Namespace
@@ -151,11 +151,11 @@ def _load(spark: SparkSession, options: Options) -> None:
     if not folder:
         load.load_extracted(warehouse, snapshot_name_for(options.date))
         return
-    listing, lines = read_snapshot_folder(spark, folder)
-    files = load.listed_snapshots(listing, latest_only=bool(options.latest_in))
+    inbox = Location(spark, folder)
+    files = load.listed_snapshots(list_files(inbox), latest_only=bool(options.latest_in))
     if not files:
         raise SystemExit(f"there is no snapshot in {folder}")
-    reports = load.load_lines(warehouse, lines, files)
+    reports = load.load_lines(warehouse, read_lines(inbox, [file.name for file in files]), files)
     if rejected := [report.file_name for report in reports if report.status == "rejected"]:
         raise SystemExit(f"rejected {', '.join(rejected)}; see {warehouse.quarantine.path}")
 

@@ -140,5 +140,9 @@ def _log_others(events: Column) -> Column:
 
 
 def unusual_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw report, scored by how implausible it is for its surroundings."""
+    """Every raw report, scored by how implausible it is for its surroundings.
+
+    `score` sums the surprises of position, depth and magnitude, and `main_cause` names the
+    largest. `needs_review` is set from a score of 3, a thousand times rarer than usual.
+    """
     return score_reports(read_table(spark, data_dir, "raw_quakes"))

@@ -93,7 +93,11 @@ def learn_blasts(labelled: DataFrame) -> BlastModel:
 def blast_classifier(
     spark: SparkSession, data_dir: str, learning_ends: date = date(2024, 2, 15)
 ) -> DataFrame:
-    """Learn from the earlier events of known type, and score all later ones."""
+    """Learn from the earlier events of known type, and score all later ones.
+
+    Each event is taken in its newest version. `score` is its chance of being a blast, and
+    `is_blast` the feed's own label, to check it by.
+    """
     versions = read_table(spark, data_dir, "feed_features").select(
         "event_id",
         "delivery_id",

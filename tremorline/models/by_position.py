@@ -41,7 +41,11 @@ _ANY_DEPTH = -1
 def area_from_position(
     spark: SparkSession, data_dir: str, learning_ends: date = LEARNING_ENDS
 ) -> DataFrame:
-    """Each later event's area as predicted by the vote of earlier events around it."""
+    """Each later event's area as predicted by the vote of earlier events around it.
+
+    Many place texts name no area. `area` is the named one, if any, so that the predictions can
+    be checked.
+    """
     is_earlier = (F.col("dt") < midnight(learning_ends)).alias("is_earlier")
     events = _with_cell(read_area_events(spark, data_dir))
     events = materialize(events.select("id", F.col("named_area").alias("area"), *_CELL, is_earlier))

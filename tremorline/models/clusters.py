@@ -84,7 +84,11 @@ def _first_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np
 
 
 def epicentre_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
-    """Every event with the nearest of twenty learned centres."""
+    """Every event with the nearest of twenty learned centres.
+
+    The clusters group events by position alone, so they hold where place texts are missing or
+    spelled differently.
+    """
     positions = [km.alias(axis) for axis, km in space_position().items()]
     events = materialize(read_events(spark, data_dir).select("id", *positions))
     centres = learn_centres(events, clusters)

@@ -88,7 +88,11 @@ def learn_weights(series: DataFrame) -> dict[str, float]:
 def next_day_count_forecast(
     spark: SparkSession, data_dir: str, learning_ends: date = LEARNING_ENDS
 ) -> DataFrame:
-    """For each area and later date: the true count, the moving average and the forecast."""
+    """For each area and later date: the true count, the moving average and the forecast.
+
+    The weights are learned from the dates before `learning_ends`, and every forecast uses only
+    the days before its own.
+    """
     events = read_area_events(spark, data_dir)
     series = daily_series(events).where(F.col("first_date") < learning_ends)
     weights = learn_weights(series.where(F.col("event_date") < learning_ends))

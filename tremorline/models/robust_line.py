@@ -93,5 +93,9 @@ def _step(current: Row, damping: float) -> np.ndarray:
 
 
 def robust_depth_magnitude_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depth-magnitude line of the whole stage table under Huber's loss."""
+    """The depth-magnitude line of the whole stage table under Huber's loss.
+
+    A magnitude more than 1 off the line pulls on it no harder than one that is just 1 off.
+    Impossible depths are left out.
+    """
     return huber_line(read_table(spark, data_dir, "stage_quakes"))

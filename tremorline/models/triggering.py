@@ -250,7 +250,12 @@ def _per_cell(minutes: DataFrame, *aggregates: Column) -> pd.DataFrame:
 
 
 def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its chance of being background, and its half-degree cell's outlook."""
+    """Every event with its chance of being background, and its half-degree cell's outlook.
+
+    A low `background_probability` marks an event as triggered by earlier ones. For the cell
+    around `cell_latitude` and `cell_longitude`, `background_per_week` is the steady rate, and
+    `expected_next_week` adds what is triggered in the week after the data ends.
+    """
     events = binned(read_events(spark, data_dir))
     events = materialize(events.select("id", "dt", "magnitude", *_MINUTE))
     minutes = materialize(minute_histories(events))

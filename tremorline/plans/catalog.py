@@ -88,7 +88,11 @@ def merge_deliveries(catalog: KeyedTable, deliveries: DataFrame) -> DataFrame:
 def catalog_upsert(
     spark: SparkSession, data_dir: str, merged_from: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Build the catalog as it stood before a day, merge the rest, and return the actions."""
+    """Build the catalog as it stood before a day, merge the rest, and return the actions.
+
+    The catalog lists each event's newest version unless that says 'deleted'. Versions are
+    ordered by when the feed made them, not by arrival, so a late old version changes nothing.
+    """
     deliveries = read_table(spark, data_dir, "feed_features")
     early = F.col("received_at") < midnight(merged_from)
     catalog = catalog_table(scratch_folder(spark, "catalog"))

@@ -146,7 +146,11 @@ def catch_up(
 def daily_etl_run(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 13), days: int = RELOAD_DAYS
 ) -> DataFrame:
-    """Run one day from feed responses to the stage table, and return counts and statistics."""
+    """Run one day from feed responses to the stage table, and return counts and statistics.
+
+    The counts say how many rows each step extracted, deleted, inserted and quarantined. The
+    statistics cover the whole stage table, and are null if the run inserted nothing.
+    """
     warehouse = working_copy(spark, data_dir, "raw_quakes", "stage_quakes")
     responses = read_table(spark, data_dir, "feed_responses")
     return run_day(warehouse, responses, ReloadWindow(run_date, days))
@@ -155,7 +159,10 @@ def daily_etl_run(
 def daily_run_with_dashboard(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 13), days: int = RELOAD_DAYS
 ) -> DataFrame:
-    """Run the scheduled chain for one day, and return the rows that the dashboard shows."""
+    """Run the scheduled chain for one day, and return the rows that the dashboard shows.
+
+    These are the 500 newest stage rows with their marker colour.
+    """
     warehouse = working_copy(spark, data_dir, "raw_quakes", "stage_quakes")
     responses = read_table(spark, data_dir, "feed_responses")
     window = ReloadWindow(run_date, days)

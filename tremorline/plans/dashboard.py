@@ -99,37 +99,56 @@ def publish(
     order: Sequence[Column],
     rows: int | None = summary.DASHBOARD_ROWS,
 ) -> dict[str, DataFrame]:
-    """Replace the datasets in `folder` by those of the first `rows` in `order`, or of all rows.
+    """Replace the dashboard in `folder` by that of the first `rows` in `order`, or of all rows.
 
-    Returns the datasets as written, with the rows themselves as 'events'. `status.json` says
-    whether the folder is complete, and holds the error report after a failure.
+    Returns the datasets as written, with the rows themselves as 'events'. They overwrite the
+    one of two editions that is not on show, and only then does `current.json` switch over. So
+    readers never see a mix, and a failure leaves the last dashboard, plus `error.json`.
     """
-    status = folder / "status.json"
-    status.write_json({"state": "publishing", "since": datetime.now(UTC)})
+    on_show = (folder / "current.json").read_json() or {}
+    edition = folder / ("b" if on_show.get("edition") == "a" else "a")
     try:
         chosen = with_finite(stage.drop("raw_time", "created_at"), *MEASUREMENTS)
         if rows is not None:
             chosen = chosen.orderBy(*order).limit(rows)
-        shown = _write(folder / "events", chosen.withColumn("color", marker_color("magnitude")))
+        shown = _write(edition / "events", chosen.withColumn("color", marker_color("magnitude")))
         datasets = panels(shown, rows)
-        writes = [partial(_write, folder / name, data) for name, data in datasets.items()]
+        writes = [partial(_write, edition / name, data) for name, data in datasets.items()]
         written = dict(zip(datasets, side_by_side(folder.spark, *writes)), events=shown)
     except Exception:
-        report = traceback.format_exc()
-        status.write_json({"state": "failed", "since": datetime.now(UTC), "error": report})
+        report = {"failed_at": datetime.now(UTC), "error": traceback.format_exc()}
+        (folder / "error.json").write_json(report)
         raise
-    status.write_json({"state": "ready", "since": datetime.now(UTC), "datasets": sorted(written)})
-    log.info("published %d datasets to %s", len(written), folder.path)
+    (folder / "current.json").write_json(
+        {"edition": edition.name, "published_at": datetime.now(UTC), "datasets": sorted(written)}
+    )
+    if (folder / "error.json").exists():
+        (folder / "error.json").write_json(None)
+    log.info("published %d datasets to %s", len(written), edition.path)
     return written
 
 
+def published(folder: Location) -> dict[str, DataFrame]:
+    """The datasets on show by name; none before the first dashboard is complete."""
+    on_show = (folder / "current.json").read_json() or {}
+    return {
+        name: folder.spark.read.parquet((folder / on_show["edition"] / name).path)
+        for name in on_show.get("datasets", ())
+    }
+
+
 def _write(target: Location, dataset: DataFrame) -> DataFrame:
     dataset.write.mode("overwrite").parquet(target.path)
     return target.spark.read.schema(dataset.schema).parquet(target.path)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard for the 500 newest stage rows, and return its headline figures."""
+    """Publish the dashboard for the 500 newest stage rows, and return its headline figures.
+
+    The figures are the row count, magnitude statistics, mean depth, the map's median centre,
+    the span of dates with its peak day, the busiest regions, and the line of magnitude on
+    depth.
+    """
     stage = read_table(spark, data_dir, "stage_quakes")
     return publish(stage, scratch_warehouse(spark).dashboard, summary.newest_first())["headline"]
 

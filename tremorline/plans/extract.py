@@ -127,7 +127,12 @@ def flatten_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def extract_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a CSV snapshot for every run day, and return the rows read back from them."""
+    """Write a CSV snapshot for every run day, and return the rows read back from them.
+
+    A request may have been retried, so of each page only the last good response counts. Every
+    feature in it becomes a row, whatever its values: absent members are null, and absent
+    coordinates are 0. Failed and unreadable responses go to quarantine.
+    """
     responses = read_table(spark, data_dir, "feed_responses")
     warehouse = scratch_warehouse(spark)
     extract(warehouse, responses, run_dates(responses))
@@ -135,7 +140,12 @@ def extract_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every landed response strictly, and return why it would be refused, or 'ok'."""
+    """Check every landed response strictly, and return why it would be refused, or 'ok'.
+
+    The `verdict` is 'http_error', 'unreadable', 'no_features', or 'incomplete' if a feature
+    lacks its time, place, magnitude or a coordinate. Extraction would fill such gaps silently.
+    `outside_window` counts features from days that the run did not ask for.
+    """
     warehouse = scratch_warehouse(spark)
     record_verdicts(warehouse, read_table(spark, data_dir, "feed_responses"))
     verdicts = warehouse.verdicts.read()
@@ -143,5 +153,9 @@ def feed_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered feature as a raw row."""
+    """Every delivered feature as a raw row.
+
+    Nothing is filtered, so redeliveries stay. `file_name` is the snapshot of the day of
+    receipt.
+    """
     return flatten_deliveries(read_table(spark, data_dir, "feed_features"))

@@ -124,14 +124,24 @@ def _set_aside(warehouse: Warehouse, unfit: DataFrame, run: str) -> int:
 def transform_stage_window(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 3, 10), days: int = RELOAD_DAYS
 ) -> DataFrame:
-    """Recompute the trailing window of the stage table, and return the table afterwards."""
+    """Recompute the trailing window of the stage table, and return the table afterwards.
+
+    The feed revises recent events, so the window's stage rows are replaced by one new row per
+    raw row in it. Rows outside the window, or without a time, stay as they are. Rows whose
+    region or place is too long for the table go to quarantine.
+    """
     warehouse = working_copy(spark, data_dir, "stage_quakes")
     restate_window(warehouse, ReloadWindow(as_of, days), read_table(spark, data_dir, "raw_quakes"))
     return warehouse.stage.read().drop("id", "created_at")
 
 
 def stage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stage table from the whole raw history, each event once, and return it."""
+    """Rebuild the stage table from the whole raw history, each event once, and return it.
+
+    Overlapping snapshots hold an event many times, which inflates every count. Rows equal in
+    time, position and depth are taken for one event, and its last loaded row is kept as
+    `source_id`. Rows with an implausible time or over-long text go to quarantine.
+    """
     warehouse = scratch_warehouse(spark)
     backfill(warehouse, read_table(spark, data_dir, "raw_quakes"))
     return warehouse.stage.read().withColumnRenamed("id", "source_id").drop("created_at")

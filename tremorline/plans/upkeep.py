@@ -36,14 +36,22 @@ def compact(warehouse: Warehouse) -> int:
 
 
 def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the stage table, and return it as stored afterwards."""
+    """Compact the stage table, and return it as stored afterwards.
+
+    Unlike a backfill this needs no raw rows, so it also serves for days whose snapshots are
+    gone.
+    """
     warehouse = working_copy(spark, data_dir, "stage_quakes")
     compact(warehouse)
     return warehouse.stage.read()
 
 
 def stage_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgrade a stage table of the first layout, append the current rows, and return it."""
+    """Upgrade a stage table of the first layout, append the current rows, and return it.
+
+    The first layout had no `depth` and `raw_time`. Old rows keep their files and show both as
+    null.
+    """
     warehouse = scratch_warehouse(spark)
     first_layout = replace(warehouse.stage, schema=STAGE_V1)
     first_layout.prepare()

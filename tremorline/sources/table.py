@@ -53,6 +53,9 @@ class Table:
         stored without a column read it as null.
         """
         stored = self.stored_schema()
+        expected = ("_", ".", f"{self.partitioning.name}=")
+        if not stored and not all(name.startswith(expected) for name in self.folder.children()):
+            raise ValueError(f"{self.folder.path} is filed in another way; import it instead")
         if stored and (unknown := [field.name for field in stored if field not in self.schema]):
             raise ValueError(f"{self.folder.path} has columns outside this layout: {unknown}")
         added = [field.name for field in self.schema if stored and field not in stored]

@@ -1,4 +1,7 @@
-"""Extract, load and transform as streams, and the catalog of current events."""
+"""Extract, load and transform as streams, and the catalog of current events.
+
+The folders of the load and transform jobs are data folders, so reports can be run on them.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ from tremorline.plans.transform import to_stage, unfit_rows
 from tremorline.schemas import DATE, FEATURE, LONG, MEASUREMENTS, RAW, STAGE, layout
 from tremorline.session import cached
 from tremorline.sources.files import Location
-from tremorline.sources.inputs import read_folders
+from tremorline.sources.inputs import on_all_cores, read_folders
 from tremorline.sources.keyed import KeyedTable
 from tremorline.sources.snapshots import parse_lines
 from tremorline.sources.warehouse import BY_EVENT_DATE, BY_SNAPSHOT
@@ -41,7 +44,7 @@ class FeedToRaw(StreamJob):
 
     def store(self, responses: DataFrame, batch: int) -> None:
         quarantine = self.folder / "quarantine" / f"batch={batch}"
-        with cached(parse(responses)) as parsed:
+        with cached(parse(on_all_cores(responses))) as parsed:
             refused_responses(parsed).write.mode("overwrite").parquet(quarantine.path)
             self.pages.upsert(current_pages(parsed))
 
@@ -58,18 +61,22 @@ class SnapshotLoad(StreamJob):
 
     source = "snapshot_lines"
 
+    @property
+    def raw(self) -> Location:
+        return self.folder / "raw_quakes.parquet"
+
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         records = parse_lines(rows.where(is_snapshot_name("file_name")))
         good = records.where(F.col("reason").isNull()).withColumnRenamed("line_id", "id")
         malformed = records.where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
         filed = good.select(*RAW.names, BY_SNAPSHOT.value().alias("snapshot"))
         return {
-            "table": _appending(filed, self.folder / "table").partitionBy("snapshot"),
+            "table": _appending(filed, self.raw).partitionBy("snapshot"),
             "quarantine": _appending(malformed, self.folder / "quarantine"),
         }
 
     def result(self) -> DataFrame:
-        raw = self.folder.spark.read.schema(RAW).parquet((self.folder / "table").path)
+        raw = self.folder.spark.read.schema(RAW).parquet(self.raw.path)
         return raw.select(*RAW.names).withColumnRenamed("id", "line_id")
 
 
@@ -78,6 +85,10 @@ class RawToStage(StreamJob):
 
     source = "raw_quakes"
 
+    @property
+    def stage(self) -> Location:
+        return self.folder / "stage_quakes.parquet"
+
     def store(self, touched: DataFrame, batch: int) -> None:
         """Each micro-batch has its own folder in a day's partition, which a replay overwrites."""
         staged = to_stage(touched.where("is_new")).select(
@@ -89,7 +100,7 @@ class RawToStage(StreamJob):
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "batch")
-            .parquet((self.folder / "table").path)
+            .parquet(self.stage.path)
         )
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
@@ -104,8 +115,7 @@ class RawToStage(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        stage = read_folders(self.folder.spark, STAGE, self.folder / "table")
-        return stage.drop("id", "created_at")
+        return read_folders(self.folder.spark, STAGE, self.stage).drop("id", "created_at")
 
 
 class CurrentCatalog(StreamJob):
