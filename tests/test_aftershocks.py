@@ -1,4 +1,4 @@
-"""The searches around strong shocks, also where every bucket counts as crowded."""
+"""The searches around strong shocks, also where every tile counts as crowded."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 from tests.support import assert_matches_sql, records, sql_records, tuples, write_tables
 from tremorline.analytics import aftershocks
 from tremorline.analytics.aftershocks import NEIGHBOUR_SEARCH, WINDOW_SEARCH
-from tremorline.analytics.relocations import link_relocated_reports
+from tremorline.analytics.relocations import FEW_PAIRS, link_relocated_reports
 from tremorline.sql import load_sql
 
 KM_PER_DEGREE = 111.195
@@ -25,8 +25,8 @@ KM_PER_DEGREE = 111.195
         (aftershocks.declustered_catalog, WINDOW_SEARCH),
     ],
 )
-def test_crowded_buckets_give_the_same_result(spark, awkward_tables, query, search):
-    cramped = replace(search, most_pairs=60, few_points=6)
+def test_crowded_tiles_give_the_same_result(spark, awkward_tables, query, search):
+    cramped = replace(search, tile_rows=20)
     assert_matches_sql(query(spark, awkward_tables, cramped), awkward_tables, query.__name__)
 
 
@@ -62,15 +62,16 @@ def test_decay_power_is_the_likeliest(spark, request, tables):
         assert fit.decay_power == pytest.approx(likeliest_power_by_trial(delays[fit.id]), abs=3e-5)
 
 
-def test_decay_power_from_boxes_equals_that_from_single_events(spark, planted_sequences):
-    cramped = replace(NEIGHBOUR_SEARCH, most_pairs=60, few_points=60)
-    singly = sorted(tuples(aftershocks.aftershock_decay_fit(spark, planted_sequences)))
-    boxed = sorted(tuples(aftershocks.aftershock_decay_fit(spark, planted_sequences, cramped)))
-    assert np.array(boxed) == pytest.approx(np.array(singly), abs=1e-8)
-    assert [fit[-1] for fit in boxed] == pytest.approx([0.2, 0.9, 1.6, 3.0], abs=0.05)
+def test_decay_power_does_not_depend_on_the_tiles(spark, planted_sequences):
+    cramped = replace(NEIGHBOUR_SEARCH, tile_rows=1000)
+    whole = sorted(tuples(aftershocks.aftershock_decay_fit(spark, planted_sequences)))
+    tiled = sorted(tuples(aftershocks.aftershock_decay_fit(spark, planted_sequences, cramped)))
+    assert np.array(tiled) == pytest.approx(np.array(whole), abs=1e-8)
+    assert [fit[-1] for fit in tiled] == pytest.approx([0.2, 0.9, 1.6, 3.0], abs=0.05)
 
 
-def test_relocations_are_linked_by_any_two_origins_of_their_cells(spark, tmp_path):
+@pytest.mark.parametrize("few_pairs", [FEW_PAIRS, 3])
+def test_relocations_are_linked_by_any_two_origins_of_their_cells(spark, tmp_path, few_pairs):
     """Little clouds of origins lie just about one link apart, so few pairs decide each case."""
     random, rows = np.random.default_rng(2), []
     for case in range(150):
@@ -84,4 +85,5 @@ def test_relocations_are_linked_by_any_two_origins_of_their_cells(spark, tmp_pat
                 for _ in range(5)
             ]
     data_dir = write_tables(tmp_path, raw_quakes=rows)
-    assert_matches_sql(link_relocated_reports(spark, data_dir), data_dir, "link_relocated_reports")
+    linked = link_relocated_reports(spark, data_dir, few_pairs)
+    assert_matches_sql(linked, data_dir, "link_relocated_reports")

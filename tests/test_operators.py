@@ -13,7 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, great_circle_km, session_settings, tuples
+from tests.support import assert_same_rows, great_circle_km, records, session_settings, tuples
+from tremorline.operators import boxes
 from tremorline.operators.gaps import SLICE_US, time_gaps
 from tremorline.operators.graphs import connected_components, tree_roots
 from tremorline.operators.latest import latest_per_key
@@ -93,13 +94,14 @@ def test_gaps_within_and_across_minutes(spark):
     assert sorted(found) == sorted((*gap, count) for gap, count in wanted.items())
 
 
-def scattered(count: int, degrees: float, seed: int) -> pd.DataFrame:
+def scattered(count: int, degrees: float, weakest: int) -> pd.DataFrame:
     """Rows around a spot on the antimeridian that can serve as points and as sources."""
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(count)
     time = random.integers(-500, 500, count)
     columns = {
         "id": np.arange(count),
         "time": time,
+        "magnitude": random.integers(weakest, 8, count).astype(float),
         "latitude": 60 + random.uniform(-degrees, degrees, count),
         "longitude": random.uniform(-degrees, degrees, count) % 360 - 180,
         "reach_km": random.uniform(20, 60, count),
@@ -116,29 +118,42 @@ def reach_matrix(points: pd.DataFrame, sources: pd.DataFrame) -> np.ndarray:
         point["latitude"], point["longitude"], source["latitude"], source["longitude"]
     )
     in_time = (point["time"] >= source["time_from"]) & (point["time"] < source["time_to"])
-    return in_time & (km <= source["reach_km"])
+    return in_time & (km <= source["reach_km"]) & (point["magnitude"] < source["magnitude"])
 
 
-def run_search(spark, points: pd.DataFrame, sources: pd.DataFrame):
-    search = Search(Grid(cube_km=100.0, slot_length=1000), most_pairs=2000, few_points=40)
-    sides = (spark.createDataFrame(pa.Table.from_pandas(side)) for side in (points, sources))
-    return search.run(*sides)
+def frames(spark, *sides: pd.DataFrame) -> list:
+    return [spark.createDataFrame(pa.Table.from_pandas(side)) for side in sides]
 
 
-def test_search_through_boxes_equals_comparing_all_pairs(spark):
-    points, sources = scattered(2500, degrees=1.2, seed=4), scattered(150, degrees=0.8, seed=5)
-    reach, wanted = run_search(spark, points, sources), reach_matrix(points, sources)
-    assert len(reach.whole_boxes) > 1
+@pytest.mark.parametrize(("degrees", "tile_rows"), [(0.6, 10**6), (0.02, 10**6), (0.6, 300)])
+def test_search_equals_comparing_all_pairs(spark, degrees, tile_rows):
+    points, sources = scattered(12_000, degrees, weakest=0), scattered(1500, degrees, weakest=6)
+    wanted, sides = reach_matrix(points, sources), frames(spark, points, sources)
+    search = Search(Grid(cube_km=1000.0, slot_length=10_000), tile_rows=tile_rows)
 
-    counts = reach.by_source().groupBy("source_id").agg(F.sum("count"))
-    assert dict(tuples(counts)) == {index: n for index, n in enumerate(wanted.sum(axis=0)) if n}
-    best = {index: row.nonzero()[0].max() for index, row in enumerate(wanted) if row.any()}
-    assert {index for (index,) in tuples(reach.points())} == set(best)
+    totals = [
+        (source.id, len(rows), rows.magnitude.max(), np.log(rows.time - source.time + 7.0).sum())
+        for source, column in zip(sources.itertuples(), wanted.T)
+        if len(rows := points[column])
+    ]
+    assert_same_rows(search.totals(*sides, by=["id"], delay_offset=7.0), totals)
+
+    recency = (sources.time + sources.id / len(sources)).to_numpy()
+    latest = np.where(wanted, recency, -np.inf).argmax(axis=1).tolist()
+    reached = [pair for pair, row in zip(enumerate(latest), wanted) if row.any()]
+    assert_same_rows(search.latest_sources(*sides), reached)
 
 
 def test_a_swarm_is_taken_in_boxes_and_not_in_pairs(spark):
-    points, sources = scattered(20_000, degrees=0.02, seed=6), scattered(400, degrees=0.02, seed=7)
-    rows = run_search(spark, points, sources).by_source()
-    row_count, pairs = rows.agg(F.count("*"), F.sum("count")).first()
-    assert pairs == reach_matrix(points, sources).sum()
-    assert row_count < pairs / 50
+    grid = Grid(cube_km=1000.0, slot_length=10_000)
+    points, sources = frames(spark, scattered(100_000, 0.02, 0), scattered(20_000, 0.02, 6))
+    points = records(grid.place_points(points))
+    sources = records(grid.place_sources(sources)).drop_duplicates("source_id")
+    arrays = [
+        {name.removeprefix("source_"): column.to_numpy() for name, column in side.items()}
+        for side in (points, sources)
+    ]
+    blocks = list(boxes.matches(*arrays))
+    compared = sum(reached.size for _, _, reached in blocks if reached is not None)
+    taken_whole = sum(len(chosen) * len(box) for chosen, box, reached in blocks if reached is None)
+    assert compared < taken_whole / 50

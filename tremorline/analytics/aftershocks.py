@@ -1,7 +1,7 @@
 """Strong shocks and the weaker events around them.
 
 A swarm can put a large part of all events within reach of all its shocks. Such events are
-taken box by box and not pair by pair; `operators.reach` explains how.
+taken box by box and never listed pair by pair; `operators.reach` explains how.
 """
 
 from __future__ import annotations
@@ -36,24 +36,16 @@ OMORI_OFFSET = 0.05
 DECAY_POWERS = (0.2, 3.0)
 MIN_AFTERSHOCKS_FOR_DECAY = 10
 
-# A box may stand for its delays if they differ by at most this share.
-_DELAY_SPREAD = 1 / 16
+# The first tiles measure some fifteen times a shock's reach, in space as in time.
+NEIGHBOUR_SEARCH = Search(Grid(cube_km=1500.0, slot_length=100 * DAY_US))
+WINDOW_SEARCH = Search(Grid(cube_km=1500.0, slot_length=3000 * DAY_US))
 
-NEIGHBOUR_SEARCH = Search(Grid(cube_km=100.0, slot_length=NEIGHBOUR_US), ("strength", "time"))
-WINDOW_SEARCH = Search(Grid(cube_km=100.0, slot_length=180 * DAY_US), ("strength", "time"))
 
-
-def timed_events(spark: SparkSession, data_dir: str, weakest_source: float) -> DataFrame:
-    """The events, stored for repeated reading, with `time` in epoch microseconds.
-
-    `strength` is the magnitude, except that it is the same for all events below
-    `weakest_source`: no source tells those apart, so no box is split between them.
-    """
+def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events, stored for repeated reading, with `time` in epoch microseconds."""
     time = to_epoch_micros("dt").alias("time")
-    events = read_events(spark, data_dir).select("id", time, "magnitude", "latitude", "longitude")
-    is_source = F.col("magnitude") >= weakest_source
-    strength = F.when(is_source, F.col("magnitude")).otherwise(weakest_source - 0.5)
-    return materialize(events).withColumns({"strength": strength, "is_source": is_source})
+    events = read_events(spark, data_dir)
+    return materialize(events.select("id", time, "magnitude", "latitude", "longitude"))
 
 
 def aftershock_counts(
@@ -64,23 +56,17 @@ def aftershock_counts(
     Main shocks have magnitude 5 or more. An event may count for several of them, and one at the
     very same instant counts for neither week.
     """
-    events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
-    shocks = _sources(events, from_us=-NEIGHBOUR_US)
-    reach = search.run(
-        events,
-        shocks,
-        F.max("time").alias("time"),
-        F.max("magnitude").alias("magnitude"),
-        too_long=F.col("source_time").between(F.col("least_time"), F.col("greatest_time")),
-    )
-    earlier, later = F.col("time") < F.col("source_time"), F.col("time") > F.col("source_time")
+    events = timed_events(spark, data_dir)
+    shocks = events.where(F.col("magnitude") >= SHOCK_MAGNITUDE)
+    before = _reaching(shocks, from_us=-NEIGHBOUR_US, through_us=-1)
+    is_after = F.col("time_from") > F.col("time")
     counts = (
-        reach.by_source()
-        .groupBy(F.col("source_id").alias("id"))
+        search.totals(events, before.union(_reaching(shocks)), by=["id", "time", "time_from"])
+        .groupBy("id")
         .agg(
-            F.sum(F.when(earlier, F.col("count"))).alias("foreshocks"),
-            F.sum(F.when(later, F.col("count"))).alias("aftershocks"),
-            F.max(F.when(later, F.col("magnitude"))).alias("strongest_aftershock"),
+            F.sum(F.when(~is_after, F.col("count"))).alias("foreshocks"),
+            F.sum(F.when(is_after, F.col("count"))).alias("aftershocks"),
+            F.max(F.when(is_after, F.col("strongest"))).alias("strongest_aftershock"),
         )
     )
     listed = shocks.select("id", from_epoch_micros("time").alias("dt"), "magnitude")
@@ -96,13 +82,13 @@ def declustered_catalog(
     10 removes the later, weaker events within a distance and a time that grow with its
     magnitude, even if it is removed itself.
     """
-    events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
-    windows = _sources(
-        events.where(F.col("magnitude") <= GREATEST_MAGNITUDE),
+    events = timed_events(spark, data_dir)
+    windows = _reaching(
+        events.where(F.col("magnitude").between(SHOCK_MAGNITUDE, GREATEST_MAGNITUDE)),
         reach_km=aftershock_reach_km("magnitude"),
         through_us=F.floor(aftershock_duration_days("magnitude") * DAY_US),
     )
-    dependent = search.run(events, windows).points()
+    dependent = search.latest_sources(events, windows)
     return events.join(dependent, "id", "anti").select(
         "id", from_epoch_micros("time").alias("dt"), "magnitude", "latitude", "longitude"
     )
@@ -115,15 +101,11 @@ def aftershock_family_trees(
 
     Only the few events that can be parents are traced up the trees; the rest take one step.
     """
-    events = timed_events(spark, data_dir, PARENT_MAGNITUDE)
-    in_order = _sources(events).orderBy("time", "id")
-    candidates = materialize(in_order.withColumn("recency", F.monotonically_increasing_id()))
-    parents = search.run(events, candidates).best_sources("recency")
-    links = materialize(
-        events.join(parents, "id", "left").select(
-            "id", "is_source", F.col("source_id").alias("parent_id")
-        )
-    )
+    events = timed_events(spark, data_dir)
+    can_be_parent = F.col("magnitude") >= PARENT_MAGNITUDE
+    parents = search.latest_sources(events, _reaching(events.where(can_be_parent)))
+    parents = parents.withColumnRenamed("source_id", "parent_id")
+    links = materialize(events.select("id", "magnitude").join(parents, "id", "left"))
     has_parent = F.col("parent_id").isNotNull()
     first_step = links.select(
         "id",
@@ -131,7 +113,7 @@ def aftershock_family_trees(
         F.coalesce("parent_id", "id").alias("root_id"),
         has_parent.cast("int").alias("generation"),
     )
-    lineages = tree_roots(links.where(F.col("is_source") & has_parent))
+    lineages = tree_roots(links.where(can_be_parent & has_parent))
     traced = materialize(climb(first_step, lineages).drop("moved"))
     sized = with_group_totals(traced, ["root_id"], ["id"], family_size=F.lit(1))
     return sized.select(*traced.columns, "family_size")
@@ -145,28 +127,15 @@ def aftershock_decay_fit(
     The likelihood depends on the delays only through the mean of their logarithms, so one
     aggregation is enough, and the search for the power runs on one row per shock.
     """
-    events = timed_events(spark, data_dir, SHOCK_MAGNITUDE)
-    day = F.col("time") / DAY_US
-    variance = F.var_pop(day)
-    reach = search.run(
-        events,
-        _sources(events),
-        F.avg(day).alias("mean_day"),
-        variance.alias("moment_2"),
-        (F.skewness(day) * variance**1.5).alias("moment_3"),
-        ((F.kurtosis(day) + 3) * variance**2).alias("moment_4"),
-        too_long=_offset_delay("greatest_time") > (1 + _DELAY_SPREAD) * _offset_delay("least_time"),
-    )
-    return (
-        reach.by_source()
-        .groupBy(F.col("source_id").alias("id"), F.col("source_magnitude").alias("magnitude"))
-        .agg(
-            F.sum("count").alias("aftershocks"),
-            (F.sum(F.col("count") * _mean_log_delay()) / F.sum("count")).alias("mean_log_delay"),
-        )
-        .where(F.col("aftershocks") >= MIN_AFTERSHOCKS_FOR_DECAY)
-        .withColumn("decay_power", likeliest_power(F.col("mean_log_delay")))
-        .drop("mean_log_delay")
+    events = timed_events(spark, data_dir)
+    shocks = _reaching(events.where(F.col("magnitude") >= SHOCK_MAGNITUDE))
+    totals = search.totals(events, shocks, ["id", "magnitude"], OMORI_OFFSET * DAY_US)
+    mean_log_days = F.col("log_delays") / F.col("count") - math.log(DAY_US)
+    return totals.where(F.col("count") >= MIN_AFTERSHOCKS_FOR_DECAY).select(
+        "id",
+        "magnitude",
+        F.col("count").alias("aftershocks"),
+        likeliest_power(mean_log_days).alias("decay_power"),
     )
 
 
@@ -188,34 +157,14 @@ def likeliest_power(mean_log_delay: Column) -> Column:
     return F.round(F.aggregate(F.lit(steps), F.lit((least + greatest) / 2), bisect), 11)
 
 
-def _sources(
-    events: DataFrame,
+def _reaching(
+    shocks: DataFrame,
     reach_km: Column | float = NEIGHBOUR_KM,
     from_us: int = 1,
     through_us: Column | int = NEIGHBOUR_US,
 ) -> DataFrame:
-    """The strong events, each reaching the weaker ones within a distance and a range of delays."""
-    return events.where("is_source").withColumns(
-        {
-            "reach_km": F.lit(reach_km),
-            "time_from": F.col("time") + from_us,
-            "time_to": F.col("time") + through_us + 1,
-            "strength_from": F.lit(-math.inf),
-            "strength_to": F.col("magnitude"),
-        }
+    """Shocks as sources that reach over a distance and a range of delays."""
+    time = F.col("time")
+    return shocks.withColumns(
+        {"reach_km": F.lit(reach_km), "time_from": time + from_us, "time_to": time + through_us + 1}
     )
-
-
-def _offset_delay(time: str) -> Column:
-    return (F.col(time) - F.col("source_time")) / DAY_US + OMORI_OFFSET
-
-
-def _mean_log_delay() -> Column:
-    """The log delay of a single event, or its mean over a box.
-
-    That mean follows from the box's central moments by Taylor's series, to within 1e-8.
-    """
-    centre = F.col("mean_day") - F.col("source_time") / DAY_US + OMORI_OFFSET
-    terms = [F.coalesce(f"moment_{n}", F.lit(0.0)) / (n * (-centre) ** n) for n in (2, 3, 4)]
-    of_box = F.ln(centre) - sum(terms)
-    return F.when(F.col("mean_day").isNull(), F.ln(_offset_delay("time"))).otherwise(of_box)

@@ -35,13 +35,18 @@ LINK_KM = 15.0
 _CELL_KM = 0.999 * LINK_KM / math.sqrt(3)
 _CELL = ["tick", *(f"cell_{axis}" for axis in AXES)]
 
-# Such a bucket has room for a few thousand cells, however many origins they hold.
-_CELL_GRID = Grid(cube_km=200.0, slot_length=8)
+# Such a bucket has room for about a thousand cells, however many origins they hold.
+_CELL_GRID = Grid(cube_km=100.0, slot_length=4)
+
+# Two cells' origins are compared by a plain join if that makes at most so many pairs.
+FEW_PAIRS = 4096
 
 _ORIGIN_SEARCH = Search(Grid(cube_km=1000.0, slot_length=100 * LINK_MS), on=("a", "b"))
 
 
-def link_relocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_relocated_reports(
+    spark: SparkSession, data_dir: str, few_pairs: int = FEW_PAIRS
+) -> DataFrame:
     """Every distinct origin in the raw table, with the group of origins it is chained to.
 
     The raw table keeps no event id, so a relocated event looks like a new one. Origins at most
@@ -50,7 +55,7 @@ def link_relocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     origins = materialize(_origins(read_table(spark, data_dir, "raw_quakes")))
     cells = materialize(_cells(origins))
-    components = connected_components(_cell_links(cells, origins))
+    components = connected_components(_cell_links(cells, origins, few_pairs))
     in_groups = materialize(
         cells.join(components, F.col("id") == F.col("node"), "left")
         .where(F.col("component").isNotNull() | (F.col("origins") > 1))
@@ -101,7 +106,7 @@ def _cells(origins: DataFrame) -> DataFrame:
     )
 
 
-def _cell_links(cells: DataFrame, origins: DataFrame) -> DataFrame:
+def _cell_links(cells: DataFrame, origins: DataFrame, few_pairs: int) -> DataFrame:
     """The ids `a` and `b` of cells that hold linked origins.
 
     Two cells are apart if their boxes are, and linked if the earlier one's last origin is
@@ -113,16 +118,41 @@ def _cell_links(cells: DataFrame, origins: DataFrame) -> DataFrame:
     if not unsettled:
         return links
 
-    sides = F.create_map(F.lit("a"), "a_cell", F.lit("b"), "b_cell")
-    open_pairs = candidates.where(~F.col("settled")).select(
-        "a", "b", F.col("b_cell.tick").alias("first_tick"), F.explode(sides).alias("side", "cell")
-    )
-    time = (F.col("tick") - F.col("first_tick") + 1) * LINK_MS + F.pmod("time", LINK_MS)
-    sided = origins.join(materialize(open_pairs.select("*", "cell.*").drop("cell")), _CELL)
-    members = materialize(sided.withColumn("time", time))
+    open_pairs, is_few = candidates.where(~F.col("settled")), F.col("pairs") <= few_pairs
+    members, many = materialize_counting(_members(open_pairs, origins), ~is_few)
     in_a, in_b = (members.where(F.col("side") == side) for side in "ab")
-    in_b = _reaching(in_b, F.lit(LINK_KM), -LINK_MS, LINK_MS)
-    return links.union(_ORIGIN_SEARCH.run(in_a, in_b).points().select("a", "b").distinct())
+    confirmed = _joined_to_any(in_a.where(is_few), in_b.where(is_few))
+    if many:
+        # The search lets sources reach weaker points only, so side b is made the stronger.
+        points = in_a.where(~is_few).withColumn("magnitude", F.lit(0.0))
+        sources = in_b.where(~is_few).withColumn("magnitude", F.lit(1.0))
+        sources = _reaching(sources, F.lit(LINK_KM), -LINK_MS, LINK_MS)
+        confirmed = confirmed.union(_ORIGIN_SEARCH.latest_sources(points, sources).select("a", "b"))
+    return links.union(confirmed.distinct())
+
+
+def _members(cell_pairs: DataFrame, origins: DataFrame) -> DataFrame:
+    """The origins on each `side` of each pair of cells, timed from the pair's first tick."""
+    sides = F.explode(F.create_map(F.lit("a"), "a_cell", F.lit("b"), "b_cell"))
+    cells = cell_pairs.select("*", sides.alias("side", "cell")).select(
+        "a", "b", "pairs", "side", F.col("b_cell.tick").alias("first_tick"), "cell.*"
+    )
+    time = (F.col("tick") - F.col("first_tick")) * LINK_MS + F.pmod("time", LINK_MS)
+    return origins.join(materialize(cells), _CELL).select(
+        "a", "b", "pairs", "side", "id", time.alias("time"), "latitude", "longitude"
+    )
+
+
+def _joined_to_any(in_a: DataFrame, in_b: DataFrame) -> DataFrame:
+    """The pair `a`, `b` of each origin on side a that is linked to one on side b."""
+    others = in_b.withColumns(space_position())
+    others = others.toDF(*(f"source_{name}" for name in others.columns))
+    is_link = [
+        *(F.col(name) == F.col(f"source_{name}") for name in "ab"),
+        F.abs(F.col("time") - F.col("source_time")) <= LINK_MS,
+        _is_close(squared_chord_to_source()),
+    ]
+    return in_a.withColumns(space_position()).join(others, is_link, "semi").select("a", "b")
 
 
 def _near_cells(cells: DataFrame) -> DataFrame:
@@ -146,20 +176,24 @@ def _near_cells(cells: DataFrame) -> DataFrame:
     ticks = F.col("tick") - F.col("source_tick")
     same_tick = (ticks == 0) & (F.col("id") > F.col("source_id"))
     soon_after = (ticks == 1) & (F.col("least_millis") <= F.col("source_greatest_millis"))
-    squared_link = chord_km(F.lit(LINK_KM)) ** 2
     return (
         later.join(earlier.hint("shuffle_hash"), list(BUCKET))
-        .where((same_tick | soon_after) & (squared_length(map(gap, AXES)) <= squared_link))
+        .where((same_tick | soon_after) & _is_close(squared_length(map(gap, AXES))))
         .select(
             F.col("id").alias("a"),
             F.col("source_id").alias("b"),
             F.struct(*_CELL).alias("a_cell"),
             F.struct(*(F.col(f"source_{name}").alias(name) for name in _CELL)).alias("b_cell"),
-            (squared_chord_to_source() <= squared_link).alias("settled"),
+            (F.col("origins").cast("double") * F.col("source_origins")).alias("pairs"),
+            _is_close(squared_chord_to_source()).alias("settled"),
         )
     )
 
 
+def _is_close(squared_chord: Column) -> Column:
+    return squared_chord <= chord_km(F.lit(LINK_KM)) ** 2
+
+
 def _reaching(rows: DataFrame, km: Column, earliest: int, latest: int) -> DataFrame:
     """Rows as sources that reach from `earliest` through `latest` after their own `time`."""
     time = F.col("time")

@@ -27,7 +27,7 @@ class Grid:
     """Buckets of space and time, on which the two sides are joined.
 
     Space is cut into cubes, so poles and the antimeridian need no care. The sizes only affect
-    speed, which is best near a source's extent.
+    speed: small buckets copy a source more often, and large ones hold more to search.
     """
 
     cube_km: float

@@ -1,263 +1,189 @@
-"""Which points each source reaches, found exactly without pairing up dense groups.
+"""What sources reach in space and time, found exactly and without listing the pairs.
 
-In a quiet bucket, points and sources are simply compared. In a crowded one that would take
-quadratic work, so its points are summed up as a box. A source that reaches all of a box takes
-it whole, and one that reaches none of it is done with it. For the remaining sources the box is
-opened: it is split along the very measure in which their reach ends, and the pieces are treated
-alike, until what is left is quiet. This is a range tree, built by joins and only where needed.
+Spark cuts the points into compact tiles of bounded size, and sends each source to the tiles that
+it touches. Each tile is searched in a task of its own by `boxes`, which returns one row per source
+or per point. Both sides have the columns described in `neighbours`, and a `magnitude`: a source
+reaches only weaker points.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tremorline.functions.geo import AXES
-from tremorline.operators.neighbours import (
-    BUCKET,
-    Grid,
-    extent,
-    squared_chord_to_source,
-    squared_length,
-)
+from tremorline.operators import boxes
+from tremorline.operators.neighbours import BUCKET, Grid, extent, squared_length
+from tremorline.schemas import DOUBLE, LONG, layout
 from tremorline.session import materialize, materialize_counting
 
-# An opened box is cut into this many slices of one span, or along each axis of space.
-_SPAN_SLICES = 16
-_AXIS_SLICES = 3
-
-_SPACE = "space"
+# The tasks carry this module's code with them, so executors do not need the package.
+cloudpickle.register_pickle_by_value(boxes)
 
 
 @dataclass(frozen=True)
 class Search:
-    """How to find the points within the sources' reach; see `neighbours` for both sides' columns.
-
-    For each name in `spans`, a source limits the points' column of that name by `<name>_from`
-    and `<name>_to`, as it does for time. Points and sources must also agree in `on`.
+    """The tiles start as the buckets of `grid`, among rows that agree in the columns `on`.
 
-    No join key is given much more than `most_pairs` comparisons. A box of up to `few_points`
-    is not split further; its sources are shared out among tasks instead.
+    No task is given more than `tile_rows` points, or many more sources, at a time.
     """
 
     grid: Grid
-    spans: Sequence[str] = ("time",)
     on: Sequence[str] = ()
-    most_pairs: int = 2**24
-    few_points: int = 128
-
-    @property
-    def box(self) -> list[str]:
-        """A box is named by its bucket and the `_path` of splits that led to it."""
-        return [*self.on, *BUCKET, "_path"]
+    tile_rows: int = 2**18
 
-    def run(
+    def totals(
         self,
         points: DataFrame,
         sources: DataFrame,
-        *figures: Column,
-        too_long: Column | None = None,
-    ) -> Reach:
-        """Match `points` and `sources`, which are read several times and so should be stored.
+        by: Sequence[str],
+        delay_offset: float | None = None,
+    ) -> DataFrame:
+        """For the sources' columns `by`: the `count` of reached points, and the `strongest`.
 
-        `figures` are aggregates to be known of each box. `too_long` says when a box spans too
-        much time for a source to take it whole.
+        With an offset, `log_delays` sums the logarithms of the points' delays plus that offset.
+        Sources that reach nothing are left out.
         """
-        members = self.grid.place_points(points).withColumn("_path", F.lit(""))
-        visits = self.grid.place_sources(sources, self.on).withColumn("_path", F.lit(""))
-        reach = Reach(self, points.groupBy().agg(F.count("*").alias("count"), *figures).limit(0))
-        crowded, crowded_count = materialize_counting(self._crowded_buckets(members, visits))
-        if crowded_count:
-            self._descend(reach, members, visits, crowded, figures, too_long)
-            members, visits = (side.join(crowded, self.box, "anti") for side in (members, visits))
-        reach.single_points.append(members.withColumn("_part", F.lit(0)))
-        reach.single_sources.append(visits.withColumn("_part", F.lit(0)))
-        return reach
-
-    def _crowded_buckets(self, members: DataFrame, visits: DataFrame) -> DataFrame:
-        is_point = F.col("is_point")
-        both = members.select(*self.box, F.lit(True).alias("is_point")).union(
-            visits.select(*self.box, F.lit(False))
-        )
-        counts = both.groupBy(*self.box).agg(
-            F.count_if(is_point).alias("count"), F.count_if(~is_point).alias("_visits")
-        )
-        return counts.where(_pairs(F.col("count")) > self.most_pairs).select(
-            *self.box, self._parts().alias("_parts")
+        figures = layout(count=LONG, strongest=DOUBLE, log_delays=DOUBLE)
+        schema = StructType([*sources.select(*by).schema, *figures])
+        in_tile = partial(boxes.totals_per_source, offset=delay_offset)
+        return (
+            self._per_tile(points, sources, in_tile, schema)
+            .groupBy(*by)
+            .agg(
+                F.sum("count").alias("count"),
+                F.max("strongest").alias("strongest"),
+                F.sum("log_delays").alias("log_delays"),
+            )
         )
 
-    def _descend(
-        self,
-        reach: Reach,
-        members: DataFrame,
-        visits: DataFrame,
-        crowded: DataFrame,
-        figures: Sequence[Column],
-        too_long: Column | None,
-    ) -> None:
-        """Open the crowded buckets level by level, and add what each level settles to `reach`.
+    def latest_sources(self, points: DataFrame, sources: DataFrame) -> DataFrame:
+        """Each reached point's `id` with the `source_id` of the latest source, or the highest."""
+        key = [*self.on, "id"]
+        source = layout(source_time=LONG, source_id=LONG)
+        schema = StructType([*points.select(*key).schema, *source])
+        latest = F.max_by("source_id", F.struct(*source.names)).alias("source_id")
+        found = self._per_tile(points, sources, boxes.latest_source_per_point, schema)
+        return found.groupBy(*key).agg(latest)
 
-        Every table that many rows look up is stored first, so that Spark knows its size: it
-        broadcasts a small one, and otherwise splits the join's hot keys.
-        """
-        point_columns, source_columns = members.columns, visits.columns
-        summary = [F.count("*").alias("count"), *extent([*AXES, *self.spans]), *figures]
-        touches, cut, piece = self._touches(), self._cut(too_long), self._piece()
-        is_cut, is_crowded = F.col("_cut").isNotNull(), F.col("_is_crowded")
-        members = materialize(members.join(crowded, self.box).withColumn("_piece", F.lit("")))
-        visits = _in_one_part(visits.join(crowded, self.box), source_columns)
-        while True:
-            pieces = _in_all_parts(members.groupBy(*self.box, "_parts", "_piece").agg(*summary))
-            met = visits.join(pieces.hint("shuffle_hash"), [*self.box, "_part"])
-            met = met.where(touches).withColumn("_cut", cut)
-            met, cut_count = materialize_counting(_extend_path(met, "_piece"), is_cut)
-            members = _extend_path(members, "_piece").select(*point_columns)
-            reach.whole_boxes.append(met.where(~is_cut))
-            reach.box_members.append(members)
-            if not cut_count:
-                return
-
-            opened, crowded_count = materialize_counting(self._open(met.where(is_cut)), is_crowded)
-            members = members.join(opened, self.box).withColumn("_piece", piece)
-            members = _extend_path(members, "_cut")
-            members = materialize(members.select(*point_columns, "_piece", "_parts", is_crowded))
-            visits = met.select(*source_columns, "_cut").join(opened, [*self.box, "_cut"])
-            visits = _in_one_part(_extend_path(visits, "_cut"), [*source_columns, "_is_crowded"])
-            quiet = _in_all_parts(members.where(~is_crowded))
-            reach.single_points.append(quiet.select(*point_columns, "_part"))
-            reach.single_sources.append(visits.where(~is_crowded).drop("_is_crowded"))
-            if not crowded_count:
-                return
-            members = members.where(is_crowded)
-            visits = visits.where(is_crowded).drop("_is_crowded")
-
-    def _touches(self) -> Column:
-        """Whether the source may reach any point of the box."""
-        nearest = squared_length(F.greatest(*_overhangs(axis), F.lit(0.0)) for axis in AXES)
-        overlaps = (_in_span(name, f"greatest_{name}", f"least_{name}") for name in self.spans)
-        return reduce(operator.and_, overlaps) & (nearest <= F.col("source_squared_reach"))
-
-    def _cut(self, too_long: Column | None) -> Column:
-        """The first measure in which the source's reach ends inside the box; null if none."""
-        farthest = squared_length(F.least(*_overhangs(axis)) for axis in AXES)
-        cut = F.when(farthest > F.col("source_squared_reach"), _SPACE)
-        for name in self.spans:
-            cut = cut.when(~_in_span(name, f"least_{name}", f"greatest_{name}"), name)
-        if too_long is None:
-            return cut
-        return cut.when((F.col("least_time") < F.col("greatest_time")) & too_long, "time")
-
-    def _open(self, cut: DataFrame) -> DataFrame:
-        """One row for each box and measure it is cut in, saying whether to split it."""
-        bounds = [name for name in cut.columns if name.startswith(("least_", "greatest_"))]
-        count = F.col("count")
-        is_crowded = (count > self.few_points) & (_pairs(count) > self.most_pairs)
-        boxes = cut.groupBy(*self.box, "_cut", "count", *bounds).agg(F.count("*").alias("_visits"))
-        return boxes.withColumns({"_parts": self._parts(), "_is_crowded": is_crowded})
+    @property
+    def _tile(self) -> list[str]:
+        """A tile is named by its bucket and the `_path` of the pieces it lies in."""
+        return [*self.on, *BUCKET, "_path"]
 
-    def _piece(self) -> Column:
-        """The point's piece of its opened box. The box's two ends never share a piece."""
-        in_space = F.concat(*(_slice(axis, _AXIS_SLICES) for axis in AXES))
-        piece = F.when(F.col("_cut") == _SPACE, in_space)
-        for name in self.spans:
-            piece = piece.when(F.col("_cut") == name, _slice(name, _SPAN_SLICES))
-        return piece
+    def _per_tile(
+        self, points: DataFrame, sources: DataFrame, in_tile: Callable, schema: StructType
+    ) -> DataFrame:
+        arrow_schema = to_arrow_schema(schema)
 
-    def _parts(self) -> Column:
-        """Among how many tasks to share out a box's sources."""
-        return F.ceil(_pairs(F.least("count", F.lit(self.few_points))) / self.most_pairs)
+        def columns(side: pa.Table) -> boxes.Columns:
+            names = [name for name in side.column_names if not name.startswith("_")]
+            return {name.removeprefix("source_"): side[name].to_numpy() for name in names}
 
+        def search(tile_points: pa.Table, tile_sources: pa.Table) -> pa.Table:
+            if not len(tile_points) or not len(tile_sources):
+                return arrow_schema.empty_table()
+            return pa.table(in_tile(columns(tile_points), columns(tile_sources)), arrow_schema)
 
-@dataclass(frozen=True)
-class Reach:
-    """A search's outcome: boxes that sources take whole, and what is left to compare singly.
+        def by_tile(side: DataFrame) -> GroupedData:
+            # Named anew, columns that both sides take from one table are not ambiguous.
+            needed = [name for name in side.columns if not name.endswith(("latitude", "longitude"))]
+            return side.select(*needed).toDF(*needed).groupBy(*self._tile, "_part")
 
-    `no_boxes` is empty, and supplies the figures' columns even if no bucket was crowded.
-    """
+        points, sources = self._cut(points, sources)
+        return by_tile(points).cogroup(by_tile(sources)).applyInArrow(search, schema)
 
-    search: Search
-    no_boxes: DataFrame
-    whole_boxes: list[DataFrame] = field(default_factory=list)
-    box_members: list[DataFrame] = field(default_factory=list)
-    single_points: list[DataFrame] = field(default_factory=list)
-    single_sources: list[DataFrame] = field(default_factory=list)
+    def _cut(self, points: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides by tile and `_part`. They are read twice, and so should be stored.
 
-    def by_source(self) -> DataFrame:
-        """Rows to aggregate per source at once, which together hold each point in its reach once.
-
-        A row is a single point with `count` 1, or a box of `count` points with its figures.
+        A tile with too many points is cut into pieces, as often as it takes. One with too many
+        sources shares them out among parts, each of which gets all its points.
         """
-        singles = self._compared("inner").withColumn("count", F.lit(1))
-        return _union([singles, self.no_boxes, *self.whole_boxes])
-
-    def points(self) -> DataFrame:
-        """The `id`s of the points that any source reaches, some of them repeatedly."""
-        reached, box = [self._compared("semi")], self.search.box
-        if self.whole_boxes:
-            taken = materialize(_union(self.whole_boxes).select(*box).distinct())
-            reached.append(_union(self.box_members).join(taken, box, "semi"))
-        return _union(rows.select(*self.search.on, "id") for rows in reached)
-
-    def best_sources(self, rank: str) -> DataFrame:
-        """For each reached point's `id`, the `source_id` with the greatest number in `rank`."""
-        rank, box = f"source_{rank}", self.search.box
-        best = [F.max_by("source_id", rank).alias("source_id"), F.max(rank).alias(rank)]
-        offers = [self._compared("inner")]
-        if self.whole_boxes:
-            taken = materialize(_union(self.whole_boxes).groupBy(*box).agg(*best))
-            offers.append(_union(self.box_members).join(taken, box))
-        offered = _union(rows.select("id", "source_id", rank) for rows in offers)
-        return offered.groupBy("id").agg(best[0])
-
-    def _compared(self, how: str) -> DataFrame:
-        keys = {key: f"source_{key}" for key in (*self.search.box, "_part")}
-        sources = _union(self.single_sources).withColumnsRenamed(keys)
-        matches = [
-            *(F.col(own) == F.col(theirs) for own, theirs in keys.items()),
-            *(_in_span(name, name, name) for name in self.search.spans),
-            squared_chord_to_source() <= F.col("source_squared_reach"),
-        ]
-        return _union(self.single_points).join(sources.hint("shuffle_hash"), matches, how)
-
-
-def _in_span(name: str, low: str, high: str) -> Column:
-    """Whether the column `low` has reached the source's span, and `high` has not left it."""
-    return (F.col(low) >= F.col(f"source_{name}_from")) & (F.col(high) < F.col(f"source_{name}_to"))
-
-
-def _overhangs(axis: str) -> tuple[Column, Column]:
-    """How far the source lies before the box's start, and beyond its end."""
-    source = F.col(f"source_{axis}")
-    return F.col(f"least_{axis}") - source, source - F.col(f"greatest_{axis}")
-
-
-def _slice(name: str, slices: int) -> Column:
-    least = F.col(f"least_{name}")
-    position = F.try_divide(F.col(name) - least, F.col(f"greatest_{name}") - least)
-    return F.least(F.floor(position * slices), F.lit(slices - 1)).cast("string")
-
+        points = self.grid.place_points(points).withColumn("_path", F.lit(""))
+        sources = self.grid.place_sources(sources, self.on).withColumn("_path", F.lit(""))
+        while True:
+            crowded, to_cut = materialize_counting(self._crowded(points, sources), F.col("_cut"))
+            if not to_cut:
+                break
+            points, sources = self._refine(points, sources, crowded.where("_cut"))
+
+        busy = crowded.where(F.col("_parts") > 1).select(*self._tile, "_parts")
+        parts = F.coalesce("_parts", F.lit(1))
+        every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+        one_part = F.pmod(F.xxhash64("source_id"), parts)
+        return (
+            points.join(busy, self._tile, "left").withColumn("_part", every_part),
+            sources.join(busy, self._tile, "left").withColumn("_part", one_part),
+        )
 
-def _pairs(points: Column) -> Column:
-    """The work of joining so many points to the box's visits, even if one side is empty."""
-    return F.greatest(points, F.lit(1.0)) * F.greatest("_visits", F.lit(1.0))
+    def _crowded(self, points: DataFrame, sources: DataFrame) -> DataFrame:
+        """The overfull tiles, with the box around their points and how overfull they are."""
+        both = points.unionByName(sources, allowMissingColumns=True)
+        tiles = both.groupBy(*self._tile).agg(
+            (F.count("id") / self.tile_rows).alias("_load"),
+            F.ceil(F.count("source_id") / self.tile_rows).alias("_parts"),
+            *extent([*AXES, "time"]),
+        )
+        is_spread = F.greatest(*map(_width, [*AXES, "time"])) > 0
+        marked = tiles.withColumn("_cut", (F.col("_load") > 1) & is_spread)
+        return marked.where(F.col("_cut") | (F.col("_parts") > 1))
 
+    def _refine(
+        self, points: DataFrame, sources: DataFrame, crowded: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Cut the crowded tiles into about twice as many pieces as their load.
 
-def _extend_path(rows: DataFrame, step: str) -> DataFrame:
-    return rows.withColumn("_path", F.concat_ws("/", "_path", step))
+        Whatever the rows look up is stored first, so that Spark knows its size: it broadcasts a
+        small table, and otherwise splits the join's hot keys.
+        """
+        pieces_wanted = F.least(2 * F.col("_load"), F.lit(256))
+        in_space = [_slice(axis, pieces_wanted**0.25) for axis in AXES]
+        piece = F.concat_ws(".", _slice("time", pieces_wanted**0.5), *in_space)
+        sliced = materialize(
+            points.join(crowded, self._tile, "left").select(
+                *points.columns, F.when(F.col("_cut"), piece).alias("_piece")
+            )
+        )
+        is_piece = F.col("_piece").isNotNull()
+        pieces = sliced.where(is_piece).groupBy(*self._tile, "_piece").agg(*extent([*AXES, "time"]))
+        sent = sources.join(materialize(pieces), self._tile, "left").where(~is_piece | _touches())
+        path = F.concat_ws("/", "_path", "_piece")
+        return (
+            sliced.withColumn("_path", path).select(*points.columns),
+            materialize(sent.withColumn("_path", path).select(*sources.columns)),
+        )
 
 
-def _in_one_part(visits: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return visits.select(*columns, F.pmod(F.xxhash64("source_id"), "_parts").alias("_part"))
+def _width(name: str) -> Column:
+    return F.col(f"greatest_{name}") - F.col(f"least_{name}")
 
 
-def _in_all_parts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+def _slice(name: str, slices: Column) -> Column:
+    """A point's slice of its tile's box. The box's two ends never share a slice."""
+    position = F.try_divide(F.col(name) - F.col(f"least_{name}"), _width(name))
+    return F.least(F.floor(position * F.ceil(slices)), F.ceil(slices) - 1)
 
 
-def _union(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+def _touches() -> Column:
+    """Whether the source may reach any point of the box."""
+    gaps = (
+        F.greatest(
+            F.col(f"least_{axis}") - F.col(f"source_{axis}"),
+            F.col(f"source_{axis}") - F.col(f"greatest_{axis}"),
+            F.lit(0.0),
+        )
+        for axis in AXES
+    )
+    return (
+        (F.col("greatest_time") >= F.col("source_time_from"))
+        & (F.col("least_time") < F.col("source_time_to"))
+        & (squared_length(gaps) <= F.col("source_squared_reach"))
+    )
