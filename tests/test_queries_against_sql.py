@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
 from tremorline.queries import QUERIES
 from tremorline.sql import has_sql
 
+FOLDERS = ["sample_tables", "awkward_tables", "empty_tables"]
 STATED = [name for name in QUERIES if has_sql(name)]
 ESTIMATED = [name for name in QUERIES if not has_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-def test_result_equals_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module", params=STATED)
+def comparisons(request, spark) -> dict[str, Future]:
+    """One query's comparison on each data folder. These small jobs are run side by side."""
+    name = request.param
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+
+    with ThreadPoolExecutor(len(FOLDERS)) as pool:
+        return {tables: pool.submit(compare, request.getfixturevalue(tables)) for tables in FOLDERS}
+
+
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_result_equals_sql(comparisons, tables):
+    comparisons[tables].result()
 
 
 @pytest.mark.parametrize("name", ESTIMATED)

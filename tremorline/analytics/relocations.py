@@ -111,15 +111,27 @@ def _cell_links(cells: DataFrame, origins: DataFrame, few_pairs: int) -> DataFra
 
     Two cells are apart if their boxes are, and linked if the earlier one's last origin is
     linked to the later one's first. That settles nearly all of them; only for the rest are
-    all their origins searched.
+    all their origins searched. Where that is costly, cells already chained together are spared.
     """
     candidates, unsettled = materialize_counting(_near_cells(cells), ~F.col("settled"))
     links = candidates.where("settled").select("a", "b")
     if not unsettled:
         return links
-
     open_pairs, is_few = candidates.where(~F.col("settled")), F.col("pairs") <= few_pairs
-    members, many = materialize_counting(_members(open_pairs, origins), ~is_few)
+    if not open_pairs.where(~is_few).isEmpty():
+        open_pairs = _not_chained(open_pairs, materialize(connected_components(links)))
+    return links.union(_confirmed(_members(open_pairs, origins), is_few))
+
+
+def _not_chained(cell_pairs: DataFrame, components: DataFrame) -> DataFrame:
+    for end in "ab":
+        cell_pairs = cell_pairs.join(components.toDF(end, f"{end}_component"), end, "left")
+    return cell_pairs.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
+
+
+def _confirmed(members: DataFrame, is_few: Column) -> DataFrame:
+    """The pairs of cells among whose `_members` there is a link."""
+    members, many = materialize_counting(members, ~is_few)
     in_a, in_b = (members.where(F.col("side") == side) for side in "ab")
     confirmed = _joined_to_any(in_a.where(is_few), in_b.where(is_few))
     if many:
@@ -128,7 +140,7 @@ def _cell_links(cells: DataFrame, origins: DataFrame, few_pairs: int) -> DataFra
         sources = in_b.where(~is_few).withColumn("magnitude", F.lit(1.0))
         sources = _reaching(sources, F.lit(LINK_KM), -LINK_MS, LINK_MS)
         confirmed = confirmed.union(_ORIGIN_SEARCH.latest_sources(points, sources).select("a", "b"))
-    return links.union(confirmed.distinct())
+    return confirmed.distinct()
 
 
 def _members(cell_pairs: DataFrame, origins: DataFrame) -> DataFrame:

@@ -110,8 +110,10 @@ class Search:
         points = self.grid.place_points(points).withColumn("_path", F.lit(""))
         sources = self.grid.place_sources(sources, self.on).withColumn("_path", F.lit(""))
         while True:
-            crowded, to_cut = materialize_counting(self._crowded(points, sources), F.col("_cut"))
-            if not to_cut:
+            crowded, crowded_count = materialize_counting(self._crowded(points, sources))
+            if not crowded_count:
+                return points.withColumn("_part", F.lit(0)), sources.withColumn("_part", F.lit(0))
+            if crowded.where("_cut").isEmpty():
                 break
             points, sources = self._refine(points, sources, crowded.where("_cut"))
 
