@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows
@@ -42,6 +43,18 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert table.last_id() == 4
 
 
+@pytest.mark.parametrize("partitions", [["a"], ["a", "b"]])
+def test_tasks_that_die_midway_are_written_and_counted_once(spark, table, partitions):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(10, 50_010, numPartitions=2).mapInArrow(die_at_first, "id long")
+    assert table.replace(rows.withColumn("name", F.lit("a")), partitions) == 50_000
+    assert (table.read(["a"]).count(), table.last_id()) == (50_000, 50_009)
+
+
 def test_a_stop_while_overwriting_falls_back_on_the_spare_copy(spark, table):
     with pytest.raises(Stop), table.fallback(table.read(["a"]), ["a"]):
         table.replace(small_table(spark, [], LAYOUT), ["a"])

@@ -27,8 +27,8 @@ from tremorline.sources.warehouse import BY_EVENT_DATE, BY_SNAPSHOT
 from tremorline.streaming.job import StreamJob
 from tremorline.streaming.sightings import sightings
 
-# The rows that one micro-batch adds to one day of the stage table get a writer per so many cores.
-CORES_PER_WRITER = 4
+_ROWS_PER_WRITER = 2_000_000
+_FEWEST_WRITERS = 8
 
 
 class FeedToRaw(StreamJob):
@@ -94,14 +94,16 @@ class RawToStage(StreamJob):
         staged = to_stage(touched.where("is_new")).select(
             *STAGE.names, BY_EVENT_DATE.value().alias("event_date"), F.lit(batch).alias("batch")
         )
-        writers = math.ceil(self.folder.spark.sparkContext.defaultParallelism / CORES_PER_WRITER)
-        (
-            staged.repartition("event_date", F.pmod(F.xxhash64("id"), writers))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch")
-            .parquet(self.stage.path)
-        )
+        # Stateful streams run without adaptive execution, so the write is sized by hand.
+        with cached(staged):
+            writers = max(math.ceil(staged.count() / _ROWS_PER_WRITER), _FEWEST_WRITERS)
+            (
+                staged.repartitionByRange(writers, "event_date", "id")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("event_date", "batch")
+                .parquet(self.stage.path)
+            )
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         # Adding zero turns -0.0 into 0.0, which the stored state would tell apart.
