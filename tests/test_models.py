@@ -182,6 +182,63 @@ def test_awkward_rows_get_sensible_answers(spark, awkward_tables, query, answer,
     assert len(answers) and answers.between(least, greatest).all()
 
 
+def test_areas_and_magnitudes_are_learned_from_planted_sites(spark, tmp_path):
+    """Two sites face each other across the antimeridian; a third has shallow and deep events."""
+    sites = [("East", 179.5, 8.0, 1.0), ("West", -179.5, None, 2.5), ("Arc", 20.0, 8.0, 1.5)]
+    sites.append(("Arc", 20.0, 400.0, 4.5))
+    random, stage = np.random.default_rng(1), []
+    for hour in range(-200, 40):
+        area, longitude, depth, magnitude = sites[hour % len(sites)]
+        row = {
+            "dt": LATER + timedelta(hours=hour),
+            "place": f"Town,\t{area}" if hour < 0 else None,
+            "magnitude": magnitude if hour < 0 else 9.0,
+            "latitude": random.uniform(-0.2, 0.2),
+            "longitude": longitude + random.uniform(-0.2, 0.2),
+            "depth": depth or math.nan,
+        }
+        stage.append(row)
+    odd = [{}, {**stage[-1], "latitude": 91.0}, {**stage[0], "magnitude": math.inf}]
+    data_dir = write_tables(tmp_path, stage_quakes=stage + odd)
+    later = [(number, sites[(number - 1) % len(sites)]) for number in range(201, 241)]
+    assert_same_rows(area_from_position(spark, data_dir), [(n, None, at[0]) for n, at in later])
+    assert_same_rows(magnitude_estimates(spark, data_dir), [(n, 9.0, at[3]) for n, at in later])
+
+
+def test_planted_noon_blasts_outscore_everything_else(spark, tmp_path):
+    def delivery(hour: int, kind: str | None, depth: float, **changes) -> dict:
+        time = millis("2024-02-15") + hour * 3_600_000
+        return {
+            "event_id": f"{kind} {hour}",
+            "properties": {"time": time, "mag": 1.5, "type": kind, **changes},
+            "geometry": {"coordinates": [0.0, 45.0, depth]},
+        }
+
+    quakes = [delivery(hour, "earthquake", hour % 7 * 2.0) for hour in range(-999, 99, 2)]
+    blasts = [delivery(hour, "quarry blast", 0.0) for hour in range(-996, 99, 24)]
+    deleted = delivery(12, "quarry blast", 0.0, status="deleted", updated=1)
+    bare = {**delivery(5, None, 0.0, mag=math.nan), "geometry": None}
+    deliveries = [deleted, *quakes, *blasts, bare, {"event_id": "no time"}]
+    found = records(blast_classifier(spark, write_tables(tmp_path, feed_features=deliveries)))
+    scores = found.groupby(found.is_blast.astype(str)).score
+    assert scores.count().to_dict() == {"True": 3, "False": 49, "None": 1}
+    assert scores.min()["True"] > 0.5 > scores.max()["False"]
+
+
+def test_forecast_learns_that_planted_bursts_last_one_day(spark, tmp_path):
+    event = {"magnitude": 1.0, "latitude": 0.0, "longitude": 0.0, "place": "Town, Area"}
+    stage = [
+        {**event, "dt": LATER + timedelta(days=day, seconds=second)}
+        for day in range(-100, 30)
+        for second in range(60 if day % 11 == 0 else 5)
+    ]
+    newcomer = {**event, "dt": LATER, "latitude": 1.0, "place": "Town, New"}
+    data_dir = write_tables(tmp_path, stage_quakes=[*stage, *stage[-9:], newcomer, {}])
+    found = records(next_day_count_forecast(spark, data_dir))
+    assert set(found.area) == {"Area"} and sorted(found.events) == [5] * 27 + [60] * 3
+    assert math.dist(found.forecast, found.events) < 0.9 * math.dist(found.baseline, found.events)
+
+
 def test_a_position_far_from_all_others_still_gets_a_learned_area(spark, tmp_path):
     event = {"magnitude": 1.0, "latitude": 90.0, "longitude": 180.0, "place": "Pole, North"}
     opposite = {**event, "latitude": -90.0, "longitude": -180.0, "place": None}
@@ -220,6 +277,22 @@ def test_triggering_model_tells_aftershocks_from_background(spark, triggered_tab
     assert lift.pop(4) > 5 and max(lift) < 2
 
 
+def test_triggering_histories_equal_counting_earlier_events_one_by_one(spark, awkward_tables):
+    binned = triggering.binned(read_events(spark, awkward_tables))
+    events = records(binned.withColumn("felt_in", triggering.GRID.at_corner("corner")))
+    events = events.assign(events=1, strength=np.rint(10 ** (events.magnitude - 2)))
+    felt = events.explode("felt_in")
+    minutes = records(triggering.minute_histories(binned))
+    assert minutes.events.sum() == len(events)
+    for _, row in minutes.iterrows():
+        near = felt[felt.felt_in == row.cell]
+        delay, same_cell = row.minute - near.minute, near.cell == row.cell
+        for trigger in triggering.TRIGGERS:
+            in_band = delay.between(trigger.start, trigger.end - 1)
+            counted = in_band & (same_cell == trigger.same_cell)
+            assert row[trigger.name] == near[trigger.amount][counted].sum()
+
+
 def test_triggering_likelihood_rises_with_every_pass(spark, awkward_tables):
     events = triggering.binned(read_events(spark, awkward_tables))
     _, likelihoods = triggering.fit_triggering(materialize(triggering.minute_histories(events)))

@@ -1,4 +1,4 @@
-"""Checks on the pipeline itself: missed runs, faulty values and days that are out of step."""
+"""Checks on the daily jobs themselves: missed runs, faulty values and days that are out of step."""
 
 from __future__ import annotations
 

@@ -103,7 +103,10 @@ def stage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_events(spark: SparkSession, data_dir: str, rows: int = DASHBOARD_ROWS) -> DataFrame:
-    """The newest stage rows, numbered. Each task keeps only its own newest; nothing is sorted."""
+    """The 500 newest stage rows, which are those a dashboard shows, numbered from 1.
+
+    Each task keeps only its own newest rows, so the table is never sorted.
+    """
     stage = read_table(spark, data_dir, "stage_quakes").drop("raw_time", "created_at")
     row_no = F.row_number().over(Window.orderBy(*newest_first())).alias("row_no")
     return stage.orderBy(*newest_first()).limit(rows).select("id", row_no, *stage.columns[1:])
@@ -129,7 +132,10 @@ def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All regions by activity. They are free text and may be many, so no one task ranks them."""
+    """All regions ranked by their number of rows, marking the three that the dashboard names.
+
+    Regions are free text and may be many, so no one task ranks them.
+    """
     stage = read_table(spark, data_dir, "stage_quakes")
     ranked = with_running_total(region_counts(stage), busiest_first(), F.lit(1))
     return with_figures(ranked, ranked.agg(F.sum("row_count").alias("all_rows"))).select(

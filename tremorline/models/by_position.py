@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorline.analytics.events import read_area_events
@@ -27,6 +27,10 @@ LEARNING_ENDS = date(2024, 2, 1)
 MIN_VOTES = 3
 MIN_MAGNITUDES = 20
 
+# Within such a cell, a depth band of only n magnitudes keeps its own median if that is further
+# from the cell's than chance explains: by this much, divided by the square root of n.
+BEYOND_CHANCE = 2.0
+
 # Where the depth bands meet, in km.
 DEPTH_EDGES = (1.0, 5.0, 15.0, 70.0, 300.0)
 
@@ -93,9 +97,9 @@ def magnitude_estimates(
         .groupBy("level", "region", "depths")
         .agg(
             F.percentile("magnitude", 0.5, F.col("count")).alias("answer"),
-            (F.sum("count") >= MIN_MAGNITUDES).alias("is_sure"),
+            F.sum("count").alias("count"),
         )
-        .withColumn("ignores_depth", F.col("depths") == _ANY_DEPTH)
+        .withColumns({"is_sure": _has_evidence(), "ignores_depth": F.col("depths") == _ANY_DEPTH})
     )
     later = rows.where(F.col("dt") >= midnight(learning_ends))
     offers = widened(later.select(*inputs).distinct()).join(medians, ["level", "region", "depths"])
@@ -105,6 +109,14 @@ def magnitude_estimates(
     )
 
 
+def _has_evidence() -> Column:
+    """Whether a depth band's median, given as `answer` of `count` magnitudes, can be trusted."""
+    count, cell = F.col("count"), Window.partitionBy("level", "region")
+    at_any_depth = F.max(F.when(F.col("depths") == _ANY_DEPTH, F.col("answer"))).over(cell)
+    stands_out = F.abs(F.col("answer") - at_any_depth) * F.sqrt(count) >= BEYOND_CHANCE
+    return (count >= MIN_MAGNITUDES) | (stands_out & (F.max(count).over(cell) >= MIN_MAGNITUDES))
+
+
 def _with_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {

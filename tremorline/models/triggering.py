@@ -46,6 +46,7 @@ MAX_PASSES = 50
 # Fitting stops when a pass raises the log-likelihood by less than this per event.
 SETTLED = 1e-3
 
+# Each step that raises the likelihood makes the next one so many times longer.
 _STRETCH_GROWTH = 1.4
 
 # A cell is taken to die down by itself, even if the fitted shares say otherwise.
