@@ -10,7 +10,7 @@ import pytest
 from tests.support import millis, tuples
 from tremorline.cli import main, parse_arguments
 from tremorline.queries import QUERIES
-from tremorline.sources.snapshots import HEADER
+from tremorline.sources.snapshots import HEADER, read_snapshots
 
 
 @pytest.fixture
@@ -38,6 +38,25 @@ def test_from_a_downloaded_document_to_a_query_on_the_warehouse(spark, run, tmp_
     assert tuples(newest) == [("3 km N", "Sévre, Area", 4.25)]
 
 
+def test_the_steps_one_by_one_carry_a_days_features_to_the_stage_table(
+    run, warehouse, sample_tables, capsys
+):
+    root, day = warehouse.root.path, ("--date", "2024-03-13")
+    run("prepare", root)
+    run("validate", root, "--responses", sample_tables)
+    run("extract", root, "--responses", sample_tables, *day)
+    run("load", root, *day)
+    run("transform", root, *day, "--days", 3)
+    printed = capsys.readouterr().out
+    assert "http_error" in printed and "region_count" in printed
+
+    in_window = warehouse.stage.read().count()
+    run("backfill", root)
+    extracted = read_snapshots(warehouse.snapshots).count()
+    assert 0 < in_window < warehouse.stage.read().count() <= extracted
+    assert warehouse.raw.read().count() == extracted
+
+
 def test_csv_files_are_loaded_by_modification_time_or_all_together(run, warehouse, tmp_path):
     def write(name: str, line: str, modified: int) -> None:
         (inbox / name).write_text(f"{HEADER}\r\n{line}\r\n")
