@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.session import materialize, materialize_counting
+from tremorline.session import materialize, materialize_counting, release
 
 EDGES_PER_TASK = 1_000_000
 
@@ -33,18 +33,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, edge_count = materialize_counting(edges.select("a", "b").where(linked))
     contractions = []
     for seed in itertools.count():
-        tasks = max(1, math.ceil(edge_count / edges_per_task))
+        if edge_count <= edges_per_task:
+            break
+        tasks = math.ceil(edge_count / edges_per_task)
         leaders = materialize(_choose_leaders(edges.repartitionByRange(tasks, "a", "b"), seed))
         contractions.append(leaders)
-        if tasks == 1:
-            break
-        for end in ("a", "b"):
-            edges = _follow(edges, end, leaders)
-        edges, edge_count = materialize_counting(edges.where(linked).distinct())
-
-    members = contractions.pop()
-    while contractions:
-        members = materialize(_follow(contractions.pop(), "leader", members))
+        spent, contracted = edges, _follow(_follow(edges, "a", leaders), "b", leaders)
+        edges, edge_count = materialize_counting(contracted.where(linked).distinct())
+        release(spent)
+
+    members = materialize(_choose_leaders(edges.coalesce(1), seed))
+    release(edges)
+    for leaders in reversed(contractions):
+        spent, members = members, materialize(_follow(leaders, "leader", members))
+        release(spent, leaders)
     # Stored, so that Spark can broadcast the names or else split the join's hot keys.
     names = materialize(members.groupBy("leader").agg(F.min("node").alias("component")))
     return members.join(names, "leader").select("node", "component")
@@ -95,9 +97,12 @@ def tree_roots(links: DataFrame) -> DataFrame:
     every row has looked.
     """
     reached = links.select("id", F.col("parent_id").alias("root_id"), F.lit(1).alias("generation"))
+    stored = reached
     while True:
-        reached, moved = materialize_counting(climb(reached, reached), F.col("moved"))
-        reached = reached.drop("moved")
+        spent = stored
+        stored, moved = materialize_counting(climb(reached, reached), F.col("moved"))
+        release(spent)
+        reached = stored.drop("moved")
         if not moved:
             return reached
 

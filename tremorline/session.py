@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.sources.files import Location
+from tremorline.sources.files import Location, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STORED_STEPS: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,7 +56,7 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """Make a new folder in the shared one; it lasts until the application ends."""
     folder = shared_folder(spark).new_work_folder(label)
     folder.remove_on_exit()
@@ -66,19 +69,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage to recompute, survives the loss of any executor, and gives
     the optimizer its true size.
     """
-    target = (scratch_folder(rows.sparkSession, "step") / "rows").path
-    rows.write.parquet(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet((folder / "rows").path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path)
+    _STORED_STEPS[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of `materialize` results that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may pass its first input too.
+    """
+    for step in steps:
+        if folder := _STORED_STEPS.pop(step, None):
+            folder.remove()
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and compute the aggregates in `measures` while the rows are written."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 def materialize_counting(
     rows: DataFrame, condition: Column | None = None
 ) -> tuple[DataFrame, int]:
     """`materialize`, and count the rows (that meet `condition`) while they are written."""
-    observation = Observation()
     counted = F.count("*") if condition is None else F.count_if(condition)
-    written = materialize(rows.observe(observation, counted.alias("rows")))
-    return written, observation.get["rows"]
+    written, measured = materialize_measuring(rows, count=counted)
+    return written, measured["count"]
 
 
 @contextmanager

@@ -82,6 +82,7 @@ class WorkFolder(Location):
     def remove(self) -> None:
         file_system, path = self._hadoop()
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
     def remove_on_exit(self) -> None:
         file_system, path = self._hadoop()
