@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tremorline.llm import chat, language, mixing, packing, secret_scan, sharding, warc
 from tremorline.llm.capture_index import capture_histories
+from tremorline.llm.embedding_duplicates import find_embedding_duplicates
 from tremorline.llm.frames import read_corpus
+from tremorline.llm.graph_search import build_index, search
+from tremorline.llm.near_duplicates import find_near_duplicates
 from tremorline.session import scratch_folder
 from tremorline.sources.inputs import on_all_cores
 
@@ -71,6 +74,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat.digest_conversations(chat.format_conversations(typed))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other rows of `embeddings` for each row whose id is divisible by 50."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0).withColumn("query_id", F.col("vec_id"))
+    return search(build_index(vectors), queries, k=5, exclude_own_row=True)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as eight shuffled shards, and return each one's place as stored."""
     sharded = sharding.shuffle_into_shards(read_corpus(spark, data_dir))
@@ -86,6 +96,16 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label with a cosine of at least 0.93."""
+    return find_embedding_duplicates(read_corpus(spark, data_dir, "embeddings"), label="label")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those whose five-word shingles are at least 0.85 alike."""
+    return find_near_duplicates(on_all_cores(read_corpus(spark, data_dir)), threshold=0.85)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the plain ones, and the spans of all."""
     scanned = secret_scan.find_secrets(read_corpus(spark, data_dir))
