@@ -28,7 +28,7 @@ from tremorline.session import materialize, materialize_counting, release
 log = logging.getLogger(__name__)
 
 THRESHOLD = 0.93
-DESCENT = Descent(neighbours=12, trees=8, most_neighbours=48, settled_share=0.1)
+DESCENT = Descent(neighbours=12, trees=8, leaf_size=512, most_neighbours=48)
 MIN_RECALL = 0.98
 AUDITED_VECTORS = 2048
 ATTEMPTS = 5

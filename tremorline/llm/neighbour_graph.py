@@ -62,9 +62,9 @@ class Descent:
     """
 
     neighbours: int = 24
-    trees: int = 4
-    leaf_size: int = 512
-    settled_share: float = 0.05
+    trees: int = 6
+    leaf_size: int = 1024
+    settled_share: float = 0.1
     threshold: float | None = None
     most_neighbours: int = 0
 
@@ -89,8 +89,8 @@ def build_graph(
     if start is None:
         nothing = F.array().cast("array<struct<id: long, score: int, fresh: boolean>>")
         start = coded.select("id", "code", nothing.alias("near"))
-    graph, offers = start, _leaf_offers(coded, descent, seed)
-    close = _SCORE_LIMIT if descent.threshold is None else least_score(descent.threshold, vectors.width)
+    close = least_score(descent.threshold, vectors.width) if descent.threshold else _SCORE_LIMIT
+    graph, offers = start, _leaf_offers(coded, descent, close, seed)
 
     def keep_best(nodes: pa.Table, offered: pa.Table) -> pa.Table:
         return _keep_best(nodes, offered, descent, close)
@@ -174,7 +174,7 @@ def _encode(vectors: VectorSet, descent: Descent, seed: int) -> DataFrame:
     return vectors.nodes.select("id", "group", "unit").mapInArrow(encode, layout)
 
 
-def _leaf_offers(coded: DataFrame, descent: Descent, seed: int) -> DataFrame:
+def _leaf_offers(coded: DataFrame, descent: Descent, close: int, seed: int) -> DataFrame:
     """Each node's nearest in each of its leaves. A crowded leaf is split at random."""
     bits = F.greatest(F.ceil(F.log2(F.col("count") / descent.leaf_size)), F.lit(0))
     depths = materialize(coded.groupBy("group").count().select("group", bits.alias("bits")))
@@ -192,9 +192,10 @@ def _leaf_offers(coded: DataFrame, descent: Descent, seed: int) -> DataFrame:
         codes = unpack_rows(nodes["code"], np.int16).astype(np.float32)
         scores, ids = codes @ codes.T, nodes["id"].to_numpy()
         np.fill_diagonal(scores, -_SCORE_LIMIT)
-        count = min(descent.longest_list, len(ids) - 1)
-        others = np.argpartition(-scores, count, axis=1)[:, :count].ravel()
-        owners = np.repeat(np.arange(len(ids)), count)
+        usual, most = np.minimum([descent.neighbours, descent.longest_list], len(ids) - 1)
+        nearest = np.argpartition(-scores, np.unique([usual, most]), axis=1)[:, :most]
+        wanted = (np.arange(most) < usual) | (np.take_along_axis(scores, nearest, 1) >= close)
+        owners, others = np.nonzero(wanted)[0], nearest[wanted]
         return _offer_table(ids, (owners, ids[others], scores[owners, others].astype(np.int32)))
 
     return (
