@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.operators.totals import with_running_total
@@ -17,6 +17,9 @@ from tremorline.session import materialize, release
 
 MAX_EPOCHS = 3.0
 
+# So many documents after the drawn ones get a chance to fill the gap that those leave.
+_RESERVE = 256
+
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
@@ -100,7 +103,7 @@ def plan_mix(
     release(sources)
     has_words = F.col("size") > 0
     fits = F.col("running_total") <= F.col("remainder")
-    closes_gap = F.col("running_total").eqNullSafe(F.col("closing_total"))
+    closes_gap = F.array_contains("closing", F.col("running_total")).eqNullSafe(True)
     copies = F.when(has_words, F.col("epochs") + (fits | closes_gap).cast("long")).otherwise(0)
     return queue.join(_closing_documents(queue.where(has_words), fits), "key", "left").select(
         "doc_id", "key.source", "size", "source_size", "target", copies.alias("copies")
@@ -108,21 +111,34 @@ def plan_mix(
 
 
 def _closing_documents(queue: DataFrame, fits: Column) -> DataFrame:
-    """Per source, the document after the drawn ones that best closes the gap they leave.
+    """Per source, later documents that fill the gap before the first that did not fit.
 
-    It is named by its running total, which tells apart even repeated rows.
+    They are named by their running totals, which tell apart even repeated rows.
     """
     gap = F.col("remainder") - F.when(fits, F.col("running_total")).otherwise(0)
     gaps = materialize(queue.groupBy("key").agg(F.min(gap).alias("gap")))
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closing = materialize(
+    reserves = (
         queue.where(~fits)
         .join(gaps, "key")
-        .where(miss < F.col("gap"))
-        .groupBy(F.col("key.source").alias("source"))
-        .agg(F.min_by("running_total", F.struct(miss, "running_total")).alias("closing_total"))
-        .select(F.struct("source").alias("key"), "closing_total")
+        .where(F.col("size") < 2 * F.col("gap"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("running_total")))
+        .where(F.col("rank") <= _RESERVE)
+        .groupBy("key", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("running_total", "size"))).alias("reserve"))
     )
+
+    def fill(start: Column, leeway: int) -> Column:
+        def consider(state: Column, document: Column) -> Column:
+            is_new = ~F.array_contains(state.taken, document.running_total)
+            taken = F.array_append(state.taken, document.running_total)
+            with_it = F.struct((state.gap - document.size).alias("gap"), taken.alias("taken"))
+            return F.when(is_new & (document.size <= leeway * state.gap), with_it).otherwise(state)
+
+        return F.aggregate("reserve", start, consider)
+
+    # First those that fit, then one that overshoots by less than is still missing.
+    nothing = F.struct("gap", F.array().cast("array<long>").alias("taken"))
+    closing = materialize(reserves.select("key", fill(fill(nothing, 1), 2).taken.alias("closing")))
     release(gaps)
     return closing
 
