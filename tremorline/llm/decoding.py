@@ -115,16 +115,17 @@ def _plain_character(escape: str) -> str:
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     """Runs of either alphabet, also wrapped over lines, read from each of the four phases."""
-    for match in re.finditer(rf"{_DIGIT64}{{16,}}(?:\r?\n{_DIGIT64}+)*", layer.text):
+    for match in re.finditer(rf"({_DIGIT64}{{16,}}(?:\r?\n{_DIGIT64}+)*)=?=?", layer.text):
         if not re.search(_UNLIKE_A_WORD, match[0].split(maxsplit=1)[0]):
             continue
-        codes = np.frombuffer(match[0].encode(), np.uint8)
+        codes = np.frombuffer(match[1].encode(), np.uint8)
         places = np.flatnonzero(codes > ord(" "))
         for phase in range(4):
             own = places[phase : len(places) - ((len(places) - phase) % 4 == 1)]
             data = base64.urlsafe_b64decode(codes[own].tobytes() + b"==")
             first_digit = np.arange(len(data)) * 4 // 3
             first, last = match.start() + own[first_digit], match.start() + own[first_digit + 1]
+            last[-1] = match.end() - 1
             yield layer.decoded("base64", data.decode("latin-1"), first, last)
 
 
