@@ -20,14 +20,12 @@ from tremorline.llm.vectors import VectorSet, units_of, with_cosine
 from tremorline.operators.graphs import connected_components
 from tremorline.session import materialize, release
 
-VECTORS_PER_TILE = 1024
-
 # More than the rounding error of an angle that is computed from a cosine.
 _ANGLE_SLACK = 1e-6
 
 
 def recount_crowds(
-    linked: DataFrame, vectors: VectorSet, threshold: float, tile_size: int = VECTORS_PER_TILE
+    linked: DataFrame, vectors: VectorSet, threshold: float, tile_size: int
 ) -> DataFrame:
     """Correct `links` and `component` of each `id` that shares one with a `saturated` node."""
     crowds = materialize(linked.where("saturated").select("component").distinct())

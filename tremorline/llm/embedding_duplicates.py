@@ -28,10 +28,11 @@ from tremorline.session import materialize, materialize_counting, release
 log = logging.getLogger(__name__)
 
 THRESHOLD = 0.93
-DESCENT = Descent(neighbours=12, trees=8, leaf_size=512, most_neighbours=48)
+DESCENT = Descent(neighbours=12, trees=7, leaf_size=512, most_neighbours=48)
 MIN_RECALL = 0.98
 AUDITED_VECTORS = 2048
 ATTEMPTS = 5
+VECTORS_PER_TILE = 1024
 
 _PAIRS_AT_ONCE = 2**21
 
@@ -44,6 +45,7 @@ def find_embedding_duplicates(
     min_recall: float = MIN_RECALL,
     audited_vectors: int = AUDITED_VECTORS,
     attempts: int = ATTEMPTS,
+    vectors_per_tile: int = VECTORS_PER_TILE,
 ) -> DataFrame:
     """Link rows of `vec_id` and `embedding` whose cosine is at least `threshold`.
 
@@ -64,7 +66,7 @@ def find_embedding_duplicates(
     with dropping_shuffles(vectors.sparkSession):
         for seed in range(attempts):
             graph = build_graph(distinct, replace(descent, threshold=threshold), seed, graph)
-            linked = _linked_nodes(graph, distinct, threshold)
+            linked = _linked_nodes(graph, distinct, threshold, vectors_per_tile)
             share = F.least(F.coalesce("links", F.lit(0)) / F.col("true_links"), F.lit(1.0))
             audit = truth.join(linked, "id", "left").agg(F.coalesce(F.avg(share), F.lit(1.0)))
             recall = audit.first()[0]
@@ -97,7 +99,9 @@ def find_embedding_duplicates(
     )
 
 
-def _linked_nodes(graph: DataFrame, vectors: VectorSet, threshold: float) -> DataFrame:
+def _linked_nodes(
+    graph: DataFrame, vectors: VectorSet, threshold: float, tile_size: int
+) -> DataFrame:
     """Store each `id` that has links, the rows behind them as `links`, and its `component`."""
 
     def end(name: str) -> DataFrame:
@@ -124,7 +128,7 @@ def _linked_nodes(graph: DataFrame, vectors: VectorSet, threshold: float) -> Dat
         F.col("saturated"),
     )
     release(edges)
-    return recount_crowds(linked, vectors, threshold) if saturated else linked
+    return recount_crowds(linked, vectors, threshold, tile_size) if saturated else linked
 
 
 def _true_links(vectors: VectorSet, threshold: float, sample_size: int) -> DataFrame:

@@ -43,6 +43,9 @@ _SCORE_LIMIT = 2**24
 _SIGN_BITS = 48
 _PAIRS_AT_ONCE = 2**20
 
+# These trees tell nothing apart, so their leaves are random. Overlapping, they connect a group.
+_RANDOM_TREES = 2
+
 _OFFERS = "id long, offers array<struct<id: long, score: int>>"
 _GRAPH = (
     "id long, code binary, floor int, saturated boolean,"
@@ -54,7 +57,7 @@ Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Descent:
-    """How to build a graph.
+    """How to build a graph, starting from the leaves of so many random projection `trees`.
 
     Passes end once they renew less than `settled_share` of the edges. With a `threshold`, a list
     whose neighbours all reach that cosine doubles, up to `most_neighbours`; if it is still full
@@ -62,7 +65,7 @@ class Descent:
     """
 
     neighbours: int = 24
-    trees: int = 6
+    trees: int = 5
     leaf_size: int = 1024
     settled_share: float = 0.1
     threshold: float | None = None
@@ -152,12 +155,11 @@ def _block(node: str, vectors: VectorSet) -> Column:
 
 def _encode(vectors: VectorSet, descent: Descent, seed: int) -> DataFrame:
     """Each node's `code`, and for each tree the `signs` of its random projections."""
-    shape = (descent.trees, vectors.width, _SIGN_BITS)
+    shape = (_RANDOM_TREES + descent.trees, vectors.width, _SIGN_BITS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(seed).standard_normal(shape)
-        # The first tree tells nothing apart. Its leaves are random, and leave no node alone.
-        planes[0] = 0
+        planes[:_RANDOM_TREES] = 0
         for batch in batches:
             units = units_of(batch["unit"])
             signs = np.stack([(units @ own > 0) @ (1 << np.arange(_SIGN_BITS)) for own in planes], 1)
