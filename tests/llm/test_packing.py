@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, corpus, failing_once, table, with_clashing
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows
 from tremorline.llm import packing, queries
 from tremorline.llm.frames import read_corpus
 from tremorline.llm.tokens import DEFAULT_VOCABULARY, TextEncoder
@@ -82,9 +82,9 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, tokenizer):
     texts = [*ODD_TEXTS, "word " * 50_000, "x" * 3000]
     documents = with_clashing(corpus(spark, texts).union(corpus(spark, texts[:5])), "piece")
     pieces = with_clashing(packing.cut_pieces(documents, capacity=16), "offset", "stream")
-    packed = packing.pack_pieces(pieces, 16, open_bins=2, pieces_per_stream=1000)
+    packed = packing.pack_pieces(pieces, streams=4, capacity=16, open_bins=2)
     again = failing_once(pieces.drop("a.b").repartition(3))
-    assert_same_rows(packing.pack_pieces(again, 16, 2, 1000), packed.drop("a.b"))
+    assert_same_rows(packing.pack_pieces(again, 4, 16, 2), packed.drop("a.b"))
 
     found = []
     for sequence in packing.assemble_sequences(packed).collect():
@@ -99,7 +99,9 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, tokenizer):
 
 
 def test_no_documents_give_no_pieces_and_impossible_lengths_are_refused(spark):
-    assert queries.packing_layout(corpus(spark, [])).collect() == []
-    pieces = table(spark, "doc_id long, piece int, length long", [(1, 0, 1025), (None, 0, None)])
-    with pytest.raises(ValueError, match="2 pieces"):
-        packing.pack_pieces(pieces)
+    nothing = corpus(spark, [])
+    assert packing.pack_pieces(packing.cut_pieces(nothing), packing.streams_for(nothing)).isEmpty()
+    for length in (1025, None):
+        pieces = table(spark, "doc_id long, piece int, length long", [(None, 0, length)])
+        with pytest.raises(Exception, match=f"cannot have {length} of 1024"):
+            packing.pack_pieces(pieces, streams=1).collect()

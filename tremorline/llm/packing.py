@@ -18,12 +18,11 @@ from pyspark.sql.types import StructType
 
 from tremorline.llm.batches import binary_array, offsets_of, places_in_runs, text_slices
 from tremorline.llm.tokens import SLICE_BYTES, share_encoder
-from tremorline.session import materialize_measuring
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 OPEN_BINS = 2048
-PIECES_PER_STREAM = 2**16
+DOCUMENTS_PER_STREAM = 2**13
 
 
 class BestFitBins:
@@ -44,6 +43,8 @@ class BestFitBins:
 
         If it fits nowhere and no more bins may be open, the fullest is closed for good.
         """
+        if not 1 <= (length or 0) <= self._capacity:
+            raise ValueError(f"a piece cannot have {length} of {self._capacity} tokens")
         if fitting := self._spaces >> length << length:
             number, free = self._take_lowest(fitting)
         else:
@@ -104,29 +105,28 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def streams_for(documents: DataFrame) -> int:
+    """Enough streams to spread the work, yet long enough that their last open bins waste little."""
+    return max(1, math.ceil(documents.count() / DOCUMENTS_PER_STREAM))
+
+
 def pack_pieces(
     pieces: DataFrame,
+    streams: int,
     capacity: int = SEQUENCE_TOKENS,
     open_bins: int = OPEN_BINS,
-    pieces_per_stream: int = PIECES_PER_STREAM,
     seed: int = 0,
 ) -> DataFrame:
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` and an `offset` in it.
 
     Sequences are filled from 0 without gaps. Other columns travel along, except those with
     the two new names. Repeated rows are each placed, and no rows give no rows. A length that
-    is null or not between 1 and `capacity` raises an error. The result depends on the rows
-    and the seed alone, so a task that is run again places its pieces as before.
+    is null or not between 1 and `capacity` fails the job. The result depends on the rows and
+    the arguments alone, so a task that is run again places its pieces as before.
     """
-    if open_bins < 1:
-        raise ValueError("at least one bin must be open")
-    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    stored, counted = materialize_measuring(
-        pieces.drop("sequence_id", "offset"), pieces=F.count("*"), unfit=F.count_if(~fits)
-    )
-    if counted["unfit"]:
-        raise ValueError(f"{counted['unfit']} pieces do not have 1 to {capacity} tokens")
-    streams = max(1, math.ceil(counted["pieces"] / pieces_per_stream))
+    if open_bins < 1 or streams < 1:
+        raise ValueError("there must be at least one stream and one open bin")
+    pieces = pieces.drop("sequence_id", "offset")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -143,9 +143,9 @@ def pack_pieces(
             yield rows.append_column("offset", pa.array(offsets, pa.int64()))
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "length")
-    placed = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
+    placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
-        stored.select(F.struct("*").alias("row"), draw.alias("draw"))
+        pieces.select(F.struct("*").alias("row"), draw.alias("draw"))
         .withColumn("stream", F.pmod("draw", F.lit(streams)))
         .repartition(streams, "stream")
         .sortWithinPartitions("stream", "draw", "row")

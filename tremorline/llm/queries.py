@@ -58,14 +58,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens."""
-    return packing_layout(on_all_cores(read_corpus(spark, data_dir)))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The documents' packed pieces, with a checksum in place of their ids."""
-    pieces = packing.cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack_pieces(pieces.drop("ids"))
+    """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
+    documents = read_corpus(spark, data_dir)
+    pieces = packing.cut_pieces(on_all_cores(documents)).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces.drop("ids"), packing.streams_for(documents))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
