@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.llm import language, mixing, near_duplicates, secret_scan
+from tremorline.llm import language, mixing, near_duplicates, packing, secret_scan
 from tremorline.llm.frames import read_corpus
-from tremorline.llm.queries import mix_plan, packing_layout
+from tremorline.llm.queries import mix_plan
 from tremorline.session import materialize, release
 from tremorline.sources.inputs import on_all_cores
 
@@ -53,11 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 1024: a row per piece.
+    """Place the tokens of every row, repeats included, in sequences of 1024.
 
-    A null or empty text is the end token alone.
+    Returns each piece with its token `ids`. A null or empty text is the end token alone.
     """
-    return packing_layout(docs)
+    return packing.pack_pieces(packing.cut_pieces(docs), packing.streams_for(docs))
 
 
 STAGES = [
