@@ -93,6 +93,7 @@ BAD_BODIES = [
     '{"features":[]} trailing',
     '{"features":[]}{"features":[]}',
     '{"features":[]},{"features":[]}',
+    '{"features":[]},{"end_of_body":true}]}',
     "{'features':[]}",
     '[{"features":[{}]}]',
 ]
@@ -112,7 +113,14 @@ BAD_LINES = [
     " ",
 ]
 
-FINE_LINES = ["", HEADER, ",,,,,,", '+5.0,"",1e-2,-.5,+3.,"4",', "-7, NA ,1,2,3,4,other.csv"]
+FINE_LINES = [
+    "",
+    HEADER,
+    ",,,,,,",
+    '+5.0,"",1e-2,-.5,+3.,"4",',
+    "-7, NA ,1,2,3,4,other.csv",
+    '1,the "Old" mine,1,2,3,4,f',
+]
 
 
 class Awkward:

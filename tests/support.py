@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tremorline.schemas import TABLES
+from tremorline.sources.table import Table
 from tremorline.sql import load_sql
 
 
@@ -87,6 +88,18 @@ def stop(*arguments, **options) -> None:
     raise Stop
 
 
+def stop_after_clearing(monkeypatch) -> None:
+    """Let the next replacement die at the worst moment: old files gone, new ones not in place."""
+    replace = Table.replace
+
+    def clear_and_stop(table, rows, partitions=None):
+        monkeypatch.undo()
+        replace(table, rows.limit(0), partitions)
+        raise Stop
+
+    monkeypatch.setattr(Table, "replace", clear_and_stop)
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows as often, in any order. Numbers may differ by rounding; NaN is not null."""
     wanted = tuples(expected) if isinstance(expected, DataFrame | pa.Table) else list(expected)

@@ -12,7 +12,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, frame, millis, records, stop, tuples
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    frame,
+    millis,
+    records,
+    stop,
+    stop_after_clearing,
+    tuples,
+)
 from tremorline.analytics.summary import newest_first
 from tremorline.functions.snapshot_names import snapshot_name_for
 from tremorline.functions.times import ReloadWindow
@@ -30,7 +39,6 @@ from tremorline.plans.transform import BackfillReport, TransformReport, backfill
 from tremorline.plans.upkeep import compact
 from tremorline.sources.inputs import read_table
 from tremorline.sources.snapshots import HEADER, read_snapshots, write_snapshots
-from tremorline.sources.table import Table
 from tremorline.sources.warehouse import import_tables
 
 DAY = date(2024, 3, 13)
@@ -55,18 +63,6 @@ def snapshot_parts(warehouse) -> list[Path]:
     return list(Path(warehouse.snapshots.path).rglob("part-*.csv"))
 
 
-def stop_after_clearing(monkeypatch) -> None:
-    """Let the next replacement die at the worst moment: old files gone, new ones not in place."""
-    replace = Table.replace
-
-    def clear_and_stop(table, rows, partitions=None):
-        monkeypatch.undo()
-        replace(table, rows.limit(0), partitions)
-        raise Stop
-
-    monkeypatch.setattr(Table, "replace", clear_and_stop)
-
-
 def test_extract_overwrites_the_days_snapshot_and_quarantine(spark, warehouse):
     attempts = [response("2024-03-11"), response("2024-03-12", "2024-03-12"), response(body="{")]
     responses = frame(spark, "feed_responses", [*attempts, response(page_id=2, http_status=503)])
@@ -158,14 +154,54 @@ def test_restating_a_window_twice_equals_once(spark, staged):
     assert tuples(quarantine.select("id", "reason")) == [(3, "text_too_long")]
 
 
-def test_a_stop_in_the_transform_loses_no_row_outside_the_window(staged, monkeypatch):
+def test_a_stop_in_the_transform_loses_no_row(staged, monkeypatch):
+    before = tuples(staged.stage.read())
     stop_after_clearing(monkeypatch)
     with pytest.raises(Stop):
         restate_window(staged, WINDOW)
+    staged.prepare()
+    assert_same_rows(staged.stage.read(), before)
     restate_window(staged, WINDOW)
     assert_same_rows(staged.stage.read().select("dt", "place"), KEPT + ADDED)
 
 
+def test_the_day_after_a_stop_keeps_the_date_that_left_the_window(staged, monkeypatch):
+    stop_after_clearing(monkeypatch)
+    with pytest.raises(Stop):
+        restate_window(staged, WINDOW)
+    restate_window(staged, ReloadWindow(date(2024, 3, 14), days=2))
+    oldest = (datetime(2024, 3, 11), None)
+    assert_same_rows(staged.stage.read().select("dt", "place"), [*KEPT[:2], oldest, *ADDED])
+
+
+def test_new_stage_rows_are_numbered_densely_and_repeats_can_be_left_out(spark, staged):
+    again = {"time": millis("2024-03-12"), "file_name": "later"}
+    more = [{**again, "id": 2**62, "place": "last"}, {**again, "id": -(2**62)}, {"id": 9}]
+    staged.raw.append(frame(spark, "raw_quakes", more))
+    report = restate_window(staged, WINDOW, dedup=True)
+    assert report == TransformReport(1, 5, 2, 0, repeats=3, missing_time=1)
+    added = staged.stage.read().where("created_at IS NOT NULL")
+    assert_same_rows(added.select("id", "place"), [(5, "new"), (6, "last")])
+
+
+def test_the_transform_opens_only_snapshots_that_reach_into_its_window(spark, staged):
+    staged.raw.append(frame(spark, "raw_quakes", [{"id": 9, "time": 5, "file_name": "old"}]))
+    restate_window(staged, WINDOW)
+    for part in Path(staged.raw.partition_folder("old").path).glob("part-*"):
+        part.write_text("no longer Parquet")
+    assert restate_window(staged, WINDOW).inserted == 2
+
+
+def test_a_stop_in_the_load_loses_no_row(spark, warehouse, monkeypatch):
+    extract(warehouse, frame(spark, "feed_responses", [response("2024-03-12")]), [DAY])
+    load_extracted(warehouse, NAME)
+    stop_after_clearing(monkeypatch)
+    with pytest.raises(Stop):
+        load_extracted(warehouse, NAME)
+    warehouse.prepare()
+    assert tuples(warehouse.raw.read().select("id", "time")) == [(1, millis("2024-03-12"))]
+
+
 def test_backfill_replaces_everything_and_accounts_for_every_row(spark, staged):
     more = [{"id": 7, "time": millis("2024-03-01"), "place": "revised"}, {"id": 8}]
     staged.raw.append(frame(spark, "raw_quakes", more))
@@ -177,11 +213,12 @@ def test_backfill_replaces_everything_and_accounts_for_every_row(spark, staged):
 def test_a_stop_in_the_compaction_loses_no_event(spark, staged, monkeypatch):
     copies = [{"id": 8}, {"id": 9, "dt": datetime(2024, 3, 10)}]
     staged.stage.append(frame(spark, "stage_quakes", copies))
-    assert compact(staged) == 1
+    untouched = staged.stage.read(["2024-03-11"]).inputFiles()
     stop_after_clearing(monkeypatch)
     with pytest.raises(Stop):
         compact(staged)
-    assert compact(staged) == 0
+    assert (compact(staged), compact(staged)) == (1, 0)
+    assert staged.stage.read(["2024-03-11"]).inputFiles() == untouched
     assert sorted(tuples(staged.stage.read().select("id"))) == [(1,), (3,), (4,), (8,), (9,)]
 
 

@@ -30,7 +30,8 @@ def test_from_a_downloaded_document_to_a_query_on_the_warehouse(spark, run, tmp_
     document, warehouse = tmp_path / "feed.geojson", tmp_path / "warehouse"
     document.write_text(json.dumps({"features": [feature, feature]}, indent=2))
     run("daily", warehouse, "--geojson", document, "--date", "2024-03-13", "--retry-pause", 0)
-    assert "2024-03-12 to 2024-03-12" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "2024-03-12 to 2024-03-12" in printed and "region_count" in printed
 
     run("compact", warehouse)
     run("query", "newest_events", warehouse, "--output", tmp_path / "newest")
@@ -45,6 +46,7 @@ def test_the_steps_one_by_one_carry_a_days_features_to_the_stage_table(
     run("prepare", root)
     run("validate", root, "--responses", sample_tables)
     run("extract", root, "--responses", sample_tables, *day)
+    run("load", root, "--latest-in", warehouse.snapshots.path)
     run("load", root, *day)
     run("transform", root, *day, "--days", 3)
     printed = capsys.readouterr().out
@@ -77,6 +79,10 @@ def test_csv_files_are_loaded_by_modification_time_or_all_together(run, warehous
         run("load", warehouse.root.path, "--all-in", inbox)
     assert loaded() == [(1, 'Town, "Old"'), (2, "NA")]
 
+    (inbox / "earthquake_data_2024_03_01.csv").write_text("")
+    run("load", warehouse.root.path, "--latest-in", inbox)
+    assert loaded() == [(2, "NA")]
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])

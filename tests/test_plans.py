@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import physical_plan, session_settings
+from tests.support import frame, physical_plan, session_settings
 from tremorline.analytics import areas, charts, maps, summary
 from tremorline.functions.times import ReloadWindow
 from tremorline.plans import catalog, extract
 from tremorline.plans.transform import to_stage
 from tremorline.plans.upkeep import latest_reports
-from tremorline.sources.inputs import read_table
+from tremorline.sources.inputs import read_stage_days, read_table
 from tremorline.sources.snapshots import parse_lines
 
 
@@ -36,6 +36,15 @@ def test_the_reload_window_reaches_the_parquet_scan(spark, sample_tables):
     assert "Exchange" not in plan
 
 
+def test_a_range_of_dates_prunes_the_stage_tables_partitions(spark, warehouse):
+    warehouse.prepare()
+    rows = [{"dt": datetime(2024, 3, day, 12)} for day in (1, 2, 3)]
+    warehouse.stage.append(frame(spark, "stage_quakes", rows))
+    one_day = read_stage_days(spark, warehouse.root.path, date(2024, 3, 2), date(2024, 3, 3))
+    assert re.search(r"PartitionFilters: .*>= 2024-03-02.*< 2024-03-03", physical_plan(one_day))
+    assert [row.id for row in one_day.collect()] == [2]
+
+
 def test_far_events_are_dropped_in_the_scan(spark, sample_tables):
     plan = physical_plan(maps.events_within_radius(spark, sample_tables))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(latitude,28\.9", plan)

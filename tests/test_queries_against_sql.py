@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -23,12 +24,14 @@ def comparisons(request, spark) -> dict[str, Future]:
     def compare(data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
 
+    at_hand = FOLDERS if "TEST_DATA_DIR" in os.environ else FOLDERS[1:]
     with ThreadPoolExecutor(len(FOLDERS)) as pool:
-        return {tables: pool.submit(compare, request.getfixturevalue(tables)) for tables in FOLDERS}
+        return {tables: pool.submit(compare, request.getfixturevalue(tables)) for tables in at_hand}
 
 
 @pytest.mark.parametrize("tables", FOLDERS)
-def test_result_equals_sql(comparisons, tables):
+def test_result_equals_sql(request, comparisons, tables):
+    request.getfixturevalue(tables)
     comparisons[tables].result()
 
 

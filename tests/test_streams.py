@@ -7,9 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stop, assert_matches_sql
+from tests.support import Stop, arrow_table, assert_matches_sql, assert_same_rows, frame, millis
 from tremorline.queries import STREAMS
+from tremorline.schemas import RAW
 from tremorline.sources.inputs import stream_table
+from tremorline.sources.warehouse import BY_SNAPSHOT
+from tremorline.streaming.ingest import RawToStage, SnapshotLoad
+from tremorline.streaming.sink import BatchSink
+from tremorline.streaming.swarms import SwarmSessions
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -32,11 +37,70 @@ def test_shuffled_arrival_with_a_stop(spark, awkward_tables, folder, tmp_path, n
 
     land(0)
     land(1)
-    if hasattr(job, "store"):
-        job.store = store_then_stop
-        with pytest.raises(StreamingQueryException, match="Stop"):
-            job.run(stream)
-    else:
+    job.store = store_then_stop
+    with pytest.raises(StreamingQueryException, match="Stop"):
         job.run(stream)
     land(2)
     assert_matches_sql(STREAMS[name](folder).run(stream), awkward_tables, f"stream_{name}")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land some more rows for a job, and let it take them in."""
+
+    def land_and_run(job, rows: list[dict]):
+        landing = tmp_path / "landing" / f"{job.source}.parquet"
+        landing.mkdir(parents=True, exist_ok=True)
+        name = f"{len(list(landing.iterdir()))}.parquet"
+        pq.write_table(arrow_table(job.source, rows), landing / name)
+        return job.run(stream_table(spark, str(landing.parent), job.source))
+
+    return land_and_run
+
+
+def test_a_stop_between_table_and_quarantine_doubles_no_line(folder, deliver, monkeypatch):
+    def add_then_stop(*arguments) -> None:
+        monkeypatch.undo()
+        BatchSink.add(*arguments)
+        raise Stop
+
+    # The damaged line is made up for the test.
+    name, job = "earthquake_data_x.csv", SnapshotLoad(folder)
+    lines = [{"file_name": name, "line": line} for line in ("7,p,1,2,3,4,f", "8,cut")]
+    monkeypatch.setattr(BatchSink, "add", add_then_stop)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        deliver(job, lines)
+    assert_same_rows(deliver(job, []), [(1, 7, "p", 1.0, 2.0, 3.0, 4.0, name)])
+    assert_same_rows(job.quarantine.read(), [(2, name, "8,cut", "field_count")])
+
+
+def test_every_unfit_raw_row_is_quarantined_with_its_reason(folder, deliver):
+    job, rows = RawToStage(folder), [{}, {}, {"time": 5, "place": "x" * 256, "file_name": "f"}]
+    assert deliver(job, [*rows, {"time": 5}, {"time": 5}]).count() == 1
+    wanted = [(1, None, "unusable_time"), (2, None, "unusable_time"), (3, "f", "text_too_long")]
+    assert_same_rows(job.quarantine.read().select("id", "file_name", "reason"), wanted)
+
+
+def test_a_sinks_files_stay_few_however_many_batches_come(spark, folder):
+    sink = BatchSink(folder, RAW, BY_SNAPSHOT, spare_files=2)
+    sink.table.prepare()
+    for batch in range(5):
+        sink.add(frame(spark, "raw_quakes", [{"id": batch, "file_name": "f"}]), batch)
+        assert len(sink.read().inputFiles()) <= 2
+    assert_same_rows(sink.read().select("id"), [(batch,) for batch in range(5)])
+
+
+def test_a_batch_in_one_cell_leaves_the_files_of_far_cells_alone(folder, deliver):
+    def swarm(longitude: float, day: str) -> list[dict]:
+        place = {"properties": {"time": millis(day)}, "geometry": {"coordinates": [longitude, 1.0]}}
+        return [{**place, "event_id": f"{day} {number}"} for number in range(5)]
+
+    def far_files() -> list[str]:
+        return [file for table in (job.table, job.swarms) for file in table.read(["5_0"]).inputFiles()]
+
+    job = SwarmSessions(folder)
+    deliver(job, swarm(1.0, "2024-03-01") + swarm(51.0, "2024-03-01"))
+    before = far_files()
+    swarms = deliver(job, swarm(1.0, "2024-03-01T05:00"))
+    assert_same_rows(swarms.select("cell_x", "events"), [(4, 10), (204, 5)])
+    assert len(before) == 2 and far_files() == before

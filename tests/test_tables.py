@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows
 from tremorline.schemas import DOUBLE, LONG, TEXT, layout
-from tremorline.session import CHECKPOINT_SETTING, materialize
+from tremorline.session import CHECKPOINT_SETTING, materialize, release
 from tremorline.sources.inputs import small_table
 from tremorline.sources.keyed import KeyedTable
 from tremorline.sources.table import Partitioning, Table
@@ -56,11 +57,29 @@ def test_tasks_that_die_midway_are_written_and_counted_once(spark, table, partit
 
 
 def test_a_stop_while_overwriting_falls_back_on_the_spare_copy(spark, table):
-    with pytest.raises(Stop), table.fallback(table.read(["a"]), ["a"]):
-        table.replace(small_table(spark, [], LAYOUT), ["a"])
+    with pytest.raises(Stop), table.fallback(["a", "new"]):
+        table.replace(small_table(spark, [(9, "new")], LAYOUT), ["a", "new"])
         raise Stop
     table.prepare()
     assert_same_rows(table.read(), ROWS)
+    assert "spare" not in (table.folder / "_meta").children()
+
+
+def test_a_stop_while_filling_new_partitions_leaves_them_empty(spark, table):
+    with pytest.raises(Stop), table.fallback(["c", "d"]):
+        table.replace(small_table(spark, [(9, "c")], LAYOUT), ["c", "d"])
+        raise Stop
+    table.prepare()
+    assert_same_rows(table.read(), ROWS)
+
+
+def test_a_stop_while_writing_a_record_leaves_the_earlier_value(folder):
+    record = folder / "record.json"
+    record.write_json({"edition": "a"})
+    Path(f"{record.path}.draft").write_text('{"edit')
+    assert record.read_json() == {"edition": "a"}
+    record.write_json({"edition": "b"})
+    assert (record.read_json(), folder.children()) == ({"edition": "b"}, ["record.json"])
 
 
 def test_upgrading_adds_columns_once_and_rewrites_no_file(table):
@@ -94,6 +113,10 @@ def test_keyed_table_shows_the_newest_version_before_and_after_compaction(spark,
     assert_same_rows(keyed.read(), [(2, "a"), (9, "b"), (4, None)])
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+def test_intermediate_results_go_to_the_shared_folder_until_released(spark, table):
+    step = materialize(spark.range(3))
+    files = step.inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
+    release(step, table.read())
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert_same_rows(table.read(), ROWS)

@@ -61,13 +61,16 @@ def daily_trend(stage: DataFrame) -> DataFrame:
     )
 
 
-def scatter_points(stage: DataFrame) -> DataFrame:
-    """Each row's point, with its marker size and its position on the depth colour scale."""
+def scatter_points(stage: DataFrame, depth_range: DataFrame | None = None) -> DataFrame:
+    """Each row's point, with its marker size and its position on the depth colour scale.
+
+    The scale's `depth_min` and `depth_max` are computed unless they are given as one row.
+    """
     points = _with_depth_and_magnitude(stage).select("id", "depth", "magnitude")
     span = F.col("depth_max") - F.col("depth_min")
     position = F.try_divide(F.col("depth") - F.col("depth_min"), span)
     sized = points.withColumn("marker_size", F.col("magnitude") * MARKER_SIZE_PER_MAGNITUDE)
-    return with_figures(sized, points.agg(*_depth_range())).withColumn(
+    return with_figures(sized, depth_range or points.agg(*_depth_range())).withColumn(
         "color_position", F.coalesce(position, F.lit(0.0))
     )
 

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorline.analytics.summary import DASHBOARD_ROWS, statistics
 from tremorline.functions.snapshot_names import snapshot_name_for
 from tremorline.functions.times import RELOAD_DAYS, ReloadWindow
-from tremorline.plans import daily, extract, load, transform, upkeep
+from tremorline.plans import daily, extract, load, raw_upkeep, transform, upkeep
 from tremorline.queries import QUERIES, STREAMS
 from tremorline.session import build_session
 from tremorline.sources.files import Location
 from tremorline.sources.geojson import read_documents
 from tremorline.sources.inputs import read_table, stream_table
-from tremorline.sources.snapshots import list_files, read_lines
 from tremorline.sources.warehouse import IMPORTABLE, Warehouse, import_tables
 
 Options = argparse.Namespace
@@ -50,22 +49,26 @@ def parse_arguments(arguments: Sequence[str] | None) -> Options:
     add("prepare", _prepare, _warehouse_option)
     importing = add("import", _import, _warehouse_option, _data_option)
     importing.add_argument("tables", nargs="+", choices=IMPORTABLE)
+    add("take-over", _take_over, _warehouse_option, _data_option)
 
     add("extract", _extract, _warehouse_option, _date_option, _feed_options)
-    add("validate", _validate, _warehouse_option, _date_option, _days_option, _feed_options)
+    validating = add("validate", _validate, _warehouse_option, _days_option, _feed_options)
+    validating.add_argument("--date", type=date.fromisoformat, help="default: all landed days")
     csv_folder = add("load", _load, _warehouse_option, _date_option).add_mutually_exclusive_group()
     csv_folder.add_argument("--latest-in", metavar="FOLDER", help="its last modified CSV snapshot")
     csv_folder.add_argument("--all-in", metavar="FOLDER", help="all of its CSV snapshots")
-    add("transform", _transform, _warehouse_option, _date_option, _days_option)
+    add("transform", _transform, _warehouse_option, _date_option, _days_option, _dedup_option)
     shown = add("dashboard", _dashboard, _warehouse_option).add_mutually_exclusive_group()
     shown.add_argument("--rows", type=int, default=DASHBOARD_ROWS, help="default: %(default)s")
     shown.add_argument("--all-rows", action="store_true", help="the whole stage table")
 
     chain = (_warehouse_option, _days_option, _retry_option)
-    add("daily", _daily, *chain, _date_option, _feed_options)
+    add("daily", _daily, *chain, _date_option, _feed_options, _dedup_option)
     add("catch-up", _catch_up, *chain, _data_option)
     add("backfill", _backfill, _warehouse_option)
     add("compact", _compact, _warehouse_option)
+    add("retire", _retire, _warehouse_option, _days_option)
+    add("repair", _repair, _warehouse_option, _days_option)
 
     streaming = add("stream", _stream)
     streaming.add_argument("job", choices=STREAMS)
@@ -98,6 +101,10 @@ def _days_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--days", type=int, default=RELOAD_DAYS, help="how far a run looks back")
 
 
+def _dedup_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--dedup", action="store_true", help="stage each event only once")
+
+
 def _retry_option(parser: argparse.ArgumentParser) -> None:
     pause = daily.SCHEDULED_RETRY.pause_seconds
     parser.add_argument("--retry-pause", type=float, default=pause, metavar="SECONDS")
@@ -119,7 +126,7 @@ def _window(options: Options) -> ReloadWindow:
 
 def _responses(spark: SparkSession, options: Options) -> DataFrame:
     if options.geojson:
-        return read_documents(spark, options.geojson, options.date)
+        return read_documents(spark, options.geojson, options.date or datetime.now(UTC).date())
     return read_table(spark, options.responses, "feed_responses")
 
 
@@ -133,6 +140,12 @@ def _import(spark: SparkSession, options: Options) -> None:
     import_tables(_warehouse(spark, options), options.data_dir, *options.tables)
 
 
+def _take_over(spark: SparkSession, options: Options) -> None:
+    """Import a raw table whose file names are paths, so that a reload replaces their rows."""
+    old_table = read_table(spark, options.data_dir, "raw_quakes")
+    raw_upkeep.import_by_base_name(_warehouse(spark, options), old_table)
+
+
 def _extract(spark: SparkSession, options: Options) -> None:
     """Turn one day's feed responses into its CSV snapshot."""
     extract.extract(_warehouse(spark, options), _responses(spark, options), [options.date])
@@ -140,22 +153,22 @@ def _extract(spark: SparkSession, options: Options) -> None:
 
 def _validate(spark: SparkSession, options: Options) -> None:
     """Check feed responses strictly, and store a verdict on each."""
-    warehouse = _warehouse(spark, options)
-    extract.record_verdicts(warehouse, _responses(spark, options), options.days)
-    warehouse.verdicts.read().groupBy("verdict").count().show()
+    warehouse, responses = _warehouse(spark, options), _responses(spark, options)
+    if options.date:
+        responses = responses.where(responses.run_date == options.date)
+    extract.record_verdicts(warehouse, responses, options.days)
+    warehouse.verdicts.read(options.date and [str(options.date)]).groupBy("verdict").count().show()
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load one day's extracted snapshot, or CSV files from elsewhere, into the raw table."""
+    """Load one day's extracted snapshot, or the snapshots in a folder, into the raw table."""
     warehouse, folder = _warehouse(spark, options), options.latest_in or options.all_in
     if not folder:
         load.load_extracted(warehouse, snapshot_name_for(options.date))
         return
-    inbox = Location(spark, folder)
-    files = load.listed_snapshots(list_files(inbox), latest_only=bool(options.latest_in))
-    if not files:
+    reports = load.load_folder(warehouse, Location(spark, folder), bool(options.latest_in))
+    if not reports:
         raise SystemExit(f"there is no snapshot in {folder}")
-    reports = load.load_lines(warehouse, read_lines(inbox, [file.name for file in files]), files)
     if rejected := [report.file_name for report in reports if report.status == "rejected"]:
         raise SystemExit(f"rejected {', '.join(rejected)}; see {warehouse.quarantine.path}")
 
@@ -163,7 +176,7 @@ def _load(spark: SparkSession, options: Options) -> None:
 def _transform(spark: SparkSession, options: Options) -> None:
     """Recompute the trailing window of the stage table from the raw table."""
     warehouse = _warehouse(spark, options)
-    if transform.restate_window(warehouse, _window(options)).inserted:
+    if transform.restate_window(warehouse, _window(options), dedup=options.dedup).inserted:
         statistics(warehouse.stage.read()).show(truncate=False)
 
 
@@ -174,10 +187,11 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 
 def _daily(spark: SparkSession, options: Options) -> None:
-    """Extract, load, transform and publish one day, retrying a failed step once."""
+    """Extract, load, transform, report on and publish one day, retrying a failed step once."""
     retry = daily.Retry(pause_seconds=options.retry_pause)
     warehouse, responses = _warehouse(spark, options), _responses(spark, options)
-    datasets = daily.run_scheduled(warehouse, responses, _window(options), retry)
+    datasets = daily.run_scheduled(warehouse, responses, _window(options), retry, options.dedup)
+    datasets["report"].show(vertical=True, truncate=False)
     datasets["summary"].show(truncate=False)
 
 
@@ -198,6 +212,16 @@ def _compact(spark: SparkSession, options: Options) -> None:
     upkeep.compact(_warehouse(spark, options))
 
 
+def _retire(spark: SparkSession, options: Options) -> None:
+    """Move the reports of events that the feed has withdrawn from the raw table to an archive."""
+    raw_upkeep.retire_withdrawn(_warehouse(spark, options), options.days)
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Mend raw reports with a wrong time unit or misplaced coordinates, keeping the originals."""
+    raw_upkeep.repair_reports(_warehouse(spark, options), options.days)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Let a streaming job take in what has landed since it last ran."""
     job = STREAMS[options.job](Location(spark, options.folder))

@@ -18,7 +18,7 @@ from tremorline.functions.magnitudes import MAGNITUDE_RANGE
 from tremorline.functions.numbers import band, clamp, finite
 from tremorline.functions.times import midnight
 from tremorline.session import materialize
-from tremorline.sources.inputs import read_table
+from tremorline.sources.inputs import read_stage_days
 
 # The models learn from the events before this day, and are applied to the rest.
 LEARNING_ENDS = date(2024, 2, 1)
@@ -79,17 +79,19 @@ def magnitude_estimates(
 
     Magnitudes are counted in steps of 0.05, so a median looks at 301 values at most.
     """
-    stage = read_table(spark, data_dir, "stage_quakes").where(on_globe())
     depth_band = F.coalesce(band("depth", DEPTH_EDGES), F.lit(_ANY_DEPTH))
-    rows = _with_cell(stage).withColumns({"magnitude": finite("magnitude"), "band": depth_band})
     inputs = [*_CELL, "band"]
 
+    def rows(**days: date) -> DataFrame:
+        stage = read_stage_days(spark, data_dir, **days).where(on_globe())
+        return _with_cell(stage).withColumns({"magnitude": finite("magnitude"), "band": depth_band})
+
     def widened(cells: DataFrame) -> DataFrame:
         own_or_any = F.array_distinct(F.array("band", F.lit(_ANY_DEPTH)))
         return _at_all_levels(cells).withColumn("depths", F.explode(own_or_any))
 
     stepped = (F.rint(clamp("magnitude", *MAGNITUDE_RANGE) * 20) / 20).alias("magnitude")
-    known = rows.where((F.col("dt") < midnight(learning_ends)) & F.col("magnitude").isNotNull())
+    known = rows(before=learning_ends).where(F.col("magnitude").isNotNull())
     medians = (
         widened(known.groupBy(*inputs, stepped).count())
         .groupBy("level", "region", "depths", "magnitude")
@@ -101,7 +103,7 @@ def magnitude_estimates(
         )
         .withColumns({"is_sure": _has_evidence(), "ignores_depth": F.col("depths") == _ANY_DEPTH})
     )
-    later = rows.where(F.col("dt") >= midnight(learning_ends))
+    later = rows(since=learning_ends)
     offers = widened(later.select(*inputs).distinct()).join(medians, ["level", "region", "depths"])
     answers = _finest(offers, inputs, ["level", "ignores_depth"])
     return later.join(answers, inputs, "left").select(

@@ -1,4 +1,4 @@
-"""The daily run: extract, load and transform in order, and then the dashboard."""
+"""The daily run: extract, load and transform in order, and then statistics and dashboard."""
 
 from __future__ import annotations
 
@@ -16,11 +16,13 @@ from tremorline.analytics.summary import DASHBOARD_ROWS, statistics
 from tremorline.functions.numbers import finite
 from tremorline.functions.snapshot_names import snapshot_name_for
 from tremorline.functions.times import RELOAD_DAYS, ReloadWindow
+from tremorline.operators.scalars import with_figures
 from tremorline.plans.dashboard import newest_by_content, newest_days, publish
 from tremorline.plans.extract import extract, run_dates
-from tremorline.plans.load import load_extracted
+from tremorline.plans.load import LoadReport, load_extracted, load_folder
 from tremorline.plans.transform import restate_window
-from tremorline.sources.inputs import read_table
+from tremorline.plans.upkeep import compact
+from tremorline.sources.inputs import read_table, small_table
 from tremorline.sources.warehouse import Warehouse, working_copy
 
 log = logging.getLogger(__name__)
@@ -53,16 +55,28 @@ def run_steps(
     window: ReloadWindow,
     retry: Retry = NO_RETRY,
     last_step: str = "transform",
+    dedup: bool = False,
+    load_newest: bool = False,
 ) -> dict[str, Any]:
     """Do one day's steps, and return their reports by name. A failure stops the rest.
 
-    The run is on record as finished only once its transform is through.
+    The run is on record as finished only once its transform is through. With `load_newest`,
+    the load is not told the date, but takes the snapshot that was written last.
     """
     day = window.run_date
+
+    def load() -> LoadReport:
+        if not load_newest:
+            return load_extracted(warehouse, snapshot_name_for(day))
+        (report,) = load_folder(warehouse, warehouse.snapshots, latest_only=True)
+        if report.status == "rejected":
+            raise ValueError(f"{report.file_name} has malformed lines")
+        return report
+
     steps = {
         "extract": lambda: extract(warehouse, responses, [day]),
-        "load": lambda: load_extracted(warehouse, snapshot_name_for(day)),
-        "transform": lambda: restate_window(warehouse, window),
+        "load": load,
+        "transform": lambda: restate_window(warehouse, window, dedup=dedup),
     }
     retry.run("prepare", warehouse.prepare)
     record, reports = warehouse.runs / f"{day}.json", {}
@@ -94,10 +108,16 @@ def run_day(
         "stage_inserted": staged.inserted,
         "quarantined": staged.quarantined,
     }
+    return _with_statistics(warehouse, counts, staged.inserted > 0)
+
+
+def _with_statistics(warehouse: Warehouse, counts: dict[str, int], wanted: bool) -> DataFrame:
+    """One row of `counts` and the whole stage table's statistics, which are null unless `wanted`."""
     figures = statistics(warehouse.stage.read())
-    return figures.select(
-        *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
-        *(F.when(F.lit(staged.inserted > 0), F.col(name)).alias(name) for name in figures.columns),
+    values = figures.first() if wanted else [None] * len(figures.columns)
+    log.info("stage table: %s", dict(zip(figures.columns, values)))
+    return small_table(figures.sparkSession, [values], figures.schema.toNullable()).select(
+        *(F.lit(count).cast("long").alias(name) for name, count in counts.items()), "*"
     )
 
 
@@ -111,11 +131,28 @@ def refresh_dashboard(
 
 
 def run_scheduled(
-    warehouse: Warehouse, responses: DataFrame, window: ReloadWindow, retry: Retry = SCHEDULED_RETRY
+    warehouse: Warehouse,
+    responses: DataFrame,
+    window: ReloadWindow,
+    retry: Retry = SCHEDULED_RETRY,
+    dedup: bool = False,
 ) -> dict[str, DataFrame]:
-    """The unattended daily chain: the day's run, then the dashboard, each step with a retry."""
-    run_steps(warehouse, responses, window, retry)
-    return retry.run("dashboard", lambda: refresh_dashboard(warehouse))
+    """The unattended chain: extract, load, transform, statistics and dashboard, with retries.
+
+    Returns the dashboard's datasets, and the run's counts with the statistics as 'report'.
+    """
+    reports = run_steps(warehouse, responses, window, retry, dedup=dedup, load_newest=True)
+    loaded, staged = reports["load"], reports["transform"]
+    counts = {
+        "loaded": loaded.inserted,
+        "missing_time": staged.missing_time,
+        "repeats": staged.repeats,
+        "quarantined": staged.quarantined,
+        "inserted": staged.inserted,
+    }
+    figures = retry.run("statistics", lambda: _with_statistics(warehouse, counts, staged.inserted > 0))
+    report = figures.select(F.lit(loaded.file_name).alias("loaded_file"), "*")
+    return retry.run("dashboard", lambda: refresh_dashboard(warehouse)) | {"report": report}
 
 
 def catch_up(
@@ -169,6 +206,21 @@ def daily_run_with_dashboard(
     return run_scheduled(warehouse, responses, window, Retry(pause_seconds=1))["events"].drop("id")
 
 
+def deduplicated_daily_run(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 13), days: int = RELOAD_DAYS
+) -> DataFrame:
+    """Run all five jobs on a compacted stage table, keeping each event once, and report on them.
+
+    `repeats` counts the window's raw rows that a later report of their event supersedes. The
+    statistics are null if nothing was inserted; the peak is that of the dashboard's rows.
+    """
+    warehouse = working_copy(spark, data_dir, "raw_quakes", "stage_quakes")
+    compact(warehouse)
+    responses, window = read_table(spark, data_dir, "feed_responses"), ReloadWindow(run_date, days)
+    outputs = run_scheduled(warehouse, responses, window, NO_RETRY, dedup=True)
+    return with_figures(outputs["report"], outputs["headline"].select("peak_date", "peak_count"))
+
+
 def daily_runs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: work off all runs with a stop midway, and sum up the stage table by day.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import traceback
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,15 @@ from pyspark.sql import functions as F
 from tremorline.analytics import charts, maps, summary
 from tremorline.functions.magnitudes import marker_color
 from tremorline.functions.numbers import with_finite
-from tremorline.operators.scalars import with_figures
 from tremorline.schemas import MEASUREMENTS
-from tremorline.session import materialize, side_by_side
+from tremorline.session import side_by_side
 from tremorline.sources.files import Location
-from tremorline.sources.inputs import read_table
+from tremorline.sources.inputs import read_table, small_table
 from tremorline.sources.table import Table
 from tremorline.sources.warehouse import scratch_warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this many rows are aggregated in a single partition, which needs no shuffle.
-_FEW_ROWS = 100_000
-
 _HEADLINE = (
     "total",
     "avg_magnitude",
@@ -67,32 +64,50 @@ def newest_days(stage: Table, rows: int | None) -> DataFrame:
     return stage.read(usual[-days:] + others)
 
 
-def panels(shown: DataFrame, rows: int | None) -> dict[str, DataFrame]:
-    """The dashboard's datasets by name, for stored rows that number at most `rows` if given."""
-    if rows is not None and rows <= _FEW_ROWS:
-        shown = shown.coalesce(1)
-        medians = shown.agg(*(F.median(of).alias(name) for name, of in summary.MEDIANS.items()))
-    else:
-        medians = materialize(summary.medians(shown))
-    figures = summary.summary_figures(shown)
-    daily_counts, line = charts.daily_trend(shown), charts.fitted_line(shown)
+def panels(shown: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's datasets by name, for stored rows.
+
+    Each aggregate is computed once, and the panels that show it are built from its few rows.
+    """
+    spark = shown.sparkSession
+
+    def computed(aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = aggregate(shown)
+        return small_table(spark, rows.collect(), rows.schema.toNullable())
+
+    aggregates = summary.summary_figures, summary.medians, charts.daily_trend, charts.fitted_line
+    figures, medians, daily_counts, line, histogram = side_by_side(
+        spark, *(partial(computed, aggregate) for aggregate in (*aggregates, charts.histogram))
+    )
     peak = daily_counts.where("is_peak").select(
         F.col("event_date").alias("peak_date"), F.col("row_count").alias("peak_count")
     )
     marks = figures.select("avg_magnitude"), medians.select("median_magnitude")
-    return {
-        "headline": with_figures(figures, medians, peak, line).select(*_HEADLINE),
-        "magnitude_histogram": with_figures(charts.histogram(shown), *marks),
+    small = {
+        "headline": _beside(figures, medians, peak, line).select(*_HEADLINE),
+        "magnitude_histogram": _beside(histogram, *marks),
         "daily_counts": daily_counts,
-        "depth_magnitude_points": charts.scatter_points(shown),
         "depth_magnitude_line": line,
         "map_center": medians.drop("median_magnitude"),
+        "summary": summary.summary_lines(figures),
+    }
+    return {name: rows.coalesce(1) for name, rows in small.items()} | {
+        "depth_magnitude_points": charts.scatter_points(shown, line.select("depth_min", "depth_max")),
         "heat_points": maps.heat_points(shown),
         "markers": maps.markers(shown),
-        "summary": summary.summary_lines(figures),
     }
 
 
+def _beside(rows: DataFrame, *figures: DataFrame) -> DataFrame:
+    """Add the columns of computed one-row tables as constants; one without a row adds nulls."""
+    constants = [
+        F.lit(value).cast(field.dataType).alias(field.name)
+        for table in figures
+        for field, value in zip_longest(table.schema, table.first() or ())
+    ]
+    return rows.select("*", *constants)
+
+
 def publish(
     stage: DataFrame,
     folder: Location,
@@ -112,7 +127,7 @@ def publish(
         if rows is not None:
             chosen = chosen.orderBy(*order).limit(rows)
         shown = _write(edition / "events", chosen.withColumn("color", marker_color("magnitude")))
-        datasets = panels(shown, rows)
+        datasets = panels(shown)
         writes = [partial(_write, edition / name, data) for name, data in datasets.items()]
         written = dict(zip(datasets, side_by_side(folder.spark, *writes)), events=shown)
     except Exception:

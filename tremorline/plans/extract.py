@@ -14,9 +14,9 @@ from pyspark.sql.types import MapType
 from tremorline.functions.snapshot_names import snapshot_name, snapshot_name_for
 from tremorline.functions.times import DAY_MS, RELOAD_DAYS
 from tremorline.operators.latest import latest_per_key
-from tremorline.schemas import FEATURE, GEOMETRY, TEXT, layout
+from tremorline.schemas import FEATURE, TEXT, layout
 from tremorline.session import cached, side_by_side
-from tremorline.sources.geojson import report_columns, with_features
+from tremorline.sources.geojson import report_columns, whole_number, with_features
 from tremorline.sources.inputs import on_all_cores, read_table
 from tremorline.sources.snapshots import read_snapshots, write_snapshots
 from tremorline.sources.warehouse import Warehouse, scratch_warehouse
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 PAGE = ["run_date", "page_id"]
 
+# A snapshot lists later answers last, so that the load gives an event's newest report its last id.
+ROW_ORDER = ["response_id", "position"]
+
 
 @dataclass(frozen=True)
 class ExtractReport:
@@ -54,10 +57,11 @@ def refused_responses(parsed: DataFrame) -> DataFrame:
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
-    """One snapshot row for each feature of each page, with the `response_id` it came in."""
+    """One snapshot row for each feature of each page, with its `response_id` and `position`."""
     named = pages.withColumn("file_name", snapshot_name("run_date"))
-    return named.select("response_id", "file_name", F.explode("features").alias("feature")).select(
-        "response_id",
+    features = F.posexplode("features").alias("position", "feature")
+    return named.select("response_id", "file_name", features).select(
+        *ROW_ORDER,
         *report_columns(F.col("feature.properties"), F.col("feature.geometry")),
         "file_name",
     )
@@ -68,9 +72,10 @@ def extract(warehouse: Warehouse, responses: DataFrame, days: Sequence[date]) ->
     landed = on_all_cores(responses.where(F.col("run_date").isin(list(days))))
     dates, names = [str(day) for day in days], [snapshot_name_for(day) for day in days]
     with cached(parse(landed)) as parsed:
+        rows = page_rows(current_pages(parsed))
         features, refused = side_by_side(
             responses.sparkSession,
-            lambda: write_snapshots(page_rows(current_pages(parsed)), warehouse.snapshots, names),
+            lambda: write_snapshots(rows, warehouse.snapshots, names, ROW_ORDER),
             lambda: warehouse.set_aside(refused_responses(parsed), "responses", "run_date", dates),
         )
     log.info("extracted %d features; set %d responses aside", features, refused)
@@ -83,7 +88,8 @@ def validate_responses(responses: DataFrame, days: int = RELOAD_DAYS) -> DataFra
     Also counts the features, and those outside the `days` that the run asked for.
     """
     # Only a map tells an absent member from a null one.
-    parsed = with_features(responses, layout(properties=MapType(TEXT, TEXT), geometry=GEOMETRY))
+    feature = layout(properties=MapType(TEXT, TEXT), geometry=FEATURE["geometry"].dataType)
+    parsed = with_features(responses, feature)
     required = F.lit(FEATURE["properties"].dataType.names)
     midnight = F.unix_date("run_date").cast("long") * DAY_MS
 
@@ -93,7 +99,7 @@ def validate_responses(responses: DataFrame, days: int = RELOAD_DAYS) -> DataFra
         return F.coalesce(complete, F.lit(False))
 
     def is_outside(feature: Column) -> Column:
-        time = feature["properties"]["time"].try_cast("long")
+        time = whole_number(feature["properties"]["time"])
         return ~time.between(midnight - days * DAY_MS, midnight)
 
     verdict = (
@@ -110,11 +116,14 @@ def validate_responses(responses: DataFrame, days: int = RELOAD_DAYS) -> DataFra
 
 
 def record_verdicts(warehouse: Warehouse, responses: DataFrame, days: int = RELOAD_DAYS) -> None:
-    """Store the verdict on each of the `responses`, and keep the refused ones for inspection."""
+    """Store the verdict on each of the `responses`, and keep the refused ones for inspection.
+
+    They take the place of earlier verdicts on their run days; those of other days stay.
+    """
     refused_body = F.when(F.col("verdict") != "ok", F.col("body"))
     judged = validate_responses(on_all_cores(responses), days).withColumn("body", refused_body)
     warehouse.verdicts.prepare()
-    log.info("checked %d responses", warehouse.verdicts.replace(judged))
+    log.info("checked %d responses", warehouse.verdicts.replace(judged, partitions=[]))
 
 
 def flatten_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ WITH pages AS (
     QUALIFY response_id = max(response_id) OVER (PARTITION BY run_date, page_id)
 ),
 features AS (
-    SELECT response_id, run_date, unnest(json_extract(document, '$.features[*]')) AS feature
-    FROM pages
+    SELECT response_id, run_date, unnest(listed) AS feature,
+        generate_subscripts(listed, 1) AS feature_no
+    FROM (SELECT *, json_extract(document, '$.features[*]') AS listed FROM pages)
 ),
 located AS (
     SELECT *, (feature -> '$.geometry.coordinates')::DOUBLE[] AS position FROM features
 )
 SELECT
     run_date,
+    feature_no,
     response_id,
     (feature ->> '$.properties.time')::BIGINT AS time,
     feature ->> '$.properties.place' AS place,

@@ -1,2 +1,2 @@
-SELECT * EXCLUDE (run_date, response_id) REPLACE (nullif(place, '') AS place)
+SELECT * EXCLUDE (run_date, feature_no, response_id) REPLACE (nullif(place, '') AS place)
 FROM ${current_page_rows}

@@ -1,6 +1,7 @@
 -- The data lines of all snapshots, with their values and the reason if they are malformed.
 WITH split AS (
-    SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS pieces
+    SELECT *,
+        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]+(?:"[^,"]*"[^,"]*)*|),', 1) AS pieces
     FROM snapshot_lines
     WHERE file_name GLOB 'earthquake_data_*.csv'
         AND line NOT IN ('', 'time,place,magnitude,longitude,latitude,depth,file_name')

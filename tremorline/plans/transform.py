@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.numbers import with_finite
+from tremorline.functions.numbers import finite, with_finite
 from tremorline.functions.places import stage_place, stage_region
 from tremorline.functions.times import (
     RELOAD_DAYS,
@@ -19,8 +20,9 @@ from tremorline.functions.times import (
     utc_now,
 )
 from tremorline.operators.latest import latest_per_key
+from tremorline.operators.numbering import numbered
 from tremorline.schemas import MAX_TEXT_LENGTH, MEASUREMENTS, RAW, RAW_EVENT, STAGE
-from tremorline.session import materialize, side_by_side
+from tremorline.session import materialize, release, side_by_side
 from tremorline.sources.inputs import read_table
 from tremorline.sources.warehouse import Warehouse, scratch_warehouse, working_copy
 
@@ -29,10 +31,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TransformReport:
+    """`missing_time` counts all raw rows without a time, which no window ever takes."""
+
     deleted: int
     fetched: int
     inserted: int
     quarantined: int
+    repeats: int = 0
+    missing_time: int = 0
 
 
 @dataclass(frozen=True)
@@ -69,48 +75,80 @@ def to_stage(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_raw_reports(raw: DataFrame) -> DataFrame:
+    """Each event's row with the highest id, unchanged. Rows without a usable time all stay."""
+    identity = {f"_{name}": finite(name) for name in RAW_EVENT if name != "time"}
+    identity["_untimed"] = F.when(is_plausible_time("time"), None).otherwise(F.col("id"))
+    latest = latest_per_key(raw.withColumns(identity), ["time", *identity], ["id"])
+    return latest.select(*raw.columns)
+
+
 def restate_window(
-    warehouse: Warehouse, window: ReloadWindow, raw: DataFrame | None = None
+    warehouse: Warehouse, window: ReloadWindow, raw: DataFrame | None = None, dedup: bool = False
 ) -> TransformReport:
     """Recompute the stage rows of `window` from `raw`, by default the stored raw table.
 
-    Only the partitions of the window's dates are read and written.
+    With `dedup`, only each event's latest report is staged. Only the partitions of the window's
+    dates are read and written, and after a stop they hold all their old rows or all the new.
     """
     warehouse.prepare()
     spark, stage = warehouse.root.spark, warehouse.stage
-    fetched = (warehouse.raw.read() if raw is None else raw).where(window.holds_millis("time"))
     dates, inside = [str(day) for day in window.dates], window.holds("dt")
-    (deleted, staying), renumbered, quarantined = side_by_side(
-        spark,
-        lambda: stage.read(dates).agg(F.count_if(inside), F.count_if(~inside)).first(),
-        lambda: stage.with_fresh_ids(fetched),
-        lambda: _set_aside(warehouse, unfit_rows(fetched), str(window.run_date)),
+    raw, missing_time = _raw_near(warehouse, window) if raw is None else (raw, None)
+    fetched = raw.select(*RAW.names).where(window.holds_millis("time"))
+    chosen = latest_raw_reports(fetched) if dedup else fetched
+    with ExitStack() as guard:
+
+        def keep_old_rows() -> tuple[DataFrame, int, int]:
+            old = guard.enter_context(stage.fallback(dates))
+            return old, *old.agg(F.count_if(inside), F.count_if(~inside)).first()
+
+        (old, deleted, staying), new, fetched_count, missing_time = side_by_side(
+            spark,
+            keep_old_rows,
+            lambda: numbered(chosen.orderBy("id")),
+            lambda: dedup and fetched.count(),
+            lambda: raw.where("time IS NULL").count() if missing_time is None else missing_time,
+        )
+        # The window ends inside its last date, whose other rows are written back.
+        rows = to_stage(stage.with_fresh_ids(new)).select(*STAGE.names).union(old.where(~inside))
+        inserted, quarantined = side_by_side(
+            spark,
+            lambda: stage.replace(rows, dates) - staying,
+            lambda: _set_aside(warehouse, unfit_rows(new), str(window.run_date)),
+        )
+    repeats = fetched_count - inserted - quarantined if dedup else 0
+    report = TransformReport(
+        deleted, inserted + quarantined + repeats, inserted, quarantined, repeats, missing_time
     )
-    rows = to_stage(renumbered).select(*STAGE.names)
-    if staying:
-        # The window ends inside its last date, whose other rows exist nowhere else.
-        with stage.fallback(stage.read(dates[-1:]), dates[-1:]) as last_date:
-            inserted = stage.replace(rows.union(last_date.where(~inside)), dates) - staying
-    else:
-        inserted = stage.replace(rows, dates)
-    report = TransformReport(deleted, inserted + quarantined, inserted, quarantined)
     log.info("%s to %s: %s", window.first_date, window.run_date, report)
     return report
 
 
+def _raw_near(warehouse: Warehouse, window: ReloadWindow) -> tuple[DataFrame, int]:
+    """The snapshots whose times reach into the window, and how many raw rows have no time."""
+    spans = warehouse.raw.spans()
+    overlapping = [
+        name
+        for name, (least, greatest, _) in spans.items()
+        if least is not None and least < window.end_millis and greatest >= window.start_millis
+    ]
+    return warehouse.raw.read(overlapping), sum(span.missing for span in spans.values())
+
+
 def backfill(warehouse: Warehouse, raw: DataFrame | None = None) -> BackfillReport:
     """Rebuild the whole stage table with each event's latest raw row, under that row's id."""
     warehouse.prepare()
-    raw = with_finite(warehouse.raw.read() if raw is None else raw, *MEASUREMENTS)
-    timed = F.coalesce(is_plausible_time("time"), F.lit(False))
-    events = materialize(latest_per_key(raw.where(timed), RAW_EVENT, ["id"]))
-    unfit = unfit_rows(events.unionByName(raw.where(~timed)))
+    raw = (warehouse.raw.read() if raw is None else raw).select(*RAW.names)
+    events = materialize(with_finite(latest_raw_reports(raw), *MEASUREMENTS))
+    # Counting the raw rows reads only the files' footers.
     kept, quarantined, raw_rows = side_by_side(
         raw.sparkSession,
-        lambda: warehouse.stage.replace(to_stage(events)),
-        lambda: _set_aside(warehouse, unfit, "backfill"),
+        lambda: warehouse.stage.revise(lambda _: to_stage(events)),
+        lambda: _set_aside(warehouse, unfit_rows(events), "backfill"),
         raw.count,
     )
+    release(events)
     report = BackfillReport(kept, raw_rows - kept - quarantined, quarantined)
     log.info("%s", report)
     return report

@@ -5,34 +5,48 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.numbers import finite
 from tremorline.operators.latest import latest_per_key
+from tremorline.operators.numbering import numbered
 from tremorline.schemas import STAGE_V1
+from tremorline.session import side_by_side
 from tremorline.sources.inputs import read_table
-from tremorline.sources.warehouse import Warehouse, import_tables, scratch_warehouse, working_copy
+from tremorline.sources.partitions import partition_names
+from tremorline.sources.warehouse import Warehouse, scratch_warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
 
+def _position() -> dict[str, Column]:
+    return {f"_{name}": finite(name) for name in ("latitude", "longitude", "depth")}
+
+
 def latest_reports(stage: DataFrame) -> DataFrame:
     """Each event's row with the highest id, unchanged. Rows without a time all stay."""
-    identity = {f"_{name}": finite(name) for name in ("latitude", "longitude", "depth")}
-    identity["_undated"] = F.when(F.col("dt").isNull(), F.col("id"))
+    identity = {**_position(), "_undated": F.when(F.col("dt").isNull(), F.col("id"))}
     latest = latest_per_key(stage.withColumns(identity), ["dt", *identity], ["id"])
     return latest.select(*stage.columns)
 
 
 def compact(warehouse: Warehouse) -> int:
-    """Rewrite the stage table with each event once, and return the number of removed rows."""
+    """Keep each event once in the stage table, and return the number of removed rows.
+
+    An event's reports share a date, so only the dates that have repeats are rewritten.
+    """
     warehouse.prepare()
-    stored = warehouse.stage.read()
-    before = stored.count()
-    removed = before - warehouse.stage.rewrite(latest_reports(stored))
-    log.info("removed %d of %d stage rows", removed, before)
-    return removed
+    stage = warehouse.stage
+    reports = stage.read().where("dt IS NOT NULL").groupBy("dt", *_position().values()).count()
+    dates, removed = (
+        reports.where(F.col("count") > 1)
+        .agg(partition_names(stage.partitioning.value()), F.sum(F.col("count") - 1))
+        .first()
+    )
+    stage.revise(latest_reports, dates)
+    log.info("removed %d stage rows from %d dates", removed or 0, len(dates))
+    return removed or 0
 
 
 def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +69,11 @@ def stage_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     first_layout = replace(warehouse.stage, schema=STAGE_V1)
     first_layout.prepare()
-    first_layout.append(read_table(spark, data_dir, "stage_quakes_v1"))
-
-    warehouse.prepare()
-    import_tables(warehouse, data_dir, "stage_quakes")
+    _, current = side_by_side(
+        spark,
+        lambda: first_layout.append(read_table(spark, data_dir, "stage_quakes_v1")),
+        lambda: numbered(read_table(spark, data_dir, "stage_quakes").orderBy("id")),
+    )
+    warehouse.stage.prepare()
+    warehouse.stage.append(warehouse.stage.with_fresh_ids(current))
     return warehouse.stage.read().drop("id")

@@ -22,7 +22,7 @@ from tremorline.models import (
     robust_line,
     triggering,
 )
-from tremorline.plans import catalog, daily, dashboard, extract, load, transform, upkeep
+from tremorline.plans import catalog, daily, dashboard, extract, load, raw_upkeep, transform, upkeep
 from tremorline.streaming import ingest, monitors, swarms
 
 _QUERIES = (
@@ -37,11 +37,14 @@ _QUERIES = (
     transform.stage_backfill,
     upkeep.stage_compaction,
     upkeep.stage_schema_upgrade,
+    raw_upkeep.retire_withdrawn_events,
+    raw_upkeep.raw_report_repair,
     catalog.catalog_upsert,
     dashboard.dashboard_refresh,
     dashboard.dashboard_all_rows,
     daily.daily_etl_run,
     daily.daily_run_with_dashboard,
+    daily.deduplicated_daily_run,
     daily.daily_runs_restart,
     summary.stage_statistics,
     summary.newest_events,

@@ -34,8 +34,11 @@ MAX_TEXT_LENGTH = 255
 
 GEOMETRY = layout(coordinates=ArrayType(DOUBLE))
 
-# The members of a GeoJSON feature that the raw table keeps.
-FEATURE = layout(properties=layout(time=LONG, place=TEXT, mag=DOUBLE), geometry=GEOMETRY)
+# The members of a GeoJSON feature that the raw table keeps. They are read as text, so that a
+# value of an unexpected type does not spoil its whole document.
+FEATURE = layout(
+    properties=layout(time=TEXT, place=TEXT, mag=TEXT), geometry=layout(coordinates=ArrayType(TEXT))
+)
 
 FEED_RESPONSES = layout(
     response_id=LONG,
@@ -80,6 +83,10 @@ SNAPSHOT = layout(
 
 RAW = StructType([StructField("id", LONG), *SNAPSHOT])
 
+# A warehouse's raw table also says where the rows that it took over came from.
+PROVENANCE = layout(source_id=LONG, source_path=TEXT)
+STORED_RAW = StructType([*RAW, *PROVENANCE])
+
 # The raw table keeps no event id: rows that are equal in these columns report one event.
 RAW_EVENT = ("time", "latitude", "longitude", "depth")
 

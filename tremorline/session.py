@@ -23,10 +23,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a year of daily partitions directly is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Opening a file costs more than a few rows, so even a small write is spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ACTIONS_AT_ONCE = 16
+
 _STORED_STEPS: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
 
@@ -117,6 +123,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended when this returns or raises, so a retry never races a write.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -9,6 +9,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
+
+@dataclass(frozen=True)
+class Entry:
+    name: str
+    is_folder: bool
+    modified_millis: int
+
 
 @dataclass(frozen=True)
 class Location:
@@ -39,6 +48,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def entries(self) -> list[Entry]:
+        """What this folder holds. A subfolder is as old as the first thing in it."""
+        file_system, path = self._hadoop()
+        found = []
+        for status in file_system.listStatus(path) if file_system.exists(path) else ():
+            inside = file_system.listStatusIterator(status.getPath())
+            modified = (inside.next() if inside.hasNext() else status).getModificationTime()
+            found.append(Entry(status.getPath().getName(), status.isDirectory(), modified))
+        return found
+
     def files_and_bytes(self) -> tuple[int, int]:
         """How much this folder holds at any depth."""
         file_system, path = self._hadoop()
@@ -55,9 +74,10 @@ class Location:
         return folder
 
     def read_json(self) -> Any:
-        """The stored value; None if the file is absent or its writer was stopped midway."""
-        file_system, path = self._hadoop()
-        if not file_system.exists(path):
+        """The stored value; None if there is none."""
+        file_system, path = self._without_checksums()
+        # An object store has no renaming in one step, so a stop may leave only the draft.
+        if not (file_system.exists(path) or file_system.exists(path := path.suffix(_DRAFT))):
             return None
         stream = file_system.open(path)
         try:
@@ -68,12 +88,25 @@ class Location:
             stream.close()
 
     def write_json(self, value: dict | None) -> None:
-        file_system, path = self._hadoop()
-        stream = file_system.create(path, True)
+        """Write a draft and rename it, so that a stop leaves the old value or the new one."""
+        file_system, path = self._without_checksums()
+        content, draft = json.dumps(value, default=str).encode(), path.suffix(_DRAFT)
+        stream = file_system.create(draft, True)
         try:
-            stream.write(json.dumps(value, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
+        if not file_system.rename(draft, path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileUtil.rename(file_system, draft, path, options)
+
+    def _without_checksums(self) -> tuple[Any, Any]:
+        """On a local disk, a checksum is a second file, which cannot be renamed in one step."""
+        file_system, path = self._hadoop()
+        is_local = file_system.getUri().getScheme() == "file"
+        return file_system.getRawFileSystem() if is_local else file_system, path
 
 
 class WorkFolder(Location):

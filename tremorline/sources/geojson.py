@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,19 +25,21 @@ def with_features(responses: DataFrame, feature: StructType = FEATURE) -> DataFr
     """Parse each response's body once, adding its `features` and a `refusal`.
 
     The refusal is 'http_error', 'unreadable' for anything but one well-formed JSON object
-    with members of the declared types, or null for a good response.
+    with objects and lists where GeoJSON has them, or null for a good response.
 
     Spark's parser ignores whatever follows a document's first value. So the body is parsed
-    as the first of two list elements, and counts only if the second is reached intact.
+    as the first of two list elements, and counts only if the second is reached intact. That
+    one bears a random name, which no body can know.
     """
-    document = layout(features=ArrayType(feature), end_of_body=BOOLEAN)
+    marker = f"end_{uuid.uuid4().hex}"
+    document = layout(features=ArrayType(feature), **{marker: BOOLEAN})
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    wrapped = F.concat(F.lit('{"parts":['), F.col("body"), F.lit(',{"end_of_body":true}]}'))
+    wrapped = F.concat(F.lit('{"parts":['), F.col("body"), F.lit(f',{{"{marker}":true}}]}}'))
     parsed = F.from_json(
         F.when(answered, wrapped), layout(parts=ArrayType(document), fault=TEXT), _STRICT_JSON
     )
     body, end = F.get("parts", 0), F.get("parts", 1)
-    whole = F.col("fault").isNull() & (F.size("parts") == 2) & end["end_of_body"]
+    whole = F.col("fault").isNull() & (F.size("parts") == 2) & end[marker]
     good = F.coalesce(whole & body.isNotNull(), F.lit(False))
     # As a generator, the parse is not repeated in every filter on its result.
     return responses.select("*", F.inline(F.array(parsed))).select(
@@ -46,19 +49,24 @@ def with_features(responses: DataFrame, feature: StructType = FEATURE) -> DataFr
     )
 
 
+def whole_number(member: Column) -> Column:
+    """A member as a whole number, also if written with a fraction or exponent; else null."""
+    return F.coalesce(member.try_cast("long"), member.try_cast("double").try_cast("long"))
+
+
 def report_columns(properties: Column, geometry: Column) -> list[Column]:
     """A feature as `time`, `place`, `magnitude`, `longitude`, `latitude` and `depth`."""
     return [
-        properties["time"].alias("time"),
+        whole_number(properties["time"]).alias("time"),
         properties["place"].alias("place"),
-        properties["mag"].alias("magnitude"),
+        properties["mag"].try_cast("double").alias("magnitude"),
         *position_columns(geometry, absent=0.0),
     ]
 
 
 def position_columns(geometry: Column, absent: float | None) -> list[Column]:
     """The three coordinates. Those the list lacks become `absent`; null ones stay null."""
-    coordinates = geometry["coordinates"]
+    coordinates = geometry["coordinates"].try_cast("array<double>")
     return [
         F.when(F.size(coordinates) > index, F.get(coordinates, index)).otherwise(absent).alias(name)
         for index, name in enumerate(("longitude", "latitude", "depth"))

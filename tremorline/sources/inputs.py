@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tremorline.schemas import TABLES
+from tremorline.functions.times import midnight
+from tremorline.schemas import STAGE, TABLES
 from tremorline.sources.files import Location
 
 # A stream takes in at most this much Parquet per micro-batch and core (and at least one file).
@@ -27,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
+def read_stage_days(
+    spark: SparkSession, data_dir: str, since: date | None = None, before: date | None = None
+) -> DataFrame:
+    """The stage rows with `dt` in a range of dates. In a warehouse, other days are not opened."""
+    stage = spark.read.schema(STAGE).parquet(table_path(data_dir, "stage_quakes"))
+    for name in {"dt", "event_date"}.intersection(stage.columns):
+        bound = midnight if name == "dt" else F.lit
+        if since:
+            stage = stage.where(F.col(name) >= bound(since))
+        if before:
+            stage = stage.where(F.col(name) < bound(before))
+    return stage.select(*STAGE.names)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -59,12 +75,3 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan of few splits before costly parsing. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def row_numbers(scan: DataFrame) -> Column:
-    """A unique number for each row read straight from files, the same on every reading.
-
-    Spark's own row ids lie 2^33 apart from task to task; interleaved, they stay small.
-    """
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    return row_in_task * scan.rdd.getNumPartitions() + F.spark_partition_id()

@@ -35,7 +35,7 @@ class KeyedTable:
     version: Sequence[str]
 
     def prepare(self) -> None:
-        """Create the table if absent, and finish an interrupted merge."""
+        """Create the table if absent, and undo an interrupted merge."""
         self._writing_to("merged").prepare()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -44,11 +44,14 @@ class KeyedTable:
             self.compact()
 
     def read(self) -> DataFrame:
-        return latest_per_key(self._writing_to("merged").read(), self.key, self.version)
+        return self._current(self._writing_to("merged").read())
 
     def compact(self) -> None:
         """Drop superseded rows and merge the small files of many upserts."""
-        self._writing_to("merged").rewrite(self.read())
+        self._writing_to("merged").revise(self._current)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, self.version)
 
     def _writing_to(self, partition: str) -> Table:
         return Table(self.folder, self.schema, single_partition(partition))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tremorline.session import side_by_side
 from tremorline.sources.files import Location
 
 # Spark's name for the partition of rows whose partition value is null.
@@ -30,6 +32,7 @@ def write_partitions(
     options: Mapping[str, Any] | None = None,
     regroup: bool = True,
     sort_by: Sequence[str] = (),
+    file_order: Sequence[str] = (),
     metrics: Sequence[Column] = (),
 ) -> dict[str, Any]:
     """Write `rows` by `column`, and return their count as 'rows' with the further `metrics`.
@@ -40,29 +43,38 @@ def write_partitions(
 
     To `regroup` gives each partition few files of even size, yet spreads a huge partition
     over many tasks. The figures are observed after that shuffle, where a retried task
-    cannot count twice.
+    cannot count twice. With `file_order`, a partition's rows follow those columns from its
+    first file to its last; the columns themselves are not written.
     """
     options, observation = options or {}, Observation()
-    filled = [_partition_names(column).alias("filled")] if replacing else []
+    filled = [partition_names(F.col(column)).alias("filled")] if replacing else []
+    if file_order:
+        rows = rows.repartitionByRange(column, *file_order)
+    elif regroup:
+        rows = rows.hint("rebalance", column)
     (
-        (rows.hint("rebalance", column) if regroup else rows)
-        .observe(observation, F.count("*").alias("rows"), *filled, *metrics)
-        .sortWithinPartitions(column, *sort_by)
+        rows.observe(observation, F.count("*").alias("rows"), *filled, *metrics)
+        .sortWithinPartitions(column, *sort_by, *file_order)
+        .drop(*file_order)
         .write.format(file_format)
         .options(**options, partitionOverwriteMode="dynamic")
         .mode("append" if replacing is None else "overwrite")
         .partitionBy(column)
         .save(folder.path)
     )
+
+    def leave_empty(name: str) -> None:
+        nothing = rows.drop(column, *file_order).limit(0).write.format(file_format)
+        nothing.options(**options).mode("overwrite").save((folder / f"{column}={name}").path)
+
     figures = observation.get
-    for name in sorted(set(replacing or ()) - set(figures.get("filled", ()))):
-        nothing = rows.drop(column).limit(0).write.format(file_format).options(**options)
-        nothing.mode("overwrite").save((folder / f"{column}={name}").path)
+    unfilled = set(replacing or ()) - set(figures.get("filled", ()))
+    side_by_side(folder.spark, *(partial(leave_empty, name) for name in unfilled))
     return figures
 
 
-def _partition_names(column: str) -> Column:
+def partition_names(value: Column) -> Column:
     """An aggregate: the rows' partitions, as they are spelled in the subfolders' names."""
-    named = F.collect_set(column).cast("array<string>")
-    has_nulls = F.count(column) < F.count("*")
+    named = F.collect_set(value).cast("array<string>")
+    has_nulls = F.count(value) < F.count("*")
     return F.when(has_nulls, F.array_append(named, NULL_PARTITION)).otherwise(named)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorline.sources.files import Location
+from tremorline.sources.files import Location, WorkFolder
 from tremorline.sources.inputs import read_folders
-from tremorline.sources.partitions import stored_partitions, write_partitions
+from tremorline.sources.partitions import partition_names, stored_partitions, write_partitions
 
 
 @dataclass(frozen=True)
@@ -31,13 +32,21 @@ def single_partition(name: str) -> Partitioning:
 UNPARTITIONED = single_partition("all")
 
 
+class Span(NamedTuple):
+    """The least and greatest value of a column in one partition, and how many are missing."""
+
+    least: int | None = None
+    greatest: int | None = None
+    missing: int = 0
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. Any Parquet reader can query its folder.
 
     The subfolder `_meta`, which such readers skip, records the stored layout and, for a
     `numbered` table, the last `id` in use. It also holds the spare copy of a `fallback`.
-    Every write returns the number of rows written.
+    Every write returns the number of rows written; they may lack the `optional` columns.
     """
 
     folder: Location
@@ -45,9 +54,10 @@ class Table:
     partitioning: Partitioning = UNPARTITIONED
     sort_by: Sequence[str] = ()
     numbered: bool = False
+    optional: Sequence[str] = ()
 
     def prepare(self) -> list[str]:
-        """Create the table if absent, add missing columns, and mend an interrupted write.
+        """Create the table if absent, add missing columns, and undo an interrupted change.
 
         Returns the names of the added columns. No data file is rewritten for them: rows
         stored without a column read it as null.
@@ -64,6 +74,7 @@ class Table:
         if pending := (self._meta / "pending.json").read_json():
             self.replace(self._spare_rows(pending["spare"]), pending["partitions"])
             (self._meta / "pending.json").write_json(None)
+            self._keep_spare(self.read([])).remove()
         return added
 
     def stored_schema(self) -> StructType | None:
@@ -87,58 +98,94 @@ class Table:
             return recorded["last"]
         return (self.read().agg(F.max("id")).first()[0] or 0) if self.partitions() else 0
 
-    def with_fresh_ids(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their ids moved above all stored ones. Later reports keep higher ids."""
-        first_id = rows.agg(F.min("id")).first()[0] or 0
-        return rows.withColumn("id", F.col("id") - first_id + self.last_id() + 1)
-
-    def append(self, rows: DataFrame) -> int:
-        return self._write(rows, replacing=None, regroup=self.partitioning.varies)
+    def with_fresh_ids(self, numbered_rows: DataFrame) -> DataFrame:
+        """Turn each row's `number` into an `id` that follows the stored ones."""
+        return numbered_rows.withColumn("id", F.col("number") + self.last_id()).drop("number")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which `rows` belong."""
+        return sorted(rows.agg(partition_names(self.partitioning.value())).first()[0])
+
+    def spans(self) -> dict[str, Span]:
+        """Each partition's span of the first `sort_by` column. Only changed ones are read."""
+        known, name = (self._meta / "spans.json").read_json() or {}, self.sort_by[0]
+        if changed := [partition for partition in self.partitions() if partition not in known]:
+            measured = (
+                self.read(changed)
+                .groupBy(self.partitioning.value().cast("string"))
+                .agg(F.min(name), F.max(name), F.count_if(F.col(name).isNull()))
+            )
+            known |= dict.fromkeys(changed, Span()) | {key: span for key, *span in measured.collect()}
+            (self._meta / "spans.json").write_json(known)
+        return {partition: Span(*span) for partition, span in known.items()}
+
+    def append(self, rows: DataFrame, regroup: bool = True) -> int:
+        self._forget_spans(None)
+        return self._write(rows, replacing=None, regroup=regroup and self.partitioning.varies)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
-        """Make `rows` the content of the given partitions, or of the whole table.
+        """Make `rows` the content of the given partitions and their own, or of the whole table.
 
-        For rows that come from other tables: if a stop hits the moment in which Spark swaps
-        the folders, running the job again restores them.
+        Spark swaps the folders one by one, so only within a `fallback` is this all or nothing.
         """
-        if partitions is None:
-            return self._write(rows, self.partitions(), regroup=self.partitioning.varies)
-        present = [name for name in partitions if self.partition_folder(name).exists()]
-        return self._write(rows, present, regroup=len(partitions) > 1)
-
-    def rewrite(self, rows: DataFrame) -> int:
-        """Replace the table by rows that derive from it, and so have no other copy."""
-        with self.fallback(rows) as spare:
-            return self.replace(spare)
+        self._forget_spans(partitions)
+        is_single = not self.partitioning.varies or len(partitions or ()) == 1
+        return self._write(rows, self._present(partitions), regroup=not is_single)
+
+    def revise(
+        self, change: Callable[[DataFrame], DataFrame], partitions: Sequence[str] | None = None
+    ) -> int:
+        """Replace the rows of some partitions, or of all, by a function of them; all or nothing."""
+        if partitions is not None and not partitions:
+            return 0
+        with self.fallback(partitions) as stored:
+            return self.replace(change(stored), partitions)
 
     @contextmanager
-    def fallback(
-        self, rows: DataFrame, partitions: Sequence[str] | None = None
-    ) -> Iterator[DataFrame]:
-        """Keep a spare copy of `rows`, which the block may read while it overwrites the table.
+    def fallback(self, partitions: Sequence[str] | None = None) -> Iterator[DataFrame]:
+        """Keep a spare copy of some partitions, or of all, while the block overwrites them.
 
-        If the block does not get through, the next `prepare` makes the copy the content of
-        the given partitions, or of the whole table. So a stop at any moment loses nothing.
+        The block may read the copy. If it does not get through, the next `prepare` puts the
+        copy back, so a stop at any moment leaves all the old rows or all the new ones.
         """
-        spare = self._meta.new_work_folder("spare")
-        self._in_layout(rows).write.mode("append").parquet(spare.path)
-        (self._meta / "pending.json").write_json({"spare": spare.name, "partitions": partitions})
-        yield self._spare_rows(spare.name)
+        present = self._present(partitions)
+        spare = self._keep_spare(self.read(present)) if present else None
+        record = {"spare": spare and spare.name, "partitions": partitions}
+        (self._meta / "pending.json").write_json(record)
+        yield self._spare_rows(record["spare"])
         (self._meta / "pending.json").write_json(None)
-        spare.remove()
+        if spare:
+            spare.remove()
 
     @property
     def _meta(self) -> Location:
         return self.folder / "_meta"
 
-    def _spare_rows(self, name: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet((self._meta / name).path)
+    def _present(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return self.partitions()
+        return [name for name in partitions if self.partition_folder(name).exists()]
+
+    def _keep_spare(self, rows: DataFrame) -> WorkFolder:
+        """There is only ever one spare copy, so stops do not pile them up."""
+        spare = WorkFolder(self.folder.spark, (self._meta / "spare").path)
+        rows.write.mode("overwrite").parquet(spare.path)
+        return spare
+
+    def _spare_rows(self, name: str | None) -> DataFrame:
+        return read_folders(self.folder.spark, self.schema, *([self._meta / name] if name else []))
+
+    def _forget_spans(self, partitions: Collection[str] | None) -> None:
+        if self.sort_by and (known := (self._meta / "spans.json").read_json()):
+            kept = set(known) - set(partitions or known)
+            (self._meta / "spans.json").write_json({name: known[name] for name in kept})
 
     def _in_layout(self, rows: DataFrame) -> DataFrame:
         stored = self.stored_schema()
         if stored is None or set(stored.names) != set(self.schema.names):
             raise ValueError(f"{self.folder.path} is absent or has another layout; prepare it")
-        return rows.select(*self.schema.names).to(self.schema)
+        absent = set(self.optional) - set(rows.columns)
+        return rows.select(*(name for name in self.schema.names if name not in absent)).to(self.schema)
 
     def _write(self, rows: DataFrame, replacing: Collection[str] | None, regroup: bool) -> int:
         filed = self._in_layout(rows).withColumn(self.partitioning.name, self.partitioning.value())

@@ -8,9 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorline.functions.snapshot_names import snapshot_key
-from tremorline.schemas import RAW, STAGE, VERDICTS
+from tremorline.operators.numbering import numbered
+from tremorline.schemas import DATE, PROVENANCE, STAGE, STORED_RAW, TEXT, VERDICTS, layout
 from tremorline.session import scratch_folder, side_by_side
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import read_table
@@ -19,6 +21,7 @@ from tremorline.sources.table import Partitioning, Table
 
 BY_SNAPSHOT = Partitioning("snapshot", lambda: snapshot_key("file_name"))
 BY_EVENT_DATE = Partitioning("event_date", lambda: F.to_date("dt"))
+BY_RUN = Partitioning("run", lambda: F.col("run_date"))
 
 IMPORTABLE = ("raw_quakes", "stage_quakes", "stage_quakes_v1")
 
@@ -34,15 +37,29 @@ class Warehouse:
     def raw(self) -> Table:
         """Sorted by time, so that a window's filter skips old data by its statistics."""
         folder = self.root / "raw_quakes.parquet"
-        return Table(folder, RAW, BY_SNAPSHOT, sort_by=["time"], numbered=True)
+        return Table(
+            folder, STORED_RAW, BY_SNAPSHOT, ["time"], numbered=True, optional=PROVENANCE.names
+        )
 
     @property
     def stage(self) -> Table:
         return Table(self.root / "stage_quakes.parquet", STAGE, BY_EVENT_DATE, numbered=True)
 
+    @property
+    def withdrawn(self) -> Table:
+        """The raw rows of events that the feed has taken back."""
+        schema = StructType([*STORED_RAW, *layout(withdrawn_on=DATE)])
+        return Table(self.root / "raw_withdrawn.parquet", schema, BY_SNAPSHOT)
+
+    @property
+    def originals(self) -> Table:
+        """Repaired raw rows as they were before."""
+        schema = StructType([*STORED_RAW, *layout(repairs=TEXT)])
+        return Table(self.root / "raw_originals.parquet", schema, BY_SNAPSHOT)
+
     @property
     def verdicts(self) -> Table:
-        return Table(self.root / "response_verdicts.parquet", VERDICTS)
+        return Table(self.root / "response_verdicts.parquet", VERDICTS, BY_RUN)
 
     @property
     def snapshots(self) -> Location:
@@ -87,13 +104,18 @@ def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
             if name.startswith(prefix):
                 table.prepare()
                 rows = read_table(spark, data_dir, name).to(table.schema)
-                table.append(table.with_fresh_ids(rows) if table.partitions() else rows)
+                table.append(with_unused_ids(table, rows))
 
     side_by_side(
         spark, partial(add_to, warehouse.raw, "raw"), partial(add_to, warehouse.stage, "stage")
     )
 
 
+def with_unused_ids(table: Table, rows: DataFrame) -> DataFrame:
+    """`rows` as they are for a table that has had none, else numbered on in their own order."""
+    return table.with_fresh_ids(numbered(rows.orderBy("id"))) if table.partitions() else rows
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder, which lasts until the application ends."""
     return Warehouse(scratch_folder(spark, "warehouse"))

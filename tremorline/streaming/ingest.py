@@ -5,30 +5,36 @@ The folders of the load and transform jobs are data folders, so reports can be r
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tremorline.functions.numbers import with_finite
+from tremorline.functions.numbers import finite
 from tremorline.functions.snapshot_names import is_snapshot_name
 from tremorline.plans.catalog import catalog_table, current_events, newest_versions
 from tremorline.plans.extract import PAGE, current_pages, page_rows, parse, refused_responses
-from tremorline.plans.transform import to_stage, unfit_rows
-from tremorline.schemas import DATE, FEATURE, LONG, MEASUREMENTS, RAW, STAGE, layout
+from tremorline.plans.transform import stage_fault, to_stage, unfit_rows
+from tremorline.schemas import (
+    DATE,
+    FEATURE,
+    LONG,
+    MEASUREMENTS,
+    RAW,
+    REJECTED_LINES,
+    STAGE,
+    TEXT,
+    layout,
+)
 from tremorline.session import cached
 from tremorline.sources.files import Location
-from tremorline.sources.inputs import on_all_cores, read_folders
+from tremorline.sources.inputs import on_all_cores
 from tremorline.sources.keyed import KeyedTable
 from tremorline.sources.snapshots import parse_lines
 from tremorline.sources.warehouse import BY_EVENT_DATE, BY_SNAPSHOT
 from tremorline.streaming.job import StreamJob
 from tremorline.streaming.sightings import sightings
-
-_ROWS_PER_WRITER = 2_000_000
-_FEWEST_WRITERS = 8
+from tremorline.streaming.sink import BatchSink
 
 
 class FeedToRaw(StreamJob):
@@ -53,7 +59,7 @@ class FeedToRaw(StreamJob):
         return {"table": rows.writeStream.foreachBatch(self.store)}
 
     def result(self) -> DataFrame:
-        return page_rows(self.pages.read())
+        return page_rows(self.pages.read()).drop("position")
 
 
 class SnapshotLoad(StreamJob):
@@ -62,22 +68,28 @@ class SnapshotLoad(StreamJob):
     source = "snapshot_lines"
 
     @property
-    def raw(self) -> Location:
-        return self.folder / "raw_quakes.parquet"
+    def raw(self) -> BatchSink:
+        return BatchSink(self.folder / "raw_quakes.parquet", RAW, BY_SNAPSHOT)
+
+    @property
+    def quarantine(self) -> BatchSink:
+        return BatchSink(self.folder / "quarantine", REJECTED_LINES)
+
+    def store(self, lines: DataFrame, batch: int) -> None:
+        malformed = F.col("reason").isNotNull()
+        parsed = parse_lines(lines).withColumn("line", F.when(malformed, F.col("line")))
+        with cached(parsed) as records:
+            self.raw.add(records.where(~malformed).withColumnRenamed("line_id", "id"), batch)
+            self.quarantine.add(records.where(malformed), batch)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        records = parse_lines(rows.where(is_snapshot_name("file_name")))
-        good = records.where(F.col("reason").isNull()).withColumnRenamed("line_id", "id")
-        malformed = records.where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
-        filed = good.select(*RAW.names, BY_SNAPSHOT.value().alias("snapshot"))
-        return {
-            "table": _appending(filed, self.raw).partitionBy("snapshot"),
-            "quarantine": _appending(malformed, self.folder / "quarantine"),
-        }
+        self.raw.table.prepare()
+        self.quarantine.table.prepare()
+        lines = rows.where(is_snapshot_name("file_name"))
+        return {"table": lines.writeStream.foreachBatch(self.store)}
 
     def result(self) -> DataFrame:
-        raw = self.folder.spark.read.schema(RAW).parquet(self.raw.path)
-        return raw.select(*RAW.names).withColumnRenamed("id", "line_id")
+        return self.raw.read().withColumnRenamed("id", "line_id")
 
 
 class RawToStage(StreamJob):
@@ -86,38 +98,32 @@ class RawToStage(StreamJob):
     source = "raw_quakes"
 
     @property
-    def stage(self) -> Location:
-        return self.folder / "stage_quakes.parquet"
+    def stage(self) -> BatchSink:
+        return BatchSink(self.folder / "stage_quakes.parquet", STAGE, BY_EVENT_DATE)
+
+    @property
+    def quarantine(self) -> BatchSink:
+        return BatchSink(self.folder / "quarantine", StructType([*RAW, *layout(reason=TEXT)]))
 
     def store(self, touched: DataFrame, batch: int) -> None:
-        """Each micro-batch has its own folder in a day's partition, which a replay overwrites."""
-        staged = to_stage(touched.where("is_new")).select(
-            *STAGE.names, BY_EVENT_DATE.value().alias("event_date"), F.lit(batch).alias("batch")
-        )
-        # Stateful streams run without adaptive execution, so the write is sized by hand.
-        with cached(staged):
-            writers = max(math.ceil(staged.count() / _ROWS_PER_WRITER), _FEWEST_WRITERS)
-            (
-                staged.repartitionByRange(writers, "event_date", "id")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("event_date", "batch")
-                .parquet(self.stage.path)
-            )
+        with cached(touched.where("is_new")) as new:
+            self.stage.add(to_stage(new), batch)
+            self.quarantine.add(unfit_rows(new), batch)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        self.stage.table.prepare()
+        self.quarantine.table.prepare()
         # Adding zero turns -0.0 into 0.0, which the stored state would tell apart.
-        reports = with_finite(rows, *MEASUREMENTS).withColumns(
-            {name: F.col(name) + 0.0 for name in MEASUREMENTS}
-        )
-        seen = sightings(reports, ["time", "place", *MEASUREMENTS], F.max("id").alias("id"))
-        return {
-            "table": seen.writeStream.outputMode("update").foreachBatch(self.store),
-            "quarantine": _appending(unfit_rows(rows), self.folder / "quarantine"),
-        }
+        values = {name: finite(name) + 0.0 for name in MEASUREMENTS}
+        # Unfit rows pass through the same state, each under its own id, to be set aside.
+        unfit = stage_fault().isNotNull()
+        own = {"unfit_id": F.when(unfit, F.col("id")), "file_name": F.when(unfit, F.col("file_name"))}
+        key = ["time", "place", *values, *own]
+        seen = sightings(rows.withColumns(values | own), key, F.max("id").alias("id"))
+        return {"table": seen.writeStream.outputMode("update").foreachBatch(self.store)}
 
     def result(self) -> DataFrame:
-        return read_folders(self.folder.spark, STAGE, self.stage).drop("id", "created_at")
+        return self.stage.read().drop("id", "created_at")
 
 
 class CurrentCatalog(StreamJob):
@@ -140,11 +146,6 @@ class CurrentCatalog(StreamJob):
         return current_events(self.catalog)
 
 
-def _appending(rows: DataFrame, folder: Location) -> DataStreamWriter:
-    """Spark's file sink, whose log shows the files of each micro-batch exactly once."""
-    return rows.writeStream.format("parquet").option("path", folder.path)
-
-
 def stream_feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of each page's last good response, ingested as a stream."""
     return FeedToRaw.from_start(spark, data_dir)

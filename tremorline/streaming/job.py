@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from tremorline.schemas import LONG
-from tremorline.session import scratch_folder
+from tremorline.session import materialize, release, scratch_folder
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import stream_table
 from tremorline.sources.keyed import KeyedTable
+from tremorline.sources.table import Partitioning, Table
 
 # State without a watermark outgrows the heap, so it is kept on disk unless the session objects.
 _STATE_ON_DISK = {
@@ -80,8 +81,7 @@ class AggregateJob(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        versioned = StructType([*self.schema, StructField("batch", LONG)])
-        return KeyedTable(self.folder / "table", versioned, self.key, ["batch"])
+        return KeyedTable(self.folder / "table", self._versioned, self.key, ["batch"])
 
     def store(self, touched: DataFrame, batch: int) -> None:
         """Upsert a micro-batch's rows, which are in `schema` with one per `key`."""
@@ -95,14 +95,21 @@ class AggregateJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().select(*self.schema.names)
 
+    @property
+    def _versioned(self) -> StructType:
+        return StructType([*self.schema, StructField("batch", LONG)])
+
 
 class TallyJob(AggregateJob):
     """Keeps exact counts of distinct things, which streams cannot aggregate directly.
 
     The stream's state holds the things themselves as `sightings`, spread over the whole cluster.
-    The new ones of each micro-batch are added to the stored totals.
+    The new ones of each micro-batch are added to the stored totals. These are filed in
+    `buckets` by part of their key, and only the buckets that a batch touches are read and written.
     """
 
+    buckets: ClassVar[Partitioning]
+
     @abstractmethod
     def increments(self, touched: DataFrame) -> DataFrame:
         """What the sightings of a micro-batch add to the table, as rows in `schema`."""
@@ -111,18 +118,24 @@ class TallyJob(AggregateJob):
     def totals(self) -> dict[str, Column]:
         """For each column outside the key, the aggregate that combines stored and added rows."""
 
-    def store(self, touched: DataFrame, batch: int) -> None:
-        added = self.increments(touched).withColumn("is_added", F.lit(True))
-        # A key that an earlier attempt at this micro-batch has stored must not count it again.
-        is_due = F.bool_or("is_added") & ~F.max("batch").eqNullSafe(batch)
+    @property
+    def table(self) -> Table:
+        return Table(self.folder / "table", self._versioned, self.buckets)
+
+    def store(self, touched: DataFrame, batch: int) -> list[str]:
+        """Add a micro-batch to the totals, and return the buckets that it touches."""
         totals = [total.alias(name) for name, total in self.totals().items()]
-        merged = (
-            self.table.read()
-            .unionByName(added, allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(*totals, is_due.alias("is_due"))
-        )
-        super().store(merged.where("is_due"), batch)
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.key).agg(*totals).withColumn("batch", F.lit(batch))
+
+        added = materialize(summed(self.increments(touched)))
+        buckets = self.table.partitions_of(added)
+        # All buckets change together, so one row shows whether an earlier attempt got through.
+        if self.table.read(buckets).where(F.col("batch") == batch).isEmpty():
+            self.table.revise(lambda stored: summed(stored.unionByName(added)), buckets)
+        release(added)
+        return buckets
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from tremorline.functions.times import (
 )
 from tremorline.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, layout
 from tremorline.sources.geojson import is_deleted, network
-from tremorline.sources.table import Table
+from tremorline.sources.table import Partitioning, Table
 from tremorline.streaming.job import AggregateJob, StreamJob, TallyJob
 from tremorline.streaming.sightings import sightings
 
@@ -50,6 +50,7 @@ class DailyCounts(TallyJob):
     source = "feed_features"
     schema = layout(event_date=DATE, events=LONG, late_events=LONG, max_magnitude=DOUBLE)
     key = ("event_date",)
+    buckets = Partitioning("month", lambda: F.trunc("event_date", "month"))
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """Each event of a day once as 'seen', and once more as 'timely' if it ever was."""
@@ -80,6 +81,7 @@ class SlidingActivity(TallyJob):
         net=TEXT, window_start=TIMESTAMP, deliveries=LONG, events=LONG, max_magnitude=DOUBLE
     )
     key = ("net", "window_start")
+    buckets = Partitioning("month", lambda: F.trunc(F.to_date("window_start"), "month"))
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """Each event in all its windows, since its versions may differ in time.
@@ -188,7 +190,7 @@ class LiveMap(StreamJob):
         def newest(rows: DataFrame) -> DataFrame:
             return rows.orderBy(*newest_first()).limit(DASHBOARD_ROWS)
 
-        self.table.rewrite(newest(self.table.read().unionByName(newest(markers)).distinct()))
+        self.table.revise(lambda shown: newest(shown.unionByName(newest(markers)).distinct()))
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         self.table.prepare()

@@ -1 +1 @@
-SELECT * EXCLUDE (run_date) FROM ${current_page_rows}
+SELECT * EXCLUDE (run_date, feature_no) FROM ${current_page_rows}

@@ -16,9 +16,8 @@ from tremorline.functions.geo import map_cell, on_globe
 from tremorline.functions.numbers import floor_divide
 from tremorline.functions.times import HOUR_MS, from_epoch_millis
 from tremorline.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, layout
-from tremorline.session import cached
 from tremorline.sources.geojson import position_columns
-from tremorline.sources.table import Table
+from tremorline.sources.table import Partitioning, Table
 from tremorline.streaming.job import TallyJob
 from tremorline.streaming.monitors import timed_deliveries
 from tremorline.streaming.sightings import sightings
@@ -28,11 +27,18 @@ MIN_SWARM_EVENTS = 5
 
 _CELL = ["cell_x", "cell_y"]
 
+# Tally and swarms are filed in squares of so many cells a side, ten degrees.
+_BUCKET_CELLS = 40
+
 _SWARM = layout(
     cell_x=INT, cell_y=INT, started=TIMESTAMP, ended=TIMESTAMP, events=LONG, max_magnitude=DOUBLE
 )
 
 
+def _bucket() -> Column:
+    return F.concat_ws("_", *(floor_divide(axis, _BUCKET_CELLS) for axis in _CELL))
+
+
 class SwarmSessions(TallyJob):
     """The tally has a row per cell and `slot`. An event whose revised times fall in several
     slots of a cell also gets a row with its `event_id` in each, so that a run counts it once."""
@@ -49,10 +55,11 @@ class SwarmSessions(TallyJob):
         max_magnitude=DOUBLE,
     )
     key = (*_CELL, "slot", "event_id")
+    buckets = Partitioning("square", _bucket)
 
     @property
     def swarms(self) -> Table:
-        return Table(self.folder / "swarms", _SWARM)
+        return Table(self.folder / "swarms", _SWARM, self.buckets)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """Each event in its cell's `slot`, and once more without one, to gather its `slots`."""
@@ -93,10 +100,11 @@ class SwarmSessions(TallyJob):
             "max_magnitude": F.max("max_magnitude"),
         }
 
-    def store(self, touched: DataFrame, batch: int) -> None:
-        super().store(touched, batch)
-        with cached(self.table.read()) as tally:
-            self.swarms.replace(chain_slots(tally))
+    def store(self, touched: DataFrame, batch: int) -> list[str]:
+        buckets = super().store(touched, batch)
+        # A stop in this write needs no fallback: the batch is then replayed, and chains anew.
+        self.swarms.replace(chain_slots(self.table.read(buckets)), buckets)
+        return buckets
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         self.swarms.prepare()
