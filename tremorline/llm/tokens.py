@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tremorline.llm.batches import binary_array, utf8_bytes
+from tremorline.llm.batches import binary_array, offsets_of, utf8_bytes
 from tremorline.llm.frames import share
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -27,48 +28,67 @@ _WORDS_PER_CALL = 4096
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A byte-level tokenizer never joins a word with the white space after it. So texts are cut
-    there, and the ids of recent words are remembered. Other tokenizers get whole texts.
+    A byte-level tokenizer never joins a word with the white space or punctuation after it. So
+    texts are cut there, and the ids of words are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._by_words = _encodes_words_alone(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts. Null is empty."""
+        if not self._by_words:
+            encoded = [self._ids(text or "") for text in texts.to_pylist()]
+            return np.concatenate([self._ids(""), *encoded]), offsets_of(list(map(len, encoded)))
         data, offsets = utf8_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
+        cut[2:-1] = _word_ends(data)
         cut[offsets] = True
-        if self._by_words:
-            cut[2:-1] |= _word_ends(data)
         cuts = np.flatnonzero(cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids, id_offsets = utf8_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for."""
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(added.content.encode())
+        return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        """The ids of a text, or those of several pieces in a row, each encoded alone."""
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
+        return np.array(encoding.ids, np.uint32)
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         words = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        encoded = np.array(list(map(self._known.get, words)), object)
+        missing = np.flatnonzero(np.equal(encoded, None))
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = array("I", result.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = encoded[place]
+            ids, sizes = self._ids(list(map(bytes.decode, words[places]))), _sizes(words[places])
+            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
+            encoded[places] = binary_array(ids, cuts).to_numpy(zero_copy_only=False)
+            short = places[sizes <= _LONGEST_REMEMBERED]
+            self._known.update(zip(words[short], encoded[short]))
+        # Frequent words are met early, so the newest are the ones to forget.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
         return pa.array(encoded, pa.large_binary())
 
 
@@ -90,18 +110,29 @@ def _encodes_words_alone(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,!]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _sizes(words: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(len, words), np.int64, len(words))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """From the third byte on: is it a space or line feed after a character that is not blank?
+    """From the third byte on: is it certain that no token reaches across to it?
 
-    Printable ASCII and the two-byte characters from U+00C0 on are certain not to be.
+    That holds for a space or line feed after a visible character, for punctuation after a
+    letter, and for a letter after a lone line feed. Two-byte characters from U+00C0 on are visible.
     """
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
     lead, last, here = data[:-2], data[1:-1], data[2:]
-    solid = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    return solid & ((here == 0x20) | (here == 0x0A))
+    after_visible = visible[1:-1] | ((lead >= 0xC3) & (lead <= 0xDF))
+    return (
+        (after_visible & ((here == ord(" ")) | (here == ord("\n"))))
+        | (letter[1:-1] & ((here == ord(".")) | (here == ord(",")) | (here == ord("!"))))
+        | (visible[:-2] & (last == ord("\n")) & letter[2:])
+    )
