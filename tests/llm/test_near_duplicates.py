@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, components, corpus, table, with_clashing, words
 from tests.support import assert_same_rows
-from tremorline.llm import hyperminhash, queries
+from tremorline.llm import hyperminhash, near_duplicates, queries
 from tremorline.llm.frames import read_corpus
 from tremorline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tremorline.llm.tiles import link_within_groups
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -43,11 +44,12 @@ def edited(random: Random, original: list[str], edits: int) -> str:
 
 
 def random_sets(count: int, size: int, seed: int) -> list[np.ndarray]:
-    return list(np.sort(np.random.default_rng(seed).integers(2**64, size=(count, size), dtype="u8")))
+    hashes = np.random.default_rng(seed).integers(2**64, size=(count, size), dtype=np.uint64)
+    return list(np.sort(hashes))
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x0c\r\x1c\xa0", max_size=40), min_size=2, max_size=4))
+@given(st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x0c\r\x1c\xa0"), min_size=2, max_size=4))
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts):
     hashed = [set(own) for own in hyperminhash.shingle_sets(pa.array(["x", *texts])[1:], 5)]
     for (first, a), (second, b) in itertools.product(zip(hashed, texts), repeat=2):
@@ -67,7 +69,8 @@ def test_sets_just_at_the_threshold_share_a_band_and_are_not_dismissed(union):
     larger, random = random_sets(400, union, seed=3), np.random.default_rng(4)
     sets = larger + [np.sort(random.choice(own, union * 17 // 20, replace=False)) for own in larger]
     registers, sizes = hyperminhash.sketch(sets), np.array([len(own) for own in sets])
-    keys, left = hyperminhash.band_keys(registers, hyperminhash.registers_per_band(0.85)), np.arange(400)
+    keys = hyperminhash.band_keys(registers, hyperminhash.registers_per_band(0.85))
+    left = np.arange(400)
     assert (keys[:400] == keys[400:]).any(axis=1).all()
     assert len(np.unique(keys[:400])) == keys[:400].size
     assert hyperminhash.may_reach(registers, sizes, left, left + 400, 0.85).all()
@@ -86,7 +89,7 @@ def test_crowds_chains_and_odd_texts_equal_comparing_all_pairs_in_tiny_tiles(spa
     texts = [edited(random, crowd, random.randrange(6)) for _ in range(250)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     texts += [" ".join(border), " ".join(border[:21]), " ".join(border[4:])]
-    texts += [edited(random, long_text, 50), edited(random, long_text, 50), " ".join(long_text[:999])]
+    texts += [*(edited(random, long_text, 50) for _ in range(2)), " ".join(long_text[:999])]
     texts += [*ODD_TEXTS * 2, "ONE", "Émile", "émile", "a b", "a\tB\n", "b a"]
     random.shuffle(texts)
     documents = with_clashing(corpus(spark, texts), "n_shingles")
@@ -94,6 +97,22 @@ def test_crowds_chains_and_odd_texts_equal_comparing_all_pairs_in_tiny_tiles(spa
     assert_same_rows(found, groups_by_brute_force(dict(enumerate(texts)), 85))
 
 
+def test_texts_that_only_share_a_long_passage_are_never_compared(spark, monkeypatch):
+    random, compared = Random(5), []
+    passage = words(random, 160)
+    originals = [passage + words(random, 45) for _ in range(300)]
+    texts = [*map(" ".join, originals), *(" ".join(own[:-3]) for own in originals[:20])]
+
+    def link_and_record(members, *arguments):
+        compared.extend(count for _, count in members.groupBy("group").count().collect())
+        return link_within_groups(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", link_and_record)
+    found = find_near_duplicates(corpus(spark, texts), 0.85, 5, 16, 6000)
+    assert_same_rows(found, groups_by_brute_force(dict(enumerate(texts)), 85))
+    assert compared == [2] * 20
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     original = words(Random(2), 200)
     texts = [" ".join(original), edited(Random(3), original, 3), "other"]

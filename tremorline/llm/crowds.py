@@ -42,13 +42,15 @@ def recount_crowds(
     )
     core = placed.where("settled")
     core_sizes = materialize(core.groupBy("group").agg(F.sum("copies").alias("size")))
-    core_links = core.join(core_sizes, "group").select("id", F.col("size") - F.col("copies"), "group")
+    in_core_links = F.col("size") - F.col("copies")
+    core_links = core.join(core_sizes, "group").select("id", in_core_links, "group")
 
     def compare(seats: pa.Table) -> pa.Table:
         return _compare_tiles(seats, threshold)
 
     meetings = seat_in_tiles(placed, tile_size).groupBy(*MEETING)
-    counts = materialize(meetings.applyInArrow(compare, "a long, links long, b long").union(core_links))
+    tile_links = meetings.applyInArrow(compare, "a long, links long, b long")
+    counts = materialize(tile_links.union(core_links))
     exact = (
         counts.groupBy(F.col("a").alias("node"))
         .agg(F.sum("links").alias("links"))
@@ -90,7 +92,7 @@ def _regions(members: DataFrame, crowds: DataFrame, threshold: float, tile_size:
 
         return touch
 
-    touching = link_within_groups(cones, cones_touch, tile_size)
+    touching = link_within_groups(materialize(cones), cones_touch, tile_size)
     regions = materialize(
         crowds.join(connected_components(touching).toDF("component", "region"), "component", "left")
         .select("component", F.coalesce("region", "component").alias("group"))

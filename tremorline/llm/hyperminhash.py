@@ -120,12 +120,14 @@ def may_reach(
     registers: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> np.ndarray:
     """Marks the pairs of rows whose estimate is too near `threshold`, or above it, to dismiss."""
-    cut = threshold - _MARGIN_DEVIATIONS * math.sqrt(max(0.05, threshold * (1 - threshold)) / BUCKETS)
+    deviation = math.sqrt(max(0.05, threshold * (1 - threshold)) / BUCKETS)
+    cut = threshold - _MARGIN_DEVIATIONS * deviation
     first, second = registers[left], registers[right]
     filled = np.count_nonzero(first | second, axis=1)
     matching = filled - np.count_nonzero(first != second, axis=1)
     # The correction only lowers an estimate, so it is computed for those that could stay.
     near = matching >= cut * filled
-    estimates = estimate_jaccard(matching[near], filled[near], sizes[left[near]], sizes[right[near]])
+    left, right = left[near], right[near]
+    estimates = estimate_jaccard(matching[near], filled[near], sizes[left], sizes[right])
     near[near] = estimates >= cut
     return near

@@ -2,8 +2,11 @@
 
 1. Each text is sketched, and documents with the same shingle set go on as one.
 2. Sketches that share a band are compared by their collision-corrected Jaccard estimate.
-   What the estimate cannot dismiss is connected into clusters of suspects.
-3. Only the suspects' texts are read again, and links are confirmed on their full sets.
+   What the estimate cannot dismiss is connected into clusters of suspects. The members of a
+   crowded bucket are all suspects, and meet the estimate only in the last step.
+3. The suspects' texts are read again. A crowded cluster, as boilerplate makes them, is split
+   by its members' rarest shingles, which cannot separate two that are alike.
+4. Within each cluster, pairs that pass the estimate are confirmed on their full sets.
 
 No step lists the pairs of a bucket or cluster; see `tiles`.
 """
@@ -17,20 +20,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.llm import hyperminhash
 from tremorline.llm.batches import pack_rows, text_slices, unpack_rows, utf8_bytes
 from tremorline.llm.frames import annotate, dropping_shuffles
-from tremorline.llm.tiles import link_within_groups
+from tremorline.llm.tiles import link_within_groups, link_within_small_groups
 from tremorline.operators.graphs import connected_components
 from tremorline.session import materialize, materialize_counting, release
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SKETCHES_PER_TILE = 1024
-SHINGLES_PER_TILE = 2**20
+SKETCHES_PER_TILE = 256
+SHINGLES_PER_TILE = 2**19
 
 _SLICE_BYTES = 2 * 2**20
 _SKETCH = {"n_shingles": pa.int64(), "registers": pa.binary()}
@@ -51,7 +54,8 @@ def find_near_duplicates(
 
     A null text, or one without words, links with nothing. Rows that share an id count as one
     document, and each is returned. A row without id only joins documents with the very same
-    set; otherwise it is kept, with a null component. Other columns are ignored.
+    set; otherwise it is kept, with a null component. Other columns are ignored, and no rows
+    give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -64,13 +68,7 @@ def find_near_duplicates(
             .agg(F.min("doc_id").alias("id"))
         )
         suspects = _suspects(distinct, threshold, sketches_per_tile)
-        reread = texts.withColumnRenamed("doc_id", "id").join(suspects, "id")
-        members = _with_sketch(reread, shingle_words, keep_sets=True).select(
-            *suspects.columns,
-            (F.col("n_shingles") + hyperminhash.BUCKETS).alias("weight"),
-            F.struct("set", *_SKETCH).alias("item"),
-        )
-        links = link_within_groups(members, partial(_confirmer, threshold), shingles_per_tile)
+        links = _confirmed_links(texts, suspects, threshold, shingle_words, shingles_per_tile)
         components = materialize(
             distinct.join(connected_components(links), F.col("id") == F.col("node"), "left")
             .select("set", F.coalesce("component", "id").alias("component"))
@@ -140,27 +138,95 @@ def _suspects(distinct: DataFrame, threshold: float, sketches_per_tile: int) ->
             yield pa.record_batch({"group": keys.ravel(), "id": ids})
 
     bands = materialize(distinct.select("id", "registers").mapInArrow(band, "group long, id long"))
-    shared = materialize(bands.groupBy("group").count().where(F.col("count") > 1))
+    shared = materialize(
+        bands.groupBy("group")
+        .agg(F.count("*").alias("count"), F.min("id").alias("first"))
+        .where(F.col("count") > 1)
+    )
+    is_crowded = F.col("count") > sketches_per_tile
     colliding = materialize(
         bands.join(shared, "group")
         .groupBy("id")
-        .agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality"))
+        .agg(
+            F.collect_list(F.when(~is_crowded, F.col("group"))).alias("groups"),
+            F.collect_set(F.when(is_crowded, F.col("first"))).alias("crowds"),
+            F.sum("count").alias("centrality"),
+        )
     )
     release(bands, shared)
     members = colliding.join(distinct, "id").select(
-        F.explode("groups").alias("group"),
-        "id",
-        "centrality",
-        F.lit(1).alias("weight"),
-        F.struct(*_SKETCH).alias("item"),
+        F.explode("groups").alias("group"), "id", F.struct(*_SKETCH).alias("item")
     )
-    likely = link_within_groups(members, partial(_estimator, threshold), sketches_per_tile)
-    clusters = connected_components(likely).toDF("id", "group")
-    suspects = materialize(clusters.join(colliding.drop("groups"), "id"))
-    release(colliding, likely)
+    likely = link_within_small_groups(members, partial(_estimator, threshold))
+    edges = likely.union(colliding.select(F.explode("crowds"), "id")).distinct()
+    clusters = connected_components(edges).toDF("id", "group")
+    suspects = materialize(clusters.join(colliding.select("id", "centrality"), "id"))
+    release(colliding)
     return suspects
 
 
+def _confirmed_links(
+    texts: DataFrame, suspects: DataFrame, threshold: float, shingle_words: int, tile_weight: int
+) -> DataFrame:
+    """Stored edges that connect the suspects exactly as their true links do."""
+    reread = texts.withColumnRenamed("doc_id", "id").join(suspects, "id")
+    members = stored = materialize(
+        _with_sketch(reread, shingle_words, keep_sets=True).select(
+            *suspects.columns,
+            (F.col("n_shingles") + hyperminhash.BUCKETS).alias("weight"),
+            F.struct("set", *_SKETCH).alias("item"),
+        )
+    )
+    weights = stored.groupBy("group").agg(F.sum("weight").alias("weight"))
+    crowds, crowd_count = materialize_counting(weights.where(F.col("weight") > tile_weight))
+    if crowd_count:
+        crowded, others = (stored.join(crowds, "group", how) for how in ("semi", "anti"))
+        finer = materialize(split_by_rarest_shingles(crowded, threshold))
+        members = others.unionByName(stored.drop("group").join(finer, "id"))
+    links = link_within_groups(members, partial(_confirmer, threshold), tile_weight)
+    release(stored, crowds)
+    return links
+
+
+def split_by_rarest_shingles(members: DataFrame, threshold: float) -> DataFrame:
+    """A finer `group` for each `id` that can still have a link, by prefix filtering.
+
+    Rank each set's shingles from the most frequent. The rarest shingle that two sets share has
+    in both a rank no lower than their overlap. For a link, that is `threshold` of the larger set
+    and 2t / (1 + t) of the smaller (Xiao et al., 2008). So a text with enough words of its own
+    leaves the crowd, or stays only with those that share these words.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["set"], _SLICE_BYTES):
+                sets = batch[part]
+                owners = np.repeat(np.arange(len(sets)), sets["n_shingles"])
+                shingles = pa.array(utf8_bytes(sets["set"])[0].view(np.int64))
+                yield sets.drop_columns("set").take(owners).append_column("shingle", shingles)
+
+    shingles = members.select("id", "item.n_shingles", "item.set").mapInArrow(
+        list_shingles, "id long, n_shingles long, shingle long"
+    )
+    repeated = materialize(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
+    # Half a rank of leeway keeps rounding from losing a pair that is just at the threshold.
+    rarest = materialize(
+        shingles.join(repeated, "shingle")
+        .select("id", "shingle", ((rank + 0.5) / F.col("n_shingles")).alias("depth"))
+        .where(F.col("depth") >= threshold)
+    )
+    anchors = materialize(
+        rarest.where(F.col("depth") >= 2 * threshold / (1 + threshold))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("a"))
+    )
+    edges = rarest.join(anchors, "shingle").select("a", F.col("id").alias("b")).distinct()
+    groups = connected_components(edges).toDF("id", "group")
+    release(repeated, rarest, anchors)
+    return groups
+
+
 def _estimator(threshold: float, items: pa.Table):
     registers, sizes = unpack_rows(items["registers"], np.uint16), items["n_shingles"].to_numpy()
     return partial(hyperminhash.may_reach, registers, sizes, threshold=threshold)

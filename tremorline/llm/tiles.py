@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.batches import bounded_slices, offsets_of, run_lengths, run_starts
-from tremorline.session import materialize, release
+from tremorline.session import materialize, materialize_counting, release
 
 MEETING = ("group", "low_tile", "high_tile")
 
@@ -52,19 +52,41 @@ def seat_in_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     )
 
 
+def link_within_small_groups(members: DataFrame, judge: Judge) -> DataFrame:
+    """Edges `a`, `b` that connect what `judge` links within a group, and nothing else.
+
+    `members` has `group`, `id` and a struct `item`, whose fields the judge sees. Each group
+    must be known to fit in a tile.
+    """
+    one_tile = dict.fromkeys(["tile", *MEETING[1:]], F.lit(0))
+    return _link_meetings(members.withColumns(one_tile), judge)
+
+
 def link_within_groups(members: DataFrame, judge: Judge, tile_weight: int) -> DataFrame:
-    """Stored edges `a`, `b` that connect what `judge` links within a group, and nothing else.
+    """The same edges, stored, for groups of any size.
 
-    `members` has `group`, `id`, `weight`, `centrality` (the hub has the greatest) and a struct
-    `item`, whose fields the judge sees.
+    The members should be stored, and also have a `weight` and a `centrality`, by which the
+    hub is chosen.
     """
-    members = materialize(members)
-    crowds = materialize(
+    crowds, crowd_count = materialize_counting(
         members.groupBy("group")
         .agg(F.sum("weight").alias("weight"), F.max_by("id", "centrality").alias("id"))
         .where(F.col("weight") > tile_weight)
         .drop("weight")
     )
+    edges = link_within_small_groups(members.join(crowds, "group", "anti"), judge)
+    if not crowd_count:
+        return materialize(edges)
+    crowded = _meet_hubs(members, crowds, judge, tile_weight)
+    settled = crowded.where("settled").select("hub", "id")
+    tiled = _link_meetings(seat_in_tiles(crowded, tile_weight), judge)
+    edges = materialize(edges.union(settled).union(tiled).distinct())
+    release(crowds, crowded)
+    return edges
+
+
+def _meet_hubs(members: DataFrame, crowds: DataFrame, judge: Judge, tile_weight: int) -> DataFrame:
+    """Store the crowds' members with their `hub`, and whether a link to it has `settled` them."""
     hubs = materialize(
         members.join(crowds, ["group", "id"], "semi")
         .select("group", F.col("id").alias("hub"), F.col("item").alias("hub_item"))
@@ -75,30 +97,29 @@ def link_within_groups(members: DataFrame, judge: Judge, tile_weight: int) -> Da
         for batch in batches:
             for part in bounded_slices(batch["weight"].to_numpy(), tile_weight // 2):
                 rows = batch[part]
-                items = pa.Table.from_struct_array(pa.concat_arrays([rows["item"], rows["hub_item"]]))
+                both = pa.concat_arrays([rows["item"], rows["hub_item"]])
+                items = pa.Table.from_struct_array(both)
                 linked = judge(items)(np.arange(len(rows)), np.arange(len(rows), len(items)))
                 yield rows.drop_columns("hub_item").append_column("settled", pa.array(linked))
 
+    beside_hub = members.join(hubs, "group")
+    layout = beside_hub.drop("hub_item").withColumn("settled", F.lit(False)).schema
+    crowded = materialize(beside_hub.mapInArrow(meet_hub, layout))
+    release(hubs)
+    return crowded
+
+
+def _link_meetings(seats: DataFrame, judge: Judge) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for meetings in _whole_meetings(batches):
             yield _spanning_edges(meetings, judge)
 
-    beside_hub = members.join(hubs, "group")
-    layout = beside_hub.drop("hub_item").withColumn("settled", F.lit(False)).schema
-    crowded = materialize(beside_hub.mapInArrow(meet_hub, layout))
-    one_tile = dict.fromkeys(["tile", "low_tile", "high_tile"], F.lit(0))
-    seat = [*MEETING, "tile", "id", "item"]
-    uncrowded = members.join(crowds, "group", "anti").withColumns(one_tile).select(*seat)
-    edges = materialize(
-        uncrowded.union(seat_in_tiles(crowded, tile_weight).select(*seat))
+    return (
+        seats.select(*MEETING, "tile", "id", "item")
         .repartition(*MEETING)
         .sortWithinPartitions(*MEETING, "tile")
         .mapInArrow(link, "a long, b long")
-        .union(crowded.where("settled").select("hub", "id"))
-        .distinct()
     )
-    release(members, crowds, hubs, crowded)
-    return edges
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -145,7 +166,8 @@ def _spanning_edges(seats: pa.Table, judge: Judge) -> pa.RecordBatch:
     partners = ends(*MEETING) - first_partner
     for step in range(partners.max()):
         rows = rows[partners[rows] > step]
-        others = first_partner[rows] + (step + np.where(within_tile[rows], 0, rows)) % partners[rows]
+        turn = step + np.where(within_tile[rows], 0, rows)
+        others = first_partner[rows] + turn % partners[rows]
         apart = root[node[rows]] != root[node[others]]
         if apart.any():
             left, right = rows[apart], others[apart]
