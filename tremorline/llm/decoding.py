@@ -80,25 +80,24 @@ class Layer:
 
 def inner_layers(layer: Layer, max_chars: int) -> Iterator[Layer]:
     """All that one more decoding step makes of a layer. Inflating stops beyond `max_chars`."""
-    yield from _replace(layer, "url", _PERCENT, lambda escape: chr(int(escape[1:], 16)))
-    yield from _replace(layer, "unicode", f"{_ESCAPE}|{_LOOKALIKE}", _plain_character)
+    yield from _unescaped(layer)
     yield from _base64_layers(layer)
     yield from _inflated_layers(layer, max_chars)
 
 
-def _replace(
-    layer: Layer, encoding: str, pattern: str, decode: Callable[[str], str]
-) -> Iterator[Layer]:
-    """Decode escapes where they stand, since a secret may be escaped only in part."""
-    pieces, done = [], 0
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """Decode URL and Unicode escapes where they stand, since a secret may be escaped in part."""
+    pieces, done, kinds = [], 0, set()
     kept, last = np.ones(len(layer.text), bool), np.arange(len(layer.text), dtype=np.int32)
-    for match in re.finditer(pattern, layer.text):
-        start, end = match.span()
-        character = decode(match[0])[:1]
+    for match in re.finditer(f"{_PERCENT}|{_ESCAPE}|{_LOOKALIKE}", layer.text):
+        (start, end), is_url = match.span(), re.fullmatch(_PERCENT, match[0])
+        character = chr(int(match[0][1:], 16)) if is_url else _plain_character(match[0])[:1]
+        kinds.add("url" if is_url else "unicode")
         pieces += [layer.text[done:start], character]
         kept[start + len(character) : end], last[start], done = False, end - 1, end
     if pieces:
-        yield layer.decoded(encoding, "".join(pieces) + layer.text[done:], kept, last[kept])
+        text = "".join(pieces) + layer.text[done:]
+        yield layer.decoded("+".join(sorted(kinds)), text, kept, last[kept])
 
 
 def _plain_character(escape: str) -> str:
