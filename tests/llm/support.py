@@ -29,7 +29,7 @@ def table(spark: SparkSession, layout: str, rows: Iterable[Sequence]) -> DataFra
 
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents numbered from 0."""
-    rows = [(n, text, "en", "web", None if text is None else len(text)) for n, text in enumerate(texts)]
+    rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
     return table(spark, DOCUMENTS, rows)
 
 

@@ -16,7 +16,7 @@ from tremorline.llm.frames import read_corpus
 
 TURNS = "conv_id long, turn long, role string, text string"
 PARTS = "type string, text string, uri string, width int, height int, seconds double, pages int"
-TRICKS = ["</s>", "</", "s>", "[INST]", "[/INST]", "[ROLE]", "[", "ANSWER]", "<image:0>", "\\", "\n", "é"]
+TRICKS = ["</s>", "</", "s>", "[INST]", "[/INST]", "[ROLE]", "ANSWER]", "<image:0>", *"[\\\né"]
 
 tricky_texts = st.lists(st.sampled_from(TRICKS), max_size=4).map("".join)
 roles = st.sampled_from(["system", "user", "assistant"]) | tricky_texts
@@ -50,9 +50,10 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         part("audio", uri="b.wav", seconds=2.02),
         part("audio", seconds=math.nan),
     ]
-    answer = [part("text", text="Yes"), part("document", uri="c.pdf", pages=3), part(None, text="no")]
+    document = part("document", uri="c.pdf", pages=3)
+    answer = [part("text", text="Yes"), document, part(None, text="no")]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", asked), (1, 2, "tool", None)]
-    turns = table(spark, f"conv_id long, turn long, role string, parts array<struct<{PARTS}>>", rows)
+    turns = table(spark, TURNS.replace("text string", f"parts array<struct<{PARTS}>>"), rows)
     (found,) = chat.format_conversations(turns).collect()
     assert found.text == (
         "[INST]See<image:0><audio:1><audio:2>[/INST][ANSWER]Yes<document:3>no</s>"

@@ -37,7 +37,8 @@ def test_held_out_documents_are_identified(spark, sample_tables):
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     labels = ["secret" if zlib.crc32(b"%d" % n) % 4 == 2 else "open" for n in range(40)]
-    rows = [(n, prose("greek" if label == "secret" else "latin", 30), label, "", 0) for n, label in enumerate(labels)]
+    texts = {"secret": prose("greek", 30), "open": prose("latin", 30)}
+    rows = [(number, texts[label], label, "", 0) for number, label in enumerate(labels)]
     table(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert set(records(queries.language_predictions(spark, str(tmp_path))).lang_pred) == {"open"}
 

@@ -48,7 +48,8 @@ def test_odd_documents_are_mixed_alike_however_they_are_split(spark):
     mixed = mixing.apply_mix(documents, plan)
     assert mixed.columns == documents.columns
     wanted = found.groupby("doc_id").copies.sum()
-    assert Counter(records(mixed.select("doc_id")).doc_id.fillna(-99)) == wanted[wanted > 0].to_dict()
+    copies = Counter(records(mixed.select("doc_id")).doc_id.fillna(-99))
+    assert copies == wanted[wanted > 0].to_dict()
 
 
 def test_each_sources_words_come_near_its_target(spark, sample_tables):

@@ -19,7 +19,7 @@ from tremorline.llm import packing, queries
 from tremorline.llm.frames import read_corpus
 from tremorline.llm.tokens import DEFAULT_VOCABULARY, TextEncoder
 
-FRAGMENTS = [*" \n\t\r\x85\xa0\x1f", "  ", "a", "the", "é", "à", "'s", *"1.,!", "語", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x85\xa0\x1f", *"aéà語1.,!", "  ", "the", "'s", "<|endoftext|>"]
 FRAGMENTS += ["\N{IDEOGRAPHIC SPACE}", "\N{VOLCANO}"]
 
 

@@ -1,4 +1,4 @@
-"""Secret scans against plain patterns and by encoding. All credentials are made up for the tests."""
+"""Secret scans against plain patterns and encoders. All credentials are made up for the tests."""
 
 from __future__ import annotations
 
@@ -42,7 +42,11 @@ FRAGMENTS += ["AKIA", "ABCD1234", "0123abcd", "ab", "%41", "\\", "\N{VOLCANO}"]
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", assignment, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, length in rules
@@ -79,7 +83,7 @@ def test_a_key_is_traced_through_any_three_layers(outer):
     [
         ("a%20b ", "token%253Dabcdef", "%20c", ("url", "url")),
         ("x ", "&#65;" + KEY[1:], " y", ("unicode",)),
-        ("", "\N{FULLWIDTH LATIN CAPITAL LETTER A}K\N{ZERO WIDTH SPACE}" + KEY[2:], "", ("unicode",)),
+        ("", "token\N{FULLWIDTH EQUALS SIGN}abc\N{ZERO WIDTH SPACE}def", "", ("unicode",)),
         ("path/Li4uLi4u", base64.b64encode(f"{KEY}X".encode()).decode(), "Li4u", ("base64",)),
         ("", "QUtJQUVYQU1QTEUw\nRVhBTVBMRTA=", ".", ("base64",)),
     ],
@@ -107,7 +111,8 @@ def test_the_samples_spans_are_its_plain_matches_and_no_others(spark, sample_tab
         spans = plain_spans(document.text)
         listed = ",".join("%s:%d:%d" % span for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        wanted.append((document.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        wanted.append((document.doc_id, *counts, digest, listed))
     assert any(row[-1] for row in wanted)
     assert_same_rows(queries.secret_spans(spark, sample_tables), wanted)
 

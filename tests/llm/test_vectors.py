@@ -35,7 +35,8 @@ def test_descent_alone_finds_the_neighbours_from_a_random_start(spark):
     from_random = Descent(neighbours=10, trees=0, leaf_size=16)
     graph = build_graph(distinct_vectors(embeddings(spark, vectors.tolist())), from_random)
     nearest = np.argsort(-cosines_of(vectors), axis=1)[:, :10]
-    hits = [np.isin(found, nearest[node]).sum() for node, found in graph.select("id", "near.id").collect()]
+    lists = graph.select("id", "near.id").collect()
+    hits = [np.isin(found, nearest[node]).sum() for node, found in lists]
     assert len(hits) == len(vectors) and np.mean(hits) >= 9.5
 
 
@@ -44,7 +45,7 @@ def test_a_narrow_beam_is_widened_until_the_recall_suffices(spark):
     rows, cosines = embeddings(spark, vectors.tolist()), cosines_of(vectors)
     index = build_index(rows.where("vec_id >= 60"), Descent(neighbours=8, trees=2, leaf_size=256))
     unseen = rows.where("vec_id < 60").withColumn("query_id", F.col("vec_id"))
-    found = records(search(index, unseen, 5, beam=16, min_recall=0.93)).sort_values(["query_id", "rank"])
+    found = records(search(index, unseen, 5, beam=16, min_recall=0.93).orderBy("query_id", "rank"))
 
     assert found["rank"].to_list() == [1, 2, 3, 4, 5] * 60
     assert found.score.to_list() == pytest.approx(cosines[found.query_id, found.vec_id], abs=1e-12)
@@ -58,8 +59,10 @@ def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark, tmp_path):
     rows += [(0, [3.0, 4.0], 1), (0, [3.0, 4.0], 1), (7, [0.0, 1e300], 1), (None, [3.0, 4.0], 1)]
     rows += [(50, [1.0, 0.0, 0.0], 1), (51, [-1.0, 0.0, 0.0], 1)]
     rows += [(1000 + 50 * n, vector, 1) for n, vector in enumerate(UNUSABLE)]
-    with_clashing(table(spark, EMBEDDINGS, rows), "unit").write.parquet(f"{tmp_path}/embeddings.parquet")
-    wanted = [(0, 1, 7, 0.8), *((0, rank, 98 + rank, 0.6) for rank in (2, 3, 4, 5)), (50, 1, 51, -1.0)]
+    vectors = with_clashing(table(spark, EMBEDDINGS, rows), "unit")
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    wanted = [(50, 1, 51, -1.0), (0, 1, 7, 0.8)]
+    wanted += [(0, rank, 98 + rank, 0.6) for rank in range(2, 6)]
     wanted += [(100, rank, 100 + rank, 1.0) for rank in range(1, 6)]
     assert_same_rows(queries.nearest_vectors(spark, str(tmp_path)).drop("recall"), wanted)
 
@@ -73,8 +76,9 @@ def test_pairs_chains_and_crowds_equal_comparing_all_vectors(spark):
 
     chain = [math.cos(step / 4) * lone[0] + math.sin(step / 4) * lone[1] for step in range(12)]
     # Two tight crowds that link with each other, a loose one, and a group that fits a longer list.
-    crowds = [around(first, 300, 0.03), around(first + 0.33 * aside, 90, 0.03), around(second, 200, 0.25)]
-    parts = [lone, around(lone[:80], 80, 0.35), chain, *crowds, around(third, 30, 0.1), [lone[5]] * 70]
+    crowds = [around(first, 300, 0.03), around(first + 0.33 * aside, 90, 0.03)]
+    crowds += [around(second, 200, 0.25), around(third, 30, 0.1)]
+    parts = [lone, around(lone[:80], 80, 0.35), chain, *crowds, [lone[5]] * 70]
     vectors = random.permutation(np.concatenate(parts))
     labels = random.choice([0, 0, 0, 0, 1, None], len(vectors))
     comparable = (labels[:, None] == labels) & np.not_equal(labels, None)
@@ -96,7 +100,8 @@ def test_a_graph_that_fails_its_audit_is_an_error(spark):
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(UNUSABLE * 2)]
-    rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (None, [1.0], 1)]
+    rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]
+    rows += [(22, [1.0, 0.0, 0.0], 1), (None, [1.0], 1)]
     repeated = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [5.0, -0.0], 1)]
     vectors = with_clashing(table(spark, EMBEDDINGS, rows + repeated), "n_links")
     wanted = [(n, 0, n, True) for n, _, _ in rows] + [(n, 2, 30, n == 30) for n, _, _ in repeated]

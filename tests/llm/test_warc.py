@@ -34,7 +34,8 @@ def test_odd_pages_come_back_as_they_were_written(spark, folder):
         (8, "", ""),
         (9, "http://a.org/long", "0123456789" * 10**6),
     ]
-    warc.write_archives(with_clashing(failing_once(table(spark, PAGES, rows)), "digest"), folder.path)
+    pages = with_clashing(failing_once(table(spark, PAGES, rows)), "digest")
+    warc.write_archives(pages, folder.path)
     found = warc.read_archives(spark, folder.path)
     payload = LIKE_A_RECORD.encode()
     assert_same_rows(
@@ -74,7 +75,8 @@ def test_archived_captures_equal_sql(spark, sample_tables, tmp_path, is_empty):
     pages = pages.where(F.lit(not is_empty))
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     wanted = stated_in_sql("archived_records", pages=pages)
-    assert_same_rows(queries.archived_captures(spark, str(tmp_path)).select(wanted.column_names), wanted)
+    found = queries.archived_captures(spark, str(tmp_path))
+    assert_same_rows(found.select(wanted.column_names), wanted)
 
 
 @settings(database=None, deadline=None)

@@ -77,7 +77,10 @@ def url_key(url: Column) -> Column:
     host is only put in lower case, and a null or empty URL has the key `-`.
     """
     plain = F.regexp_replace(F.lower(url), r"[\x00-\x20]", "%20")
-    form = r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?(\[[^/]*]|[^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+    form = (
+        r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?"
+        r"(\[[^/]*]|[^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+    )
     host, port, path, query = (F.regexp_extract(plain, form, group) for group in (1, 2, 3, 4))
     key = F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
@@ -195,7 +198,8 @@ def _merge_blocks(blocks: Iterator[dict]) -> Iterator[str]:
 def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (block.as_py() for batch in batches for block in batch.to_struct_array())
     for key_range, own_blocks in itertools.groupby(blocks, itemgetter("range")):
-        fields, places = (line.split(" ", 3) for line in _merge_blocks(own_blocks)), itertools.count()
+        fields = (line.split(" ", 3) for line in _merge_blocks(own_blocks))
+        places = itertools.count()
         entries = (
             {"range": key_range, "place": next(places), "url_key": key, "visit": visit, "row": row}
             for key, history in itertools.groupby(fields, itemgetter(0))

@@ -165,7 +165,7 @@ def _segment_batch(segments: list[tuple[tuple, Flattener]], encoder: TextEncoder
 
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"], 0)
+    sums = {field.name: 0 for field in _DIGEST if field.name != "conv_id"}
     for segment in segments:
         for role, text in parse_turns(segment["text"]):
             turns.update(f"{role}\n{text}\n".encode())

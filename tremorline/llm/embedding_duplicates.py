@@ -56,8 +56,8 @@ def find_embedding_duplicates(
 
     With `label`, only rows that are equal and not null in that column are compared. Vectors
     that are null, zero, have a null or non-finite component or differ in length do not link,
-    nor do rows without an id. Repeated rows link with each other and are each returned; an id
-    must not stand for two different vectors. Other columns are ignored.
+    nor do rows without an id. Rows that share an id count as copies of one of their vectors,
+    and are each returned. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -84,7 +84,7 @@ def find_embedding_duplicates(
         )
     )
     release(graph, linked, truth)
-    by_id = distinct.rows.join(by_key, "key").drop("key").dropDuplicates(["vec_id"])
+    by_id = distinct.rows.join(by_key, "key").drop("key")
     component = F.coalesce("component", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))
@@ -105,7 +105,8 @@ def _linked_nodes(
     """Store each `id` that has links, the rows behind them as `links`, and its `component`."""
 
     def end(name: str) -> DataFrame:
-        return vectors.nodes.select("id", "unit", "copies").toDF(name, f"{name}_unit", f"{name}_copies")
+        nodes = vectors.nodes.select("id", "unit", "copies")
+        return nodes.toDF(name, f"{name}_unit", f"{name}_copies")
 
     candidates = (
         graph.select(F.col("id").alias("source"), F.inline("near"))

@@ -43,7 +43,7 @@ _BEAM = "array<struct<minus_cosine: double, id: long>>"
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """`nodes` has each node's `id`, `block`, `unit` vector, and the `links` that a search follows."""
+    """`nodes` has each `id` with its `block`, `unit` vector, and the `links` to follow."""
 
     vectors: VectorSet
     nodes: DataFrame
@@ -53,7 +53,8 @@ def build_index(vectors: DataFrame, descent: Descent = Descent(), seed: int = 0)
     """Index every row of `vec_id` and `embedding`.
 
     Rows without an id, and vectors that are null, zero or have a null or non-finite component,
-    take no part. Vectors of different lengths are never compared. Other columns are ignored.
+    take no part. Vectors of different lengths are never compared, and of rows that share an
+    id, one counts. Other columns are ignored. An index of no rows answers no query.
     """
     distinct = distinct_vectors(vectors)
     blocks, fields = distinct.blocks, pa.struct({"block": pa.int64()})
@@ -125,7 +126,8 @@ def search(
             if beam >= index.vectors.count:
                 raise RuntimeError(f"the graph allows a recall of only {recall:.3f}")
             beam, walks = 2 * beam, walks.withColumn("open", F.col("beam.id"))
-    return _nearest_rows(walks, index.vectors, k, exclude_own_row).withColumn("recall", F.lit(recall))
+    nearest = _nearest_rows(walks, index.vectors, k, exclude_own_row)
+    return nearest.withColumn("recall", F.lit(recall))
 
 
 def _block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
@@ -152,7 +154,9 @@ def _start_walks(vectors: VectorSet, queries: DataFrame) -> DataFrame:
     )
 
 
-def _step(walks: DataFrame, links: DataFrame, units: DataFrame, blocks: int, beam: int) -> DataFrame:
+def _step(
+    walks: DataFrame, links: DataFrame, units: DataFrame, blocks: int, beam: int
+) -> DataFrame:
     """Score the neighbours of each walk's `open` nodes; those that enter its beam are open next."""
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +206,8 @@ def _score_block(asking: pa.Table, nodes: pa.Table) -> pa.Table:
     candidates, lengths = flat_lists(asking["candidates"])
     asker, cosines = np.repeat(np.arange(len(asking)), lengths), np.zeros(len(candidates))
     if len(asking):
-        ids, units, queries = nodes["id"].to_numpy(), units_of(nodes["unit"]), units_of(asking["unit"])
+        units, queries = units_of(nodes["unit"]), units_of(asking["unit"])
+        ids = nodes["id"].to_numpy()
         by_id = np.argsort(ids)
         rows = by_id[np.searchsorted(ids[by_id], candidates)]
         for part in bounded_slices(np.full(len(rows), units.shape[1]), _VALUES_AT_ONCE):
@@ -225,7 +230,8 @@ def _true_cosines(vectors: VectorSet, audited: pa.Table, k: int) -> dict[int, li
         queries = shared.value
         units, groups = units_of(queries["unit"]), queries["group"].to_numpy()[:, None]
         has_twin = queries["twin"].is_valid().to_numpy()[:, None]
-        twins, best = queries["twin"].fill_null(0).to_numpy()[:, None], np.full((len(units), k), -2.0)
+        twins = queries["twin"].fill_null(0).to_numpy()[:, None]
+        best = np.full((len(units), k), -2.0)
         for batch in batches:
             for part in bounded_slices(np.full(len(batch), len(units)), _VALUES_AT_ONCE):
                 nodes = batch[part]
@@ -260,12 +266,11 @@ def _recall(walks: DataFrame, truth: dict[int, list[float]], k: int) -> float:
 
 
 def _nearest_rows(walks: DataFrame, vectors: VectorSet, k: int, exclude_own_row: bool) -> DataFrame:
-    """Turn the best nodes back into rows. Only a node's k + 1 least ids can be among the nearest."""
+    """Turn the best nodes back into rows. Only a node's k + 1 least ids can be among them."""
     least_first = Window.partitionBy("key").orderBy("vec_id")
     members = materialize(
-        vectors.rows.withColumn("rank", F.dense_rank().over(least_first))
+        vectors.rows.withColumn("rank", F.row_number().over(least_first))
         .where(F.col("rank") <= k + 1)
-        .distinct()
         .join(vectors.nodes.select("key", "id"), "key")
         .select("id", "vec_id")
     )

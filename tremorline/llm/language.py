@@ -93,7 +93,7 @@ def identify_languages(
 
     A null text, one without a letter, and every text under a model without languages is
     'und' with score 0. Each row is judged by its text alone. Columns with the names of the
-    added ones are replaced; all others stay.
+    added ones are replaced; all others stay. No rows give no rows.
     """
     shared = share(documents.sparkSession, model)
 
@@ -216,7 +216,9 @@ def _mean_responsibilities(rows: np.ndarray, spans: np.ndarray, shares: np.ndarr
     return np.add.reduceat(joint, offsets_of(spans)[:-1]) / spans[:, None]
 
 
-def _predict(alphabet: _Alphabet, texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+def _predict(
+    alphabet: _Alphabet, texts: pa.Array, model: LanguageModel, penalty: float
+) -> pa.Array:
     features, lengths = alphabet.ngrams(texts)
     spans = np.maximum(1, lengths // _SPAN_CHARS)
     starts = np.repeat(offsets_of(lengths)[:-1], spans) + _SPAN_CHARS * places_in_runs(spans)

@@ -28,7 +28,8 @@ def word_count(text: Column) -> Column:
 
 def document_sizes(documents: DataFrame) -> DataFrame:
     """Store `doc_id`, `source` and `size` in words, so that planning reads no text again."""
-    return materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    size = word_count(F.col("text")).alias("size")
+    return materialize(documents.select("doc_id", "source", size))
 
 
 def cycled_weights(rows: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -162,7 +162,7 @@ def _encode(vectors: VectorSet, descent: Descent, seed: int) -> DataFrame:
         planes[:_RANDOM_TREES] = 0
         for batch in batches:
             units = units_of(batch["unit"])
-            signs = np.stack([(units @ own > 0) @ (1 << np.arange(_SIGN_BITS)) for own in planes], 1)
+            signs = np.stack([(units @ own > 0) @ 2 ** np.arange(_SIGN_BITS) for own in planes], 1)
             yield pa.record_batch(
                 {
                     "id": batch["id"],
@@ -261,7 +261,8 @@ def _introduce(members: pa.Table, length: int) -> pa.Table:
             scores = gathered @ gathered.transpose(0, 2, 1)
             worthwhile = (is_fresh[:, :, None] | is_fresh[:, None, :]) & ~np.eye(size, dtype=bool)
             at, left, right = np.nonzero(worthwhile & (scores > floors[who][:, :, None]))
-            found.append((who[at, left], ids[who[at, right]], scores[at, left, right].astype(np.int32)))
+            offered = scores[at, left, right].astype(np.int32)
+            found.append((who[at, left], ids[who[at, right]], offered))
             if (held := held + len(at)) > _PAIRS_AT_ONCE:
                 found, held = [_shortlist(found, length)], 0
     return _offer_table(ids, _shortlist(found, length))
@@ -289,6 +290,6 @@ def _keep_best(nodes: pa.Table, offered: pa.Table, descent: Descent, close: int)
     floors[known >= capacity] = scores[order][offsets_of(lengths)[1:][known >= capacity] - 1]
     floors[saturated] = _SCORE_LIMIT
     fresh = (order >= len(held[0])) & ~saturated[owners[order]]
-    near = pa.StructArray.from_arrays([others[order], scores[order], fresh], ["id", "score", "fresh"])
+    near = pa.record_batch({"id": others[order], "score": scores[order], "fresh": fresh})
     columns = {"id": ids, "code": nodes["code"], "floor": floors, "saturated": saturated}
-    return pa.table(columns | {"near": list_array(near, lengths)})
+    return pa.table(columns | {"near": list_array(near.to_struct_array(), lengths)})

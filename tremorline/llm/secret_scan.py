@@ -30,7 +30,12 @@ SPARE_CHARS = 2**23
 _EXPANSION = 32
 
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.string())}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "encodings": pa.list_(pa.string()),
+    }
 )
 
 Finding = tuple[str, int, int, tuple[str, ...]]
@@ -103,7 +108,7 @@ def find_secrets(
     is reported with the kind 'undecoded' instead of being passed as clean.
 
     A null or empty text has no findings. Each row is scanned alone. A column named `secrets`
-    is replaced; all others stay.
+    is replaced; all others stay. No rows give no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -115,7 +120,9 @@ def find_secrets(
     return annotate(documents, F.col("text"), scan, pa.struct({"secrets": pa.list_(_FINDING)}))
 
 
-def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK
+) -> DataFrame:
     """The same rows and columns, with `mask` in `text` for each stretch of findings.
 
     Texts without findings, null ones too, are unchanged.

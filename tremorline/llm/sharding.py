@@ -49,6 +49,7 @@ def shuffle_into_shards(
 
     Null ids, null texts and repeated rows are records like any other, though rows with one id
     share a bucket. Columns named `shard` or `slot` are replaced; all others travel along.
+    Fewer rows than shards leave the last shards empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

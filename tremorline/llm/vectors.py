@@ -70,17 +70,25 @@ def directions(rows: DataFrame, width: int, label: Column) -> DataFrame:
 
 
 def distinct_vectors(vectors: DataFrame, label: str | None = None) -> VectorSet:
-    """Store the rows that have a `vec_id`, a usable `embedding` and, if one is named, a label."""
+    """Store the rows that have a `vec_id`, a usable `embedding` and, if one is named, a label.
+
+    Rows that share an id all count as copies of one of their vectors, the same on every run.
+    """
     vectors = vectors.select(
-        F.col("vec_id").cast("long"), "embedding", (F.col(label) if label else F.lit(0)).alias("label")
+        F.col("vec_id").cast("long"),
+        "embedding",
+        (F.col(label) if label else F.lit(0)).alias("label"),
     ).where(F.col("vec_id").isNotNull())
     width = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
     rows = materialize(
-        directions(vectors, width, F.col("label")).select("vec_id", "key", "group", "unit")
+        directions(vectors, width, F.col("label"))
+        .groupBy("vec_id")
+        .agg(F.min(F.struct("key", "group", "unit")).alias("node"), F.count("*").alias("copies"))
+        .select("vec_id", "node.*", "copies")
     )
     nodes, count = materialize_counting(
         rows.groupBy("key", "group", "unit").agg(
-            F.min("vec_id").alias("id"), F.count("*").alias("copies")
+            F.min("vec_id").alias("id"), F.sum("copies").alias("copies")
         )
     )
     return VectorSet(rows.select("vec_id", "key"), nodes, count, width)

@@ -68,7 +68,8 @@ def write_archives(
 
     A null html is an empty payload, a missing time is `UNKNOWN_TIME`, and a null url reads back
     as null; spaces and control characters in urls are percent-encoded. Repeated rows are each
-    written, a page without id is always a response, and other columns are ignored.
+    written, a page without id is always a response, and other columns are ignored. No pages
+    give no archives.
 
     Every task attempt writes files of its own, and only those of attempts that succeed enter
     the folder's manifest, so a lost executor neither drops nor doubles records.
