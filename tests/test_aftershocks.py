@@ -11,7 +11,7 @@ import pytest
 from tests.support import assert_matches_sql, records, sql_records, tuples, write_tables
 from tremorline.analytics import aftershocks
 from tremorline.analytics.aftershocks import NEIGHBOUR_SEARCH, WINDOW_SEARCH
-from tremorline.analytics.relocations import FEW_PAIRS, link_relocated_reports
+from tremorline.analytics.relocations import link_relocated_reports
 from tremorline.sql import load_sql
 
 KM_PER_DEGREE = 111.195
@@ -70,8 +70,7 @@ def test_decay_power_does_not_depend_on_the_tiles(spark, planted_sequences):
     assert [fit[-1] for fit in tiled] == pytest.approx([0.2, 0.9, 1.6, 3.0], abs=0.05)
 
 
-@pytest.mark.parametrize("few_pairs", [FEW_PAIRS, 3])
-def test_relocations_are_linked_by_any_two_origins_of_their_cells(spark, tmp_path, few_pairs):
+def test_relocations_are_linked_by_any_two_origins_of_their_cells(spark, tmp_path):
     """Little clouds of origins lie just about one link apart, so few pairs decide each case."""
     random, rows = np.random.default_rng(2), []
     for case in range(150):
@@ -85,5 +84,5 @@ def test_relocations_are_linked_by_any_two_origins_of_their_cells(spark, tmp_pat
                 for _ in range(5)
             ]
     data_dir = write_tables(tmp_path, raw_quakes=rows)
-    linked = link_relocated_reports(spark, data_dir, few_pairs)
+    linked = link_relocated_reports(spark, data_dir)
     assert_matches_sql(linked, data_dir, "link_relocated_reports")

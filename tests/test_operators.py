@@ -144,6 +144,27 @@ def test_search_equals_comparing_all_pairs(spark, degrees, tile_rows):
     assert_same_rows(search.latest_sources(*sides), reached)
 
 
+@pytest.mark.parametrize("job", ["totals", "latest_sources"])
+def test_sources_are_not_copied_into_pieces_that_they_cover(spark, monkeypatch, job):
+    """A swarm within reach of 50 earlier shocks, and a few points far away."""
+    swarm, far = scattered(3000, 0.02, 0), scattered(40, 0.02, 0).assign(latitude=-30.0)
+    points = pd.concat([swarm, far.assign(id=-1 - far.id)], ignore_index=True)
+    sources = scattered(50, 0.02, 0).assign(magnitude=9.0, time=-900, time_from=-900, time_to=900)
+    tiles, cut = [], Search.cut
+    monkeypatch.setattr(Search, "cut", lambda *given: tiles.extend(cut(*given)) or tiles)
+    search = Search(Grid(cube_km=1000.0, slot_length=10_000), tile_rows=200)
+
+    if job == "totals":
+        found = search.totals(*frames(spark, points, sources), by=["id"]).select("id", "count")
+        assert_same_rows(found, [(number, 3000) for number in range(50)])
+    else:
+        found = search.latest_sources(*frames(spark, points, sources))
+        assert_same_rows(found, [(number, 49) for number in range(3000)])
+    in_tiles, copies = map(records, tiles)
+    assert set(copies.source_id[copies._path != ""]) == (set() if job == "totals" else {49})
+    assert set(in_tiles.id[in_tiles._path == ""]) == set(range(-40, 0))
+
+
 def test_a_swarm_is_taken_in_boxes_and_not_in_pairs(spark):
     grid = Grid(cube_km=1000.0, slot_length=10_000)
     points, sources = frames(spark, scattered(100_000, 0.02, 0), scattered(20_000, 0.02, 6))

@@ -38,15 +38,10 @@ _CELL = ["tick", *(f"cell_{axis}" for axis in AXES)]
 # Such a bucket has room for about a thousand cells, however many origins they hold.
 _CELL_GRID = Grid(cube_km=100.0, slot_length=4)
 
-# Two cells' origins are compared by a plain join if that makes at most so many pairs.
-FEW_PAIRS = 4096
-
 _ORIGIN_SEARCH = Search(Grid(cube_km=1000.0, slot_length=100 * LINK_MS), on=("a", "b"))
 
 
-def link_relocated_reports(
-    spark: SparkSession, data_dir: str, few_pairs: int = FEW_PAIRS
-) -> DataFrame:
+def link_relocated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct origin in the raw table, with the group of origins it is chained to.
 
     The raw table keeps no event id, so a relocated event looks like a new one. Origins at most
@@ -55,7 +50,7 @@ def link_relocated_reports(
     """
     origins = materialize(_origins(read_table(spark, data_dir, "raw_quakes")))
     cells = materialize(_cells(origins))
-    components = connected_components(_cell_links(cells, origins, few_pairs))
+    components = connected_components(_cell_links(cells, origins))
     in_groups = materialize(
         cells.join(components, F.col("id") == F.col("node"), "left")
         .where(F.col("component").isNotNull() | (F.col("origins") > 1))
@@ -106,21 +101,20 @@ def _cells(origins: DataFrame) -> DataFrame:
     )
 
 
-def _cell_links(cells: DataFrame, origins: DataFrame, few_pairs: int) -> DataFrame:
+def _cell_links(cells: DataFrame, origins: DataFrame) -> DataFrame:
     """The ids `a` and `b` of cells that hold linked origins.
 
     Two cells are apart if their boxes are, and linked if the earlier one's last origin is
     linked to the later one's first. That settles nearly all of them; only for the rest are
-    all their origins searched. Where that is costly, cells already chained together are spared.
+    all their origins searched, unless they are already chained together.
     """
     candidates, unsettled = materialize_counting(_near_cells(cells), ~F.col("settled"))
     links = candidates.where("settled").select("a", "b")
     if not unsettled:
         return links
-    open_pairs, is_few = candidates.where(~F.col("settled")), F.col("pairs") <= few_pairs
-    if not open_pairs.where(~is_few).isEmpty():
-        open_pairs = _not_chained(open_pairs, materialize(connected_components(links)))
-    return links.union(_confirmed(_members(open_pairs, origins), is_few))
+    chains = materialize(connected_components(links))
+    open_pairs = _not_chained(candidates.where(~F.col("settled")), chains)
+    return links.union(_confirmed(materialize(_members(open_pairs, origins))))
 
 
 def _not_chained(cell_pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -129,44 +123,29 @@ def _not_chained(cell_pairs: DataFrame, components: DataFrame) -> DataFrame:
     return cell_pairs.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
 
 
-def _confirmed(members: DataFrame, is_few: Column) -> DataFrame:
+def _confirmed(members: DataFrame) -> DataFrame:
     """The pairs of cells among whose `_members` there is a link."""
-    members, many = materialize_counting(members, ~is_few)
-    in_a, in_b = (members.where(F.col("side") == side) for side in "ab")
-    confirmed = _joined_to_any(in_a.where(is_few), in_b.where(is_few))
-    if many:
-        # The search lets sources reach weaker points only, so side b is made the stronger.
-        points = in_a.where(~is_few).withColumn("magnitude", F.lit(0.0))
-        sources = in_b.where(~is_few).withColumn("magnitude", F.lit(1.0))
-        sources = _reaching(sources, F.lit(LINK_KM), -LINK_MS, LINK_MS)
-        confirmed = confirmed.union(_ORIGIN_SEARCH.latest_sources(points, sources).select("a", "b"))
-    return confirmed.distinct()
+    # The search lets sources reach weaker points only, so side b is made the stronger.
+    points, sources = (
+        members.where(F.col("side") == side).withColumn("magnitude", F.lit(magnitude))
+        for side, magnitude in (("a", 0.0), ("b", 1.0))
+    )
+    sources = _reaching(sources, F.lit(LINK_KM), -LINK_MS, LINK_MS)
+    return _ORIGIN_SEARCH.latest_sources(points, sources).select("a", "b").distinct()
 
 
 def _members(cell_pairs: DataFrame, origins: DataFrame) -> DataFrame:
     """The origins on each `side` of each pair of cells, timed from the pair's first tick."""
     sides = F.explode(F.create_map(F.lit("a"), "a_cell", F.lit("b"), "b_cell"))
     cells = cell_pairs.select("*", sides.alias("side", "cell")).select(
-        "a", "b", "pairs", "side", F.col("b_cell.tick").alias("first_tick"), "cell.*"
+        "a", "b", "side", F.col("b_cell.tick").alias("first_tick"), "cell.*"
     )
     time = (F.col("tick") - F.col("first_tick")) * LINK_MS + F.pmod("time", LINK_MS)
     return origins.join(materialize(cells), _CELL).select(
-        "a", "b", "pairs", "side", "id", time.alias("time"), "latitude", "longitude"
+        "a", "b", "side", "id", time.alias("time"), "latitude", "longitude"
     )
 
 
-def _joined_to_any(in_a: DataFrame, in_b: DataFrame) -> DataFrame:
-    """The pair `a`, `b` of each origin on side a that is linked to one on side b."""
-    others = in_b.withColumns(space_position())
-    others = others.toDF(*(f"source_{name}" for name in others.columns))
-    is_link = [
-        *(F.col(name) == F.col(f"source_{name}") for name in "ab"),
-        F.abs(F.col("time") - F.col("source_time")) <= LINK_MS,
-        _is_close(squared_chord_to_source()),
-    ]
-    return in_a.withColumns(space_position()).join(others, is_link, "semi").select("a", "b")
-
-
 def _near_cells(cells: DataFrame) -> DataFrame:
     """Each cell `a` with the cells `b` of its own tick or the one before whose boxes are near."""
 
@@ -196,7 +175,6 @@ def _near_cells(cells: DataFrame) -> DataFrame:
             F.col("source_id").alias("b"),
             F.struct(*_CELL).alias("a_cell"),
             F.struct(*(F.col(f"source_{name}").alias(name) for name in _CELL)).alias("b_cell"),
-            (F.col("origins").cast("double") * F.col("source_origins")).alias("pairs"),
             _is_close(squared_chord_to_source()).alias("settled"),
         )
     )

@@ -17,25 +17,28 @@ Columns = dict[str, np.ndarray]
 _FEW_PAIRS = 2**15
 _SOURCES_AT_A_TIME = 512
 
-# A sum of log delays is a very smooth function of the log of the shortest. Interpolating it
-# with this degree is good to ten digits, for delays of up to some hundred times their offset.
-_DEGREE = 24
+# Log delays are summed box by box, by the power series around the box's middle time. A box
+# counts as whole only if it lasts no longer than its shortest delay, so each term is at most a
+# third of the one before, and these many reach the last bit. For one point, one term is all.
+SERIES_TERMS = 30
 
 
 def totals_per_source(points: Columns, sources: Columns, offset: float | None) -> Columns:
     """Each source's number of points, their greatest magnitude and, if asked for, log delays."""
     size = len(sources["id"])
     count, strongest, log_delays = np.zeros(size, np.int64), np.full(size, -np.inf), np.zeros(size)
-    for chosen, box, reached in matches(points, sources):
+    for chosen, box, reached in matches(points, sources, offset):
         magnitudes = points["magnitude"][box]
         if reached is not None:
             magnitudes = np.where(reached, magnitudes, -np.inf)
         count[chosen] += len(box) if reached is None else reached.sum(axis=1)
         strongest[chosen] = np.maximum(strongest[chosen], magnitudes.max(axis=-1))
         if offset is not None:
-            first = points["time"][box].min()
-            leads = first - sources["time"][chosen] + offset
-            log_delays[chosen] += _sum_of_logs(leads, points["time"][box] - first, reached)
+            # One row of times for a whole box, or else a row for each single point.
+            times = points["time"][box].reshape((1, -1) if reached is None else (-1, 1))
+            leads = times.min(axis=1) - sources["time"][chosen, None] + offset
+            leads = leads if reached is None else np.where(reached, leads, 1)
+            log_delays[chosen] += _sum_of_logs(leads, times - times.min(axis=1, keepdims=True))
     totals = {**sources, "count": count, "strongest": strongest, "log_delays": log_delays}
     return _rows(totals, count > 0)
 
@@ -61,11 +64,12 @@ def latest_source_per_point(points: Columns, sources: Columns) -> Columns:
 
 
 def matches(
-    points: Columns, sources: Columns
+    points: Columns, sources: Columns, delay_offset: float | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
     """Blocks of source and point indices, which hold every match exactly once.
 
     With each comes a matrix that says which of its pairs match, or None if all of them do.
+    With a `delay_offset`, such whole boxes are short enough for the series of log delays.
     """
     # Rows 0 to 2 are space, row 3 is magnitude and row 4 is time. No source tells apart the
     # magnitudes below the weakest, and times are counted from the tile's first to stay exact.
@@ -87,7 +91,10 @@ def matches(
         least, greatest = inside.min(axis=1), inside.max(axis=1)
         before, beyond = least[:3, None] - own[:3], own[:3] - greatest[:3, None]
         touches = np.all(_within(own, np.maximum(before, beyond).clip(0), greatest, least), axis=0)
-        covers = _within(own, np.minimum(before, beyond), least, greatest)
+        covers = np.array(_within(own, np.minimum(before, beyond), least, greatest))
+        if delay_offset is not None:
+            leads = least[4] - (sources["time"][chosen] - start) + delay_offset
+            covers[2] &= leads >= greatest[4] - least[4]
         for row, covered in zip((np.argmax(greatest[:3] - least[:3]), 3, 4), covers):
             if (cut := touches & ~covered).any():
                 pending += [(chosen[cut], half) for half in _halves(box, inside[row])]
@@ -116,15 +123,13 @@ def _halves(box: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return box[is_low], box[~is_low]
 
 
-def _sum_of_logs(leads: np.ndarray, lags: np.ndarray, reached: np.ndarray | None) -> np.ndarray:
-    """For each of the `leads`, the sum of log(lead + lag) over the `lags` that it has reached."""
-    if reached is not None or len(leads) * len(lags) <= _FEW_PAIRS or len(leads) <= _DEGREE:
-        delays = leads[:, None] + lags
-        return np.log(delays if reached is None else np.where(reached, delays, 1)).sum(axis=1)
-    logs = np.log(leads)
-    curve = np.polynomial.Chebyshev.interpolate(
-        lambda at: np.log(np.exp(at)[:, None] + lags).sum(axis=1),
-        _DEGREE,
-        domain=[logs.min(), logs.max() + 0.01],
-    )
-    return curve(logs)
+def _sum_of_logs(leads: np.ndarray, lags: np.ndarray) -> np.ndarray:
+    """Per source, the sum of log(lead + lag), given its lead on each box and each box's lags."""
+    half = lags.max(axis=1) / 2
+    sums = lags.shape[1] * np.log(leads + half)
+    for box in np.flatnonzero(half):
+        powers = np.arange(1, SERIES_TERMS + 1)
+        moments = np.vander(1 - lags[box] / half[box], SERIES_TERMS + 1, True).sum(axis=0)[1:]
+        ratios = half[box] / (leads[:, box] + half[box])
+        sums[:, box] -= np.polynomial.polynomial.polyval(ratios, [0, *moments / powers])
+    return sums.sum(axis=1)

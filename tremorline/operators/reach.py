@@ -1,16 +1,19 @@
 """What sources reach in space and time, found exactly and without listing the pairs.
 
 Spark cuts the points into compact tiles of bounded size, and sends each source to the tiles that
-it touches. Each tile is searched in a task of its own by `boxes`, which returns one row per source
-or per point. Both sides have the columns described in `neighbours`, and a `magnitude`: a source
-reaches only weaker points.
+it touches. A source that covers a whole piece is settled there and then, from the piece's
+figures; only those whose edge cuts a piece go on into it. Each final tile is searched in a task
+of its own by `boxes`, which returns one row per source or per point.
+
+Both sides have the columns described in `neighbours`, and a `magnitude`: a source reaches only
+weaker points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tremorline.functions.geo import AXES
+from tremorline.functions.numbers import clamp
 from tremorline.operators import boxes
 from tremorline.operators.neighbours import BUCKET, Grid, extent, squared_length
 from tremorline.schemas import DOUBLE, LONG, layout
@@ -28,6 +32,20 @@ from tremorline.session import materialize, materialize_counting
 # The tasks carry this module's code with them, so executors do not need the package.
 cloudpickle.register_pickle_by_value(boxes)
 
+_MEASURES = (*AXES, "time", "magnitude")
+
+# A crowded tile is cut into about this many pieces at most, so a source never meets many more.
+_MOST_PIECES = 64
+
+
+@dataclass(frozen=True)
+class Meetings:
+    """One level of cutting: `rows` of a source and a piece that it touches, and the `points`."""
+
+    rows: DataFrame
+    points: DataFrame
+    piece: Sequence[str]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -55,8 +73,15 @@ class Search:
         figures = layout(count=LONG, strongest=DOUBLE, log_delays=DOUBLE)
         schema = StructType([*sources.select(*by).schema, *figures])
         in_tile = partial(boxes.totals_per_source, offset=delay_offset)
+        settled = []
+
+        def settle(meetings: Meetings) -> DataFrame:
+            settled.append(_piece_totals(meetings, by, self.on, delay_offset))
+            return meetings.rows.where(~_covers(delay_offset))
+
+        searched = self._per_tile(*self.cut(points, sources, settle), in_tile, schema)
         return (
-            self._per_tile(points, sources, in_tile, schema)
+            reduce(DataFrame.union, settled, searched)
             .groupBy(*by)
             .agg(
                 F.sum("count").alias("count"),
@@ -71,7 +96,8 @@ class Search:
         source = layout(source_time=LONG, source_id=LONG)
         schema = StructType([*points.select(*key).schema, *source])
         latest = F.max_by("source_id", F.struct(*source.names)).alias("source_id")
-        found = self._per_tile(points, sources, boxes.latest_source_per_point, schema)
+        tiles = self.cut(points, sources, _still_latest)
+        found = self._per_tile(*tiles, boxes.latest_source_per_point, schema)
         return found.groupBy(*key).agg(latest)
 
     @property
@@ -98,33 +124,34 @@ class Search:
             needed = [name for name in side.columns if not name.endswith(("latitude", "longitude"))]
             return side.select(*needed).toDF(*needed).groupBy(*self._tile, "_part")
 
-        points, sources = self._cut(points, sources)
         return by_tile(points).cogroup(by_tile(sources)).applyInArrow(search, schema)
 
-    def _cut(self, points: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Both sides by tile and `_part`. They are read twice, and so should be stored.
+    def cut(
+        self, points: DataFrame, sources: DataFrame, settle: Callable[[Meetings], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sides by tile and `_part`. They are read several times, and so should be stored.
 
-        A tile with too many points is cut into pieces, as often as it takes. One with too many
+        A tile with too many points is cut into pieces, as often as it takes, and only its points
+        are written again. `settle` says which sources go on into the pieces. A tile with too many
         sources shares them out among parts, each of which gets all its points.
         """
         points = self.grid.place_points(points).withColumn("_path", F.lit(""))
         sources = self.grid.place_sources(sources, self.on).withColumn("_path", F.lit(""))
-        while True:
-            crowded, crowded_count = materialize_counting(self._crowded(points, sources))
-            if not crowded_count:
-                return points.withColumn("_part", F.lit(0)), sources.withColumn("_part", F.lit(0))
-            if crowded.where("_cut").isEmpty():
-                break
-            points, sources = self._refine(points, sources, crowded.where("_cut"))
-
-        busy = crowded.where(F.col("_parts") > 1).select(*self._tile, "_parts")
         parts = F.coalesce("_parts", F.lit(1))
         every_part = F.explode(F.sequence(F.lit(0), parts - 1))
         one_part = F.pmod(F.xxhash64("source_id"), parts)
-        return (
-            points.join(busy, self._tile, "left").withColumn("_part", every_part),
-            sources.join(busy, self._tile, "left").withColumn("_part", one_part),
-        )
+        final_points, final_sources = [], []
+        while True:
+            crowded, cut_count = materialize_counting(self._crowded(points, sources), F.col("_cut"))
+            final_points.append(self._uncut(points, crowded, every_part))
+            final_sources.append(self._uncut(sources, crowded, one_part))
+            if not cut_count:
+                return reduce(DataFrame.union, final_points), reduce(DataFrame.union, final_sources)
+            points, sources = self._refine(points, sources, crowded.where("_cut"), settle)
+
+    def _uncut(self, side: DataFrame, crowded: DataFrame, part: Column) -> DataFrame:
+        staying = side.join(crowded, self._tile, "left").where(~F.col("_cut").eqNullSafe(True))
+        return staying.select(*side.columns, part.alias("_part"))
 
     def _crowded(self, points: DataFrame, sources: DataFrame) -> DataFrame:
         """The overfull tiles, with the box around their points and how overfull they are."""
@@ -132,31 +159,40 @@ class Search:
         tiles = both.groupBy(*self._tile).agg(
             (F.count("id") / self.tile_rows).alias("_load"),
             F.ceil(F.count("source_id") / self.tile_rows).alias("_parts"),
-            *extent([*AXES, "time"]),
+            F.min("source_magnitude").alias("_weakest"),
+            *extent(_MEASURES),
         )
         is_spread = F.greatest(*map(_width, [*AXES, "time"])) > 0
         marked = tiles.withColumn("_cut", (F.col("_load") > 1) & is_spread)
         return marked.where(F.col("_cut") | (F.col("_parts") > 1))
 
     def _refine(
-        self, points: DataFrame, sources: DataFrame, crowded: DataFrame
+        self,
+        points: DataFrame,
+        sources: DataFrame,
+        crowded: DataFrame,
+        settle: Callable[[Meetings], DataFrame],
     ) -> tuple[DataFrame, DataFrame]:
-        """Cut the crowded tiles into about twice as many pieces as their load.
+        """Cut the crowded tiles that any source touches into about twice their load of pieces.
 
-        Whatever the rows look up is stored first, so that Spark knows its size: it broadcasts a
-        small table, and otherwise splits the join's hot keys.
+        Points that are not weaker than all sources get pieces of their own, or hardly any piece
+        could be covered. Whatever the rows look up is stored first, so that Spark knows its size:
+        it broadcasts a small table, and otherwise splits the join's hot keys.
         """
-        pieces_wanted = F.least(2 * F.col("_load"), F.lit(256))
+        pieces_wanted = F.least(2 * F.col("_load"), F.lit(_MOST_PIECES))
         in_space = [_slice(axis, pieces_wanted**0.25) for axis in AXES]
-        piece = F.concat_ws(".", _slice("time", pieces_wanted**0.5), *in_space)
+        strength = F.floor(clamp(F.col("magnitude") - F.col("_weakest"), -1, 3))
+        name = F.concat_ws(".", _slice("time", pieces_wanted**0.5), *in_space, strength)
         sliced = materialize(
-            points.join(crowded, self._tile, "left").select(
-                *points.columns, F.when(F.col("_cut"), piece).alias("_piece")
+            points.join(crowded.where(F.col("_parts") > 0), self._tile).select(
+                *points.columns, name.alias("_piece")
             )
         )
-        is_piece = F.col("_piece").isNotNull()
-        pieces = sliced.where(is_piece).groupBy(*self._tile, "_piece").agg(*extent([*AXES, "time"]))
-        sent = sources.join(materialize(pieces), self._tile, "left").where(~is_piece | _touches())
+        piece = [*self._tile, "_piece"]
+        figures = F.count("*").alias("count"), *extent(_MEASURES)
+        pieces = materialize(sliced.groupBy(*piece).agg(*figures))
+        touching = sources.join(pieces, self._tile).where(_touches())
+        sent = settle(Meetings(touching, sliced.join(pieces, piece), piece))
         path = F.concat_ws("/", "_path", "_piece")
         return (
             sliced.withColumn("_path", path).select(*points.columns),
@@ -164,6 +200,36 @@ class Search:
         )
 
 
+def _piece_totals(
+    meetings: Meetings, by: Sequence[str], shared: Sequence[str], delay_offset: float | None
+) -> DataFrame:
+    """What each source gets from the pieces that it covers, in the layout of `Search.totals`."""
+    covered, log_delays = meetings.rows.where(_covers(delay_offset)), F.lit(0.0)
+    if delay_offset is not None:
+        half, powers = _width("time") / 2, range(boxes.SERIES_TERMS, 0, -1)
+        place = F.coalesce(1 - F.try_divide(F.col("time") - F.col("least_time"), half), F.lit(0.0))
+        terms = F.array(*(F.sum(F.pow(place, power)) / power for power in powers)).alias("_terms")
+        series = materialize(meetings.points.groupBy(*meetings.piece).agg(terms))
+        covered, middle = covered.join(series, list(meetings.piece)), _lead(delay_offset) + half
+        rest = F.aggregate("_terms", F.lit(0.0), lambda later, term: (later + term) * half / middle)
+        log_delays = F.col("count") * F.ln(middle) - rest
+    keys = (name if name in shared else f"source_{name}" for name in by)
+    return covered.select(*keys, "count", "greatest_magnitude", log_delays)
+
+
+def _still_latest(meetings: Meetings) -> DataFrame:
+    """The latest source that covers a piece, and the later ones that only touch it."""
+    recency = F.struct("source_time", "source_id")
+    covering = meetings.rows.where(_covers()).groupBy(*meetings.piece)
+    latest = materialize(covering.agg(F.max(recency).alias("_latest")))
+    compared = meetings.rows.join(latest, list(meetings.piece), "left")
+    return compared.where(F.col("_latest").isNull() | (recency >= F.col("_latest")))
+
+
+def _lead(delay_offset: float) -> Column:
+    return F.col("least_time") - F.col("source_time") + delay_offset
+
+
 def _width(name: str) -> Column:
     return F.col(f"greatest_{name}") - F.col(f"least_{name}")
 
@@ -189,3 +255,21 @@ def _touches() -> Column:
         & (F.col("least_time") < F.col("source_time_to"))
         & (squared_length(gaps) <= F.col("source_squared_reach"))
     )
+
+
+def _covers(delay_offset: float | None = None) -> Column:
+    """Whether the source reaches every point of the box, which `boxes` would take whole."""
+    farthest = (
+        F.greatest(
+            F.col(f"greatest_{axis}") - F.col(f"source_{axis}"),
+            F.col(f"source_{axis}") - F.col(f"least_{axis}"),
+        )
+        for axis in AXES
+    )
+    covers = (
+        (F.col("least_time") >= F.col("source_time_from"))
+        & (F.col("greatest_time") < F.col("source_time_to"))
+        & (F.col("greatest_magnitude") < F.col("source_magnitude"))
+        & (squared_length(farthest) <= F.col("source_squared_reach"))
+    )
+    return covers if delay_offset is None else covers & (_lead(delay_offset) >= _width("time"))
