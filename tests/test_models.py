@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -21,14 +22,16 @@ from tests.support import (
     write_tables,
 )
 from tremorline.analytics.events import read_events
-from tremorline.models import triggering
+from tremorline.models import clusters, robust_line, triggering
 from tremorline.models.anomalies import score_reports, unusual_report_scores
 from tremorline.models.blasts import blast_classifier
 from tremorline.models.by_position import area_from_position, magnitude_estimates
 from tremorline.models.clusters import epicentre_clusters
 from tremorline.models.forecast import next_day_count_forecast
 from tremorline.models.robust_line import huber_line, robust_depth_magnitude_fit
+from tremorline.plans.transform import backfill
 from tremorline.session import materialize
+from tremorline.sources.inputs import read_table
 from tremorline.sql import load_sql
 
 LATER = datetime(2024, 2, 1)
@@ -295,10 +298,60 @@ def test_triggering_histories_equal_counting_earlier_events_one_by_one(spark, aw
 
 def test_triggering_likelihood_rises_with_every_pass(spark, awkward_tables):
     events = triggering.binned(read_events(spark, awkward_tables))
-    _, likelihoods = triggering.fit_triggering(materialize(triggering.minute_histories(events)))
+    minutes = materialize(triggering.minute_histories(events))
+    _, likelihoods = triggering.fit_triggering(minutes, triggering.covered_periods(minutes))
     assert len(likelihoods) > 2 and likelihoods == sorted(likelihoods)
 
 
+def test_stray_times_of_a_backfill_are_scored_but_move_no_rate(
+    spark, warehouse, sample_tables, tmp_path
+):
+    backfill(warehouse, read_table(spark, sample_tables, "raw_quakes"))
+    stage = warehouse.stage.read().toArrow().to_pylist()
+    real = [row for row in stage if row["dt"].year > 2000]
+    future = {**real[0], "id": -1, "dt": datetime(2099, 1, 1), "magnitude": 6.0}
+    clean, dirty = (
+        records(triggering.triggering_model_fit(spark, write_tables(folder, stage_quakes=rows)))
+        for folder, rows in ((tmp_path / "clean", real), (tmp_path / "dirty", [*stage, future]))
+    )
+    assert (dirty["dt"].dt.year < 2000).any() and dirty.id.count() > clean.id.count()
+    assert dirty.dropna().background_probability.between(0, 1).all()
+    cell, rates = ["cell_latitude", "cell_longitude"], ["background_per_week", "expected_next_week"]
+    before, after = (found.groupby(cell)[rates].first() for found in (clean, dirty))
+    assert after.loc[before.index].to_numpy() == pytest.approx(before.to_numpy(), rel=1e-6)
+    assert (clean[clean.id.isna()].expected_next_week > 0).sum() > 100
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, awkward_tables, monkeypatch):
+    fits = {clusters: epicentre_clusters, robust_line: robust_depth_magnitude_fit}
+    for module, query in (fits | {triggering: triggering.triggering_model_fit}).items():
+        monkeypatch.setattr(module, "MAX_PASSES", 0)
+        with pytest.raises(RuntimeError, match="after 0 passes"):
+            query(spark, awkward_tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_swapped_axes_and_lone_extremes_are_marked_among_real_reports(spark, data_root, scale):
+    rows = table_rows(str(data_root / scale), "raw_quakes")
+    random = np.random.default_rng(1)
+    on_globe_if_swapped = [row for row in rows if 0 < abs(row["longitude"] or 0) <= 90]
+    swapped = [
+        {**row, "id": -1 - number, "latitude": row["longitude"], "longitude": row["latitude"]}
+        for number, row in enumerate(random.choice(on_globe_if_swapped, 100))
+    ]
+    extreme = {"time": 1, "magnitude": 9.9, "depth": 790.0, "latitude": -70.0}
+    places = ["Town, Misspelt", None, Counter(row["place"] for row in rows).most_common(1)[0][0]]
+    lone = [
+        {**extreme, "id": -1000 - number, "longitude": 10.0 + 50 * number, "place": place}
+        for number, place in enumerate(places)
+    ]
+    scored = score_reports(frame(spark, "raw_quakes", rows + swapped + lone))
+    marked = records(scored.select("id", "needs_review")).set_index("id").needs_review.sort_index()
+    assert marked.loc[:-1000].all()
+    assert marked.loc[-100:-1].mean() >= 0.9
+    assert marked.loc[0:].mean() <= 0.02
+
+
 def test_planted_faults_are_marked_with_their_cause(spark):
     random = np.random.default_rng(1)
     usual = {"place": "Town, Area", "latitude": 30.5, "longitude": 60.5, "depth": 8.0}

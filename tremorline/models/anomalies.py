@@ -1,75 +1,77 @@
 """Scoring raw reports by how implausible they are, so that a person can review the worst.
 
-Each score is a surprise in powers of ten: 2 means a hundred times rarer than usual. Reports
-are compared with distinct events, so a wrong report is no less odd for being repeated.
+Each score is a surprise in powers of ten: 2 means a hundred times rarer than usual. A report is
+judged by the other distinct events, so a wrong one is no less odd for being repeated or alone.
+Where its surroundings hold few events, wider ones and then the whole globe have their say.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.cells import CellGrid
 from tremorline.functions.geo import on_globe
 from tremorline.functions.magnitudes import is_plausible_depth, is_plausible_magnitude
-from tremorline.functions.numbers import with_finite
-from tremorline.functions.places import UNKNOWN, named_area
+from tremorline.functions.numbers import clamp, floor_divide, with_finite
+from tremorline.functions.places import named_area
 from tremorline.operators.latest import latest_per_key
 from tremorline.schemas import MEASUREMENTS, RAW_EVENT
-from tremorline.session import materialize, side_by_side
+from tremorline.session import materialize, release
 from tremorline.sources.inputs import read_table
 
-# A report's surroundings are its one-degree cell and the eight around it.
-GRID = CellGrid(per_degree=1)
-
 # The surprise of a value that cannot be real. A missing depth or magnitude is no surprise.
 IMPOSSIBLE = 15.0
 
 # From this score on, a report is marked for review.
 REVIEW_FROM = 3.0
 
-_BINS = ("depth_bin", "magnitude_bin")
+# Surroundings are a square of so many degrees and the eight around it.
+_NEAR, _WIDE = 1, 10
+_GLOBE = 0
+_NEAR_SHARE_OF_GLOBE = 9 / (360 * 180)
+
+# A position or value that has at least this chance is no surprise.
+_USUAL_POSITION, _USUAL_VALUE = 0.02, 0.1
+
+# What wider surroundings say counts as much as so many events in narrower ones. For a histogram
+# that is the customary half an event per bin.
+_BINS_PER_MEASURE = 20
+_POSITION_PRIOR, _VALUE_PRIOR = 2, _BINS_PER_MEASURE / 2
+
+# Closer to the diagonal than this many degrees, a position overlaps its own mirror image.
+_MIRROR_DEGREES = 6
+
+_FACETS = ("area", "depth", "magnitude")
 
 
 def score_reports(raw: DataFrame) -> DataFrame:
     """Each raw row with its three surprises, their sum as `score`, and the `main_cause`.
 
-    A position is judged by how many events of the area that its place text names lie around
-    it, which exposes swapped or mistyped coordinates. Depth and magnitude are judged by the
-    histograms of all events in the surroundings.
+    A position is judged by the chance that another event of the area that its place text names
+    lies near it, so isolation is itself a surprise. It is also suspect if more of those events
+    lie where its swapped axes point. Depth and magnitude are judged by the events around.
     """
-    reports = with_finite(raw, *MEASUREMENTS)
+    reports = with_finite(raw, *MEASUREMENTS).withColumn("kind", _kind())
     events = latest_per_key(reports.where(_has_position()), RAW_EVENT, ["id"])
-    tally = materialize(_binned(events).groupBy("cell", "area", *_BINS).count())
-    # Stored, so that Spark can broadcast them if they are few, or else split the hot cells.
-    positions, histograms = side_by_side(
-        raw.sparkSession,
-        lambda: materialize(_position_surprises(tally)),
-        lambda: materialize(_histograms(tally)),
-    )
-    surprises = {
-        "position": F.when(_has_position(), F.col("position_surprise")).otherwise(IMPOSSIBLE),
-        "depth": _value_surprise("depth"),
-        "magnitude": _value_surprise("magnitude"),
-    }
-    parts = {f"{cause}_score": F.coalesce(value, F.lit(0.0)) for cause, value in surprises.items()}
-    score = sum(map(F.col, parts))
-    causes = [
-        F.struct(F.col(f"{cause}_score").alias("score"), F.lit(cause).alias("cause"))
-        for cause in surprises
-    ]
-    return (
-        _binned(reports)
-        .join(positions, ["cell", "area"], "left")
-        .join(histograms, "cell", "left")
-        .withColumns(parts)
-        .select(
-            *raw.columns,
-            *parts,
-            score.alias("score"),
-            F.when(score > 0, F.greatest(*causes)["cause"]).alias("main_cause"),
-            (score >= REVIEW_FROM).alias("needs_review"),
-        )
+    counts = materialize(_counts(events.groupBy("kind").count()))
+    # Stored, so that Spark can broadcast them if they are few, or else split the hot kinds.
+    surprises = materialize(_surprises(reports.select("kind").distinct(), counts))
+    release(counts)
+
+    def unless_impossible(cause: str, is_impossible: Column) -> Column:
+        return F.when(is_impossible, IMPOSSIBLE).otherwise(F.col(f"{cause}_surprise"))
+
+    scores = {"position": unless_impossible("position", F.col("kind.x").isNull())}
+    for name in ("depth", "magnitude"):
+        scores[name] = unless_impossible(name, F.col(name).isNotNull() & F.isnull(f"kind.{name}"))
+    score = sum(scores.values())
+    causes = [F.struct(of.alias("by"), F.lit(name).alias("cause")) for name, of in scores.items()]
+    return reports.join(surprises, "kind").select(
+        *raw.columns,
+        *(of.alias(f"{name}_score") for name, of in scores.items()),
+        score.alias("score"),
+        F.when(score > 0, F.greatest(*causes)["cause"]).alias("main_cause"),
+        (score >= REVIEW_FROM).alias("needs_review"),
     )
 
 
@@ -78,65 +80,117 @@ def _has_position() -> Column:
     return on_globe() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
 
 
-def _binned(reports: DataFrame) -> DataFrame:
-    """Add `cell`, `area` and the bins. What is missing or cannot be real gets null."""
+def _kind() -> Column:
+    """All that a score depends on: degree square, area and bins; null if missing or unreal."""
     # Depth bins are 2 km thick at the surface, and grow with depth.
     depth_bin = F.floor(1.5 * F.asinh(F.col("depth") / 3))
     magnitude_bin = F.floor(2 * F.col("magnitude"))
-    return reports.withColumns(
-        {
-            "cell": F.when(_has_position(), GRID.cell()),
-            "area": F.coalesce(F.lower(named_area("place")), F.lit(UNKNOWN)),
-            "depth_bin": F.when(is_plausible_depth("depth"), depth_bin),
-            "magnitude_bin": F.when(is_plausible_magnitude("magnitude"), magnitude_bin),
-        }
+    return F.struct(
+        F.when(_has_position(), F.floor("longitude")).alias("x"),
+        F.when(_has_position(), F.floor("latitude")).alias("y"),
+        F.lower(named_area("place")).alias("area"),
+        F.when(is_plausible_depth("depth"), depth_bin).alias("depth"),
+        F.when(is_plausible_magnitude("magnitude"), magnitude_bin).alias("magnitude"),
     )
 
 
-def _in_surroundings(tally: DataFrame, *by: str) -> DataFrame:
-    """Per `cell` and `by`, the `events` in the surroundings and those of the cell's `own`."""
-    cells = tally.groupBy("cell", *by).agg(F.sum("count").alias("count"))
-    is_own = F.col("centre") == F.col("cell")
+def _square(size: int, axes: str = "xy", east: int = 0, north: int = 0) -> Column:
+    """The name of the square that holds a kind's position, or of one next to it."""
+    if size == _GLOBE:
+        return F.lit("globe")
+    x, y = (floor_divide(f"kind.{axis}", size) for axis in axes)
+    return F.concat_ws(" ", F.lit(size), F.pmod(x + east, 360 // size), y + north)
+
+
+def _traits() -> dict[str, Column]:
+    """What an event of a kind counts towards: all events, its values, and having those at all."""
+    values = {name: F.concat(F.lit(f"{name} "), F.col(f"kind.{name}")) for name in _FACETS}
+    having = {f"any_{name}": F.when(values[name].isNotNull(), name) for name in _FACETS[1:]}
+    return {"all": F.lit("all"), **values, **having}
+
+
+def _counts(tally: DataFrame) -> DataFrame:
+    """The `events` with each `trait` in the surroundings of each `square`."""
+    steps = [(east, north) for east in (-1, 0, 1) for north in (-1, 0, 1)]
+    around = [_square(size, "xy", *step) for size in (_NEAR, _WIDE) for step in steps]
     return (
-        cells.withColumn("centre", F.explode(GRID.around("cell")))
-        .groupBy("centre", *by)
-        .agg(F.sum("count").alias("events"), F.sum(F.when(is_own, F.col("count"))).alias("own"))
-        .withColumnRenamed("centre", "cell")
+        tally.withColumn("trait", F.explode(F.array_compact(F.array(*_traits().values()))))
+        .groupBy(F.struct("kind.x", "kind.y").alias("kind"), "trait")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("square", F.explode(F.array(*around, _square(_GLOBE))))
+        .groupBy("square", "trait")
+        .agg(F.sum("count").alias("events"))
     )
 
 
-def _position_surprises(tally: DataFrame) -> DataFrame:
-    """How much emptier a cell's surroundings are than those of its area's typical event."""
-    cells = _in_surroundings(tally, "area").where(F.col("own").isNotNull())
-    area, company = Window.partitionBy("area"), _log_others(F.col("events"))
-    typical = F.sum(F.col("own") * company).over(area) / F.sum("own").over(area)
-    surprise = F.greatest(F.round(typical - company, 9), F.lit(0.0))
-    return cells.select("cell", "area", surprise.alias("position_surprise"))
+def _surprises(kinds: DataFrame, counts: DataFrame) -> DataFrame:
+    """The three surprises of each `kind` of report."""
+    squares = {
+        "near": _square(_NEAR),
+        "wide": _square(_WIDE),
+        "globe": _square(_GLOBE),
+        "mirror": _square(_NEAR, "yx"),
+    }
+
+    def each(named: dict[str, Column]) -> Column:
+        return F.explode(F.map_from_arrays(F.lit(list(named)), F.array(*named.values())))
+
+    entry = F.struct(F.concat_ws(" ", "where", "what"), "events")
+    known = (
+        kinds.select("*", each(squares).alias("where", "square"))
+        .select("*", each(_traits()).alias("what", "trait"))
+        .join(counts, ["square", "trait"], "left")
+        .groupBy("kind")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("events"))
+    )
+    return known.select(
+        "kind",
+        _position_surprise().alias("position_surprise"),
+        *(_value_surprise(name).alias(f"{name}_surprise") for name in _FACETS[1:]),
+    )
 
 
-def _histograms(tally: DataFrame) -> DataFrame:
-    """Each cell's surroundings as maps from bin to events, of 31 entries at most."""
-    bins = tally.unpivot(["cell", "count"], list(_BINS), "measure", "bin")
-    counted = _in_surroundings(bins.where(F.col("bin").isNotNull()), "measure", "bin")
+def _others(where: str, what: str) -> Column:
+    """A count of events, without the report's own."""
+    return F.greatest(F.col("events")[f"{where} {what}"] - int(where != "mirror"), F.lit(0))
 
-    def histogram(name: str) -> Column:
-        entries = F.collect_list(F.when(F.col("measure") == name, F.struct("bin", "events")))
-        return F.map_from_entries(entries).alias(f"{name}s")
 
-    return counted.groupBy("cell").agg(*map(histogram, _BINS))
+def _smoothed(alike: Column, of: Column, prior: Column | float, weight: float) -> Column:
+    return (alike + weight * prior) / (of + weight)
 
 
-def _value_surprise(measure: str) -> Column:
-    """How much rarer the value's bin is in the surroundings than their fullest bin."""
-    own_bin, histogram = F.col(f"{measure}_bin"), F.col(f"{measure}_bins")
-    alike = F.coalesce(F.try_element_at(histogram, own_bin), F.lit(1))
-    rarity = _log_others(F.array_max(F.map_values(histogram))) - _log_others(alike)
-    return F.when(own_bin.isNotNull(), rarity).when(F.col(measure).isNotNull(), IMPOSSIBLE)
+def _surprise(chance: Column, usual: float) -> Column:
+    return clamp(F.log10(usual / chance), 0.0, IMPOSSIBLE)
 
 
-def _log_others(events: Column) -> Column:
-    """The logarithm of a count without the report's own event, plus a half for having none."""
-    return F.log10(events - 0.5)
+def _position_surprise() -> Column:
+    chance = _NEAR_SHARE_OF_GLOBE
+    for what in ("all", "area"):
+        # Events in the wide surroundings count as if they were spread evenly over them.
+        company = _others("near", what) + _others("wide", what) * (_NEAR / _WIDE) ** 2
+        chance = _smoothed(company, _others("globe", what), chance, _POSITION_PRIOR)
+
+    # By accident, an area's events would hardly ever gather at the very mirror image.
+    def kin(where: str) -> Column:
+        has_area = _others("globe", "area") > 0
+        return F.when(has_area, _others(where, "area")).otherwise(_others(where, "all"))
+
+    apart = F.abs(F.col("kind.x") - F.col("kind.y")) >= _MIRROR_DEGREES
+    by_accident = _NEAR_SHARE_OF_GLOBE * (kin("near") + 1) / (kin("mirror") + 1)
+    swapped = F.when(apart & (kin("mirror") > kin("near")), _surprise(by_accident, 1.0))
+    return F.greatest(_surprise(chance, _USUAL_POSITION), swapped)
+
+
+def _value_surprise(measure: str) -> Column:
+    def levels(what: str) -> list[Column]:
+        """The wide surroundings count without the near ones, which they often merely repeat."""
+        globe, wide, near = (_others(where, what) for where in ("globe", "wide", "near"))
+        return [globe, wide - near, near]
+
+    chance = 1 / _BINS_PER_MEASURE
+    for alike, of in zip(levels(measure), levels(f"any_{measure}")):
+        chance = _smoothed(alike, of, chance, _VALUE_PRIOR)
+    return F.when(F.isnull(f"kind.{measure}"), 0.0).otherwise(_surprise(chance, _USUAL_VALUE))
 
 
 def unusual_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:

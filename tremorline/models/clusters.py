@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tremorline.analytics.events import read_events
 from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, space_position
 from tremorline.functions.numbers import constant_array, floor_divide
-from tremorline.session import materialize
+from tremorline.session import materialize, release
 
 CLUSTERS = 20
-MAX_PASSES = 30
+
+# Passes go on until no centre moves; this many would mean that something is wrong.
+MAX_PASSES = 1000
 
 # Epicentres are counted in cubes: fine ones to learn from, and coarse ones to draw first centres
 # from. So many of each span the events' extent, whether that is a valley or the globe. Fewer
@@ -36,11 +38,14 @@ def learn_centres(events: DataFrame, clusters: int = CLUSTERS) -> np.ndarray:
     counts = materialize(events.groupBy(*cubes).count())
     coarse = [floor_divide(axis, _FINE_CUBES // _COARSE_CUBES) for axis in AXES]
     centres = _first_centres(*_centroids(counts, *coarse), clusters)
-    for _ in range(MAX_PASSES if len(centres) else 0):
+    if not len(centres):
+        return centres
+    for _ in range(MAX_PASSES):
         previous, (centres, _) = centres, _centroids(counts, nearest_centre(centres))
         if len(centres) == len(previous) and _farthest_move_km(previous, centres) < fine_km:
-            break
-    return centres
+            release(counts)
+            return centres
+    raise RuntimeError(f"the centres were still moving after {MAX_PASSES} passes")
 
 
 def nearest_centre(centres: np.ndarray) -> Column:

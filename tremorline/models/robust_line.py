@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +9,9 @@ from pyspark.sql import functions as F
 from tremorline.functions.magnitudes import MAGNITUDE_RANGE, is_plausible_depth
 from tremorline.functions.numbers import clamp, constant_array, is_finite
 from tremorline.schemas import DOUBLE, LONG, layout
-from tremorline.session import materialize
+from tremorline.session import materialize, release
 from tremorline.sources.inputs import read_table, small_table
 
-log = logging.getLogger(__name__)
-
 # Residuals up to this size cost their half square; larger ones cost only linearly.
 HUBER_DELTA = 1.0
 
@@ -51,7 +47,8 @@ def huber_line(stage: DataFrame) -> DataFrame:
         if np.allclose(best.line, previous.line, rtol=1e-13, atol=1e-13):
             break
     else:
-        log.warning("the line was still moving after %d passes", MAX_PASSES)
+        raise RuntimeError(f"the line was still moving after {MAX_PASSES} passes")
+    release(points)
     slope = best.line[1] / (greatest - least)
     fit = (n, slope, best.line[0] - slope * least, best.loss / n)
     return small_table(stage.sparkSession, [fit], _FIT)

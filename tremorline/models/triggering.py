@@ -9,18 +9,20 @@ Lengline (2008).
 
 Events are never paired. All that the model needs to know of the past is how much activity of
 each kind preceded a cell's minute, and that is a difference of running sums.
+
+The rates are fitted to the periods that the catalog really covers. Events with stray times, such
+as 1970, teach nothing, but are scored like all others.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ from tremorline.analytics.events import read_events
 from tremorline.functions.cells import CellGrid
 from tremorline.functions.magnitudes import MAGNITUDE_RANGE
 from tremorline.functions.numbers import clamp, floor_divide
-from tremorline.functions.times import to_epoch_micros
-from tremorline.session import materialize, side_by_side
+from tremorline.functions.times import MINUTE_MS, midnight_millis, to_epoch_micros
+from tremorline.session import materialize, materialize_measuring, release, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,8 @@ HOUR, DAY, WEEK = 60, 24 * 60, 7 * 24 * 60
 # Where the bands of delay meet, in minutes.
 DELAY_EDGES = (1, HOUR, 6 * HOUR, DAY, 3 * DAY, 10 * DAY)
 
-MAX_PASSES = 50
+# Passes go on until the fit has settled; this many would mean that something is wrong.
+MAX_PASSES = 500
 
 # Fitting stops when a pass raises the log-likelihood by less than this per event.
 SETTLED = 1e-3
@@ -49,8 +52,13 @@ SETTLED = 1e-3
 # Each step that raises the likelihood makes the next one so many times longer.
 _STRETCH_GROWTH = 1.4
 
-# A cell is taken to die down by itself, even if the fitted shares say otherwise.
-_MOST_OFFSPRING = 0.9
+# The catalog breaks off at a silence of this many times its usual gap between active days. What
+# lies between two breaks is stray unless it has this share of the fullest period's events.
+_BREAK_GAPS = 30
+_STRAY_SHARE = 0.05
+
+# A cell's history is summed up in blocks of time, each of which also sees the ten days before it.
+_BLOCK = 20 * DAY
 
 _MINUTE = ["cell", "corner", "minute"]
 
@@ -92,44 +100,70 @@ _FACTORS = (2, 2, len(DELAY_EDGES) - 1)
 
 @dataclass(frozen=True)
 class TriggeringModel:
-    """Events per minute: each cell's `background`, and what a unit of each trigger adds."""
+    """Events per minute: each `cell`'s `background`, and what a unit of each trigger adds."""
 
-    background: pd.Series
-    kernel: dict[Trigger, float]
+    backgrounds: DataFrame
+    shares: np.ndarray
+    mean_strength: float
 
     def with_rates(self, minutes: DataFrame) -> DataFrame:
         """Add the `background` and the whole `rate` to the rows of `minute_histories`."""
-        triggered = sum(F.col(trigger.name) * share for trigger, share in self.kernel.items())
-        return self._with_background(minutes).withColumn("rate", F.col("background") + triggered)
+        terms = (f"{each.name} * {share!r}D" for each, share in zip(TRIGGERS, self.shares.tolist()))
+        rated = minutes.join(F.broadcast(self.backgrounds), "cell", "left").fillna(0, "background")
+        return rated.withColumn("rate", F.col("background") + F.expr(" + ".join(terms)))
 
-    def next_week(self, minutes: DataFrame) -> DataFrame:
-        """For each `cell`, the events expected in the week after the data ends.
+    def next_week(self, minutes: DataFrame, now: int) -> DataFrame:
+        """For each `cell` that expects any, the events in the week after the minute `now`.
 
-        They are the background, the offspring of past events, and the offspring of both in
-        turn. For the last, the cell and its surroundings are taken to keep their usual mix.
+        Each day has its background events and the offspring of past ones, and these bring their
+        own descendants in what is left of the week.
         """
-        age = minutes.agg(F.max("minute")).first()[0] - F.col("minute")
-        offspring, fertility = F.lit(0.0), F.lit(0.0)
-        for trigger, share in self.kernel.items():
-            applies = (F.col("same_cell") == trigger.same_cell).cast("int")
-            offspring += applies * share * trigger.exposure(age + 1, age + 1 + WEEK)
-            # On average, half of the week is left when one of its own events occurs.
-            fertility += applies * share * trigger.exposure(0, WEEK // 2)
-        own_events = F.sum(F.when(F.col("same_cell"), F.col("events")))
-        cells = (
-            _felt_around(minutes)
-            .groupBy("cell")
-            .agg(F.sum(offspring).alias("offspring"), (F.sum(fertility) / own_events).alias("each"))
+        age = now - F.col("minute")
+        recent = _felt_around(minutes.where(age.between(0, DELAY_EDGES[-1])))
+        day, days = F.col("day"), F.explode(F.lit(list(range(WEEK // DAY)))).alias("day")
+        offspring = sum(
+            (F.col("same_cell") == trigger.same_cell).cast("int")
+            * trigger.exposure(age + 1 + day * DAY, age + 1 + (day + 1) * DAY)
+            * share
+            for trigger, share in zip(TRIGGERS, self.shares.tolist())
         )
-        weekly = F.col("background") * WEEK
-        expected = (weekly + F.col("offspring")) / (1 - F.least("each", F.lit(_MOST_OFFSPRING)))
-        return self._with_background(cells).select(
-            "cell", weekly.alias("background_per_week"), expected.alias("expected_next_week")
+        firsts = (
+            recent.select("*", days)
+            .select("cell", "day", offspring.alias("events"))
+            .union(self.backgrounds.select("cell", days, F.col("background") * DAY))
         )
+        at_home, anywhere = (F.lit(self._family_sizes(near))[day] for near in (False, True))
+        families = firsts.groupBy(F.col("cell").alias("origin")).agg(
+            F.sum(F.col("events") * at_home).alias("at_home"),
+            F.sum(F.col("events") * (anywhere - at_home)).alias("elsewhere"),
+        )
+        # Descendants that leave their cell are shared out among the eight around it.
+        here = F.when(F.col("cell") == F.col("origin"), F.col("at_home"))
+        return (
+            families.withColumn("cell", F.explode(GRID.around("origin")))
+            .where(GRID.y("cell").between(-90 * GRID.per_degree, 90 * GRID.per_degree))
+            .groupBy("cell")
+            .agg(F.sum(here.otherwise(F.col("elsewhere") / 8)).alias("expected_next_week"))
+            .where(F.col("expected_next_week") > 0)
+            .join(F.broadcast(self.backgrounds), "cell", "left")
+            .withColumn("background_per_week", F.col("background") * WEEK)
+        )
+
+    def _family_sizes(self, with_near_cells: bool) -> list[float]:
+        """For an event on each day: itself and its expected descendants by the end of the week.
 
-    def _with_background(self, rows: DataFrame) -> DataFrame:
-        rates = pa.table({"cell": self.background.index, "background": self.background})
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(rates)), "cell")
+        The expectation is stepped through the week minute by minute, so it is finite whatever
+        the shares are. Coming events are taken to have the catalog's mean strength.
+        """
+        offspring_at = np.zeros(WEEK)
+        for trigger, share in zip(TRIGGERS, self.shares):
+            if trigger.same_cell or with_near_cells:
+                amount = self.mean_strength if trigger.amount == "strength" else 1
+                offspring_at[trigger.start : trigger.end] += share * amount * trigger.cells
+        sizes = np.ones(WEEK)
+        for minute in reversed(range(WEEK)):
+            sizes[minute] += (offspring_at[1 : WEEK - minute] * sizes[minute + 1 :]).sum()
+        return sizes.reshape(-1, DAY).mean(axis=1).tolist()
 
 
 def binned(events: DataFrame) -> DataFrame:
@@ -141,7 +175,7 @@ def binned(events: DataFrame) -> DataFrame:
 def minute_histories(events: DataFrame) -> DataFrame:
     """The `binned` events counted per minute, with a column for each trigger that preceded them.
 
-    A cell's window holds 16 rows per minute at most, however many events there are.
+    A window holds 30 days of one cell, at 16 rows a minute at most however many events there are.
     """
     # As whole numbers, the running sums stay exact.
     strength = F.rint(F.pow(10.0, clamp("magnitude", *MAGNITUDE_RANGE) - 2)).cast("long")
@@ -150,78 +184,97 @@ def minute_histories(events: DataFrame) -> DataFrame:
     )
 
     def older(trigger: Trigger, delay: int) -> Column:
-        past = Window.partitionBy("cell").orderBy("minute")
+        past = Window.partitionBy("cell", "block").orderBy("minute")
         amount = F.sum(F.when(F.col("same_cell") == trigger.same_cell, F.col(trigger.amount)))
         total = amount.over(past.rangeBetween(Window.unboundedPreceding, -delay))
         return F.coalesce(total, F.lit(0))
 
     history = {each.name: older(each, each.start) - older(each, each.end) for each in TRIGGERS}
-    return _felt_around(counts).withColumns(history).where("same_cell")
+    own, later = (floor_divide(F.col("minute") + delay, _BLOCK) for delay in (0, DELAY_EDGES[-1]))
+    in_blocks = _felt_around(counts).withColumn("block", F.explode(F.sequence(own, later)))
+    return in_blocks.withColumns(history).where(F.col("same_cell") & (F.col("block") == own))
+
+
+def covered_periods(minutes: DataFrame) -> list[range]:
+    """The minutes of each period that the catalog covers, judged from its events per day."""
+    per_day = minutes.groupBy(floor_divide("minute", DAY)).agg(
+        F.min("minute"), F.max("minute"), F.sum("events")
+    )
+    days = np.array(sorted(per_day.collect()), dtype=np.int64).reshape(-1, 4)
+    gaps = np.diff(days[:, 0])
+    usual_gap = np.quantile(gaps, 0.5, method="lower") if len(gaps) else 1
+    periods = np.split(days, np.flatnonzero(gaps > _BREAK_GAPS * usual_gap) + 1)
+    least = _STRAY_SHARE * max(period[:, 3].sum() for period in periods)
+    return [range(each[0, 1], each[-1, 2] + 1) for each in periods if each[:, 3].sum() > least]
 
 
-def fit_triggering(minutes: DataFrame) -> tuple[TriggeringModel, list[float]]:
+def fit_triggering(
+    minutes: DataFrame, periods: Sequence[range]
+) -> tuple[TriggeringModel, list[float]]:
     """The model for stored `minute_histories`, and the rising log-likelihoods on the way to it.
 
-    A pass shares out every event among its possible causes in proportion to their rates, and
-    then scales the rates to what their causes were given. Arrays over all causes list the
-    cells' backgrounds first, and then the triggers.
+    A pass shares out every event in the `periods` among its possible causes in proportion to
+    their rates, and then scales the rates to what their causes were given. Such steps creep, so
+    they are stretched ever further for as long as that pays (Salakhutdinov and Roweis, 2003).
+    The backgrounds stay in Spark; only the triggers' sums come back.
     """
-    span = F.min("minute"), F.max("minute")
-    by_cell = _per_cell(minutes, F.sum("events"), F.sum("strength"), *span)
-    events, strength, firsts, lasts = (column for _, column in by_cell.items())
-    if by_cell.empty:
-        return TriggeringModel(events.astype(float), {}), []
-    last, duration, total = int(lasts.max()), lasts.max() - firsts.min() + 1, events.sum()
-    exposed = [F.sum(t.cells * t.exposure(0, last + 1 - F.col("minute"))) for t in TRIGGERS]
-    exposure = np.array(minutes.agg(*exposed).first())
-    weight = F.col("events") / F.col("rate")
-    claims = [F.sum(weight * F.col(trigger.name)) for trigger in TRIGGERS]
-
-    def model_of(rates: np.ndarray) -> TriggeringModel:
-        """The rates as a model, scaled so that it expects as many events as there are."""
-        background, shares = np.split(rates, [len(events)])
-        scale = total / (background.sum() * duration + shares @ exposure)
-        kernel = dict(zip(TRIGGERS, (scale * shares).tolist()))
-        return TriggeringModel(pd.Series(scale * background, events.index), kernel)
-
-    def share_out(rates: np.ndarray) -> tuple[float, np.ndarray]:
-        model = model_of(rates)
-        rated, shares = model.with_rates(minutes), np.array(list(model.kernel.values()))
-        sums = _per_cell(rated, F.sum(F.col("events") * F.ln("rate")), F.sum(weight), *claims)
-        log_rates, own_claims, *trigger_claims = sums.to_numpy().T
-        growth = _growth_by_factors(shares * np.sum(trigger_claims, axis=1), shares * exposure)
-        return log_rates.sum() - total, np.append(own_claims / duration, growth)
+    minute, duration = F.col("minute"), max(1, sum(map(len, periods)))
+    ends = (F.when(minute.between(each.start, each.stop - 1), each.stop) for each in periods)
+    left = F.coalesce(*ends, F.lit(None).cast("long")) - minute
+    covered = minutes.withColumn("left", left).where(F.col("left").isNotNull())
+    exposed = [F.sum(each.cells * each.exposure(0, F.col("left"))) for each in TRIGGERS]
+    total, strength, *exposure = covered.agg(F.sum("events"), F.sum("strength"), *exposed).first()
+    stored = materialize(covered.groupBy("cell").agg((F.sum("events") / duration).alias("rate")))
+    if not total:
+        return TriggeringModel(stored.toDF("cell", "background"), np.zeros(len(TRIGGERS)), 0), []
+
+    def scaled(cells: DataFrame, rate: Column, rate_sum: float, shares: np.ndarray):
+        """The rates as a model that expects as many events as there are."""
+        scale = float(total / (rate_sum * duration + shares @ exposure))
+        backgrounds = cells.select("cell", (rate * scale).alias("background"))
+        return TriggeringModel(backgrounds, scale * shares, strength / total)
 
     # At first, half of all events are background, and the rest fall evenly on the triggers.
-    amounts = {"events": float(total), "strength": float(strength.sum())}
+    amounts = {"events": float(total), "strength": float(strength)}
     reach = np.array([amounts[t.amount] * t.cells * (t.end - t.start) for t in TRIGGERS])
-    start = np.append(events / duration, _ratio(total / len(TRIGGERS), reach))
-    rates, likelihoods = _climb(share_out, start, least_gain=SETTLED * total)
-    log.info("fitted the triggering model in %d steps", len(likelihoods))
-    return model_of(rates), likelihoods
-
-
-def _climb(
-    step: Callable[[np.ndarray], tuple[float, np.ndarray]], rates: np.ndarray, least_gain: float
-) -> tuple[np.ndarray, list[float]]:
-    """Follow `step`, which gives the likelihood of some rates and a safe factor for each.
-
-    Such steps creep, so they are stretched ever further for as long as that pays
-    (Salakhutdinov and Roweis, 2003).
-    """
-    trial, stretch, likelihoods = rates, 1.0, []
+    first_shares = _ratio(total / len(TRIGGERS), reach)
+    safe = trial = scaled(stored, F.col("rate"), total / duration, first_shares)
+    stretch, likelihoods = 1.0, []
     for _ in range(MAX_PASSES):
-        likelihood, growth = step(trial)
-        gain = likelihood - likelihoods[-1] if likelihoods else np.inf
-        if gain < 0 and trial is not rates:
-            trial, stretch = rates, 1.0
+        steps = [F.col("background") * F.pow(F.col("claims") / duration, by) for by in (1, stretch)]
+        cells, sums = _share_out(trial.with_rates(covered), steps)
+        gain = sums["log_rates"] - total - likelihoods[-1] if likelihoods else np.inf
+        if gain < 0 and trial is not safe:
+            release(cells)
+            trial, stretch = safe, 1.0
             continue
-        likelihoods.append(likelihood)
-        rates, trial = trial * growth, trial * growth**stretch
-        stretch *= _STRETCH_GROWTH
-        if gain < least_gain:
-            break
-    return rates, likelihoods
+        likelihoods.append(sums["log_rates"] - total)
+        growth = _growth_by_factors(trial.shares * sums["given"], trial.shares * exposure)
+        safe, trial = [
+            scaled(cells, step, rate_sum, trial.shares * growth**by)
+            for step, rate_sum, by in zip(steps, sums["steps"], (1, stretch))
+        ]
+        release(stored)
+        stored, stretch = cells, stretch * _STRETCH_GROWTH
+        if gain < SETTLED * total:
+            log.info("fitted the triggering model in %d steps", len(likelihoods))
+            return safe, likelihoods
+    raise RuntimeError(f"the triggering model had not settled after {MAX_PASSES} passes")
+
+
+def _share_out(rated: DataFrame, steps: Sequence[Column]) -> tuple[DataFrame, dict]:
+    """Store each cell's `claims` on its events, and sum up the triggers' claims and the `steps`."""
+    weight, names = F.col("events") / F.col("rate"), [trigger.name for trigger in TRIGGERS]
+    cells = rated.groupBy("cell", "background").agg(
+        F.sum(F.col("events") * F.ln("rate")).alias("log_rates"),
+        F.sum(weight).alias("claims"),
+        *(F.sum(weight * F.col(name)).alias(name) for name in names),
+    )
+    by_step = {f"step_{number}": F.sum(step) for number, step in enumerate(steps)}
+    by_name = {name: F.sum(name) for name in ("log_rates", *names)}
+    stored, sums = materialize_measuring(cells, **by_name, **by_step)
+    lists = {"given": [sums[name] for name in names], "steps": [sums[name] for name in by_step]}
+    return stored, sums | lists
 
 
 def _growth_by_factors(given: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -245,40 +298,46 @@ def _felt_around(counts: DataFrame) -> DataFrame:
     ).drop("felt_in")
 
 
-def _per_cell(minutes: DataFrame, *aggregates: Column) -> pd.DataFrame:
-    by_cell = minutes.groupBy("cell").agg(*aggregates)
-    return by_cell.toArrow().to_pandas().set_index("cell").sort_index()
-
-
-def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its chance of being background, and its half-degree cell's outlook.
+def triggering_model_fit(
+    spark: SparkSession, data_dir: str, covered: tuple[date, date] | None = None
+) -> DataFrame:
+    """Every event with its chance of being background, and each half-degree cell's outlook.
 
     A low `background_probability` marks an event as triggered by earlier ones. For the cell
     around `cell_latitude` and `cell_longitude`, `background_per_week` is the steady rate, and
-    `expected_next_week` adds what is triggered in the week after the data ends.
+    `expected_next_week` adds what is triggered in the week after the catalog ends. A cell that
+    expects events but has had none gets one row, without an event. `covered` may give the
+    catalog's first and last day, which are otherwise judged from the events.
     """
     events = binned(read_events(spark, data_dir))
     events = materialize(events.select("id", "dt", "magnitude", *_MINUTE))
     minutes = materialize(minute_histories(events))
-    model, _ = fit_triggering(minutes)
-    chance = (F.col("background") / F.col("rate")).alias("background_probability")
+    if covered:
+        first, last = (midnight_millis(day) // MINUTE_MS for day in covered)
+    periods = [range(first, last + DAY)] if covered else covered_periods(minutes)
+    model, _ = fit_triggering(minutes, periods)
+    chance = F.coalesce(F.try_divide("background", "rate"), F.lit(1.0))
     # Stored, so that Spark can broadcast them if they are few, or else split the hot cells.
     chances, outlook = side_by_side(
         spark,
-        lambda: materialize(model.with_rates(minutes).select(*_MINUTE, chance)),
-        lambda: materialize(model.next_week(minutes)),
+        lambda: materialize(model.with_rates(minutes).select(*_MINUTE, chance.alias("chance"))),
+        lambda: materialize(model.next_week(minutes, periods[-1][-1] if periods else 0)),
     )
+    release(minutes)
+    eventless = outlook.join(chances.select("cell").distinct(), "cell", "anti")
     return (
         events.join(chances, _MINUTE)
-        .join(outlook, "cell")
+        .join(outlook, "cell", "left")
+        .unionByName(eventless, allowMissingColumns=True)
         .select(
             "id",
             "dt",
             "magnitude",
-            "background_probability",
+            F.col("chance").alias("background_probability"),
             ((GRID.y("cell") + 0.5) / GRID.per_degree).alias("cell_latitude"),
             ((GRID.x("cell") + 0.5) / GRID.per_degree).alias("cell_longitude"),
             "background_per_week",
             "expected_next_week",
         )
+        .fillna(0, ["background_per_week", "expected_next_week"])
     )
