@@ -238,21 +238,21 @@ def test_merging_deliveries_again_keeps_the_catalog(spark, folder, awkward_table
 
 
 def test_a_step_that_fails_once_is_retried(spark, warehouse, monkeypatch):
-    def load_then_fail(*arguments):
+    def load_then_fail(*arguments, **options):
         monkeypatch.undo()
-        load_extracted(*arguments)
+        daily.load_folder(*arguments, **options)
         raise OSError("connection lost")
 
-    monkeypatch.setattr(daily, "load_extracted", load_then_fail)
+    monkeypatch.setattr(daily, "load_folder", load_then_fail)
     responses = frame(spark, "feed_responses", [response("2024-03-12")])
     shown = daily.run_scheduled(warehouse, responses, WINDOW, AT_ONCE)["events"]
     assert tuples(shown.select("region", "color")) == [("3 km N", "orange")]
-    assert daily.is_finished(warehouse, DAY)
+    assert daily.is_finished(warehouse, DAY) and daily.load_folder is not load_then_fail
 
 
 def test_a_step_that_fails_twice_stops_the_chain(spark, warehouse, monkeypatch):
     attempts = []
-    monkeypatch.setattr(daily, "load_extracted", lambda *_: stop(attempts.append("load")))
+    monkeypatch.setattr(daily, "load_folder", lambda *_, **__: stop(attempts.append("load")))
     responses = frame(spark, "feed_responses", [response("2024-03-12")])
     with pytest.raises(Stop):
         daily.run_scheduled(warehouse, responses, WINDOW, AT_ONCE)

@@ -52,7 +52,7 @@ def test_only_events_that_a_covering_snapshot_lacks_are_retired(spark, warehouse
 
 def test_repairs_keep_each_original_once(spark, warehouse, monkeypatch):
     time = millis("2024-03-09")
-    faulty = [(time // 1000, 0.0, 0.0, 0.0), (time * 1000 + 7, 30.0, -120.0, 1.0), (5, 312.0, 1.0, 1.0)]
+    faulty = [(time // 1000, 0, 0, 0), (time * 1000 + 7, 30, -120, 1), (5, 312, 1, 1)]
     columns = ("time", "longitude", "latitude", "depth")
     rows = [dict(zip(columns, row), file_name=FIRST) for row in faulty]
     warehouse.prepare()

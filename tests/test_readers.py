@@ -20,7 +20,10 @@ def answer(body: str, **changes) -> dict:
 
 def document(*times: object, mag: object = 1.5, **members) -> str:
     features = [
-        {"properties": {"time": time, "place": "p", "mag": mag}, "geometry": {"coordinates": [1, 2, 3]}}
+        {
+            "properties": {"time": time, "place": "p", "mag": mag},
+            "geometry": {"coordinates": [1, 2, 3]},
+        }
         for time in times
     ]
     return json.dumps({**members, "features": features})

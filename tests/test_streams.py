@@ -96,7 +96,7 @@ def test_a_batch_in_one_cell_leaves_the_files_of_far_cells_alone(folder, deliver
         return [{**place, "event_id": f"{day} {number}"} for number in range(5)]
 
     def far_files() -> list[str]:
-        return [file for table in (job.table, job.swarms) for file in table.read(["5_0"]).inputFiles()]
+        return job.table.read(["5_0"]).inputFiles() + job.swarms.read(["5_0"]).inputFiles()
 
     job = SwarmSessions(folder)
     deliver(job, swarm(1.0, "2024-03-01") + swarm(51.0, "2024-03-01"))

@@ -46,14 +46,16 @@ def raw_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     `last_file` that hold any.
     """
     reports = timed_reports(read_table(spark, data_dir, "raw_quakes"))
+    # There is one file a day, so this set stays small however many rows an event has.
+    files = F.collect_set("file_name")
     events = reports.groupBy(*RAW_EVENT).agg(
         F.max("id").alias("last_id"),
         F.max_by("place", "id").alias("place"),
         F.max_by("magnitude", "id").alias("magnitude"),
         F.count("*").alias("reports"),
-        F.count_distinct("file_name").alias("snapshots"),
-        F.min("file_name").alias("first_file"),
-        F.max("file_name").alias("last_file"),
+        F.size(files).cast("long").alias("snapshots"),
+        F.array_min(files).alias("first_file"),
+        F.array_max(files).alias("last_file"),
     )
     return events.select("last_id", *events.drop("last_id").columns)
 

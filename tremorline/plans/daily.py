@@ -112,7 +112,7 @@ def run_day(
 
 
 def _with_statistics(warehouse: Warehouse, counts: dict[str, int], wanted: bool) -> DataFrame:
-    """One row of `counts` and the whole stage table's statistics, which are null unless `wanted`."""
+    """One row of `counts` and the stage table's statistics, which are null unless `wanted`."""
     figures = statistics(warehouse.stage.read())
     values = figures.first() if wanted else [None] * len(figures.columns)
     log.info("stage table: %s", dict(zip(figures.columns, values)))
@@ -150,7 +150,8 @@ def run_scheduled(
         "quarantined": staged.quarantined,
         "inserted": staged.inserted,
     }
-    figures = retry.run("statistics", lambda: _with_statistics(warehouse, counts, staged.inserted > 0))
+    has_news = staged.inserted > 0
+    figures = retry.run("statistics", lambda: _with_statistics(warehouse, counts, has_news))
     report = figures.select(F.lit(loaded.file_name).alias("loaded_file"), "*")
     return retry.run("dashboard", lambda: refresh_dashboard(warehouse)) | {"report": report}
 

@@ -92,7 +92,7 @@ def panels(shown: DataFrame) -> dict[str, DataFrame]:
         "summary": summary.summary_lines(figures),
     }
     return {name: rows.coalesce(1) for name, rows in small.items()} | {
-        "depth_magnitude_points": charts.scatter_points(shown, line.select("depth_min", "depth_max")),
+        "depth_magnitude_points": charts.scatter_points(shown, line["depth_min", "depth_max"]),
         "heat_points": maps.heat_points(shown),
         "markers": maps.markers(shown),
     }

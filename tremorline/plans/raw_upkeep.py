@@ -77,7 +77,8 @@ def withdrawn_reports(raw: DataFrame, days: int = RELOAD_DAYS) -> DataFrame:
     snapshot_days = sorted(day for (day,) in reports.select("day").distinct().collect())
     first_covering = epoch_day("time") + (F.pmod("time", DAY_MS) > 0).cast("long")
     first, last = F.greatest(F.col("last_seen") + 1, first_covering), epoch_day("time") + days
-    missed = F.filter(F.when(first <= last, F.sequence(first, last)), lambda d: d.isin(snapshot_days))
+    covering = F.when(first <= last, F.sequence(first, last))
+    missed = F.filter(covering, lambda day: day.isin(snapshot_days))
     withdrawn = materialize(
         reports.groupBy(*RAW_EVENT)
         .agg(F.max("day").alias("last_seen"))
@@ -108,7 +109,8 @@ def repaired(raw: DataFrame, days: int = RELOAD_DAYS) -> DataFrame:
     def if_covered(millis: Column) -> Column:
         return F.when(millis.between(F.col("_end") - days * DAY_MS, F.col("_end")), millis)
 
-    rescaled = F.coalesce(*map(if_covered, [F.try_multiply(time, F.lit(1000)), floor_divide(time, 1000)]))
+    from_seconds, from_micros = F.try_multiply(time, F.lit(1000)), floor_divide(time, 1000)
+    rescaled = F.coalesce(if_covered(from_seconds), if_covered(from_micros))
     # Each fault, in the order of mending: how it is recognised, and the values that mend it.
     faults = {
         "time_unit": (if_covered(time).isNull() & rescaled.isNotNull(), {"time": rescaled}),
@@ -124,7 +126,7 @@ def repaired(raw: DataFrame, days: int = RELOAD_DAYS) -> DataFrame:
     }
     rows = raw.withColumn("_end", end)
     for name, (applies, values) in faults.items():
-        mended = {key: F.when(F.col(name), new).otherwise(F.col(key)) for key, new in values.items()}
+        mended = {key: F.when(F.col(name), to).otherwise(F.col(key)) for key, to in values.items()}
         rows = rows.withColumn(name, applies).withColumns(mended)
     names = F.concat_ws(",", *(F.when(F.col(name), name) for name in faults))
     return rows.select(*raw.columns, names.alias("repairs"))

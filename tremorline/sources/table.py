@@ -115,7 +115,8 @@ class Table:
                 .groupBy(self.partitioning.value().cast("string"))
                 .agg(F.min(name), F.max(name), F.count_if(F.col(name).isNull()))
             )
-            known |= dict.fromkeys(changed, Span()) | {key: span for key, *span in measured.collect()}
+            known |= dict.fromkeys(changed, Span())
+            known |= {partition: span for partition, *span in measured.collect()}
             (self._meta / "spans.json").write_json(known)
         return {partition: Span(*span) for partition, span in known.items()}
 
@@ -185,7 +186,8 @@ class Table:
         if stored is None or set(stored.names) != set(self.schema.names):
             raise ValueError(f"{self.folder.path} is absent or has another layout; prepare it")
         absent = set(self.optional) - set(rows.columns)
-        return rows.select(*(name for name in self.schema.names if name not in absent)).to(self.schema)
+        given = [name for name in self.schema.names if name not in absent]
+        return rows.select(*given).to(self.schema)
 
     def _write(self, rows: DataFrame, replacing: Collection[str] | None, regroup: bool) -> int:
         filed = self._in_layout(rows).withColumn(self.partitioning.name, self.partitioning.value())

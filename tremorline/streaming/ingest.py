@@ -27,7 +27,6 @@ from tremorline.schemas import (
     layout,
 )
 from tremorline.session import cached
-from tremorline.sources.files import Location
 from tremorline.sources.inputs import on_all_cores
 from tremorline.sources.keyed import KeyedTable
 from tremorline.sources.snapshots import parse_lines
@@ -117,7 +116,7 @@ class RawToStage(StreamJob):
         values = {name: finite(name) + 0.0 for name in MEASUREMENTS}
         # Unfit rows pass through the same state, each under its own id, to be set aside.
         unfit = stage_fault().isNotNull()
-        own = {"unfit_id": F.when(unfit, F.col("id")), "file_name": F.when(unfit, F.col("file_name"))}
+        own = {"unfit_id": F.when(unfit, rows.id), "file_name": F.when(unfit, rows.file_name)}
         key = ["time", "place", *values, *own]
         seen = sightings(rows.withColumns(values | own), key, F.max("id").alias("id"))
         return {"table": seen.writeStream.outputMode("update").foreachBatch(self.store)}

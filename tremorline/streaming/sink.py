@@ -33,7 +33,8 @@ class BatchSink:
 
     @property
     def table(self) -> Table:
-        return Table(self.folder, StructType([*self.schema, *layout(batch=LONG)]), self.partitioning)
+        stored = StructType([*self.schema, *layout(batch=LONG)])
+        return Table(self.folder, stored, self.partitioning)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Append a micro-batch. It is read twice, and so should be cached."""
