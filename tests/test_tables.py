@@ -62,6 +62,7 @@ def test_a_stop_while_overwriting_falls_back_on_the_spare_copy(spark, table):
         raise Stop
     table.prepare()
     assert_same_rows(table.read(), ROWS)
+    table.revise(lambda stored: stored, ["b"])
     assert "spare" not in (table.folder / "_meta").children()
 
 

@@ -74,7 +74,6 @@ class Table:
         if pending := (self._meta / "pending.json").read_json():
             self.replace(self._spare_rows(pending["spare"]), pending["partitions"])
             (self._meta / "pending.json").write_json(None)
-            self._keep_spare(self.read([])).remove()
         return added
 
     def stored_schema(self) -> StructType | None:
@@ -168,7 +167,7 @@ class Table:
         return [name for name in partitions if self.partition_folder(name).exists()]
 
     def _keep_spare(self, rows: DataFrame) -> WorkFolder:
-        """There is only ever one spare copy, so stops do not pile them up."""
+        """A copy that a stopped run left behind is written over, so stops pile up none."""
         spare = WorkFolder(self.folder.spark, (self._meta / "spare").path)
         rows.write.mode("overwrite").parquet(spare.path)
         return spare
