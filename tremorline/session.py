@@ -33,6 +33,9 @@ DEFAULT_SETTINGS = {
 
 _ACTIONS_AT_ONCE = 16
 
+# Nobody else reads a stored step, so it needs no marker file.
+_STEP_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _STORED_STEPS: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
 
@@ -76,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the optimizer its true size.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet((folder / "rows").path)
+    rows.write.options(**_STEP_OPTIONS).parquet((folder / "rows").path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").path)
     _STORED_STEPS[stored] = folder
     return stored
