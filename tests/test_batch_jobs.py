@@ -39,7 +39,7 @@ from tremorline.plans.transform import BackfillReport, TransformReport, backfill
 from tremorline.plans.upkeep import compact
 from tremorline.sources.inputs import read_table
 from tremorline.sources.snapshots import HEADER, read_snapshots, write_snapshots
-from tremorline.sources.warehouse import import_tables
+from tremorline.sources.warehouse import import_tables, working_copy
 
 DAY = date(2024, 3, 13)
 WINDOW = ReloadWindow(DAY, days=2)
@@ -228,6 +228,15 @@ def test_imported_tables_never_share_an_id(warehouse, awkward_tables):
     assert rows == ids > 0
 
 
+def test_a_working_copy_stores_only_the_partitions_that_a_job_replaces(spark, sample_tables):
+    warehouse = working_copy(spark, sample_tables, "stage_quakes")
+    source, window = read_table(spark, sample_tables, "stage_quakes"), ReloadWindow(DAY, days=4)
+    restate_window(warehouse, window)
+    assert_same_rows(warehouse.stage.read(), source.where(~window.holds("dt")))
+    written = {name.partition("=")[2] for name in warehouse.stage.folder.children() if "=" in name}
+    assert written and written <= set(map(str, window.dates))
+
+
 def test_merging_deliveries_again_keeps_the_catalog(spark, folder, awkward_tables):
     deliveries, catalog = read_table(spark, awkward_tables, "feed_features"), catalog_table(folder)
     merge_deliveries(catalog, deliveries)

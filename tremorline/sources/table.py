@@ -40,6 +40,11 @@ class Span(NamedTuple):
     missing: int = 0
 
 
+def span_of(name: str) -> list[Column]:
+    """The aggregates that make up a `Span`."""
+    return [F.min(name), F.max(name), F.count_if(F.col(name).isNull())]
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. Any Parquet reader can query its folder.
@@ -112,7 +117,7 @@ class Table:
             measured = (
                 self.read(changed)
                 .groupBy(self.partitioning.value().cast("string"))
-                .agg(F.min(name), F.max(name), F.count_if(F.col(name).isNull()))
+                .agg(*span_of(name))
             )
             known |= dict.fromkeys(changed, Span())
             known |= {partition: span for partition, *span in measured.collect()}

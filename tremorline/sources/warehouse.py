@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ from tremorline.session import scratch_folder, side_by_side
 from tremorline.sources.files import Location
 from tremorline.sources.inputs import read_table
 from tremorline.sources.partitions import write_partitions
+from tremorline.sources.shallow import ShallowCopy
 from tremorline.sources.table import Partitioning, Table
 
 BY_SNAPSHOT = Partitioning("snapshot", lambda: snapshot_key("file_name"))
@@ -92,6 +93,21 @@ class Warehouse:
         return write_partitions(rows, folder, by, replacing=earlier)["rows"]
 
 
+@dataclass(frozen=True)
+class WorkingCopy(Warehouse):
+    """A warehouse some of whose `tables` are shallow copies of a data folder's."""
+
+    tables: Mapping[str, Table]
+
+    @property
+    def raw(self) -> Table:
+        return self.tables.get("raw_quakes", super().raw)
+
+    @property
+    def stage(self) -> Table:
+        return self.tables.get("stage_quakes", super().stage)
+
+
 def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
     """Add the rows of some of a data folder's `IMPORTABLE` tables.
 
@@ -122,7 +138,15 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A scratch warehouse with the named tables, to run a job without changing the data folder."""
-    warehouse = scratch_warehouse(spark)
-    import_tables(warehouse, data_dir, *names)
-    return warehouse
+    """A scratch warehouse with the named tables, to run a job without changing the data folder.
+
+    Only the partitions that the job replaces are written.
+    """
+    blank = scratch_warehouse(spark)
+    empty = {"raw_quakes": blank.raw, "stage_quakes": blank.stage}
+
+    def copy(name: str) -> Table:
+        return ShallowCopy.of(read_table(spark, data_dir, name), empty[name])
+
+    copies = side_by_side(spark, *(partial(copy, name) for name in names))
+    return WorkingCopy(blank.root, dict(zip(names, copies)))
