@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph.
 
 All queries walk the graph together. In each step a query looks at the neighbours of the nodes
-that have newly entered its beam of best nodes, until none enters. The graph stays spread over
-the cluster; the queries travel to the blocks that hold their candidates. Recall is measured
-against brute force on a sample of the queries, and the beam is doubled until it suffices.
+that have newly entered its beam of best nodes. The graph stays spread over the cluster; the
+queries travel to the blocks that hold their candidates. Once the beams have all but settled,
+recall is measured against brute force on a sample of the queries. While it falls short, the
+walks go on, and when they have ended, the beam is doubled.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tremorline.llm.batches import (
 from tremorline.llm.frames import annotate, dropping_shuffles
 from tremorline.llm.neighbour_graph import Descent, build_graph
 from tremorline.llm.vectors import VectorSet, directions, distinct_vectors, units_of
-from tremorline.session import cached, materialize, materialize_counting, release
+from tremorline.session import cached, materialize, materialize_measuring, release
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,9 @@ BEAM = 192
 MIN_RECALL = 0.93
 AUDITED_QUERIES = 512
 
+# The beams have all but settled when a step renews at most this share of their nodes.
+_SETTLED_SHARE = 0.05
+
 _VALUES_AT_ONCE = 2**21
 # Negated, the cosine sorts a beam nearest first, with ties going to the smaller id.
 _BEAM = "array<struct<minus_cosine: double, id: long>>"
@@ -105,7 +109,7 @@ def search(
     once. If not even a beam as wide as the index reaches `min_recall`, an error is raised.
     """
     spark, blocks, beam = queries.sparkSession, index.vectors.blocks, max(beam, k + 1)
-    walks = materialize(_start_walks(index.vectors, queries))
+    walks = spent = materialize(_start_walks(index.vectors, queries))
     audited = walks.orderBy(F.xxhash64("query_id")).limit(audited_queries).toArrow()
     truth = _true_cosines(index.vectors, audited, k)
     with (
@@ -113,19 +117,23 @@ def search(
         cached(index.nodes.drop("links").repartition(blocks, "block")) as units,
     ):
         while True:
-            walking = True
-            while walking:
-                step, spent = _step(walks, links, units, blocks, beam), walks
-                walks, walking = materialize_counting(step, F.size("open") > 0)
-                release(spent)
-                log.info("%d queries walk on", walking)
+            stored, counted = materialize_measuring(
+                _step(walks, links, units, blocks, beam),
+                open=F.sum(F.size("open")),
+                held=F.sum(F.size("beam")),
+            )
+            release(spent)
+            walks = spent = stored
+            if counted["open"] and counted["open"] > _SETTLED_SHARE * counted["held"]:
+                continue
             recall = _recall(walks, truth, k)
             log.info("a beam of %d reaches a recall of %.3f", beam, recall)
             if recall >= min_recall:
                 break
-            if beam >= index.vectors.count:
-                raise RuntimeError(f"the graph allows a recall of only {recall:.3f}")
-            beam, walks = 2 * beam, walks.withColumn("open", F.col("beam.id"))
+            if not counted["open"]:
+                if beam >= index.vectors.count:
+                    raise RuntimeError(f"the graph allows a recall of only {recall:.3f}")
+                beam, walks = 2 * beam, walks.withColumn("open", F.col("beam.id"))
     nearest = _nearest_rows(walks, index.vectors, k, exclude_own_row)
     return nearest.withColumn("recall", F.lit(recall))
 
