@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.operators.totals import with_running_total
@@ -17,7 +17,7 @@ from tremorline.session import materialize, release
 
 MAX_EPOCHS = 3.0
 
-# So many documents after the drawn ones get a chance to fill the gap that those leave.
+# The undrawn documents are dealt into so many lots, whose first ones may fill the remaining gap.
 _RESERVE = 256
 
 
@@ -122,10 +122,10 @@ def _closing_documents(queue: DataFrame, fits: Column) -> DataFrame:
         queue.where(~fits)
         .join(gaps, "key")
         .where(F.col("size") < 2 * F.col("gap"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("running_total")))
-        .where(F.col("rank") <= _RESERVE)
+        .groupBy("key", "gap", F.pmod(F.xxhash64("running_total"), F.lit(_RESERVE)))
+        .agg(F.min(F.struct("running_total", "size")).alias("first"))
         .groupBy("key", "gap")
-        .agg(F.sort_array(F.collect_list(F.struct("running_total", "size"))).alias("reserve"))
+        .agg(F.sort_array(F.collect_list("first")).alias("reserve"))
     )
 
     def fill(start: Column, leeway: int) -> Column:
