@@ -90,7 +90,7 @@ def format_conversations(
     ordered = (
         turns.select(
             F.col("conv_id").cast("long"),
-            F.floor(F.col("turn") / turns_per_section).alias("section"),
+            _section(turns_per_section),
             "turn",
             F.coalesce("role", F.lit("")).alias("role"),
             "parts",
@@ -101,12 +101,19 @@ def format_conversations(
     return ordered.mapInArrow(format_task, from_arrow_schema(_SEGMENT))
 
 
-def digest_conversations(segments: DataFrame) -> DataFrame:
+def spread_conversations(turns: DataFrame, turns_per_section: int = TURNS_PER_SECTION) -> DataFrame:
+    """The `conv_id` of each conversation that is formatted in more than one section."""
+    sections = turns.select("conv_id", _section(turns_per_section)).distinct()
+    return sections.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+
+
+def digest_conversations(segments: DataFrame, gather: bool = True) -> DataFrame:
     """Parse formatted conversations back, and sum each up in sizes and SHA-256 digests.
 
     `turns_sha256` covers role and text of each turn, each followed by a line feed;
     `loss_sha256` the unescaped text under the loss mask. A digest has to be computed in order,
-    so a conversation's segments pass through it one at a time.
+    so a conversation's segments pass through it one at a time. There is no need to `gather`
+    those that come straight from `format_conversations`, if no conversation is spread.
     """
 
     def digest_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +122,14 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
         while some := list(itertools.islice(digests, 4096)):
             yield pa.RecordBatch.from_pylist(some, _DIGEST)
 
-    return (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "segment")
-        .mapInArrow(digest_task, from_arrow_schema(_DIGEST))
-    )
+    if gather:
+        order = ["conv_id", F.asc_nulls_last("section"), "segment"]
+        segments = segments.repartition("conv_id").sortWithinPartitions(order)
+    return segments.mapInArrow(digest_task, from_arrow_schema(_DIGEST))
+
+
+def _section(turns_per_section: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_section).alias("section")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -11,7 +11,7 @@ from tremorline.llm.embedding_duplicates import find_embedding_duplicates
 from tremorline.llm.frames import read_corpus
 from tremorline.llm.graph_search import build_index, search
 from tremorline.llm.near_duplicates import find_near_duplicates
-from tremorline.session import scratch_folder
+from tremorline.session import materialize_counting, scratch_folder
 from tremorline.sources.inputs import on_all_cores
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -67,7 +67,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain `text`, and return the digests of what can be read back."""
     typed = turns.withColumn("parts", chat.text_parts(F.col("text")))
-    return chat.digest_conversations(chat.format_conversations(typed))
+    spread, count = materialize_counting(chat.spread_conversations(turns))
+
+    def digests(some: DataFrame, gather: bool) -> DataFrame:
+        return chat.digest_conversations(chat.format_conversations(some), gather)
+
+    if not count:
+        return digests(typed, gather=False)
+    is_spread = typed.conv_id.eqNullSafe(spread.conv_id)
+    ordinary, huge = (typed.join(spread, is_spread, how) for how in ("anti", "semi"))
+    return digests(ordinary, gather=False).union(digests(huge, gather=True))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
