@@ -129,3 +129,8 @@ def test_redaction_masks_each_stretch_once_and_leaves_the_rest(spark):
     assert found.columns == documents.columns
     assert dict(tuples(found.select("doc_id", "text"))) == dict(enumerate([*masked.values()] * 2))
     assert secret_scan.find_secrets(corpus(spark, [])).collect() == []
+
+
+def test_a_long_log_full_of_keys_is_masked_whole(spark):
+    log, masked = (f"é request with {key}.\n" * 20_000 for key in (KEY, secret_scan.MASK))
+    assert secret_scan.redact_secrets(corpus(spark, [log])).first().text == masked

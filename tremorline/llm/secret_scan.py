@@ -125,24 +125,32 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with `mask` in `text` for each stretch of findings.
 
-    Texts without findings, null ones too, are unchanged.
+    Texts without findings, null ones too, are unchanged, and only the others come back from
+    Python. Each is masked in one pass, however many findings it has.
     """
-    scanned = find_secrets(documents.select("text", F.struct("*").alias("row")), rules)
-    text = F.col("row.text")
-
-    def step(done, secret):
-        between = F.substring(text, done.end + 1, secret.start - done.end)
-        masked = F.when(secret.start < done.end, done.text).otherwise(
-            F.concat(done.text, between, F.lit(mask))
-        )
-        return F.struct(masked.alias("text"), F.greatest(done.end, secret.end).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate(
-        "secrets", nothing, step, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
-    )
-    cleaned = F.when(F.size("secrets") == 0, text).otherwise(redacted)
-    return scanned.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
+    fields = pa.struct({"masked": pa.string()})
+
+    def redact(texts: pa.Array) -> pa.Array:
+        masked: list[str | None] = [None] * len(texts)
+        for row in _suspects(texts, rules):
+            text = texts[row].as_py()
+            if findings := scan_text(text, rules):
+                masked[row] = mask.join(_clean_stretches(text, findings))
+        return pa.StructArray.from_arrays([pa.array(masked, pa.string())], type=fields)
+
+    rows = documents.select("text", F.struct("*").alias("row"))
+    cleaned = F.col("row").withField("text", F.coalesce("masked", "text")).alias("row")
+    return annotate(rows, F.col("text"), redact, fields).select(cleaned).select("row.*")
+
+
+def _clean_stretches(text: str, findings: Sequence[Finding]) -> Iterator[str]:
+    """What lies before, between and after the findings. Overlapping ones count as one."""
+    done = 0
+    for _, start, end, _ in findings:
+        if start >= done:
+            yield text[done:start]
+        done = max(done, end)
+    yield text[done:]
 
 
 def _suspects(texts: pa.Array, rules: Sequence[Rule]) -> np.ndarray:
