@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, corpus, failing_once, table, with_clashing
 from tests.support import assert_same_rows, records
-from tremorline.llm import queries, sharding
+from tremorline.llm import frames, queries, sharding
 from tremorline.llm.frames import read_corpus
 
 
@@ -62,3 +62,31 @@ def test_odd_rows_are_written_in_slot_order(spark, folder, count):
     assert_even_and_gapless(records(stored.select("shard", "slot")), 4)
     for part in Path(folder.path).glob("shard=*/part-*"):
         assert pq.read_table(part, columns=["slot"]).to_pandas().slot.is_monotonic_increasing
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_rows_with_one_id_are_scattered_like_all_others(spark, shared_id):
+    rows = [(n, str(n), None, None, None) for n in range(10, 2010)]
+    documents = table(spark, DOCUMENTS, rows + [(shared_id, "copy", None, None, None)] * 1000)
+    sharded = sharding.shuffle_into_shards(documents, 5, bucket_bytes=10_000)
+    resplit = sharding.shuffle_into_shards(documents.repartition(3), 5, bucket_bytes=10_000)
+    assert_same_rows(resplit, sharded)
+
+    found = records(sharded)
+    assert_even_and_gapless(found, 5)
+    copies = found.shard[found.text == "copy"].value_counts()
+    assert copies.to_list() == pytest.approx([200] * 5, rel=0.2)
+
+
+def test_the_repeats_of_a_mix_meet_in_a_shard_only_by_chance(spark):
+    once = corpus(spark, map(str, range(1500)))
+    found = records(sharding.shuffle_into_shards(once.union(once), 5, bucket_bytes=10_000))
+    together = found.groupby("doc_id").shard.nunique() == 1
+    assert len(found) == 3000 and together.mean() == pytest.approx(1 / 5, abs=0.04)
+
+
+def test_tasks_that_take_several_buckets_give_the_same_order(spark, monkeypatch):
+    documents = corpus(spark, map(str, range(1000)))
+    one_each = sharding.shuffle_into_shards(documents, bucket_bytes=10_000)
+    monkeypatch.setattr(frames, "_MOST_TASKS", 2)
+    assert_same_rows(sharding.shuffle_into_shards(documents, bucket_bytes=10_000), one_each)

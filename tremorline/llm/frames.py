@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tremorline.sources.inputs import table_path
 
+# Beyond this many, tasks take several groups in turn, which keeps a shuffle's blocks sizeable.
+_MOST_TASKS = 2**17
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -20,6 +23,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def deal_groups(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Shuffle rows by a `key` that has so many `groups`, into about one task for each."""
+    return rows.repartition(min(groups, _MOST_TASKS), key)
+
+
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop each step's shuffle files when the step ends, not at some later time.

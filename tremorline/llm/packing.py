@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.llm.batches import binary_array, offsets_of, places_in_runs, text_slices
+from tremorline.llm.frames import deal_groups
 from tremorline.llm.tokens import SLICE_BYTES, share_encoder
 
 SEQUENCE_TOKENS = 1024
@@ -144,10 +145,9 @@ def pack_pieces(
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "length")
     placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+    drawn = pieces.select(F.struct("*").alias("row"), draw.alias("draw"))
     return (
-        pieces.select(F.struct("*").alias("row"), draw.alias("draw"))
-        .withColumn("stream", F.pmod("draw", F.lit(streams)))
-        .repartition(streams, "stream")
+        deal_groups(drawn.withColumn("stream", F.pmod("draw", F.lit(streams))), "stream", streams)
         .sortWithinPartitions("stream", "draw", "row")
         .mapInArrow(pack, placed)
     )

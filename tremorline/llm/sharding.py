@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.llm.batches import offsets_of
+from tremorline.llm.frames import deal_groups
 from tremorline.operators.totals import with_running_total
+from tremorline.session import materialize, materialize_counting
 
 SHARDS = 8
 BUCKET_BYTES = 16 * 2**20
@@ -45,11 +47,12 @@ def shuffle_into_shards(
     """Add each record's `shard` and its `slot` there, gapless from 0, in a seeded random order.
 
     The shards' row counts are at most one apart. The order follows from `doc_id`, `text` and
-    the arguments, not from how the input is split; it is read three times, once for ids only.
+    the arguments, not from how the input is split. Texts are read twice, to measure and to
+    scatter them, and once more if any id is repeated.
 
-    Null ids, null texts and repeated rows are records like any other, though rows with one id
-    share a bucket. Columns named `shard` or `slot` are replaced; all others travel along.
-    Fewer rows than shards leave the last shards empty.
+    Null ids, null texts and repeated rows are records like any other: each finds its own place,
+    so the repeats of a mix do not stay together. Columns named `shard` or `slot` are replaced;
+    all others travel along. Fewer rows than shards leave the last shards empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -58,8 +61,12 @@ def shuffle_into_shards(
     buckets = max(1, math.ceil(((size or 0) + count * _ROW_BYTES) / bucket_bytes))
     shard_starts = offsets_of((count + np.arange(shards)[::-1]) // shards)
 
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).alias("bucket")
-    counts = documents.groupBy(bucket).count()
+    scattered = _number_copies(documents).select(
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy"), F.lit(buckets)).alias("bucket"),
+        F.xxhash64("doc_id", "row.text", "copy").alias("identity"),
+        "row",
+    )
+    counts = scattered.groupBy("bucket").count()
     bucket_ends = with_running_total(counts, [F.col("bucket")], F.col("count"))
 
     def shuffle_bucket(records: pa.Table, ends: pa.Table) -> pa.Table:
@@ -73,18 +80,38 @@ def shuffle_into_shards(
         shuffled = shuffled.append_column("shard", pa.array(shard, pa.int32()))
         return shuffled.append_column("slot", pa.array(positions - shard_starts[shard]))
 
-    scattered = documents.select(
-        bucket, F.xxhash64("doc_id", "text").alias("identity"), F.struct("*").alias("row")
-    )
     layout = StructType(list(documents.schema)).add("shard", "integer").add("slot", "long")
     return (
-        scattered.repartition(buckets, "bucket")
+        deal_groups(scattered, "bucket", buckets)
         .groupBy("bucket")
-        .cogroup(bucket_ends.repartition(buckets, "bucket").groupBy("bucket"))
+        .cogroup(deal_groups(bucket_ends, "bucket", buckets).groupBy("bucket"))
         .applyInArrow(shuffle_bucket, layout)
     )
 
 
+def _number_copies(documents: DataFrame) -> DataFrame:
+    """Each `row` with its `doc_id` and, where rows share an id or lack one, its `copy` number.
+
+    Copies are numbered in the order of their texts' hashes, in many tasks and without the texts.
+    """
+    records = documents.select(
+        "doc_id", F.xxhash64("doc_id").alias("key"), F.struct("*").alias("row")
+    )
+    repeated, count = materialize_counting(
+        records.groupBy("key").count().where(F.col("count") > 1).select("key")
+    )
+    unnumbered = records.withColumn("copy", F.lit(None).cast("long"))
+    if not count:
+        return unnumbered
+    copies = materialize(
+        records.join(repeated, "key", "semi").withColumn("place", F.monotonically_increasing_id())
+    )
+    labels = copies.select("key", F.xxhash64("row.text").alias("content"), "place")
+    numbers = with_running_total(labels, [F.col("content"), F.col("place")], F.lit(1), ["key"])
+    numbered = copies.join(numbers.select("place", F.col("running_total").alias("copy")), "place")
+    return unnumbered.join(repeated, "key", "anti").unionByName(numbered.drop("place"))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     """Write `shard=<n>` folders of Parquet files in slot order, and return them as stored."""
     in_order = sharded.sortWithinPartitions("shard", "slot")
