@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import components, table, with_clashing
 from tests.support import assert_same_rows, records
-from tremorline.llm import queries
+from tremorline.llm import graph_search, queries
 from tremorline.llm.embedding_duplicates import find_embedding_duplicates
 from tremorline.llm.graph_search import build_index, search
 from tremorline.llm.neighbour_graph import Descent, build_graph
@@ -54,6 +54,29 @@ def test_a_narrow_beam_is_widened_until_the_recall_suffices(spark):
     assert recall >= 0.93 and set(found.recall) == {recall}
 
 
+def test_equal_queries_walk_once_and_the_others_start_apart(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(400, 6))
+    index = build_index(embeddings(spark, vectors.tolist()).where("vec_id >= 40"))
+    asked = [*range(40), *[0] * 500, *[77] * 500]
+    rows = embeddings(spark, vectors[asked].tolist()).withColumn("query_id", F.col("vec_id"))
+    starts, step = [], graph_search._step
+
+    def watched_step(walks, *rest):
+        starts.append([row.open for row in walks.select("open").collect()])
+        return step(walks, *rest)
+
+    monkeypatch.setattr(graph_search, "_step", watched_step)
+    found = search(index, rows, 3, exclude_own_row=True).select("query_id", "rank", "vec_id")
+    assert len(starts[0]) == 41 and len({node for (node,) in starts[0]}) > 30
+
+    cosines = cosines_of(vectors) + 9 * np.eye(len(vectors))
+    wanted = []
+    for query_id, row in enumerate(asked):
+        nearest = [n for n in (40 + np.argsort(-cosines[row, 40:])[:4]).tolist() if n != query_id]
+        wanted += [(query_id, rank, n) for rank, n in enumerate(nearest[:3], start=1)]
+    assert_same_rows(found, wanted)
+
+
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark, tmp_path):
     rows = [(100 + n, [2.0 ** (n % 3), 0.0], None) for n in range(45)]
     rows += [(0, [3.0, 4.0], 1), (0, [3.0, 4.0], 1), (7, [0.0, 1e300], 1), (None, [3.0, 4.0], 1)]

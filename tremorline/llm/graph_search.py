@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph.
 
-All queries walk the graph together. In each step a query looks at the neighbours of the nodes
-that have newly entered its beam of best nodes. The graph stays spread over the cluster; the
-queries travel to the blocks that hold their candidates. Once the beams have all but settled,
-recall is measured against brute force on a sample of the queries. While it falls short, the
-walks go on, and when they have ended, the beam is doubled.
+All queries walk the graph together, equal ones as one. In each step a query looks at the
+neighbours of the nodes that have newly entered its beam of best nodes. The graph stays spread
+over the cluster; the queries travel to the blocks that hold their candidates. Once the beams have
+all but settled, recall is measured against brute force on a sample of the walks. While it falls
+short, the walks go on, and when they have ended, the beam is doubled.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ AUDITED_QUERIES = 512
 # The beams have all but settled when a step renews at most this share of their nodes.
 _SETTLED_SHARE = 0.05
 
+# Queries from outside the index start at up to this many nodes, so that they crowd no block.
+_ENTRY_NODES = 4096
+
 _VALUES_AT_ONCE = 2**21
 # Negated, the cosine sorts a beam nearest first, with ties going to the smaller id.
 _BEAM = "array<struct<minus_cosine: double, id: long>>"
@@ -102,14 +105,15 @@ def search(
     """The `k` rows found nearest to each row of `query_id` and `embedding`, or all if fewer.
 
     Returns `query_id`, `rank` from 1, `vec_id`, the cosine in double precision as `score`, and
-    the `recall` measured on `audited_queries` of the queries. Ties go to the smaller id. With
+    the `recall` measured on `audited_queries` distinct queries. Ties go to the smaller id. With
     `exclude_own_row`, the row whose id is the query's is passed over.
 
     Queries without an id or a usable vector get no rows, and a repeated query id is answered
     once. If not even a beam as wide as the index reaches `min_recall`, an error is raised.
     """
     spark, blocks, beam = queries.sparkSession, index.vectors.blocks, max(beam, k + 1)
-    walks = spent = materialize(_start_walks(index.vectors, queries))
+    askers, walks = _start_walks(index.vectors, queries)
+    spent = walks
     audited = walks.orderBy(F.xxhash64("query_id")).limit(audited_queries).toArrow()
     truth = _true_cosines(index.vectors, audited, k)
     with (
@@ -134,7 +138,7 @@ def search(
                 if beam >= index.vectors.count:
                     raise RuntimeError(f"the graph allows a recall of only {recall:.3f}")
                 beam, walks = 2 * beam, walks.withColumn("open", F.col("beam.id"))
-    nearest = _nearest_rows(walks, index.vectors, k, exclude_own_row)
+    nearest = _nearest_rows(askers, walks, index.vectors, k, exclude_own_row)
     return nearest.withColumn("recall", F.lit(recall))
 
 
@@ -142,24 +146,39 @@ def _block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
     return (scramble(ids) % np.uint64(blocks)).astype(np.int64)
 
 
-def _start_walks(vectors: VectorSet, queries: DataFrame) -> DataFrame:
-    """A walk starts at the query's `twin` in the index, or else at its group's entry node."""
+def _start_walks(vectors: VectorSet, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `query_id` with the `key` of its walk, and the walks, named by their least query.
+
+    A walk starts at the query's `twin` in the index, or else at one of its group's entry nodes.
+    """
     named = queries.select(F.col("query_id").cast("long"), "embedding").dropna()
-    entries = materialize(vectors.nodes.groupBy("group").agg(F.min("id").alias("entry")))
-    return (
+    askers = materialize(
         directions(named, vectors.width, F.lit(0))
-        .join(entries, "group")
+        .groupBy("query_id")
+        .agg(F.min(F.struct("key", "group", "unit")).alias("walk"))
+        .select("query_id", "walk.*")
+    )
+    entries = materialize(
+        vectors.nodes.groupBy("group", F.pmod(F.xxhash64("id"), F.lit(_ENTRY_NODES)))
+        .agg(F.min("id").alias("entry"))
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    )
+    entry = F.get("entries", F.pmod(F.hash("key"), F.size("entries")))
+    walks = materialize(
+        askers.groupBy("key", "group", "unit")
+        .agg(F.min("query_id").alias("query_id"))
         .join(vectors.nodes.select("key", F.col("id").alias("twin")), "key", "left")
-        .dropDuplicates(["query_id"])
+        .join(entries, "group")
         .select(
-            "query_id",
-            "group",
-            "unit",
+            *askers.columns,
             "twin",
             F.array().cast(_BEAM).alias("beam"),
-            F.array(F.coalesce("twin", "entry")).alias("open"),
+            F.array(F.coalesce("twin", entry)).alias("open"),
         )
     )
+    release(entries)
+    return askers.select("query_id", "key"), walks
 
 
 def _step(
@@ -273,7 +292,9 @@ def _recall(walks: DataFrame, truth: dict[int, list[float]], k: int) -> float:
     return hits / sum(map(len, truth.values())) if truth else 1.0
 
 
-def _nearest_rows(walks: DataFrame, vectors: VectorSet, k: int, exclude_own_row: bool) -> DataFrame:
+def _nearest_rows(
+    askers: DataFrame, walks: DataFrame, vectors: VectorSet, k: int, exclude_own_row: bool
+) -> DataFrame:
     """Turn the best nodes back into rows. Only a node's k + 1 least ids can be among them."""
     least_first = Window.partitionBy("key").orderBy("vec_id")
     members = materialize(
@@ -282,7 +303,8 @@ def _nearest_rows(walks: DataFrame, vectors: VectorSet, k: int, exclude_own_row:
         .join(vectors.nodes.select("key", "id"), "key")
         .select("id", "vec_id")
     )
-    found = walks.select("query_id", F.inline(F.slice("beam", 1, k + 1))).join(members, "id")
+    best = walks.select("key", F.inline(F.slice("beam", 1, k + 1))).join(members, "id")
+    found = askers.join(best, "key")
     if exclude_own_row:
         found = found.where(F.col("vec_id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("minus_cosine", "vec_id"))
