@@ -13,10 +13,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, great_circle_km, records, session_settings, tuples
+from tests.support import (
+    assert_same_rows,
+    great_circle_km,
+    physical_plan,
+    records,
+    session_settings,
+    tuples,
+)
 from tremorline.operators import boxes
-from tremorline.operators.gaps import SLICE_US, time_gaps
-from tremorline.operators.graphs import connected_components, tree_roots
+from tremorline.operators.gaps import SLICE_US, SLICES_PER_DAY, time_gaps
+from tremorline.operators.graphs import climb, connected_components, tree_roots
 from tremorline.operators.latest import latest_per_key
 from tremorline.operators.neighbours import Grid
 from tremorline.operators.reach import Search
@@ -59,6 +66,23 @@ def test_roots_of_a_deep_tree(spark):
     assert_same_rows(found, [(child, 0, child) for child in range(1, 40)] + [(100, 99, 1)])
 
 
+def test_a_root_with_a_third_of_all_rows_is_joined_in_several_tasks(spark):
+    parent = F.when(F.col("id") % 3 == 0, 1).otherwise(-F.col("id")).alias("root_id")
+    children = spark.range(1, 60_001, numPartitions=8)
+    links = children.select("id", parent, F.lit(1).alias("generation"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with session_settings(spark, as_if_large):
+        climbed = climb(links, links)
+        found = records(climbed)
+        assert "skew=true" in physical_plan(climbed)
+    assert found.root_id[found.moved].to_list() == [-1] * 20_000
+
+
 def test_totals_of_a_group_that_spans_many_tasks(spark, many_tasks):
     rows = [("hot" if number % 10 else "cold", number) for number in range(500)]
     table = small_table(spark, rows, layout(name=TEXT, number=LONG))
@@ -85,9 +109,11 @@ def test_medians_of_groups_that_span_many_tasks(spark, many_tasks):
     assert_same_rows(found, [(name, statistics.median(values)) for name, values in groups.items()])
 
 
-def test_gaps_within_and_across_minutes(spark):
+@pytest.mark.parametrize("days", [[0], [-2, 0, 1, 30]])
+def test_gaps_within_and_across_minutes_and_days(spark, days):
     random = Random(3)
     moments = [random.randint(-40, 40) * SLICE_US // 4 + random.randint(-1, 0) for _ in range(150)]
+    moments = [moment + random.choice(days) * SLICES_PER_DAY * SLICE_US for moment in moments]
     table = small_table(spark, [("a", moment) for moment in moments], layout(name=TEXT, at=LONG))
     found = tuples(time_gaps(table, ["name"], "at").select("gap_start", "gap", "gaps"))
     wanted = Counter((start, end - start) for start, end in itertools.pairwise(sorted(moments)))

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.numbers import floor_divide
 
 SLICE_US = 60_000_000
+SLICES_PER_DAY = 1440
 
 
 def time_gaps(rows: DataFrame, group: Sequence[str], micros: str) -> DataFrame:
     """The gaps between a group's times: `gap_start`, `gap` and how many `gaps` are alike.
 
     Rows at one instant are counted first and make gaps of 0. The distinct instants are
-    sorted minute by minute, and the gaps across minutes come from each minute's first and
-    last instant. So the clock and the calendar limit what a task sorts, not the data.
+    sorted minute by minute. The gaps across a day's minutes, and those across days, come from
+    their first and last instants. So the clock and the calendar limit what a task sorts.
     """
     instants = (
         rows.groupBy(*group, F.col(micros).alias("gap_start"))
@@ -36,11 +37,15 @@ def time_gaps(rows: DataFrame, group: Sequence[str], micros: str) -> DataFrame:
             )
         ),
     )
-    minutes = rows.groupBy(*group, floor_divide(micros, SLICE_US)).agg(
-        F.min(micros).alias("first"), F.max(micros).alias("gap_start")
-    )
-    next_first = F.lead("first").over(Window.partitionBy(*group).orderBy("first"))
-    across = minutes.select(
-        *group, "gap_start", (next_first - F.col("gap_start")).alias("gap"), F.lit(1).alias("gaps")
-    )
-    return inside.unionByName(across).where(F.col("gap").isNotNull() & (F.col("gaps") > 0))
+
+    def across(length: int, *within: Column) -> DataFrame:
+        periods = rows.groupBy(*group, floor_divide(micros, length)).agg(
+            F.min(micros).alias("first"), F.max(micros).alias("gap_start")
+        )
+        next_first = F.lead("first").over(Window.partitionBy(*group, *within).orderBy("first"))
+        gap = (next_first - F.col("gap_start")).alias("gap")
+        return periods.select(*group, "gap_start", gap, F.lit(1).alias("gaps"))
+
+    day = SLICE_US * SLICES_PER_DAY
+    gaps = inside.unionByName(across(SLICE_US, floor_divide("first", day))).unionByName(across(day))
+    return gaps.where(F.col("gap").isNotNull() & (F.col("gaps") > 0))
