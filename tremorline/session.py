@@ -27,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Opening a file costs more than a few rows, so even a small write is spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A daily run generates several hundred classes; Spark would keep 100 and compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session makes all compiling slower.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
