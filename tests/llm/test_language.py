@@ -70,6 +70,16 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert kept.columns == documents.columns and sorted(records(kept).doc_id) == [4, 5]
 
 
+def test_letters_that_no_language_uses_count_against_the_score(spark, model):
+    foreign = " ".join(words(Random(1), 300, "абвгдежик"))
+    texts = [foreign, f"{prose('latin', 100)} {foreign}", f"{foreign} {prose('latin', 900)}"]
+    found = language.identify_languages(corpus(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([0, 0.25, 0.75], abs=0.05)
+    assert found[0].lang_pred in model.languages
+    assert [row.lang_pred for row in found[1:]] == ["latin"] * 2
+    assert records(language.keep_identified(corpus(spark, texts), model)).doc_id.to_list() == [2]
+
+
 def test_a_model_of_no_documents_determines_nothing(spark):
     blank = language.train_model(corpus(spark, []))
     assert language.identify_languages(corpus(spark, ["words"]), blank).first().lang_pred == "und"

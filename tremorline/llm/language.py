@@ -13,6 +13,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,14 @@ _PREDICTION = pa.struct(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language and hashed n-gram, its log likelihood against that in all languages."""
+    """For each language and hashed n-gram, its log likelihood against that in all languages.
+
+    `letters` are the lower-case code points that occur in any of the languages.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    letters: np.ndarray
 
 
 def train_model(labelled: DataFrame) -> LanguageModel:
@@ -64,12 +69,14 @@ def train_model(labelled: DataFrame) -> LanguageModel:
         .groupBy("lang", "feature")
         .agg(F.sum("count").alias("count"))
     )
-    names = counts.select("lang").distinct().limit(MAX_LANGUAGES + 1)
+    ngrams = counts.where(F.col("lang").isNotNull())
+    names = ngrams.select("lang").distinct().limit(MAX_LANGUAGES + 1)
     languages = sorted(lang for (lang,) in names.collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     row = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    cells = counts.select(row.cast("short"), F.col("feature").cast("int"), "count").toArrow()
+    cells = ngrams.select(row.cast("short"), F.col("feature").cast("int"), "count").toArrow()
+    letters = counts.where(F.col("lang").isNull()).toArrow()["feature"].to_numpy()
     release(counts)
 
     rows, features, values = (column.to_numpy() for column in cells.columns)
@@ -79,7 +86,7 @@ def train_model(labelled: DataFrame) -> LanguageModel:
     pooled = frequencies.sum(axis=0) / max(1, len(languages))
     ratios = np.divide(frequencies, pooled, out=np.ones_like(frequencies), where=pooled > 0)
     weights = np.log((1 - _POOLED_SHARE) * ratios + _POOLED_SHARE)
-    return LanguageModel(tuple(languages), weights.astype(np.float32))
+    return LanguageModel(tuple(languages), weights.astype(np.float32), np.sort(letters))
 
 
 def identify_languages(
@@ -89,7 +96,9 @@ def identify_languages(
 
     A further language must raise the log likelihood by `penalty` times the log of the text's
     length. `lang_pred` has the largest share, ties going to the first by name, and `score` is
-    the expected part of the text that is in it, from 0 to 1.
+    the expected part of the text that is in it, from 0 to 1. Letters that no language uses
+    lower the score and have no say in the shares. An unlearned language in a learned script is
+    taken for the nearest learned one.
 
     A null text, one without a letter, and every text under a model without languages is
     'und' with score 0. Each row is judged by its text alone. Columns with the names of the
@@ -98,7 +107,7 @@ def identify_languages(
     shared = share(documents.sparkSession, model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        alphabet = _Alphabet()
+        alphabet = _Alphabet(shared.value.letters)
         readable = pc.and_(_has_letter(texts), bool(shared.value.languages))
         chosen = texts.filter(readable)
         predictions = [pa.array([(UNDETERMINED, 0.0, [])], _PREDICTION)]
@@ -160,20 +169,36 @@ def select_languages(likelihoods: np.ndarray, spans: np.ndarray, costs: np.ndarr
 
 
 class _Alphabet:
-    """Turns texts into hashed n-grams of lower-case letters, with one space between words."""
+    """Turns texts into hashed n-grams of lower-case letters, with one space between words.
+
+    If the `known` letters are given, all others are read as spaces.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, known: np.ndarray | None = None) -> None:
         self._folded = np.zeros(sys.maxunicode + 1, np.uint32)
+        self._foreign = np.full(sys.maxunicode + 1, known is not None)
+        if known is not None:
+            self._foreign[known] = self._foreign[_SPACE] = False
+
+    def letters_met(self) -> np.ndarray:
+        return np.unique(self._folded[self._folded > _SPACE]).astype(np.int64)
+
+    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features that end at each position, a row per n, and each text's positions.
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The features that end at each position, a row per n, and each text's positions."""
+        The third array holds the share of each text's letters that are known.
+        """
         padded = [f"{' ' * _LONGEST_NGRAM}{text} " for text in texts.to_pylist()]
         starts = offsets_of([len(text) for text in padded])[:-1]
+        count = partial(np.add.reduceat, indices=starts, dtype=np.int64)
         letters = self._fold(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
+        foreign = self._foreign.take(letters)
+        known_share = 1 - count(foreign) / count(letters != _SPACE)
+        letters[foreign] = _SPACE
         kept = (letters != _SPACE) | (np.roll(letters, 1) != _SPACE)
         lead = np.arange(_LONGEST_NGRAM)
         kept[starts[:, None] + lead] = True
-        letters, lengths = letters[kept], np.add.reduceat(kept, starts, dtype=np.int64)
+        letters, lengths = letters[kept], count(kept)
 
         features = np.empty((_LONGEST_NGRAM, len(letters)), np.intp)
         rolling = np.zeros_like(letters)
@@ -182,7 +207,7 @@ class _Alphabet:
             features[back] = rolling >> (32 - _FEATURE_BITS)
         # The padding reaches into the text before, so it gets the one feature without weight.
         features[:, offsets_of(lengths)[:-1, None] + lead] = _FEATURES
-        return features, lengths
+        return features, lengths, known_share
 
     def _fold(self, codes: np.ndarray) -> np.ndarray:
         for code in np.unique(codes[self._folded.take(codes) == 0]):
@@ -196,17 +221,21 @@ def _has_letter(texts: pa.Array) -> pa.Array:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's n-gram counts by language, and under a null language the letters that it met."""
     alphabet, counts = _Alphabet(), defaultdict(lambda: np.zeros(_FEATURES, np.int64))
     for batch in batches:
         readable = _has_letter(batch["text"])
         for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.and_(readable, pc.equal(batch["lang"], lang)))
             for part in text_slices(texts, _SLICE_BYTES):
-                features, _ = alphabet.ngrams(texts[part])
+                features, *_ = alphabet.ngrams(texts[part])
                 counts[lang] += np.bincount(features.ravel())[:_FEATURES]
     for lang, row in counts.items():
         seen = np.flatnonzero(row)
         yield pa.record_batch({"lang": [lang] * len(seen), "feature": seen, "count": row[seen]})
+    letters = alphabet.letters_met()
+    no_language = pa.nulls(len(letters), pa.string())
+    yield pa.record_batch({"lang": no_language, "feature": letters, "count": np.ones_like(letters)})
 
 
 def _mean_responsibilities(rows: np.ndarray, spans: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -219,7 +248,7 @@ def _mean_responsibilities(rows: np.ndarray, spans: np.ndarray, shares: np.ndarr
 def _predict(
     alphabet: _Alphabet, texts: pa.Array, model: LanguageModel, penalty: float
 ) -> pa.Array:
-    features, lengths = alphabet.ngrams(texts)
+    features, lengths, known_share = alphabet.ngrams(texts)
     spans = np.maximum(1, lengths // _SPAN_CHARS)
     starts = np.repeat(offsets_of(lengths)[:-1], spans) + _SPAN_CHARS * places_in_runs(spans)
     sums = [np.add.reduceat(row.take(features).sum(axis=0), starts) for row in model.weights]
@@ -235,6 +264,6 @@ def _predict(
     shares, names = np.take_along_axis(shares, order, axis=1), pa.array(model.languages)
     present = shares > 0
     listed = pa.StructArray.from_arrays([names.take(order[present]), shares[present]], type=_SHARE)
-    scores = confidence[np.arange(len(spans)), order[:, 0]].clip(0, 1)
+    scores = known_share * confidence[np.arange(len(spans)), order[:, 0]].clip(0, 1)
     columns = [names.take(order[:, 0]), scores, list_array(listed, present.sum(axis=1))]
     return pa.StructArray.from_arrays(columns, type=_PREDICTION)
