@@ -101,6 +101,7 @@ def cut_pieces(
                         "ids": binary_array(ended, offsets_of(lengths)),
                     }
                 )
+                pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

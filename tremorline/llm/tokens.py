@@ -18,9 +18,10 @@ from tremorline.llm.batches import binary_array, offsets_of, utf8_bytes
 from tremorline.llm.frames import share
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-SLICE_BYTES = 2 * 2**20
 
-_REMEMBERED_WORDS = 500_000
+# These bound a task's memory and do not change any id. A remembered word takes about 150 bytes.
+SLICE_BYTES = 2**20
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 4096
 
@@ -55,6 +56,8 @@ class TextEncoder:
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Arrow keeps what a worker's earlier tasks have freed, where the tokenizer cannot use it.
+        pa.default_memory_pool().release_unused()
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
