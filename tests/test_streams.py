@@ -14,7 +14,7 @@ from tremorline.sources.inputs import stream_table
 from tremorline.sources.warehouse import BY_SNAPSHOT
 from tremorline.streaming.ingest import RawToStage, SnapshotLoad
 from tremorline.streaming.sink import BatchSink
-from tremorline.streaming.swarms import SwarmSessions
+from tremorline.streaming.swarms import SwarmSessions, chain_slots
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -90,11 +90,12 @@ def test_a_sinks_files_stay_few_however_many_batches_come(spark, folder):
     assert_same_rows(sink.read().select("id"), [(batch,) for batch in range(5)])
 
 
-def test_a_batch_in_one_cell_leaves_the_files_of_far_cells_alone(folder, deliver):
-    def swarm(longitude: float, day: str) -> list[dict]:
-        place = {"properties": {"time": millis(day)}, "geometry": {"coordinates": [longitude, 1.0]}}
-        return [{**place, "event_id": f"{day} {number}"} for number in range(5)]
+def swarm(longitude: float, day: str) -> list[dict]:
+    place = {"properties": {"time": millis(day)}, "geometry": {"coordinates": [longitude, 1.0]}}
+    return [{**place, "event_id": f"{day} {number}"} for number in range(5)]
+
 
+def test_a_batch_in_one_cell_leaves_the_files_of_far_cells_alone(folder, deliver):
     def far_files() -> list[str]:
         return job.table.read(["5_0"]).inputFiles() + job.swarms.read(["5_0"]).inputFiles()
 
@@ -104,3 +105,16 @@ def test_a_batch_in_one_cell_leaves_the_files_of_far_cells_alone(folder, deliver
     swarms = deliver(job, swarm(1.0, "2024-03-01T05:00"))
     assert_same_rows(swarms.select("cell_x", "events"), [(4, 10), (204, 5)])
     assert len(before) == 2 and far_files() == before
+
+
+def test_a_batch_chains_its_own_cells_and_keeps_the_swarms_beside(folder, deliver, monkeypatch):
+    def note_cells(tally):
+        chained.update(row.cell_x for row in tally.collect())
+        return chain_slots(tally)
+
+    job, chained = SwarmSessions(folder), set()
+    deliver(job, swarm(1.0, "2024-03-01") + swarm(1.0, "2024-03-01T10") + swarm(2.0, "2024-03-01"))
+    monkeypatch.setattr("tremorline.streaming.swarms.chain_slots", note_cells)
+    swarms = deliver(job, swarm(1.0, "2024-03-01T05"))
+    assert_same_rows(swarms.select("cell_x", "events"), [(4, 15), (8, 5)])
+    assert chained == {4}

@@ -106,6 +106,7 @@ class TallyJob(AggregateJob):
     The stream's state holds the things themselves as `sightings`, spread over the whole cluster.
     The new ones of each micro-batch are added to the stored totals. These are filed in
     `buckets` by part of their key, and only the buckets that a batch touches are read and written.
+    A row's `batch` is the last one that changed it.
     """
 
     buckets: ClassVar[Partitioning]
@@ -127,9 +128,9 @@ class TallyJob(AggregateJob):
         totals = [total.alias(name) for name, total in self.totals().items()]
 
         def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.key).agg(*totals).withColumn("batch", F.lit(batch))
+            return rows.groupBy(*self.key).agg(*totals, F.max("batch").alias("batch"))
 
-        added = materialize(summed(self.increments(touched)))
+        added = materialize(summed(self.increments(touched).withColumn("batch", F.lit(batch))))
         buckets = self.table.partitions_of(added)
         # All buckets change together, so one row shows whether an earlier attempt got through.
         if self.table.read(buckets).where(F.col("batch") == batch).isEmpty():

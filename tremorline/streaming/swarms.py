@@ -101,9 +101,12 @@ class SwarmSessions(TallyJob):
         }
 
     def store(self, touched: DataFrame, batch: int) -> list[str]:
+        """Add a micro-batch to the tally, and chain anew only the cells that it changed."""
         buckets = super().store(touched, batch)
-        # A stop in this write needs no fallback: the batch is then replayed, and chains anew.
-        self.swarms.replace(chain_slots(self.table.read(buckets)), buckets)
+        tally = self.table.read(buckets)
+        cells = tally.where(F.col("batch") == batch).select(*_CELL).distinct()
+        chained = chain_slots(tally.join(cells, _CELL, "semi"))
+        self.swarms.revise(lambda old: old.join(cells, _CELL, "anti").unionByName(chained), buckets)
         return buckets
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
