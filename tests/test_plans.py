@@ -6,10 +6,12 @@ import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan, session_settings
+from tests.support import frame, physical_plan, records, session_settings
 from tremorline.analytics import areas, charts, maps, summary
 from tremorline.functions.times import ReloadWindow
+from tremorline.models.anomalies import score_reports
 from tremorline.plans import catalog, extract
 from tremorline.plans.transform import to_stage
 from tremorline.plans.upkeep import latest_reports
@@ -86,3 +88,23 @@ def test_lines_are_parsed_once_and_not_at_all_for_a_check(spark, sample_tables):
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, sample_tables, query):
     plan = physical_plan(query(spark, sample_tables))
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_the_reports_of_a_hot_cell_are_scored_in_several_tasks(spark):
+    alike = {"place": "A, B", "magnitude": 1.0, "latitude": 40.0, "depth": 5.0, "file_name": "f"}
+    raw = spark.range(20_000, numPartitions=8).select(
+        "id",
+        F.col("id").alias("time"),
+        F.when(F.col("id") % 2 == 0, 120.0).otherwise(F.col("id") % 170).alias("longitude"),
+        *(F.lit(value).alias(name) for name, value in alike.items()),
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with session_settings(spark, as_if_large):
+        scored = score_reports(raw)
+        assert records(scored).id.nunique() == 20_000
+        assert "skew=true" in physical_plan(scored)
