@@ -18,6 +18,9 @@ _MOST_TASKS = 2**17
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -42,6 +45,16 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of about `BATCH_BYTES`, unless the session names a size.
+
+    A task holds its batch several times outside the heap, and Spark's own limit lets a batch
+    of texts grow to tens of megabytes. Plans run later, so the setting stays; it changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size, together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))
@@ -69,5 +82,6 @@ def annotate(
     def describe_batch(values: pa.Array) -> pa.Array:
         return describe(values)
 
+    bound_batches(rows.sparkSession)
     described = F.arrow_udf(describe_batch, from_arrow_type(fields))(value)
     return rows.drop(*fields.names).select("*", F.inline(F.array(described)))

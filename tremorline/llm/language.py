@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.batches import list_array, offsets_of, places_in_runs, text_slices
-from tremorline.llm.frames import annotate, share
+from tremorline.llm.frames import annotate, bound_batches, share
 from tremorline.session import materialize, release
 
 UNDETERMINED = "und"
@@ -63,6 +63,7 @@ def train_model(labelled: DataFrame) -> LanguageModel:
 
     Rows without a language or without letters teach nothing; repeated rows count each time.
     """
+    bound_batches(labelled.sparkSession)
     examples = labelled.select("text", F.col("lang").cast("string")).dropna()
     counts = materialize(
         examples.mapInArrow(_count_ngrams, "lang string, feature long, count long")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.llm.batches import binary_array, offsets_of, places_in_runs, text_slices
-from tremorline.llm.frames import deal_groups
+from tremorline.llm.frames import bound_batches, deal_groups
 from tremorline.llm.tokens import SLICE_BYTES, share_encoder
 
 SEQUENCE_TOKENS = 1024
@@ -81,6 +81,7 @@ def cut_pieces(
     empty text is the end id alone, a null id stays null, repeated rows are each cut, and other
     columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     encoder = share_encoder(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
