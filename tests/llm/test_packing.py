@@ -67,8 +67,9 @@ def test_the_sample_is_packed_whole_tightly_and_without_gaps(spark, sample_table
     packed, wanted = queries.packed_pieces(spark, sample_tables).toArrow(), []
     for document in read_corpus(spark, sample_tables).collect():
         ids = np.array([*tokenizer.encode(document.text, add_special_tokens=False).ids, 2], "<u4")
-        for piece, start in enumerate(range(0, len(ids), 1024)):
-            own = ids[start : start + 1024]
+        for piece, end in enumerate(reversed(range(len(ids), 0, -1024))):
+            start = max(0, end - 1024)
+            own = ids[start:end]
             wanted.append((document.doc_id, piece, start, len(own), zlib.crc32(own)))
     assert_same_rows(packed.drop_columns(["sequence_id", "offset"]), wanted)
 
@@ -78,6 +79,21 @@ def test_the_sample_is_packed_whole_tightly_and_without_gaps(spark, sample_table
     assert found.sequence_id.nunique() <= 1.02 * found.length.sum() / 1024
 
 
+def test_only_the_first_of_a_documents_packed_pieces_may_be_short(spark, tmp_path, tokenizer):
+    cuts = [[1], [1023], [1024], [1, 1024], [1023, 1024], [1024, 1024], [452, 1024, 1024]]
+    # Made up for the test: each " a" is one token, and the end id is one more.
+    texts = [" a" * (sum(lengths) - 1) or None for lengths in cuts]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = []
+    for doc_id, (text, lengths) in enumerate(zip(texts, cuts)):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        for piece, length in enumerate(lengths):
+            start = sum(lengths[:piece])
+            wanted.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length])))
+    packed = queries.packed_pieces(spark, str(tmp_path))
+    assert_same_rows(packed.drop("sequence_id", "offset"), wanted)
+
+
 def test_odd_documents_come_back_out_of_their_sequences(spark, tokenizer):
     texts = [*ODD_TEXTS, "word " * 50_000, "x" * 3000]
     documents = with_clashing(corpus(spark, texts).union(corpus(spark, texts[:5])), "piece")

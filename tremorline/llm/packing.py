@@ -73,13 +73,14 @@ def cut_pieces(
     vocabulary: str | None = None,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
+    short_first: bool = False,
 ) -> DataFrame:
     """Encode each whole `text`, add `end_id`, and cut what is longer than `capacity`.
 
     Returns `doc_id`, `piece` from 0, `start` in the document, `length`, and `ids` as
-    little-endian unsigned 32-bit numbers. All pieces but a document's last are full. A null or
-    empty text is the end id alone, a null id stays null, repeated rows are each cut, and other
-    columns are ignored.
+    little-endian unsigned 32-bit numbers. All pieces but a document's last are full; with
+    `short_first`, all but its first. A null or empty text is the end id alone, a null id stays
+    null, repeated rows are each cut, and other columns are ignored.
     """
     bound_batches(documents.sparkSession)
     encoder = share_encoder(documents.sparkSession, vocabulary)
@@ -91,13 +92,15 @@ def cut_pieces(
                 sizes = np.diff(offsets) + 1
                 counts = -(-sizes // capacity)
                 owner, piece = np.repeat(np.arange(len(sizes)), counts), places_in_runs(counts)
-                lengths = np.minimum(capacity, sizes[owner] - piece * capacity)
+                shortfall = -sizes[owner] % capacity if short_first else 0
+                starts = np.maximum(0, piece * capacity - shortfall)
+                lengths = np.minimum(sizes[owner], (piece + 1) * capacity - shortfall) - starts
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(owner),
                         "piece": piece.astype(np.int32),
-                        "start": piece * capacity,
+                        "start": starts,
                         "length": lengths,
                         "ids": binary_array(ended, offsets_of(lengths)),
                     }

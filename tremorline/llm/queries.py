@@ -58,9 +58,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
+    """Where each piece of each document lies in sequences of 1024 tokens, with its checksum.
+
+    Of a longer document's pieces, only the first may have fewer than 1024 tokens.
+    """
     documents = read_corpus(spark, data_dir)
-    pieces = packing.cut_pieces(on_all_cores(documents)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packing.cut_pieces(on_all_cores(documents), short_first=True)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return packing.pack_pieces(pieces.drop("ids"), packing.streams_for(documents))
 
 
