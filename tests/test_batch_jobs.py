@@ -6,14 +6,17 @@ The responses and the damaged lines are made up for the tests.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
     Stop,
+    arrow_table,
     assert_same_rows,
     frame,
     millis,
@@ -37,7 +40,7 @@ from tremorline.plans.load import (
 )
 from tremorline.plans.transform import BackfillReport, TransformReport, backfill, restate_window
 from tremorline.plans.upkeep import compact
-from tremorline.sources.inputs import read_table
+from tremorline.sources.inputs import read_folders, read_table
 from tremorline.sources.snapshots import HEADER, read_snapshots, write_snapshots
 from tremorline.sources.warehouse import import_tables, working_copy
 
@@ -192,6 +195,63 @@ def test_the_transform_opens_only_snapshots_that_reach_into_its_window(spark, st
     assert restate_window(staged, WINDOW).inserted == 2
 
 
+@pytest.mark.parametrize("dedup", [False, True])
+def test_the_transform_reads_raw_and_old_stage_rows_once(spark, warehouse, monkeypatch, dedup):
+    raw = [{"time": millis("2024-03-12")}, *[{"time": millis("2024-03-01")}] * 99]
+    warehouse.prepare()
+    warehouse.raw.append(frame(spark, "raw_quakes", raw))
+    warehouse.stage.append(frame(spark, "stage_quakes", [{"dt": datetime(2024, 3, 12)}] * 50))
+    warehouse.raw.spans()
+    rows_read = defaultdict(lambda: spark.sparkContext.accumulator(0))
+
+    def read_counting(spark, schema, *folders):
+        counter = rows_read["stage" if "dt" in schema.names else "raw"]
+
+        def count(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        return read_folders(spark, schema, *folders).mapInArrow(count, schema)
+
+    monkeypatch.setattr("tremorline.sources.table.read_folders", read_counting)
+    assert restate_window(warehouse, WINDOW, dedup=dedup) == TransformReport(50, 1, 1, 0)
+    assert {name: counter.value for name, counter in rows_read.items()} == {"raw": 100, "stage": 50}
+
+
+def test_the_transform_keeps_rows_that_share_or_lack_an_id(spark, warehouse):
+    twice = {"id": 7, "time": millis("2024-03-12"), "place": "twice"}
+    raw = frame(spark, "raw_quakes", [twice, twice, {**twice, "id": None, "place": None}, {}])
+    assert restate_window(warehouse, WINDOW, raw) == TransformReport(0, 3, 3, 0, missing_time=1)
+    wanted = [(1, None), (2, "twice"), (3, "twice")]
+    assert_same_rows(warehouse.stage.read().select("id", "place"), wanted)
+    assert restate_window(warehouse, WINDOW, raw.limit(0)) == TransformReport(3, 0, 0, 0)
+    assert restate_window(warehouse, WINDOW, raw.limit(0)) == TransformReport(0, 0, 0, 0)
+
+
+def test_the_load_skips_source_files_that_hold_only_other_snapshots(spark, tmp_path):
+    source = tmp_path / "raw_quakes.parquet"
+    source.mkdir()
+    for part, name in (("own", NAME), ("other", "other.csv")):
+        pq.write_table(arrow_table("raw_quakes", [{"file_name": name}] * 3), source / part)
+    warehouse = working_copy(spark, str(tmp_path), "raw_quakes")
+    # Damage made up for the test: the footer is intact, but the rows can no longer be read.
+    with (source / "other").open("r+b") as other:
+        other.write(bytes(100))
+    extract(warehouse, frame(spark, "feed_responses", [response("2024-03-12")]), [DAY])
+    assert load_extracted(warehouse, NAME) == LoadReport(NAME, "loaded", 1, deleted=3, inserted=1)
+
+
+@pytest.mark.parametrize("names", [[NAME], [None], ["", "~odd", "two words", NAME]])
+def test_the_spare_copy_is_whole_whatever_the_files_are_called(spark, warehouse, names):
+    raw, rows = warehouse.raw, frame(spark, "raw_quakes", [{"file_name": name} for name in names])
+    raw.prepare()
+    raw.append(rows)
+    with raw.fallback(raw.partitions_of(rows)) as spare:
+        assert_same_rows(spare.rows.select(*rows.columns), rows)
+        assert spare.total == len(names)
+
+
 def test_a_stop_in_the_load_loses_no_row(spark, warehouse, monkeypatch):
     extract(warehouse, frame(spark, "feed_responses", [response("2024-03-12")]), [DAY])
     load_extracted(warehouse, NAME)

Stop rescanning tables in daily_runs_restart

Symptom: daily_runs_restart read 72.8 million rows for 2.8 million rows of input.
Evidence: Every run scanned the whole raw table to count the snapshot's old rows, to copy them, to sample the window's sort and to shuffle it; the stage table's spare copy was read twice more.
Fix: Read each set of rows once: store the window before sorting it, count old rows while Table.fallback copies them (it now yields the rows with their counts), filter that copy by file name so Parquet skips other snapshots, and read it back only if rows stay.
Effect: at 1 GB of input CPU 1736 -> 1444 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 14.93 -> 10.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6124 -> 4850 s, shuffle 20.31 -> 20.31 GB, spill 0.00 -> 0.00 GB, read 91.58 -> 65.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1732 -> 1470 s, shuffle 3.34 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 14.81 -> 10.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from tremorline.functions.numbers import column
 PREFIX = "earthquake_data_"
 SUFFIX = ".csv"
 
+_DIGEST_MARK = "~"
+
 
 def snapshot_name_for(day: date) -> str:
     return f"{PREFIX}{day.isoformat().replace('-', '_')}{SUFFIX}"
@@ -42,5 +45,12 @@ def snapshot_key(name: Column | str) -> Column:
     Used as they are, the empty name would come back as null and a long one would fail.
     """
     plain = column(name).rlike(r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,127}\z")
-    digest = F.concat(F.lit("~"), F.coalesce(F.sha2(name, 256), F.lit("unnamed")))
+    digest = F.concat(F.lit(_DIGEST_MARK), F.coalesce(F.sha2(name, 256), F.lit("unnamed")))
     return F.when(plain, column(name)).otherwise(digest)
+
+
+def may_have_key(name: Column | str, keys: Collection[str]) -> Column:
+    """True for every name whose `snapshot_key` is among `keys`. A digest rules no name out."""
+    if any(key.startswith(_DIGEST_MARK) for key in keys):
+        return F.lit(True)
+    return column(name).isin(list(keys))

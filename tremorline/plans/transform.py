@@ -22,7 +22,7 @@ from tremorline.functions.times import (
 from tremorline.operators.latest import latest_per_key
 from tremorline.operators.numbering import numbered
 from tremorline.schemas import MAX_TEXT_LENGTH, MEASUREMENTS, RAW, RAW_EVENT, STAGE
-from tremorline.session import materialize, release, side_by_side
+from tremorline.session import materialize, materialize_counting, release, side_by_side
 from tremorline.sources.inputs import read_table
 from tremorline.sources.warehouse import Warehouse, scratch_warehouse, working_copy
 
@@ -95,36 +95,39 @@ def restate_window(
     spark, stage = warehouse.root.spark, warehouse.stage
     dates, inside = [str(day) for day in window.dates], window.holds("dt")
     raw, missing_time = _raw_near(warehouse, window) if raw is None else (raw, None)
-    fetched = raw.select(*RAW.names).where(window.holds_millis("time"))
-    chosen = latest_raw_reports(fetched) if dedup else fetched
     with ExitStack() as guard:
-
-        def keep_old_rows() -> tuple[DataFrame, int, int]:
-            old = guard.enter_context(stage.fallback(dates))
-            return old, *old.agg(F.count_if(inside), F.count_if(~inside)).first()
-
-        (old, deleted, staying), new, fetched_count, missing_time = side_by_side(
+        old, (new, fetched), missing_time = side_by_side(
             spark,
-            keep_old_rows,
-            lambda: numbered(chosen.orderBy("id")),
-            lambda: dedup and fetched.count(),
+            lambda: guard.enter_context(stage.fallback(dates, counting=inside)),
+            lambda: _fetch_window(raw, window, dedup),
             lambda: raw.where("time IS NULL").count() if missing_time is None else missing_time,
         )
-        # The window ends inside its last date, whose other rows are written back.
-        rows = to_stage(stage.with_fresh_ids(new)).select(*STAGE.names).union(old.where(~inside))
+        deleted, staying = old.matching, old.total - old.matching
+        rows = to_stage(stage.with_fresh_ids(new)).select(*STAGE.names)
+        if staying:
+            # The window ends inside its last date, whose other rows are written back.
+            rows = rows.union(old.rows.where(~inside))
         inserted, quarantined = side_by_side(
             spark,
             lambda: stage.replace(rows, dates) - staying,
             lambda: _set_aside(warehouse, unfit_rows(new), str(window.run_date)),
         )
-    repeats = fetched_count - inserted - quarantined if dedup else 0
-    report = TransformReport(
-        deleted, inserted + quarantined + repeats, inserted, quarantined, repeats, missing_time
-    )
+    repeats = fetched - inserted - quarantined
+    report = TransformReport(deleted, fetched, inserted, quarantined, repeats, missing_time)
     log.info("%s to %s: %s", window.first_date, window.run_date, report)
     return report
 
 
+def _fetch_window(raw: DataFrame, window: ReloadWindow, dedup: bool) -> tuple[DataFrame, int]:
+    """The raw rows to stage, numbered by id, and how many the window holds with its repeats."""
+    # A sort runs its input again to find its ranges; that must not search the raw table anew.
+    fetched, count = materialize_counting(raw.select(*RAW.names).where(window.holds_millis("time")))
+    chosen = latest_raw_reports(fetched) if dedup else fetched
+    new = numbered(chosen.orderBy("id"))
+    release(fetched)
+    return new, count
+
+
 def _raw_near(warehouse: Warehouse, window: ReloadWindow) -> tuple[DataFrame, int]:
     """The snapshots whose times reach into the window, and how many raw rows have no time."""
     spans = warehouse.raw.spans()

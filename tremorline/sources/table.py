@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +18,16 @@ from tremorline.sources.partitions import partition_names, stored_partitions, wr
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The derived column by which a table's rows are filed, and whether it varies by row."""
+    """The derived column by which a table's rows are filed, and whether it varies by row.
+
+    `prefilter` gives a condition on stored columns that all rows of the named partitions meet.
+    Parquet can check it against its statistics, which it cannot do for a derived column.
+    """
 
     name: str
     value: Callable[[], Column]
     varies: bool = True
+    prefilter: Callable[[Collection[str]], Column] = lambda partitions: F.lit(True)
 
 
 def single_partition(name: str) -> Partitioning:
@@ -45,6 +50,14 @@ def span_of(name: str) -> list[Column]:
     return [F.min(name), F.max(name), F.count_if(F.col(name).isNull())]
 
 
+class Spare(NamedTuple):
+    """The rows that a `fallback` keeps, how many they are, and how many meet its condition."""
+
+    rows: DataFrame
+    total: int = 0
+    matching: int = 0
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. Any Parquet reader can query its folder.
@@ -144,20 +157,23 @@ class Table:
         if partitions is not None and not partitions:
             return 0
         with self.fallback(partitions) as stored:
-            return self.replace(change(stored), partitions)
+            return self.replace(change(stored.rows), partitions)
 
     @contextmanager
-    def fallback(self, partitions: Sequence[str] | None = None) -> Iterator[DataFrame]:
+    def fallback(
+        self, partitions: Sequence[str] | None = None, counting: Column | None = None
+    ) -> Iterator[Spare]:
         """Keep a spare copy of some partitions, or of all, while the block overwrites them.
 
         The block may read the copy. If it does not get through, the next `prepare` puts the
         copy back, so a stop at any moment leaves all the old rows or all the new ones.
+        The rows, and those that meet the condition in `counting`, are counted as they are copied.
         """
         present = self._present(partitions)
-        spare = self._keep_spare(self.read(present)) if present else None
+        spare, counts = self._keep_spare(present, counting) if present else (None, {})
         record = {"spare": spare and spare.name, "partitions": partitions}
         (self._meta / "pending.json").write_json(record)
-        yield self._spare_rows(record["spare"])
+        yield Spare(self._spare_rows(record["spare"]), **counts)
         (self._meta / "pending.json").write_json(None)
         if spare:
             spare.remove()
@@ -171,11 +187,17 @@ class Table:
             return self.partitions()
         return [name for name in partitions if self.partition_folder(name).exists()]
 
-    def _keep_spare(self, rows: DataFrame) -> WorkFolder:
+    def _keep_spare(
+        self, partitions: Sequence[str], counting: Column | None
+    ) -> tuple[WorkFolder, dict[str, int]]:
         """A copy that a stopped run left behind is written over, so stops pile up none."""
         spare = WorkFolder(self.folder.spark, (self._meta / "spare").path)
-        rows.write.mode("overwrite").parquet(spare.path)
-        return spare
+        rows = self.read(partitions).where(self.partitioning.prefilter(partitions))
+        observation = Observation()
+        matching = [] if counting is None else [F.count_if(counting).alias("matching")]
+        counted = rows.observe(observation, F.count("*").alias("total"), *matching)
+        counted.write.mode("overwrite").parquet(spare.path)
+        return spare, observation.get
 
     def _spare_rows(self, name: str | None) -> DataFrame:
         return read_folders(self.folder.spark, self.schema, *([self._meta / name] if name else []))
