Shuffle reports once in snapshot_changes

Symptom: snapshot_changes shuffled 136 MB for 45 MB of input.
Evidence: Reports were shuffled by event and date to drop copies (70 MB) and again by event for the window (66 MB); both shuffles carried 1,985,816 of the 2,000,000 rows.
Fix: Let sightings drop copies inside the window by event, so one shuffle serves both steps; a pass over the time column finds crowded events, which are still aggregated first so that none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 242 s, shuffle 1.45 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.34 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1007 -> 716 s, shuffle 8.89 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.03 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 282 -> 238 s, shuffle 1.45 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.34 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,8 +1,8 @@
 """How events appear, change and vanish from one daily snapshot to the next.
 
 Snapshots overlap, so the raw table holds an event once for each snapshot that had it.
-Copies are always collapsed by aggregation first; a window over one event then sees at most
-one row per snapshot date.
+The copies of a crowded event are collapsed by aggregation first, so a window over one event
+never sees more than a small part of a task's rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from tremorline.functions.numbers import with_finite
 from tremorline.functions.snapshot_names import snapshot_date
 from tremorline.functions.times import LAST_PLAUSIBLE_DAY, RELOAD_DAYS, epoch_day
 from tremorline.operators.scalars import with_figures
+from tremorline.operators.skew import crowded_keys
 from tremorline.schemas import MEASUREMENTS, RAW_EVENT
 from tremorline.session import materialize
 from tremorline.sources.inputs import read_table
@@ -30,12 +31,44 @@ def dated_reports(raw: DataFrame) -> DataFrame:
 
 
 def sightings(raw: DataFrame) -> DataFrame:
-    """One row per event and snapshot date: its last `magnitude` there, and its `first_id`."""
+    """One row per event and snapshot date: its last `magnitude` there, and its `first_id`.
+
+    The rows come partitioned by event and sorted by date, so further windows over an event
+    need no shuffle of their own.
+    """
+    by_date = Window.partitionBy(*RAW_EVENT).orderBy("snapshot_date")
+    same_date = by_date.rangeBetween(Window.currentRow, Window.currentRow)
+    is_copy = F.lag("snapshot_date").over(by_date).eqNullSafe(F.col("snapshot_date"))
     return (
-        dated_reports(raw)
+        _uncrowded_reports(raw)
+        .select(
+            *RAW_EVENT,
+            "snapshot_date",
+            F.max_by("magnitude", "id").over(same_date).alias("magnitude"),
+            F.min("id").over(same_date).alias("first_id"),
+            is_copy.alias("is_copy"),
+        )
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+    )
+
+
+def _uncrowded_reports(raw: DataFrame) -> DataFrame:
+    """The dated reports; at a crowded time, one per event and date stands for all its copies.
+
+    That one has their last magnitude and their lowest id. Other events seldom come twice in a
+    snapshot, so aggregating them too would cost a shuffle and save next to no rows.
+    """
+    columns = [*RAW_EVENT, "snapshot_date", "magnitude", "id"]
+    crowded = crowded_keys(timed_reports(raw), "time")
+    if crowded is None:
+        return dated_reports(raw).select(*columns)
+    collapsed = (
+        dated_reports(raw.where(crowded))
         .groupBy(*RAW_EVENT, "snapshot_date")
-        .agg(F.max_by("magnitude", "id").alias("magnitude"), F.min("id").alias("first_id"))
+        .agg(F.max_by("magnitude", "id").alias("magnitude"), F.min("id").alias("id"))
     )
+    return dated_reports(raw.where(~crowded)).select(*columns).unionByName(collapsed)
 
 
 def raw_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
