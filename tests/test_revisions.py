@@ -71,11 +71,28 @@ def test_snapshot_changes_of_odd_reports(spark, odd_tables):
     assert_same_rows(revisions.snapshot_changes(spark, odd_tables), wanted)
 
 
+def test_the_history_takes_one_shuffle_and_one_sort(spark, sample_tables):
+    plan = physical_plan(revisions.magnitude_revision_history(spark, sample_tables))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
+def test_the_history_of_odd_reports(spark, odd_tables):
+    wanted = [
+        (2, 1, TIME, None, FIRST, THIRD),
+        (2, 2, TIME, 2.0, THIRD, None),
+        (7, 1, TIME, 0.0, FIRST, None),
+        (8, 1, TIME + 1, 3.0, SECOND, None),
+    ]
+    assert_same_rows(revisions.magnitude_revision_history(spark, odd_tables), wanted)
+
+
 def test_a_crowded_event_reaches_its_task_as_one_row_per_date(spark, tmp_path):
     days = [FIRST, SECOND, THIRD]
     crowd = [report(n, days[n % 3], n % 7 / 2) for n in range(5000)]
     others = [report(n, days[n % 3], 1.0, time=TIME + n // 2) for n in range(5000, 25_000)]
     data_dir = write_tables(tmp_path, raw_quakes=crowd + others)
-    assert_matches_sql(revisions.snapshot_changes(spark, data_dir), data_dir, "snapshot_changes")
+    for query in (revisions.snapshot_changes, revisions.magnitude_revision_history):
+        assert_matches_sql(query(spark, data_dir), data_dir, query.__name__)
     reports = revisions._uncrowded_reports(read_table(spark, data_dir, "raw_quakes"))
     assert reports.count() == len(days) + len(others)
